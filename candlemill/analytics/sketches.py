@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from candlemill.functions.dates import periods_of
 from candlemill.operators.bars import usable_bars
 
-# 2**14 registers: about 16 KB per sketch and a standard error below 1%.
-_LOG_REGISTERS = 14
+# A theta sketch keeps the 2**14 least hashes: at most 128 KB, for a standard error below 1%. Unlike
+# that of a HyperLogLog sketch, its estimate does not depend on the order in which rows were seen.
+_LOG_HASHES = 14
 
 # A quantile's rank is off by at most the group's size over this number.
 _QUANTILE_ACCURACY = 5000
@@ -18,16 +19,16 @@ _DISTINCT_COUNTS = {"instruments": ("isin",), "instrument_minutes": ("isin", "tr
 
 
 def daily_activity_sketches(bars: DataFrame) -> DataFrame:
-    """One row per day: its bar count, and HyperLogLog sketches of its instruments and their minutes."""
+    """One row per day: its bar count, and sketches of its instruments and their minutes."""
     sketches = (
-        F.hll_sketch_agg(F.xxhash64(*key), _LOG_REGISTERS).alias(name) for name, key in _DISTINCT_COUNTS.items()
+        F.theta_sketch_agg(F.xxhash64(*key), _LOG_HASHES).alias(name) for name, key in _DISTINCT_COUNTS.items()
     )
     return usable_bars(bars).groupBy("trade_date").agg(F.count("*").alias("bars"), *sketches)
 
 
 def activity_by_period(sketches: DataFrame, periods: tuple[str, ...] = ("day", "week", "month")) -> DataFrame:
     """Exact bar counts and estimated distinct counts per period, from the daily sketches alone."""
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _DISTINCT_COUNTS)
+    estimates = (F.theta_sketch_estimate(F.theta_union_agg(name, _LOG_HASHES)).alias(name) for name in _DISTINCT_COUNTS)
     return (
         sketches.select("*", periods_of(F.col("trade_date"), periods))
         .groupBy("period_type", "period_start")

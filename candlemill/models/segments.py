@@ -36,7 +36,8 @@ def segment_profiles(profiles: DataFrame, segments: int = 4, starts: int = 3) ->
     K-means can settle in a poor optimum, so the best of several ``starts`` is kept.
     """
     profiles = cut_lineage(profiles).withColumn("features", array_to_vector("profile"))
-    if profiles.isEmpty():
+    # MLlib cannot fit without two different points.
+    if profiles.select("profile").distinct().count() < 2:
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
         k_means = KMeans(k=segments, maxIter=100, predictionCol="segment")

@@ -11,6 +11,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from candlemill.errors import ConfigError
 from candlemill.operators.backlog import date_range, dates_to_record, pending_window
 from candlemill.operators.report import report_schema
 from candlemill.plans.config import ConfigFile, JobConfig, load_job_config
@@ -80,7 +81,7 @@ class ReportJob:
         recorded as done.
         """
         if not Folder(self.spark, self.config.deliveries).exists():
-            raise FileNotFoundError(f"the source folder {self.config.deliveries} does not exist")
+            raise ConfigError(f"the source folder {self.config.deliveries} does not exist")
         return list_days(self.spark, self.config.deliveries, days)
 
     def extract(self, listing: Listing) -> DataFrame:

@@ -1,9 +1,9 @@
 """What the queries of this package return, in DuckDB's SQL. The tests compare the two."""
 
 from candlemill.operators.sql import BY_DAY, DAILY_REPORT, IS_COMPLETE, RECORDED_DAYS, days_between, report_of
-from candlemill.sources.sql import DATED_FILE_BARS, FILES_WITH_LINE_COUNTS, unless_missing
+from candlemill.sources.sql import READABLE_DATED_LINES, FILES_WITH_LINE_COUNTS, unless_missing
 
-COMPLETE_FILE_BARS = f"SELECT * FROM ({DATED_FILE_BARS}) WHERE {IS_COMPLETE}"
+COMPLETE_FILE_BARS = f"SELECT * FROM ({READABLE_DATED_LINES}) WHERE {IS_COMPLETE}"
 
 _FIRST_DATE = "DATE '2022-04-04'"
 _TODAY = "DATE '2022-05-07'"

@@ -23,6 +23,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Otherwise each column expression makes a dozen calls to the JVM to note its source line.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

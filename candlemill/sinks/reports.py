@@ -55,9 +55,8 @@ class ReportSeries:
 
     def read(self, spark: SparkSession, schema: StructType, clock: datetime) -> DataFrame:
         """The report of the run at ``clock``, or no rows if it has no complete one."""
-        path = self.path(clock)
-        paths = [path] if Folder(spark, path).exists(SUCCESS_MARKER) else []
-        return read_written(spark, paths, schema, self.file_format)
+        is_complete = Folder(spark, self.path(clock)).exists(SUCCESS_MARKER)
+        return self._scan(spark, schema, [clock] if is_complete else [])
 
     def read_all(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The rows of all complete reports, each with its ``run_stamp`` and ``published_at``."""
@@ -67,7 +66,7 @@ class ReportSeries:
             [(Folder(spark, self.path(clock)).uri(), clock.strftime(self.stamp_format), clock) for clock in clocks],
             "report_uri string, run_stamp string, published_at timestamp_ntz",
         )
-        rows = read_written(spark, [self.path(clock) for clock in clocks], schema, self.file_format)
+        rows = self._scan(spark, schema, clocks)
         report_uri = F.regexp_replace("_metadata.file_path", "/[^/]*$", "") if clocks else F.lit("")
         return rows.withColumn("report_uri", report_uri).join(runs, "report_uri").drop("report_uri")
 
@@ -77,6 +76,11 @@ class ReportSeries:
         ranked = self.read_all(spark, schema).withColumn("age", F.row_number().over(newest_first))
         return ranked.where(F.col("age") == 1).select(*map(named, schema.names))
 
+    def _scan(self, spark: SparkSession, schema: StructType, clocks: Sequence[datetime]) -> DataFrame:
+        rows = read_written(spark, [self.path(clock) for clock in clocks], schema, self.file_format)
+        # A report's text is never null, so an empty CSV field can only have been empty text.
+        return rows.fillna("") if self.file_format == "csv" else rows
+
 
 def with_stored_position(rows: DataFrame) -> DataFrame:
     """Put ``row_position`` in front of a Parquet scan: the place from 1, by file name and row."""

@@ -6,7 +6,7 @@ files as splittable text, once, and parses each line with ``from_csv`` under its
 The plan has one branch per distinct header, never one per file.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -35,6 +35,18 @@ _MAX_HEADER_REQUESTS = 50_000
 
 _LINE_SCHEMA = "value string, uri string, split_start bigint, size_bytes bigint"
 
+_FILE_SCHEMA = """uri string, object_key string, layout_no int, charset string, separator string,
+    header string, width int"""
+
+_DECODED_LINE = "if(charset = 'utf-8', make_valid_utf8(value), decode(binary(value), charset))"
+
+# Counts fields as any quoted stretches followed by everything up to the next separator.
+_TOO_MANY_FIELDS = r"""regexp_count(
+    line_text || separator, r'(?s)(?:"[^"]*+")*+.*?\Q' || separator || r'\E') > width"""
+
+# The parser fails its task on a line with more fields than this, so such a line bypasses it.
+_MAX_FIELDS = 20_480
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -114,24 +126,15 @@ def read_records(
     ``is_header`` and ``split_start``. Files that appeared after the listing are left out.
     """
     layout_of = find_layouts(spark, listing, dialect_of)
-    numbers = {layout: number for number, layout in enumerate(dict.fromkeys(layout_of.values()))}
-    files = local_table(
-        spark,
-        [
-            (file.uri, file.key, numbers[layout], layout.dialect.charset.lower(), layout.header)
-            for file, layout in layout_of.items()
-        ],
-        "uri string, object_key string, layout_no int, charset string, header string",
-    )
-    decoded = F.expr("if(charset = 'utf-8', make_valid_utf8(value), decode(cast(value AS binary), charset))")
-    parsed = {f"row_{number}": layout for layout, number in numbers.items()}
+    layouts = list(dict.fromkeys(layout_of.values()))
     return (
         _scan_lines(spark, listing)
-        .join(files, "uri")
-        .withColumn("line_text", decoded)
-        .withColumns({row: _parse(layout, numbers[layout]) for row, layout in parsed.items()})
+        .join(_describe_files(spark, layout_of, layouts), "uri")
+        .withColumn("line_text", F.expr(_DECODED_LINE))
+        .withColumn("overflows", F.expr(f"octet_length(line_text) >= {_MAX_FIELDS} AND {_TOO_MANY_FIELDS}"))
+        .withColumns({f"row_{number}": _parse(layout, number) for number, layout in enumerate(layouts)})
         # Being a generator, inline also keeps later filters from copying the parser into each test.
-        .select("*", F.inline(F.array(_bind(parsed, columns))))
+        .select("*", F.inline(F.array(_bind(layouts, columns))))
         .select(
             "object_key",
             "line_text",
@@ -183,25 +186,36 @@ def _scan_headers(spark: SparkSession, listing: Listing, max_bytes: int) -> dict
     return dict(numbered.groupBy("uri").agg(F.min_by("value", "line_no").cast("binary")).collect())
 
 
+def _describe_files(spark: SparkSession, layout_of: Mapping[DataFile, Layout], layouts: list[Layout]) -> DataFrame:
+    """What a line needs to know about its file."""
+    details = {
+        layout: (number, layout.dialect.charset.lower(), layout.dialect.separator, layout.header, len(layout.names))
+        for number, layout in enumerate(layouts)
+    }
+    rows = [(file.uri, file.key, *details[layout]) for file, layout in layout_of.items()]
+    return local_table(spark, rows, _FILE_SCHEMA)
+
+
 def _parse(layout: Layout, number: int) -> Column:
     """For lines of this layout, their fields by position, and as ``ragged`` any of the wrong length."""
     schema = ", ".join([*(f"field_{place} string" for place in range(len(layout.names))), "ragged string"])
-    options = {**CSV_OPTIONS, "sep": layout.dialect.separator, "columnNameOfCorruptRecord": "ragged"}
-    return F.when(F.expr(f"layout_no = {number}"), F.from_csv("line_text", schema, options))
+    options = {"sep": layout.dialect.separator, "columnNameOfCorruptRecord": "ragged", "maxColumns": _MAX_FIELDS}
+    is_own = F.expr(f"layout_no = {number} AND NOT overflows")
+    return F.when(is_own, F.from_csv("line_text", schema, CSV_OPTIONS | options))
 
 
-def _bind(parsed: Mapping[str, Layout], columns: Sequence[str]) -> Column:
+def _bind(layouts: Sequence[Layout], columns: Sequence[str]) -> Column:
     """A struct of ``column_<n>`` for each wanted column, from whichever parser took the line."""
-    values = []
-    for place, name in enumerate(columns):
-        fields = [f"{row}.field_{layout.names.index(name)}" for row, layout in parsed.items() if name in layout.names]
-        values.append(F.expr(f"coalesce({', '.join([*fields, 'string(NULL)'])}) AS column_{place}"))
-    # The parser flags short and long lines alike, so those few are counted again.
-    too_many = [_has_too_many_fields(F.expr(f"{row}.ragged"), layout) for row, layout in parsed.items()]
-    return F.struct(*values, F.coalesce(*too_many, F.lit(False)).alias("too_many_fields"))
 
+    def first_of(fields: Iterable[str]) -> str:
+        return f"coalesce({', '.join([*fields, 'string(NULL)'])})"
 
-def _has_too_many_fields(line: Column, layout: Layout) -> Column:
-    separator = layout.dialect.separator
-    field = rf'(?s)(?:"[^"]*+")*+.*?\Q{separator}\E'
-    return F.regexp_count(F.concat(line, F.lit(separator)), F.lit(field)) > len(layout.names)
+    def fields_of(name: str) -> Iterator[str]:
+        for number, layout in enumerate(layouts):
+            if name in layout.names:
+                yield f"row_{number}.field_{layout.names.index(name)}"
+
+    values = [F.expr(f"{first_of(fields_of(name))} AS column_{place}") for place, name in enumerate(columns)]
+    # The parser flags short and long lines alike, so those few are counted again.
+    ragged = first_of(f"row_{number}.ragged" for number in range(len(layouts)))
+    return F.struct(*values, F.expr(f"overflows OR ({ragged} IS NOT NULL AND {_TOO_MANY_FIELDS}) AS too_many_fields"))

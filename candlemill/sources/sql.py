@@ -65,7 +65,7 @@ SELECT object_key, {KEY_DATE} AS key_date, last_modified, line_text,
             WHEN TradedVolume IS NOT NULL AND traded_volume IS NULL THEN 'bad_volume' END AS reason
 FROM typed"""
 
-DATED_FILE_BARS = f"SELECT * FROM ({PARSED_LINES}) WHERE reason IS NULL AND key_date IS NOT NULL"
+READABLE_DATED_LINES = f"SELECT * FROM ({PARSED_LINES}) WHERE reason IS NULL AND key_date IS NOT NULL"
 
 FILE_MANIFEST = """
 WITH all_lines AS (
@@ -86,7 +86,7 @@ DATE_RANGE_SCAN = f"""
 SELECT object_key, isin AS "ISIN", mnemonic AS "Mnemonic", trade_date AS "Date", bar_time AS "Time",
        start_price AS StartPrice, end_price AS EndPrice, min_price AS MinPrice,
        max_price AS MaxPrice, traded_volume AS TradedVolume
-FROM ({DATED_FILE_BARS}) WHERE key_date BETWEEN DATE '2022-04-03' AND DATE '2022-05-07'"""
+FROM ({READABLE_DATED_LINES}) WHERE key_date BETWEEN DATE '2022-04-03' AND DATE '2022-05-07'"""
 
 DELIVERED_DATES = f"""
 SELECT "Date" AS date_text, count(*) AS lines, {_date('"Date"')} AS parsed_date
@@ -95,4 +95,4 @@ FROM ({CSV_SCAN}) GROUP BY ALL"""
 BARS_OF_BOTH_FEEDS = f"""
 SELECT isin, mnemonic, trade_date, bar_time, start_price, end_price, min_price, max_price,
        traded_volume, received_at, object_key
-FROM (SELECT * FROM minute_bars UNION ALL BY NAME SELECT * FROM ({DATED_FILE_BARS}))"""
+FROM (SELECT * FROM minute_bars UNION ALL BY NAME SELECT * FROM ({READABLE_DATED_LINES}))"""
