@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from candlemill.operators.components import with_component
 from candlemill.operators.histories import by_date, flat_values, return_histories, unit_rows
 from candlemill.operators.pairs import BLOCK_SIZE, matching_pairs
+from candlemill.operators.skew import join_back
 from candlemill.runtime import cut_lineage
 
 # More than the rounding error of the screening formula, on series scaled to length 1.
@@ -37,7 +38,7 @@ def correlation_clusters(bars: DataFrame, min_correlation: float = 0.8, min_days
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     degrees = links.select(F.explode(F.array("isin_a", "isin_b")).alias("isin")).groupBy("isin").count()
     return (
-        members.join(sizes, "cluster_id")
+        join_back(members, sizes, ["cluster_id"], size="cluster_size")
         .join(degrees, "isin", "left")
         .select("isin", "cluster_id", "cluster_size", F.coalesce("count", F.lit(0)).alias("direct_links"))
     )

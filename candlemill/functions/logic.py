@@ -25,5 +25,5 @@ def first_label(rules: Mapping[str, Column], otherwise: str | None = None) -> Co
 
 
 def all_labels(rules: Mapping[str, Column]) -> Column:
-    """An array with the name of every rule that holds."""
-    return F.array_compact(F.array(*(F.when(condition, label) for label, condition in rules.items())))
+    """The names of all rules that hold, joined by commas. Filtering an array would not be compiled."""
+    return F.concat_ws(",", *(F.when(condition, label) for label, condition in rules.items()))

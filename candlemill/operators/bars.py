@@ -37,12 +37,15 @@ def drop_incomplete(bars: DataFrame, names: Sequence[str] = LIVE_COLUMNS.require
     return bars.where(has_values(bars, names))
 
 
-def standard_bars(
-    bars: DataFrame, source: SourceColumns = LIVE_COLUMNS, keep: Sequence[str] = ()
-) -> DataFrame:
+def role_columns(source: SourceColumns) -> list[Column]:
+    """The source's columns under the standard names of the roles that they play."""
+    return [named(name).alias(role) for role, name in source.roles.items()]
+
+
+def standard_bars(bars: DataFrame, source: SourceColumns = LIVE_COLUMNS, keep: Sequence[str] = ()) -> DataFrame:
     """The complete bars of any source under the standard names, plus the columns in ``keep``."""
     complete = drop_incomplete(select_columns(bars, [*source.required, *keep]), source.required)
-    return complete.select(*(named(name).alias(role) for role, name in source.roles.items()), *keep)
+    return complete.select(*role_columns(source), *keep)
 
 
 def usable_bars(bars: DataFrame) -> DataFrame:

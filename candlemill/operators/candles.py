@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from candlemill.model import DAY_KEY
 from candlemill.operators.relational import aggregate_by_sorting
+from candlemill.operators.skew import join_back
 
 CANDLE_FIGURES = ("open_price", "close_price", "low_price", "high_price", "volume")
 
@@ -68,7 +69,7 @@ def daily_ohlcv(bars: DataFrame, *extra: Column, time: str = "bar_time") -> Data
 def with_day_figures(bars: DataFrame, *figures: str) -> DataFrame:
     """Put figures of the instrument's day, such as ``open_price``, on each of its complete bars.
 
-    A window would sort a whole instrument-day in one task. Joining the aggregate back lets
-    adaptive execution broadcast the days if they measure small, and split busy ones if not.
+    A window would sort a whole instrument-day in one task, so the aggregate is joined back instead.
     """
-    return bars.join(daily_ohlcv(bars).select(*DAY_KEY, *figures), list(DAY_KEY))
+    days = daily_ohlcv(bars).select(*DAY_KEY, *figures, "bars")
+    return join_back(bars, days, DAY_KEY, size="bars").drop("bars")

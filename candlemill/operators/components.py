@@ -8,6 +8,7 @@ is an aggregate and a join, so a node's neighbours are never gathered in one tas
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.operators.relational import aggregate_by_sorting
 from candlemill.runtime import cut_lineage
 
 
@@ -32,17 +33,21 @@ def _link_to_roots(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours to its least one."""
-    least = links.groupBy("high").agg(F.min("low")).toDF("low", "least")
+    least = _least_neighbours(links).withColumnRenamed("high", "low")
     return links.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node and its lesser neighbours to the least of them."""
-    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    least = _least_neighbours(links)
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return _proper(links.join(least, "high").select(moved.alias("high"), F.col("least").alias("low")))
 
 
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    return aggregate_by_sorting(links, ["high"], F.min("low").alias("least"))
+
+
 def _proper(links: DataFrame) -> DataFrame:
     return links.where(F.col("high") != F.col("low")).distinct()
 

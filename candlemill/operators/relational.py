@@ -34,7 +34,8 @@ def aggregate_by_sorting(rows: DataFrame, keys: Sequence[str], *measures: Column
 
     Spark runs those by sorting on the keys, before and after the shuffle. ISINs repeat and share
     their first bytes, which makes them slow to compare; with a hash of the key in front, nearly
-    every comparison is decided by one integer.
+    every comparison is decided by one integer. A later join on ``keys`` also gets a shuffle of its
+    own this way, without which adaptive execution cannot split a skewed join.
     """
     return rows.groupBy(F.xxhash64(*keys).alias("key_hash"), *keys).agg(*measures).drop("key_hash")
 

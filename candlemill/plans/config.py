@@ -42,9 +42,9 @@ class ReportConfig:
         if self.change_basis not in CHANGE_BASES:
             raise ConfigError(f"report.change_basis must be one of {list(CHANGE_BASES)}")
 
-    def build(self, bars: DataFrame, first_date: date | None = None) -> DataFrame:
-        """The report of ``bars`` from ``first_date`` on, by default from the configured one."""
-        return build_report(bars, first_date or self.first_date, self.source, self.names, self.change_basis)
+    def build(self, bars: DataFrame) -> DataFrame:
+        """The configured report of ``bars``."""
+        return build_report(bars, self.first_date, self.source, self.names, self.change_basis)
 
 
 @dataclass(frozen=True)

@@ -10,14 +10,12 @@ from pyspark.sql.types import StringType
 from candlemill.functions.dates import leading_date
 from candlemill.functions.logic import first_label
 from candlemill.operators.backlog import processed_dates
-from candlemill.operators.bars import standard_bars
-from candlemill.operators.candles import daily_ohlcv
 from candlemill.operators.report import present_report, with_change
 from candlemill.operators.series import previous_value
 from candlemill.plans.config import ReportConfig
+from candlemill.plans.extract import extracted
 from candlemill.plans.report_job import ReportJob, publish_then_record
-from candlemill.runtime import cached, cut_lineage, local_table
-from candlemill.sources.deliveries import delivered_bars
+from candlemill.runtime import cut_lineage, local_table
 
 log = logging.getLogger(__name__)
 
@@ -32,14 +30,12 @@ def late_files(inventory: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def affected_rows(bars: DataFrame, late: DataFrame, config: ReportConfig) -> DataFrame:
-    """The report rows of ``bars`` that rest on a ``late`` file, each with its ``reason``.
+def affected_rows(days: DataFrame, config: ReportConfig) -> DataFrame:
+    """The report rows that rest on a day marked ``is_late``, each with its ``reason``.
 
-    That is ``late_bars`` for a day with a complete bar from such a file, and ``follows`` for the
-    instrument's next day present, whose change starts from it.
+    That is ``late_bars`` for the day itself, and ``follows`` for the instrument's next day present,
+    whose change starts from it.
     """
-    flagged = bars.join(late.select("object_key", F.lit(True).alias("is_late")), "object_key", "left")
-    days = daily_ohlcv(standard_bars(flagged, config.source, keep=["is_late"]), F.bool_or("is_late").alias("is_late"))
     reason = first_label({"late_bars": F.col("is_late"), "follows": previous_value("is_late")})
     explained = with_change(days, config.change_basis).withColumn("reason", reason)
     return present_report(explained.where(F.col("reason").isNotNull()), names=config.names, keep=["reason"])
@@ -60,8 +56,10 @@ def reprocess_late_files(job: ReportJob, clock: datetime, inventory: DataFrame |
         log.info("no late files")
         return local_table(spark, [], schema)
 
-    with cached(job.extract(listing)) as parsed:
-        job.set_aside(parsed.join(late, "object_key", "left_semi"), clock)
-        report = affected_rows(delivered_bars(parsed), late, config)
+    lines = job.parse(listing).join(late, "object_key", "left")
+    is_late = F.bool_or(F.col("source_date").isNotNull()).alias("is_late")
+    with extracted(lines, config.source, is_late) as extract:
+        job.config.quarantine.publish(extract.malformed.join(late, "object_key", "left_semi"), clock)
+        report = affected_rows(extract.days, config)
         publish_then_record(report, config.series, late.select("source_date").distinct(), job.ledger, clock)
     return config.series.read(spark, schema, clock)

@@ -13,13 +13,14 @@ from pyspark.sql.types import StructType
 
 from candlemill.errors import ConfigError
 from candlemill.operators.backlog import date_range, dates_to_record, pending_window
-from candlemill.operators.report import report_schema
+from candlemill.operators.report import present_report, report_schema, with_change
 from candlemill.plans.config import ConfigFile, JobConfig, load_job_config
+from candlemill.plans.extract import extracted
 from candlemill.plans.ledger import Ledger
-from candlemill.runtime import cached, local_table
+from candlemill.runtime import local_table
 from candlemill.sinks.reports import ReportSeries
 from candlemill.sources.csv_files import everywhere
-from candlemill.sources.deliveries import delivered_bars, malformed_lines, parse_deliveries
+from candlemill.sources.deliveries import parse_deliveries
 from candlemill.sources.listing import Listing, list_days
 from candlemill.storage import Folder
 
@@ -84,14 +85,10 @@ class ReportJob:
             raise ConfigError(f"the source folder {self.config.deliveries} does not exist")
         return list_days(self.spark, self.config.deliveries, days)
 
-    def extract(self, listing: Listing) -> DataFrame:
+    def parse(self, listing: Listing) -> DataFrame:
         """The parsed lines of the listed files."""
         return parse_deliveries(self.spark, listing, self.config.report.source, everywhere(self.config.dialect))
 
-    def set_aside(self, parsed: DataFrame, clock: datetime) -> int:
-        """Store the malformed lines under the run's stamp, and return their number."""
-        return self.config.quarantine.publish(malformed_lines(parsed), clock)
-
     def run(self, clock: datetime, through: date | None = None) -> RunResult:
         """Report and record everything pending, through the clock's day unless ``through`` is given.
 
@@ -108,10 +105,11 @@ class ReportJob:
         listing = self.list_deliveries([day.source_date for day in days])
         log.info("reporting from %s: %d days, %d files", first_date, len(days), len(listing.files))
         to_record = dates_to_record(local_table(self.spark, days, plan.schema))
-        with cached(self.extract(listing)) as parsed:
-            malformed = self.set_aside(parsed, clock)
-            report = self.config.report.build(delivered_bars(parsed), first_date)
-            report_rows = publish_then_record(report, self.config.report.series, to_record, self.ledger, clock)
+        settings = self.config.report
+        with extracted(self.parse(listing), settings.source) as extract:
+            malformed = self.config.quarantine.publish(extract.malformed, clock)
+            report = present_report(with_change(extract.days, settings.change_basis), first_date, settings.names)
+            report_rows = publish_then_record(report, settings.series, to_record, self.ledger, clock)
 
         recorded = sum(not day.is_lookback for day in days)
         result = RunResult(first_date, len(days), recorded, report_rows, malformed)

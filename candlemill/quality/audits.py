@@ -20,6 +20,7 @@ from candlemill.operators.bars import (
 from candlemill.operators.candles import daily_ohlcv
 from candlemill.operators.relational import aggregate_by_sorting
 from candlemill.operators.running import exact_quantile, with_running_totals
+from candlemill.operators.skew import join_back
 from candlemill.runtime import cut_lineage
 
 _MEDIAN = Fraction(1, 2)
@@ -102,17 +103,18 @@ def bad_ticks(bars: DataFrame, min_ratio: float = 0.8, max_ratio: float = 1.25,
     prices = usable_bars(bars).select(*DAY_KEY, "bar_time", "end_price")
     lowest, highest = F.min("end_price"), F.max("end_price")
     is_suspect = (F.count("*") >= min_bars) & (is_far(lowest / highest) | is_far(highest / lowest))
-    suspect_days = prices.groupBy(*DAY_KEY).agg(is_suspect.alias("is_suspect")).where("is_suspect")
-    suspects = cut_lineage(prices.join(suspect_days, list(DAY_KEY), "left_semi"))
+    days = prices.groupBy(*DAY_KEY).agg(F.count("*").alias("bars"), is_suspect.alias("is_suspect"))
+    suspects = cut_lineage(join_back(prices, days.where("is_suspect"), DAY_KEY, size="bars").select(*prices.columns))
 
     histogram = suspects.groupBy(*DAY_KEY, "end_price").count()
     medians = (
         with_running_totals(histogram, DAY_KEY, ["end_price"], ["count"])
         .groupBy(*DAY_KEY)
-        .agg(exact_quantile("end_price", "count", _MEDIAN).alias("median_price"))
+        .agg(exact_quantile("end_price", "count", _MEDIAN).alias("median_price"), F.sum("count").alias("bars"))
     )
     ratio = F.col("end_price") / F.col("median_price")
-    return suspects.join(medians, list(DAY_KEY)).withColumn("price_ratio", ratio).where(is_far(ratio))
+    judged = join_back(suspects, medians, DAY_KEY, size="bars").drop("bars")
+    return judged.withColumn("price_ratio", ratio).where(is_far(ratio))
 
 
 def reconcile_closes(file_bars: DataFrame, live_bars: DataFrame, tolerance: float = 0.01) -> DataFrame:

@@ -27,7 +27,7 @@ def bar_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the live bars into a clean table and a quarantine, and list every violation."""
     calendar = read_table(spark, data_dir, "market_calendar")
     quarantine = validation.validate_bars(live_bars(spark, data_dir), calendar, new_workspace(spark, "validated"))
-    violation = F.explode("violations").alias("violation")
+    violation = F.explode(F.split("violations", ",")).alias("violation")
     return quarantine.select("isin", "security_id", "trade_date", "bar_time", "received_at", violation)
 
 

@@ -17,7 +17,7 @@ _ISIN = "[A-Z]{2}[A-Z0-9]{9}[0-9]"
 
 
 def with_violations(bars: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add ``violations``, the names of the rules that a bar breaks.
+    """Add ``violations``, the names of the rules that a bar breaks, joined by commas.
 
     An incomplete bar cannot be judged further and is only ``incomplete``.
     """
@@ -32,7 +32,7 @@ def with_violations(bars: DataFrame, calendar: DataFrame) -> DataFrame:
         "closed_day": F.col("calendar_date").isNull(),
         "outside_session": outside_session & is_clock_time(time),
     }
-    violations = F.when(has_values(bars), all_labels(rules)).otherwise(F.lit(["incomplete"]))
+    violations = F.when(has_values(bars), all_labels(rules)).otherwise("incomplete")
     sessions = calendar.where("is_trading_day")
     on_calendar = bars.join(sessions, F.col("trade_date") == F.col("calendar_date"), "left")
     return on_calendar.select(*bars.columns, violations.alias("violations"))
@@ -41,6 +41,6 @@ def with_violations(bars: DataFrame, calendar: DataFrame) -> DataFrame:
 def validate_bars(bars: DataFrame, calendar: DataFrame, path: str) -> DataFrame:
     """Write each bar to ``<path>/clean`` or ``<path>/quarantine``, and return the quarantine."""
     judged = with_violations(bars, calendar)
-    passes = F.size("violations") == 0
+    passes = F.col("violations") == ""
     write_parquet(judged.where(passes).drop("violations"), join_path(path, "clean"))
     return store(judged.where(~passes).hint("rebalance"), join_path(path, "quarantine"))

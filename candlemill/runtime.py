@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from candlemill.errors import ConfigError
-from candlemill.storage import join_path
+from candlemill.storage import escape_glob, join_path
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -51,11 +51,14 @@ def new_workspace(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and continue from the stored copy."""
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder and continue from the stored copy.
+
+    Unlike a checkpoint, Parquet can be pruned and tells the optimizer its real size, so a decision
+    to broadcast it rests on a measurement.
+    """
+    path = new_workspace(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 @contextmanager

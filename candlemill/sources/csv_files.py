@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.functions.text import named, null_if_missing
+from candlemill.functions.text import null_if_missing, quoted
 from candlemill.runtime import local_table
 from candlemill.sources.listing import DataFile, Listing
 from candlemill.storage import concurrently, escape_glob
@@ -30,6 +30,9 @@ CSV_OPTIONS = {
 # its first line instead, so that it is not read twice.
 SMALL_FILE_BYTES = 1 << 20
 
+# For this many small files, asking is still quicker than starting a job.
+FEW_FILES = 64
+
 # Those requests come from one process, so their number is limited to that of the largest files.
 _MAX_HEADER_REQUESTS = 50_000
 
@@ -103,11 +106,16 @@ def read_csv(
 
 
 def find_layouts(
-    spark: SparkSession, listing: Listing, dialect_of: DialectOfKey, small_file_bytes: int = SMALL_FILE_BYTES
+    spark: SparkSession,
+    listing: Listing,
+    dialect_of: DialectOfKey,
+    small_file_bytes: int = SMALL_FILE_BYTES,
+    few_files: int = FEW_FILES,
 ) -> dict[DataFile, Layout]:
     """The layout of each listed file. A file without a header has none."""
     largest_first = sorted(listing.files, key=lambda file: -file.size_bytes)
-    asked = [file for file in largest_first[:_MAX_HEADER_REQUESTS] if file.size_bytes > small_file_bytes]
+    large = [file for file in largest_first[:_MAX_HEADER_REQUESTS] if file.size_bytes > small_file_bytes]
+    asked = largest_first if len(largest_first) - len(large) <= few_files else large
     answers = concurrently(lambda file: listing.folder.first_line(file.key, dialect_of(file.key).charset), asked)
     headers = dict(zip(asked, answers, strict=True))
     if others := largest_first[len(asked) :]:
@@ -121,9 +129,9 @@ def read_records(
 ) -> DataFrame:
     """Every non-blank line of the listed files, with ``columns`` as text.
 
-    An absent column, an absent trailing field and a missing-value token give null. Each row also
-    has ``object_key``, ``line_text``, ``too_many_fields``, and for ``drop_headers`` the columns
-    ``is_header`` and ``split_start``. Files that appeared after the listing are left out.
+    An absent column or trailing field gives null. Each row also has ``object_key``, ``line_text``,
+    ``too_many_fields``, and for ``drop_headers`` the columns ``is_header`` and ``split_start``.
+    Files that appeared after the listing are left out.
     """
     layout_of = find_layouts(spark, listing, dialect_of)
     layouts = list(dict.fromkeys(layout_of.values()))
@@ -134,14 +142,12 @@ def read_records(
         .withColumn("overflows", F.expr(f"octet_length(line_text) >= {_MAX_FIELDS} AND {_TOO_MANY_FIELDS}"))
         .withColumns({f"row_{number}": _parse(layout, number) for number, layout in enumerate(layouts)})
         # Being a generator, inline also keeps later filters from copying the parser into each test.
-        .select("*", F.inline(F.array(_bind(layouts, columns))))
         .select(
             "object_key",
             "line_text",
-            *(null_if_missing(f"column_{place}").alias(name) for place, name in enumerate(columns)),
-            "too_many_fields",
             F.expr("line_text = header AS is_header"),
             "split_start",
+            F.inline(F.array(_bind(layouts, columns))),
         )
     )
 
@@ -161,9 +167,10 @@ def drop_headers(records: DataFrame) -> DataFrame:
 def read_text_columns(
     spark: SparkSession, listing: Listing, columns: Sequence[str], dialect_of: DialectOfKey
 ) -> DataFrame:
-    """``object_key`` and ``columns`` of every data line that has no more fields than its header."""
+    """``object_key`` and ``columns`` of each data line that fits its header; missing values are null."""
     rows = drop_headers(read_records(spark, listing, columns, dialect_of))
-    return rows.where(~F.col("too_many_fields")).select("object_key", *map(named, columns))
+    texts = (null_if_missing(name).alias(name) for name in columns)
+    return rows.where(~F.col("too_many_fields")).select("object_key", *texts)
 
 
 def _scan_lines(spark: SparkSession, listing: Listing) -> DataFrame:
@@ -205,7 +212,7 @@ def _parse(layout: Layout, number: int) -> Column:
 
 
 def _bind(layouts: Sequence[Layout], columns: Sequence[str]) -> Column:
-    """A struct of ``column_<n>`` for each wanted column, from whichever parser took the line."""
+    """A struct of ``columns`` and ``too_many_fields``, from whichever parser took the line."""
 
     def first_of(fields: Iterable[str]) -> str:
         return f"coalesce({', '.join([*fields, 'string(NULL)'])})"
@@ -215,7 +222,7 @@ def _bind(layouts: Sequence[Layout], columns: Sequence[str]) -> Column:
             if name in layout.names:
                 yield f"row_{number}.field_{layout.names.index(name)}"
 
-    values = [F.expr(f"{first_of(fields_of(name))} AS column_{place}") for place, name in enumerate(columns)]
+    values = [F.expr(f"{first_of(fields_of(name))} AS {quoted(name)}") for name in columns]
     # The parser flags short and long lines alike, so those few are counted again.
     ragged = first_of(f"row_{number}.ragged" for number in range(len(layouts)))
     return F.struct(*values, F.expr(f"overflows OR ({ragged} IS NOT NULL AND {_TOO_MANY_FIELDS}) AS too_many_fields"))

@@ -1,12 +1,12 @@
 """Typed bars from delivered CSV files. A bad line is set aside and never fails its file."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import parse_date
 from candlemill.functions.logic import any_of, first_label
 from candlemill.functions.numbers import parse_decimal, parse_whole
-from candlemill.functions.text import named
+from candlemill.functions.text import named, null_if_missing, quoted
 from candlemill.model import DELIVERY_COLUMNS, SourceColumns
 from candlemill.sources.csv_files import DialectOfKey, drop_headers, everywhere, read_records
 from candlemill.sources.listing import Listing
@@ -33,8 +33,11 @@ def parse_deliveries(
     # Through the generator each value is parsed once, not again by every filter on the reason.
     typed = records.withColumn("typed", F.explode(F.array(values)))
 
-    def unreadable(*names: str):
-        return any_of(named(name).isNotNull() & F.col("typed")[name].isNull() for name in names)
+    def value_of(name: str) -> Column:
+        return F.expr(f"typed.{quoted(name)}") if name in parsers else null_if_missing(name)
+
+    def unreadable(*names: str) -> Column:
+        return any_of(F.isnull(value_of(name)) & F.isnotnull(null_if_missing(name)) for name in names)
 
     reason = first_label(
         {
@@ -46,7 +49,7 @@ def parse_deliveries(
     )
     return typed.withColumn("reason", reason).select(
         "object_key",
-        *((F.col("typed")[name] if name in parsers else named(name)).alias(name) for name in source.required),
+        *(value_of(name).alias(name) for name in source.required),
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text"),
         "is_header",

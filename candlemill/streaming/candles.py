@@ -9,6 +9,7 @@ from candlemill.functions.dates import bucket_start, minutes, moment_of, timesta
 from candlemill.model import LIVE_COLUMNS
 from candlemill.operators.bars import usable_bars
 from candlemill.operators.candles import CANDLE_STATE, bar_candles, merge_candles, with_prices
+from candlemill.operators.relational import union_by_name
 from candlemill.runtime import cached
 from candlemill.storage import join_path
 from candlemill.streaming.job import TableJob
@@ -66,12 +67,14 @@ class SealedCandles(TableJob):
         clock = self._clock()
         # A bar that was held up on its way into the stream counts as arriving now.
         is_late = F.greatest("received_at", timestamp_literal(clock)) > self._deadline()
-        with cached(batch):
-            latest = batch.agg(F.max("received_at")).first()[0] or clock
-            self._late.append(batch.where(is_late), batch_id)
-            on_time = bar_candles(batch.where(~is_late)).select(*self._pending.schema.names)
-            candles = merge_candles(self._pending.read().unionByName(on_time), ["isin", "window_start"])
-            self._advance(candles, max(clock, latest), batch_id)
+        self._late.append(batch.where(is_late), batch_id)
+
+        waiting = self._pending.read().withColumn("is_late", F.lit(False))
+        pieces = union_by_name([waiting, bar_candles(batch).withColumn("is_late", is_late)])
+        latest_arrival = F.max("received_at").alias("received_at")
+        with cached(merge_candles(pieces, ["isin", "window_start", "is_late"], latest_arrival)) as candles:
+            clock = max(clock, candles.agg(latest_arrival).first()[0] or clock)
+            self._advance(candles.where(~F.col("is_late")), clock, batch_id)
 
     def close(self) -> None:
         """Seal the candles that still wait. Call it on a stopped stream whose feed has ended."""
@@ -90,9 +93,8 @@ class SealedCandles(TableJob):
 
     def _advance(self, candles: DataFrame, clock: datetime, change_id: str) -> None:
         is_due = self._deadline() < timestamp_literal(clock)
-        with cached(candles):
-            self._sealed.append(with_prices(candles.where(is_due)), change_id)
-            self._pending.replace(candles.where(~is_due), change_id, notes={"clock": clock.isoformat()})
+        self._sealed.append(with_prices(candles.where(is_due)), change_id)
+        self._pending.replace(candles.where(~is_due), change_id, notes={"clock": clock.isoformat()})
 
     def _clock(self) -> datetime:
         return datetime.fromisoformat(self._pending.notes().get("clock", datetime.min.isoformat()))

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from candlemill.operators.bars import drop_incomplete
 from candlemill.operators.components import with_component
+from candlemill.operators.relational import aggregate_by_sorting
+from candlemill.operators.skew import join_back
 from candlemill.runtime import cut_lineage
 
 
@@ -43,10 +45,12 @@ def lineages(bars: DataFrame) -> DataFrame:
     """Each ISIN with its lineage: all ISINs that shared order books with it, through any chain."""
     listings = cut_lineage(drop_incomplete(bars, ["isin"]).select("isin", "security_id").distinct())
     # Linking a book's ISINs to the least of them connects them without forming all their pairs.
-    books = drop_incomplete(listings, ["security_id"]).groupBy("security_id").agg(F.min("isin").alias("anchor"))
+    books = aggregate_by_sorting(listings, ["security_id"], F.min("isin").alias("anchor"))
     anchored = listings.join(books, "security_id", "left")
     # A book lies within one lineage, so counting it at its anchor counts it once.
     isins = anchored.groupBy("isin").agg(F.count_if(F.col("isin") == F.col("anchor")).alias("books"))
-    members = with_component(isins, "isin", anchored.select("isin", "anchor"), "lineage_id")
-    sizes = members.groupBy("lineage_id").agg(F.count("*").alias("lineage_isins"), F.sum("books").alias("lineage_books"))
-    return members.join(sizes, "lineage_id").select("isin", "lineage_id", "lineage_isins", "lineage_books")
+    members = cut_lineage(with_component(isins, "isin", anchored.select("isin", "anchor"), "lineage_id"))
+    sizes = members.groupBy("lineage_id").agg(
+        F.count("*").alias("lineage_isins"), F.sum("books").alias("lineage_books")
+    )
+    return join_back(members, sizes, ["lineage_id"], size="lineage_isins").select("isin", *sizes.columns)

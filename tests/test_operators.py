@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from candlemill.operators.components import with_component
 from candlemill.operators.relational import join_null_safe, union_by_name
 from candlemill.operators.running import exact_quantile, with_running_totals
+from candlemill.operators.skew import join_back
 from candlemill.runtime import local_table
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 
 
 def test_union_fills_absent_columns(spark):
@@ -26,6 +27,17 @@ def test_null_keys_meet_in_the_null_safe_join(spark):
     assert rows_of(join_null_safe(left, right, ["key"])) == [(None, 1, 3)]
 
 
+@pytest.mark.usefixtures("cluster_like")
+@pytest.mark.parametrize("payload", ["id", "0"])
+def test_a_busy_group_is_joined_whole_but_in_many_tasks(spark, payload):
+    rows = spark.range(3000, numPartitions=20).selectExpr("if(id % 3 = 0, -1, id % 100) AS key", f"{payload} AS value")
+    groups = rows.groupBy("key").count().where("key <> 1")
+    joined = join_back(rows, groups, ["key"], size="count", rows_per_salt=40)
+    assert_same_rows(joined, rows.join(groups, "key"))
+    tasks = joined.select("key", F.spark_partition_id()).collect()
+    assert max(Counter(task for key, task in tasks if key == -1).values()) < 500
+
+
 @pytest.mark.usefixtures("cluster_like")
 def test_running_totals_carry_over_between_ranges(spark):
     chance = random.Random(3)

@@ -77,7 +77,7 @@ def test_asking_for_headers_and_scanning_for_them_agree(spark, tmp_path):
     }
     listing = list_files(spark, write_files(tmp_path, files))
     for small_file_bytes in (0, 9, 1000):
-        layouts = find_layouts(spark, listing, everywhere(), small_file_bytes)
+        layouts = find_layouts(spark, listing, everywhere(), small_file_bytes, few_files=0)
         assert {file.key: layout.header for file, layout in layouts.items()} == {
             "plain.csv": "a,ä",
             "windows.csv": "a,b",
