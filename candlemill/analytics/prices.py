@@ -1,8 +1,9 @@
 """Prices made comparable across days, currencies, corporate actions and gaps in trading."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.functions.logic import first_label
 from candlemill.functions.numbers import is_finite_positive, percent_change, sum_or_zero
 from candlemill.model import DAY_KEY
 from candlemill.operators.backlog import each_day
@@ -38,7 +39,7 @@ def daily_candles_in_euros(bars: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """
     rate = F.col("rate")
 
-    def convert(pair: str):
+    def convert(pair: str) -> Column:
         return F.when(rate.isNotNull(), priced_at(F.col(pair)["at"], F.col(pair)["price"] / rate))
 
     candles = merge_candles(bar_candles(usable_bars(bars), "minute"), [*DAY_KEY, "currency"])
@@ -80,6 +81,23 @@ def adjusted_closes(bars: DataFrame, corporate_actions: DataFrame) -> DataFrame:
     )
 
 
+def unexplained_jumps(adjusted: DataFrame, min_ratio: float = 1.1) -> DataFrame:
+    """Days of ``adjusted_closes`` that moved by ``min_ratio`` either way, each with a ``verdict``.
+
+    A ``spike`` is undone by the next day's ``recovery`` and points to a bad tick. A ``lasting``
+    jump is news, or a split or bonus issue whose notice is missing. One on the last day is ``open``.
+    """
+
+    def is_apart(one: Column, other: Column) -> Column:
+        return F.greatest(F.try_divide(one, other), F.try_divide(other, one)) >= min_ratio
+
+    close = F.col("adjusted_close")
+    before, earlier, after = previous_value(close), previous_value(close, 2), F.lead(close).over(instrument_days())
+    rules = {"recovery": ~is_apart(close, earlier), "spike": ~is_apart(after, before), "open": after.isNull()}
+    judged = adjusted.withColumns({"verdict": first_label(rules, "lasting"), "is_jump": is_apart(close, before)})
+    return judged.where("is_jump").select(*DAY_KEY, "close_price", "adjusted_return", "verdict")
+
+
 def fill_trading_days(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     """A close for each trading day of an instrument's life, carried over days without trades."""
     trading_days = calendar.where("is_trading_day").select(F.col("calendar_date").alias("trade_date"))

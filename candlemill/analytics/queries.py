@@ -27,6 +27,11 @@ def adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.adjusted_closes(live_bars(spark, data_dir), read_table(spark, data_dir, "corporate_actions"))
 
 
+def unexplained_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jumps of a tenth or more that no corporate action explains, sorted into spikes and lasting ones."""
+    return prices.unexplained_jumps(adjusted_closes(spark, data_dir))
+
+
 def calendar_filled_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A close for every instrument on every trading day between its first and last trade."""
     return prices.fill_trading_days(live_bars(spark, data_dir), read_table(spark, data_dir, "market_calendar"))

@@ -15,8 +15,7 @@ from candlemill.operators.pairs import BLOCK_SIZE, matching_pairs
 from candlemill.operators.skew import join_back
 from candlemill.runtime import cut_lineage
 
-# More than the rounding error of the screening formula, on series scaled to length 1.
-_SCREENING_SLACK = 1e-6
+_PAIRS_AT_ONCE = 1024
 
 
 def correlated_pairs(
@@ -87,52 +86,70 @@ def similar_pairs(
 
     hashed = cut_lineage(series.withColumn("codes", codes("trade_date", "daily_return")))
     bucketed = hashed.select("*", F.posexplode("codes").alias("table_no", "code"))
-    matcher = partial(_cosine_matches, min_similarity=min_similarity)
-    pairs = matching_pairs(bucketed, "daily_return", matcher, "similarity double", ["table_no", "code"])
+    cosine = partial(_Cosine, min_similarity=min_similarity)
+    pairs = matching_pairs(bucketed, "daily_return", cosine, "similarity double", ["table_no", "code"])
     return pairs.groupBy("isin_a", "isin_b").agg(F.max("similarity").alias("similarity"))
 
 
 def _correlated(series: DataFrame, min_correlation: float, min_days: int, block_size: int) -> DataFrame:
     returns = F.col("daily_return")
     eligible = series.where((F.size(returns) >= min_days) & (F.array_min(returns) < F.array_max(returns)))
-    matcher = partial(_pearson_matches, min_correlation=min_correlation, min_days=min_days)
+    pearson = partial(_Pearson, min_correlation=min_correlation, min_days=min_days)
     measures = "common_days bigint, correlation double"
-    return matching_pairs(eligible, "daily_return", matcher, measures, block_size=block_size)
-
-
-def _cosine_matches(lefts: np.ndarray, rights: np.ndarray, min_similarity: float) -> list[np.ndarray]:
-    similarity = unit_rows(lefts) @ unit_rows(rights).T
-    left, right = np.nonzero(similarity >= min_similarity)
-    return [left, right, similarity[left, right]]
-
-
-def _pearson_matches(lefts: np.ndarray, rights: np.ndarray, min_correlation: float, min_days: int) -> list[np.ndarray]:
-    """Screen all pairs by their sums over common days, and recompute the survivors with care."""
-    has_x, has_y = (np.isfinite(side).astype(float) for side in (lefts, rights))
-    x, y = _standardized(lefts), _standardized(rights)
-    days = has_x @ has_y.T
-    divisor = np.maximum(days, 1)
-    sum_x, sum_y = x @ has_y.T, has_x @ y.T
-    covariation = x @ y.T - sum_x * sum_y / divisor
-    variations = (x**2 @ has_y.T - sum_x**2 / divisor) * (has_x @ (y**2).T - sum_y**2 / divisor)
-    needed = min_correlation * np.sqrt(np.maximum(variations, 0)) - _SCREENING_SLACK
-    left, right = np.nonzero((days >= min_days) & (covariation >= needed))
-
-    correlation = np.empty(len(left))
-    for start in range(0, len(left), len(lefts)):
-        part = slice(start, start + len(lefts))
-        correlation[part] = _pearson(lefts[left[part]], rights[right[part]])
-    holds = correlation >= min_correlation
-    return [column[holds] for column in (left, right, days[left, right].astype(np.int64), correlation)]
-
-
-def _pearson(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    return matching_pairs(eligible, "daily_return", pearson, measures, block_size=block_size)
+
+
+class _Cosine:
+    def __init__(self, returns: np.ndarray, min_similarity: float) -> None:
+        self._units = unit_rows(returns)
+        self._min_similarity = min_similarity
+
+    def matches(self, lefts: np.ndarray, rights: np.ndarray) -> list[np.ndarray]:
+        similarity = self._units[lefts] @ self._units[rights].T
+        left, right = np.nonzero(similarity >= self._min_similarity)
+        return [lefts[left], rights[right], similarity[left, right]]
+
+
+class _Pearson:
+    """Screens all pairs generously in single precision, and recomputes the survivors with care."""
+
+    def __init__(self, returns: np.ndarray, min_correlation: float, min_days: int) -> None:
+        self._returns = returns
+        self._present = np.isfinite(returns).astype(np.float32)
+        self._scaled = unit_rows(returns - np.nanmean(returns, axis=1, keepdims=True)).astype(np.float32)
+        self._min_correlation = min_correlation
+        self._min_days = min_days
+
+    def matches(self, lefts: np.ndarray, rights: np.ndarray) -> list[np.ndarray]:
+        left, right, days = self._screen(lefts, rights)
+        correlation = np.empty(len(left))
+        for start in range(0, len(left), _PAIRS_AT_ONCE):
+            part = slice(start, start + _PAIRS_AT_ONCE)
+            correlation[part] = _row_correlations(self._returns[left[part]], self._returns[right[part]])
+        return [column[correlation >= self._min_correlation] for column in (left, right, days, correlation)]
+
+    def _screen(self, lefts: np.ndarray, rights: np.ndarray) -> list[np.ndarray]:
+        x, y, has_x, has_y = self._scaled[lefts], self._scaled[rights].T, self._present[lefts], self._present[rights].T
+        days, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
+        mean_x, mean_y = (total / np.maximum(days, 1) for total in (sum_x, sum_y))
+        covariation = x @ y - sum_x * mean_y
+        variations = (x**2 @ has_y - sum_x * mean_x) * (has_x @ y**2 - sum_y * mean_y)
+        # Rounding can move a sum by its length times the precision, and a root by the root of that.
+        slack = 2 * math.sqrt(x.shape[1] * np.finfo(np.float32).eps)
+        needed = self._min_correlation * np.sqrt(np.maximum(variations, 0)) - slack
+        left, right = np.nonzero((days >= self._min_days) & (covariation >= needed))
+        return [lefts[left], rights[right], days[left, right].astype(np.int64)]
+
+
+def _row_correlations(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """The correlation of each row of ``x`` with the same row of ``y``; NaN if either is constant."""
     common = np.isfinite(x) & np.isfinite(y)
-    x, y = np.where(common, x, np.nan), np.where(common, y, np.nan)
-    varies = (np.nanmin(x, axis=1) < np.nanmax(x, axis=1)) & (np.nanmin(y, axis=1) < np.nanmax(y, axis=1))
-    return np.where(varies, np.sum(_standardized(x) * _standardized(y), axis=1), np.nan)
 
+    def deviations(side: np.ndarray) -> np.ndarray:
+        # Starting from one of its own values makes a constant row exactly zero.
+        shifted = side - side.min(axis=1, where=common, initial=np.inf, keepdims=True)
+        return np.where(common, shifted - shifted.mean(axis=1, where=common, keepdims=True), 0)
 
-def _standardized(series: np.ndarray) -> np.ndarray:
-    return unit_rows(series - np.nanmean(series, axis=1, keepdims=True))
+    x, y = deviations(x), deviations(y)
+    scale = np.sqrt(np.vecdot(x, x) * np.vecdot(y, y))
+    return np.vecdot(x, y) / np.where(scale > 0, scale, np.nan)

@@ -69,6 +69,14 @@ FROM (SELECT *, close_price * adjustment AS adjusted_close
                              WHERE a.isin = d.isin AND ex_date > trade_date), 1) AS adjustment
             FROM ({USABLE_DAYS}) AS d))"""
 
+UNEXPLAINED_JUMPS = f"""
+SELECT isin, trade_date, close_price, adjusted_return,
+       CASE WHEN abs(log_close - lag(log_close, 2) OVER w) < ln(1.1) THEN 'recovery'
+            WHEN abs(lead(log_close) OVER w - lag(log_close) OVER w) < ln(1.1) THEN 'spike'
+            WHEN lead(log_close) OVER w IS NULL THEN 'open' ELSE 'lasting' END AS verdict
+FROM (SELECT *, ln(adjusted_close) AS log_close FROM ({ADJUSTED_CLOSES}))
+WINDOW w AS ({BY_DAY}) QUALIFY abs(log_close - lag(log_close) OVER w) >= ln(1.1)"""
+
 CALENDAR_FILLED_CLOSES = f"""
 WITH traded AS ({USABLE_DAYS}),
 wanted AS (

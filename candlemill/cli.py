@@ -52,12 +52,13 @@ def _reprocess_late(job: ReportJob, args: argparse.Namespace) -> dict:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="candlemill", description="Daily price reports from minute bars.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    now = datetime.now(UTC).isoformat()
     for name, command in {"run": _run, "plan": _plan, "reprocess-late": _reprocess_late}.items():
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
         options.add_argument("config", help="a TOML, JSON or YAML file")
         options.add_argument("--base", help="where relative paths start (default: the file's folder)")
-        options.add_argument("--clock", type=utc_time, default=datetime.now(UTC).isoformat(), help="the run's time (default: now)")
+        options.add_argument("--clock", type=utc_time, default=now, help="the run's time (default: now)")
         if command is not _reprocess_late:
             options.add_argument("--through", type=date.fromisoformat, help="the last day (default: the clock's)")
     return parser

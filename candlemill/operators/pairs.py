@@ -6,35 +6,44 @@ tiles, so no task holds more than two blocks and no candidate is dropped.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import product
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candlemill.operators.histories import by_date, flat_values
 
-Matcher = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
-
 BLOCK_SIZE = 4096
 
 # A tile is worked off in squares of this side, whose products stay in the processor's cache.
 _SQUARE = 256
 
+_TASKS_PER_CORE = 4
+
+
+class Comparison(Protocol):
+    """A test of pairs, prepared for one matrix of instruments by days that has NaN on absent days."""
+
+    def matches(self, lefts: np.ndarray, rights: np.ndarray) -> list[np.ndarray]:
+        """The matches between two sets of rows: left rows, right rows, and one array per measure."""
+
 
 def matching_pairs(
     series: DataFrame,
     value: str,
-    matcher: Matcher,
+    prepare: Callable[[np.ndarray], Comparison],
     measures: str,
     bucket: Sequence[str] = (),
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """``isin_a``, ``isin_b`` and ``measures`` for each match within a bucket, the lesser ISIN first.
 
-    ``series`` holds histories of ``value`` and is read twice. ``matcher`` gets two matrices of
-    instruments by days, with NaN on absent days. It returns the row numbers of the matches in the
-    first and in the second, and then one array per column of the DDL string ``measures``.
+    ``series`` holds histories of ``value`` and is read twice. ``measures`` is a DDL string for what
+    the comparison returns.
     """
     series = series.select("isin", "trade_date", value, F.struct(F.lit(0), *bucket).alias("bucket"))
     sizes = series.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
@@ -44,34 +53,37 @@ def matching_pairs(
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
-    names = ["left", "right", *(column.split()[0] for column in measures.split(","))]
+    schema = StructType.fromDDL(f"left string, right string, {measures}")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.concat_batches(list(batches))
-        for left, right, *values in _match_tile(tile, value, matcher):
+        dates = tile["trade_date"]
+        comparison = prepare(by_date(dates, tile[value], np.unique(flat_values(dates))))
+        for left, right, *values in _match_tile(tile, comparison):
             isins = [tile["isin"].take(left), tile["isin"].take(right)]
-            yield pa.record_batch([*isins, *map(pa.array, values)], names=names)
+            yield pa.record_batch([*isins, *map(pa.array, values)], names=schema.names)
 
-    matches = tiles.groupBy("bucket", "low", "high").applyInArrow(compare, f"left string, right string, {measures}")
+    # Tiles are small but slow. A fixed task count keeps Spark from merging them by their bytes.
+    tile_key, tasks = ["bucket", "low", "high"], _TASKS_PER_CORE * series.sparkSession.sparkContext.defaultParallelism
+    matches = tiles.repartition(tasks, *tile_key).groupBy(*tile_key).applyInArrow(compare, schema)
     return matches.select(
-        F.least("left", "right").alias("isin_a"), F.greatest("left", "right").alias("isin_b"), *names[2:]
+        F.least("left", "right").alias("isin_a"), F.greatest("left", "right").alias("isin_b"), *schema.names[2:]
     )
 
 
-def _match_tile(tile: pa.RecordBatch, value: str, matcher: Matcher) -> Iterator[list[np.ndarray]]:
+def _match_tile(tile: pa.RecordBatch, comparison: Comparison) -> Iterator[list[np.ndarray]]:
     """The matches between a tile's two blocks, or within its only one, by row number."""
-    matrix = by_date(tile["trade_date"], tile[value], np.unique(flat_values(tile["trade_date"])))
     block, low, high = (tile[name].to_numpy() for name in ("block", "low", "high"))
     within_block = low[0] == high[0]
-    for lefts in _pieces(np.flatnonzero(block == low)):
-        for rights in _pieces(np.flatnonzero(block == high)):
-            if within_block and rights[0] < lefts[0]:
-                continue
-            left, right, *values = matcher(matrix[lefts], matrix[rights])
-            once = (lefts[left] < rights[right]) | (not within_block)
-            if once.any():
-                yield [column[once] for column in (lefts[left], rights[right], *values)]
+    for lefts, rights in product(_pieces(block == low), _pieces(block == high)):
+        if within_block and rights[0] < lefts[0]:
+            continue
+        left, right, *values = comparison.matches(lefts, rights)
+        once = (left < right) | (not within_block)
+        if once.any():
+            yield [column[once] for column in (left, right, *values)]
 
 
-def _pieces(rows: np.ndarray) -> list[np.ndarray]:
+def _pieces(is_member: np.ndarray) -> list[np.ndarray]:
+    rows = np.flatnonzero(is_member)
     return [rows[start : start + _SQUARE] for start in range(0, len(rows), _SQUARE)]

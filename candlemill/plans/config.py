@@ -21,7 +21,7 @@ from candlemill.errors import ConfigError
 from candlemill.model import LIVE_COLUMNS, ReportColumns, SourceColumns
 from candlemill.operators.report import CHANGE_BASES, build_report
 from candlemill.sinks.reports import STAMP_FORMAT, ReportSeries
-from candlemill.sources.csv_files import STANDARD_DIALECT, Dialect
+from candlemill.sources.csv_files import LINE_CHARSETS, STANDARD_DIALECT, Dialect
 from candlemill.sources.listing import key_date
 from candlemill.storage import join_path
 
@@ -61,6 +61,8 @@ class JobConfig:
     def __post_init__(self) -> None:
         if self.lookback_days < 0:
             raise ConfigError("job.lookback_days must not be negative")
+        if self.dialect.charset.lower() not in LINE_CHARSETS:
+            raise ConfigError(f"job.charset must be one of {LINE_CHARSETS}")
 
 
 def packaged_config(name: str) -> Traversable:

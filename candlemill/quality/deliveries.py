@@ -72,7 +72,7 @@ def _trading_hours(calendar: DataFrame) -> DataFrame:
     opens, closes = F.col("session_open"), F.col("session_close")
     first, last = hour_of_day(opens), hour_of_day(closes)
     sessions = calendar.where(F.col("is_trading_day") & is_clock_time(opens) & is_clock_time(closes) & (first <= last))
-    return sessions.select(F.col("calendar_date").alias("trade_date"), F.explode(F.sequence(first, last)).alias("file_hour"))
+    return sessions.select("calendar_date", F.explode(F.sequence(first, last))).toDF("trade_date", "file_hour")
 
 
 def _hourly_key(day: Column, hour: Column) -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.defaults import FIRST_DATE, TODAY
-from candlemill.quality import audits, deliveries, validation
+from candlemill.operators.report import build_report
+from candlemill.quality import audits, cleaning, deliveries, validation
 from candlemill.runtime import new_workspace
 from candlemill.sinks.files import store
 from candlemill.sources.captured_feed import FeedReplay, captured_files
@@ -51,6 +52,12 @@ def bad_tick_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.bad_ticks(live_bars(spark, data_dir))
 
 
+def clean_daily_report(spark: SparkSession, data_dir: str, first_date: date = FIRST_DATE) -> DataFrame:
+    """The daily report without invalid bars, superseded versions and bad ticks."""
+    calendar = read_table(spark, data_dir, "market_calendar")
+    return build_report(cleaning.clean_bars(live_bars(spark, data_dir), calendar), first_date)
+
+
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily closes of the CSV deliveries beside those of the live feed, with the breaks marked."""
     return audits.reconcile_closes(dated_file_bars(spark, data_dir), live_bars(spark, data_dir))

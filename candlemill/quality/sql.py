@@ -10,6 +10,7 @@ from candlemill.operators.sql import (
     USABLE_BARS,
     VALID_TIME,
     candle,
+    report_of,
 )
 from candlemill.plans.sql import COMPLETE_FILE_BARS
 from candlemill.sources.sql import FILES_WITH_LINE_COUNTS, PARSED_LINES
@@ -17,9 +18,8 @@ from candlemill.sources.sql import FILES_WITH_LINE_COUNTS, PARSED_LINES
 MALFORMED_LINE_QUARANTINE = f"""
 SELECT object_key, line_text, reason FROM ({PARSED_LINES}) WHERE reason IS NOT NULL"""
 
-BAR_VALIDATION = f"""
-SELECT * FROM (
-    SELECT isin, security_id, trade_date, bar_time, received_at, unnest(
+_JUDGED_BARS = f"""
+SELECT *, list_distinct(
         CASE WHEN NOT {IS_COMPLETE} THEN ['incomplete'] ELSE [
             if(regexp_full_match(isin, '[A-Z]{{2}}[A-Z0-9]{{9}}[0-9]'), NULL, 'bad_isin'),
             if({VALID_TIME}, NULL, 'bad_time'),
@@ -31,9 +31,22 @@ SELECT * FROM (
             if(is_trading_day, NULL, 'closed_day'),
             if(is_trading_day AND {VALID_TIME}
                AND (bar_time < session_open OR bar_time > session_close), 'outside_session', NULL)]
-        END) AS violation
-    FROM minute_bars LEFT JOIN market_calendar ON calendar_date = trade_date)
-WHERE violation IS NOT NULL"""
+        END) AS violations
+FROM minute_bars LEFT JOIN market_calendar ON calendar_date = trade_date"""
+
+BAR_VALIDATION = f"""
+SELECT isin, security_id, trade_date, bar_time, received_at, unnest(violations) AS violation
+FROM ({_JUDGED_BARS})"""
+
+CLEAN_DAILY_REPORT = report_of(f"""
+SELECT * FROM (
+    SELECT * FROM ({_JUDGED_BARS}) WHERE len(violations) = 0
+    QUALIFY row_number() OVER (
+        PARTITION BY isin, trade_date, security_id, bar_time
+        ORDER BY (received_at, traded_volume, start_price, end_price, min_price, max_price) DESC) = 1)
+QUALIFY end_price / quantile_disc(end_price, 0.5) OVER (PARTITION BY isin, trade_date)
+        BETWEEN 0.8 AND 1.25
+     OR count(*) OVER (PARTITION BY isin, trade_date) < 3""")
 
 INCOMPLETE_BAR_AUDIT = f"""
 SELECT trade_date, count(*) AS bars, count(*) FILTER (NOT {IS_COMPLETE}) AS dropped_bars,

@@ -74,7 +74,9 @@ def write_if_any(rows: DataFrame, path: str, file_format: str, *, replace: bool
     return True
 
 
-def read_written(spark: SparkSession, paths: Sequence[str], schema: StructType, file_format: str = "parquet") -> DataFrame:
+def read_written(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, file_format: str = "parquet"
+) -> DataFrame:
     """Read folders that this module wrote. No paths give an empty table."""
     check_format(file_format)
     if not paths:

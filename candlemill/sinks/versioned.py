@@ -101,6 +101,15 @@ class VersionedTable:
         key = f"versions/{version.number:012d}+{quote(change_id, safe='')}.json"
         self._folder.create(key, json.dumps(asdict(version)))
 
+    def compact(self) -> None:
+        """Rewrite the table into few files, after many small appends."""
+        self.replace(self.read().hint("rebalance"), f"compact-{uuid.uuid4().hex}", notes=self.notes())
+
+    def unused_folders(self) -> list[str]:
+        """Superseded and abandoned folders, which may be removed when no write or older read is running."""
+        stored = self._folder.find("data/*/*=*" if self._day_column else "data/*")
+        return sorted(map(self._folder.path, set(stored) - set(self._current().folders)))
+
     def _write(self, rows: DataFrame) -> list[str]:
         """Write ``rows`` where no reader looks yet, and return the new folders."""
         key = f"data/write_id=w{uuid.uuid4().hex}"

@@ -61,13 +61,14 @@ class FeedReplay:
 
     def deliver(self, until: datetime = datetime.max) -> "FeedReplay":
         """Put the files that had arrived by ``until`` under their keys."""
-        due = []
+        moves = {}
         while self._waiting and self._waiting[0].last_modified <= until:
-            due.append(self._waiting.popleft())
-        self._inbox.move_in({self._written[file.file_id]: file.object_key for file in due if file.header_line is not None})
-        for file in due:
+            file = self._waiting.popleft()
             if file.header_line is None:
                 self._inbox.create(file.object_key, "")
+            else:
+                moves[self._written[file.file_id]] = file.object_key
+        self._inbox.move_in(moves)
         return self
 
 

@@ -6,6 +6,8 @@ files as splittable text, once, and parses each line with ``from_csv`` under its
 The plan has one branch per distinct header, never one per file.
 """
 
+import logging
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +20,8 @@ from candlemill.runtime import local_table
 from candlemill.sources.listing import DataFile, Listing
 from candlemill.storage import concurrently, escape_glob
 
+log = logging.getLogger(__name__)
+
 # Standard CSV: a quote is escaped by doubling it, backslashes mean nothing, nothing is trimmed.
 CSV_OPTIONS = {
     "quote": '"',
@@ -26,6 +30,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# The charsets that Spark decodes and whose files can be cut into lines before decoding.
+LINE_CHARSETS = ("utf-8", "iso-8859-1", "us-ascii")
+
 # Executors find the headers of files up to this size by scanning them. A larger file is asked for
 # its first line instead, so that it is not read twice.
 SMALL_FILE_BYTES = 1 << 20
@@ -33,13 +40,15 @@ SMALL_FILE_BYTES = 1 << 20
 # For this many small files, asking is still quicker than starting a job.
 FEW_FILES = 64
 
-# Those requests come from one process, so their number is limited to that of the largest files.
+# The asking is done by one process, so beyond this many files the smaller ones are scanned after all.
 _MAX_HEADER_REQUESTS = 50_000
 
+# File names are broadcast up to this size, some millions of files, so that lines need no shuffle.
+_MAX_BROADCAST_BYTES = 512 << 20
+
 _LINE_SCHEMA = "value string, uri string, split_start bigint, size_bytes bigint"
 
-_FILE_SCHEMA = """uri string, object_key string, layout_no int, charset string, separator string,
-    header string, width int"""
+_LAYOUT_SCHEMA = "layout_no int, charset string, separator string, header string, width int"
 
 _DECODED_LINE = "if(charset = 'utf-8', make_valid_utf8(value), decode(binary(value), charset))"
 
@@ -134,10 +143,13 @@ def read_records(
     Files that appeared after the listing are left out.
     """
     layout_of = find_layouts(spark, listing, dialect_of)
-    layouts = list(dict.fromkeys(layout_of.values()))
+    file_counts = Counter(layout_of.values())
+    layouts = list(file_counts)
+    for layout, file_count in file_counts.items():
+        if absent := [name for name in columns if name not in layout.names]:
+            log.warning("%d files have a header without %s", file_count, absent)
     return (
-        _scan_lines(spark, listing)
-        .join(_describe_files(spark, layout_of, layouts), "uri")
+        _with_layouts(_scan_lines(spark, listing), layout_of, layouts)
         .withColumn("line_text", F.expr(_DECODED_LINE))
         .withColumn("overflows", F.expr(f"octet_length(line_text) >= {_MAX_FIELDS} AND {_TOO_MANY_FIELDS}"))
         .withColumns({f"row_{number}": _parse(layout, number) for number, layout in enumerate(layouts)})
@@ -193,14 +205,18 @@ def _scan_headers(spark: SparkSession, listing: Listing, max_bytes: int) -> dict
     return dict(numbered.groupBy("uri").agg(F.min_by("value", "line_no").cast("binary")).collect())
 
 
-def _describe_files(spark: SparkSession, layout_of: Mapping[DataFile, Layout], layouts: list[Layout]) -> DataFrame:
-    """What a line needs to know about its file."""
-    details = {
-        layout: (number, layout.dialect.charset.lower(), layout.dialect.separator, layout.header, len(layout.names))
-        for number, layout in enumerate(layouts)
-    }
-    rows = [(file.uri, file.key, *details[layout]) for file, layout in layout_of.items()]
-    return local_table(spark, rows, _FILE_SCHEMA)
+def _with_layouts(lines: DataFrame, layout_of: Mapping[DataFile, Layout], layouts: Sequence[Layout]) -> DataFrame:
+    """Give each line its file's key, and the number and details of that file's layout."""
+    spark, numbers = lines.sparkSession, {layout: number for number, layout in enumerate(layouts)}
+    names = [(file.uri, file.key, numbers[layout]) for file, layout in layout_of.items()]
+    files = local_table(spark, names, "uri string, object_key string, layout_no int")
+    fits = sum(len((uri + key).encode()) for uri, key, _ in names) <= _MAX_BROADCAST_BYTES
+    details = [
+        (number, layout.dialect.charset.lower(), layout.dialect.separator, layout.header, len(layout.names))
+        for layout, number in numbers.items()
+    ]
+    keyed = lines.join(F.broadcast(files) if fits else files, "uri")
+    return keyed.join(local_table(spark, details, _LAYOUT_SCHEMA), "layout_no")
 
 
 def _parse(layout: Layout, number: int) -> Column:

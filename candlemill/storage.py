@@ -7,9 +7,10 @@ credentials of Spark's own readers and writers. Nothing in this module deletes.
 import posixpath
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from functools import cache, cached_property, partial
 
 from pyspark.sql import SparkSession
 
@@ -29,8 +30,10 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def concurrently[T, R](request: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def concurrently[T, R](request: Callable[[T], R], items: Collection[T]) -> list[R]:
     """Make one storage request per item, several at a time, and return the answers in order."""
+    if len(items) < _CONCURRENT_REQUESTS:
+        return list(map(request, items))
     with ThreadPoolExecutor(_CONCURRENT_REQUESTS) as pool:
         return list(pool.map(request, items))
 
@@ -39,8 +42,8 @@ class Folder:
     """A folder, present or not, whose content is addressed by relative keys."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._java_class = cache(partial(getattr, spark._jvm))
+        self._path_class = self._java_class("org.apache.hadoop.fs.Path")
         location = self._path_class(path)
         self._fs = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.root: str = self._fs.makeQualified(location).toString()
@@ -81,10 +84,12 @@ class Folder:
         return dict(self._walk(self._locate(key)))
 
     def first_line(self, key: str, charset: str = "utf-8") -> str | None:
-        """The first line of a file that is not blank, or ``None`` if there is none."""
-        with closing(self._fs.open(self._locate(key))) as stream:
-            decoded = getattr(self._jvm, "java.io.InputStreamReader")(stream, charset)
-            reader = getattr(self._jvm, "java.io.BufferedReader")(decoded)
+        """The first non-blank line of a plain or compressed file, or ``None`` if there is none."""
+        location = self._locate(key)
+        codec, stored = self._codecs.getCodec(location), self._fs.open(location)
+        with closing(codec.createInputStream(stored) if codec else stored) as stream:
+            decoded = self._java_class("java.io.InputStreamReader")(stream, charset)
+            reader = self._java_class("java.io.BufferedReader")(decoded)
             lines = (line.removeprefix(_BYTE_ORDER_MARK) for line in iter(reader.readLine, None))
             return next((line for line in lines if line.strip(" ")), None)
 
@@ -111,6 +116,10 @@ class Folder:
         concurrently(self.make, set(map(posixpath.dirname, keys_by_path.values())))
         concurrently(move, keys_by_path)
 
+    @cached_property
+    def _codecs(self):
+        return self._java_class("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._fs.getConf())
+
     def _locate(self, key: str):
         return self._path_class(self.path(key))
 

@@ -93,8 +93,9 @@ class SealedCandles(TableJob):
 
     def _advance(self, candles: DataFrame, clock: datetime, change_id: str) -> None:
         is_due = self._deadline() < timestamp_literal(clock)
-        self._sealed.append(with_prices(candles.where(is_due)), change_id)
-        self._pending.replace(candles.where(~is_due), change_id, notes={"clock": clock.isoformat()})
+        due, waiting = (candles.where(part).hint("rebalance") for part in (is_due, ~is_due))
+        self._sealed.append(with_prices(due), change_id)
+        self._pending.replace(waiting, change_id, notes={"clock": clock.isoformat()})
 
     def _clock(self) -> datetime:
         return datetime.fromisoformat(self._pending.notes().get("clock", datetime.min.isoformat()))

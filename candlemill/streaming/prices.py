@@ -75,8 +75,8 @@ class PriceAlerts(TableJob):
         known = self._last_bars.read().withColumn("received_at", timestamp_literal(datetime.min))
         is_alert = ~F.col("price_ratio").between(*self._calm_ratios)
         with cached(_fresh_bars(known.unionByName(batch)).where(is_alert | F.col("is_latest"))) as notable:
-            self._alerts.append(notable.where(is_alert), batch_id)
-            self._last_bars.replace(notable.where("is_latest"), batch_id)
+            self._alerts.append(notable.where(is_alert).hint("rebalance"), batch_id)
+            self._last_bars.replace(notable.where("is_latest").hint("rebalance"), batch_id)
 
     def read(self) -> DataFrame:
         """The alerts so far."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.defaults import FIRST_DATE
+from candlemill.model import LIVE_COLUMNS
 from candlemill.runtime import new_workspace
 from candlemill.sources.captured_feed import FeedReplay
 from candlemill.sources.tables import live_bars
@@ -33,13 +34,15 @@ def stream_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_bar_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream's bars without their redeliveries."""
-    return _result_of(BarDedup(spark, new_workspace(spark, "dedup")), data_dir)
+    job = BarDedup(spark, new_workspace(spark, "dedup"))
+    replay_bars(live_bars(spark, data_dir), job)
+    return job.read()
 
 
 def stream_sealed_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final fifteen-minute candles of the bars that came within ten minutes of the candle's end."""
     job = SealedCandles(spark, new_workspace(spark, "candles"))
-    replay_bars(live_bars(spark, data_dir), job)
+    _replay_prices(job, data_dir)
     job.close()
     return job.read()
 
@@ -65,5 +68,10 @@ def stream_feed_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _result_of(job: StreamJob, data_dir: str) -> DataFrame:
-    replay_bars(live_bars(job.spark, data_dir), job)
+    _replay_prices(job, data_dir)
     return job.read()
+
+
+def _replay_prices(job: StreamJob, data_dir: str) -> None:
+    """Replay all bars, without the descriptive columns that only deduplication reads."""
+    replay_bars(live_bars(job.spark, data_dir).select(*LIVE_COLUMNS.required, "security_id", "received_at"), job)

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.operators.bars import drop_incomplete
+from candlemill.model import DAY_KEY
+from candlemill.operators.bars import drop_incomplete, usable_bars
+from candlemill.operators.candles import bar_candles, merge_candles
 from candlemill.operators.components import with_component
 from candlemill.operators.relational import aggregate_by_sorting
 from candlemill.operators.skew import join_back
@@ -54,3 +56,15 @@ def lineages(bars: DataFrame) -> DataFrame:
         F.count("*").alias("lineage_isins"), F.sum("books").alias("lineage_books")
     )
     return join_back(members, sizes, ["lineage_id"], size="lineage_isins").select("isin", *sizes.columns)
+
+
+def closes_by_lineage(bars: DataFrame) -> DataFrame:
+    """One unbroken series of closes and returns per lineage, with the ISIN that closed each day."""
+    codes = lineages(bars).select("isin", "lineage_id")
+    candles = merge_candles(bar_candles(usable_bars(bars), "minute"), DAY_KEY).join(codes, "isin")
+    last_trade = F.max(F.struct("closing", "isin")).alias("last")
+    days = aggregate_by_sorting(candles, ["lineage_id", "trade_date"], last_trade, F.sum("volume").alias("volume"))
+    close = F.col("last.closing.price")
+    daily_return = close / F.lag(close).over(Window.partitionBy("lineage_id").orderBy("trade_date")) - 1
+    figures = [close.alias("close_price"), "volume", daily_return.alias("daily_return")]
+    return days.select("lineage_id", "trade_date", "last.isin", *figures)

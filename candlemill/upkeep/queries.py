@@ -91,5 +91,10 @@ def instrument_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return instruments.lineages(live_bars(spark, data_dir))
 
 
+def lineage_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily closes and returns that carry on across changes of ISIN."""
+    return instruments.closes_by_lineage(live_bars(spark, data_dir))
+
+
 def _past_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "report_history")

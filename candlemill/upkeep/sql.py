@@ -1,7 +1,7 @@
 """What the queries of this package return, in DuckDB's SQL. The tests compare the two."""
 
 from candlemill.model import PRICES, REPORT_COLUMNS
-from candlemill.operators.sql import BY_DAY, DAILY_REPORT, IS_COMPLETE, cents, change, unless_nan
+from candlemill.operators.sql import BY_DAY, DAILY_REPORT, IS_COMPLETE, USABLE_BARS, cents, change, unless_nan
 from candlemill.plans.sql import INITIAL_BACKFILL
 from candlemill.sources.sql import PARSED_LINES
 
@@ -103,3 +103,11 @@ FROM members JOIN (
     SELECT lineage_id, count(DISTINCT isin) AS lineage_isins,
            count(DISTINCT security_id) AS lineage_books
     FROM members JOIN listings USING (isin) GROUP BY lineage_id) USING (lineage_id)"""
+
+LINEAGE_CLOSES = f"""
+SELECT *, close_price / lag(close_price) OVER (PARTITION BY lineage_id ORDER BY trade_date) - 1
+          AS daily_return
+FROM (SELECT lineage_id, trade_date, last(isin ORDER BY moment, end_price, isin) AS isin,
+             last(end_price ORDER BY moment, end_price) AS close_price,
+             sum(traded_volume)::BIGINT AS volume
+      FROM ({USABLE_BARS}) JOIN ({INSTRUMENT_LINEAGE}) USING (isin) GROUP BY lineage_id, trade_date)"""

@@ -4,9 +4,12 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from candlemill.analytics.sql import PLAUSIBLE_RETURNS
+
 TABLES = (
     "minute_bars",
     "feed_files",
@@ -29,6 +32,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def return_table(data_dir: str) -> pd.DataFrame:
+    """A data set's plausible returns as days by instruments, with NaN where there is none."""
+    returns = run_sql(PLAUSIBLE_RETURNS, data_dir).to_pandas()
+    return returns.pivot(index="trade_date", columns="isin", values="daily_return")
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Names, types and the multiset of rows must agree. Doubles may differ by summation order."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))

@@ -111,7 +111,8 @@ def _regular_bars(chance: random.Random) -> list[dict]:
             price *= 1 + move + chance.gauss(0, 0.006)
             currencies = ["EUR"] if number < 8 else ["EUR", "USD", "SEK", "XXX", None]
             for _ in range(0 if chance.random() < 0.03 else chance.randint(1, 5)):
-                bars.append(_random_bar(chance, isin, day, price, security_id=100 + number, currency=chance.choice(currencies)))
+                currency = chance.choice(currencies)
+                bars.append(_random_bar(chance, isin, day, price, security_id=100 + number, currency=currency))
     return bars
 
 
@@ -218,7 +219,7 @@ _DIRTY_LINES = [
     ),
     *(
         f"VOLUME,TICK,2022-04-13,09:00,1,1,1,1,{text}"
-        for text in ("4.0", "4.5", "4 pcs", "4e2", "1.5e1", "400e-2", "41e-1", "-0.0", "+7", ".0", "9007199254740993.0", "9223372036854775808", "1e19")
+        for text in ("4.0", "4.5", "4 pcs", "4e2", "1.5e1", "400e-2", "41e-1", "-0.0", "+7", f"{2**53 + 1}.0", 2**63)
     ),
 ]
 

@@ -48,10 +48,14 @@ def test_an_adopted_file_keeps_its_rows_and_sets_the_column_order(spark, tmp_pat
     ledger = Ledger(spark, write_files(tmp_path, {"old.csv": [swapped, " 2022-04-02,2022-04-01", "n/a,"]}))
     ledger.record(days(spark, 4, 4), CLOCK)
     assert [file.read_text() for file in tmp_path.glob("part-*")] == [f"{swapped}\n2022-04-20 18:00:00,2022-04-04\n"]
-    assert rows_of(ledger.read()) == [("2022-04-01", " 2022-04-02"), ("2022-04-04", "2022-04-20 18:00:00"), (None, None)]
+    assert rows_of(ledger.read()) == [
+        ("2022-04-01", " 2022-04-02"),
+        ("2022-04-04", "2022-04-20 18:00:00"),
+        (None, None),
+    ]
 
 
-@pytest.mark.parametrize("header", ["wrong_column,datetime_of_processing", f"{USUAL},remark", "source_date", USUAL.upper()])
+@pytest.mark.parametrize("header", ["day,datetime_of_processing", f"{USUAL},remark", "source_date", USUAL.upper()])
 def test_wrong_columns_in_any_file_are_refused(spark, tmp_path, header):
     ledger = Ledger(spark, write_files(tmp_path, {"a.csv": [USUAL], "b.csv": [header, "2022-04-01"]}))
     before = snapshot(tmp_path)

@@ -8,7 +8,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.analytics.sql import PLAUSIBLE_RETURNS
 from candlemill.model import DAY_KEY, PRICES
 from candlemill.models import queries
 from candlemill.models.anomalies import score_days
@@ -17,7 +16,7 @@ from candlemill.models.segments import hourly_profiles, segment_profiles
 from candlemill.operators.sql import BY_DAY, DAILY_RETURNS, USABLE_BARS
 from candlemill.sources.tables import live_bars
 from tests.builders import bar, bar_table, weekdays
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_same_rows, return_table, rows_of, run_sql
 
 CUTOFF = queries.FIRST_HELD_OUT_DATE
 
@@ -41,8 +40,8 @@ def test_the_volume_forecast_beats_the_naive_one(spark, data_dir):
     known = f"ln(1 + volume) AS actual_log_volume, lag(ln(1 + volume)) OVER ({BY_DAY}) AS naive_log_volume"
     assert_same_rows(result.drop("predicted_log_volume"), run_sql(held_out_days(known, 5), data_dir))
     days = frame_of(result)
-    model, naive = (np.linalg.norm(days[f"{kind}_log_volume"] - days.actual_log_volume) for kind in ("predicted", "naive"))
-    assert model <= 0.9 * naive
+    naive_error = np.linalg.norm(days.naive_log_volume - days.actual_log_volume)
+    assert np.linalg.norm(days.predicted_log_volume - days.actual_log_volume) <= 0.9 * naive_error
 
 
 def test_large_moves_are_ranked_well_and_calibrated(spark, sample_market):
@@ -59,7 +58,9 @@ def test_every_held_out_day_gets_a_probability(spark, odd_market):
     assert frame_of(result).probability.between(0, 1).all()
 
 
-@pytest.mark.parametrize(("forecast", "column"), [(forecast_volumes, "predicted_log_volume"), (forecast_large_moves, "probability")])
+@pytest.mark.parametrize(
+    ("forecast", "column"), [(forecast_volumes, "predicted_log_volume"), (forecast_large_moves, "probability")]
+)
 def test_a_forecast_does_not_see_its_own_or_later_days(spark, odd_market, forecast, column):
     day = F.lit(date(2022, 7, 12))
     bars = live_bars(spark, odd_market)
@@ -98,7 +99,7 @@ def test_identical_profiles_share_one_segment(spark):
 
 
 def test_factors_equal_a_singular_value_decomposition(spark, data_dir):
-    returns = run_sql(PLAUSIBLE_RETURNS, data_dir).to_pandas().pivot(index="isin", columns="trade_date", values="daily_return")
+    returns = return_table(data_dir).T
     returns = returns[(returns.count(axis=1) >= 40) & (returns.abs().sum(axis=1) > 0)].dropna(axis=1, how="all")
     vectors = returns.fillna(0).to_numpy()
     vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

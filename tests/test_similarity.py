@@ -8,9 +8,8 @@ import pytest
 
 from candlemill.analytics import queries
 from candlemill.analytics.similarity import HyperplaneHashing, correlated_pairs, similar_pairs
-from candlemill.analytics.sql import PLAUSIBLE_RETURNS
 from tests.builders import bar, bar_table, weekdays
-from tests.compare import rows_of, run_sql
+from tests.compare import return_table, rows_of
 
 
 def bars_of(spark, closes: pd.DataFrame):
@@ -40,7 +39,8 @@ def closes() -> pd.DataFrame:
     chance = np.random.default_rng(7)
     family = np.concatenate([np.zeros(200, int), chance.integers(1, 40, 400)])
     moves = chance.normal(0, 0.02, (60, 40))[:, family] + chance.normal(0, 0.008, (60, 600))
-    prices = np.where(chance.random((60, 600)) < chance.random(600) ** 4 / 2, np.nan, 50 * np.cumprod(1 + moves, axis=0))
+    is_gap = chance.random((60, 600)) < chance.random(600) ** 4 / 2
+    prices = np.where(is_gap, np.nan, 50 * np.cumprod(1 + moves, axis=0))
     return pd.DataFrame(prices, index=weekdays(60), columns=[f"I{number}" for number in range(600)])
 
 
@@ -70,8 +70,7 @@ def test_hashing_finds_nearly_all_similar_pairs_and_no_others(spark, closes, buc
 @pytest.mark.parametrize("market", ["odd_market", "sample_market", "empty_market"])
 def test_similar_instruments_of_a_data_set(spark, request, market):
     data_dir = request.getfixturevalue(market)
-    returns = run_sql(PLAUSIBLE_RETURNS, data_dir).to_pandas().pivot(index="trade_date", columns="isin", values="daily_return")
-    expected = pairs_above(cosines(returns), 0.8)
+    expected = pairs_above(cosines(return_table(data_dir)), 0.8)
     found = {(a, b): similarity for a, b, similarity in rows_of(queries.approx_similar_instruments(spark, data_dir))}
     assert found == pytest.approx({pair: expected[pair] for pair in found})
     assert len(found) >= 0.9 * len(expected)

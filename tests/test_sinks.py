@@ -25,7 +25,7 @@ def day_values(spark, *rows):
 
 
 def failing(rows):
-    return rows.withColumn("value", F.when(F.col("value") == "bad", F.raise_error("lost task")).otherwise(F.col("value")))
+    return rows.withColumn("value", F.expr("if(value = 'bad', raise_error('lost task'), value)"))
 
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
@@ -138,3 +138,15 @@ def test_a_failed_change_leaves_the_table_as_it_was_and_can_be_retried(spark, tm
     assert rows_of(table.read()) == [(april(4), "old")]
     table.replace(day_values(spark, (4, "new")), "second")
     assert rows_of(table.read()) == [(april(4), "new")]
+
+
+@pytest.mark.parametrize("day_column", ["day", None])
+def test_compaction_keeps_rows_and_applied_changes_and_frees_the_old_folders(spark, tmp_path, day_column):
+    table = VersionedTable(spark, str(tmp_path), DAY_VALUES, day_column)
+    for change_id in ("a", "b"):
+        table.append(day_values(spark, (4, change_id)), change_id)
+    assert table.unused_folders() == []
+    table.compact()
+    assert rows_of(table.read()) == [(april(4), "a"), (april(4), "b")]
+    assert table.has_applied("a")
+    assert (len(table.read().inputFiles()), len(table.unused_folders())) == (1, 2)

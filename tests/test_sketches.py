@@ -43,7 +43,8 @@ def test_repeated_and_rearranged_bars_do_not_change_the_estimates(spark, sample_
 
 
 def test_quantiles_are_values_of_the_group_at_nearly_the_right_rank(spark, data_dir):
-    groups = {(row["security_type"], row["currency"]): row["turnovers"] for row in run_sql(SORTED_TURNOVERS, data_dir).to_pylist()}
+    exact = run_sql(SORTED_TURNOVERS, data_dir).to_pylist()
+    groups = {(row["security_type"], row["currency"]): row["turnovers"] for row in exact}
     found = rows_of(queries.approx_turnover_quantiles(spark, data_dir))
     assert len(found) == 5 * len(groups)
     for security_type, currency, percent, bars, turnover in found:

@@ -1,6 +1,7 @@
 """Listing and reading real files. The corrupted lines here are made up for the tests."""
 
 import csv
+import gzip
 import io
 import os
 import random
@@ -34,7 +35,8 @@ def test_prefixes_are_literal_and_need_not_end_at_a_slash(spark, tmp_path):
 
 
 def test_the_manifest_shows_what_a_scan_leaves_out(spark, tmp_path):
-    folder = write_files(tmp_path, {"a/data.csv": ["ä"], "a/empty.csv": [], "a/_upload.csv": ["x"], "_tmp/b.csv": ["x"]})
+    files = {"a/data.csv": ["ä"], "a/empty.csv": [], "a/_upload.csv": ["x"], "_tmp/b.csv": ["x"]}
+    folder = write_files(tmp_path, files)
     assert keys_of(list_files(spark, folder)) == ["a/data.csv"]
     assert rows_of(manifest(spark, folder, ["a/", "a/d", "b"])) == [
         ("a/", "a/_upload.csv", 2),
@@ -75,6 +77,7 @@ def test_asking_for_headers_and_scanning_for_them_agree(spark, tmp_path):
         "late_header.csv": ["", "  ", "c", "1"],
         "blank.csv": [" "],
     }
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"d,e\n1,2\n"))
     listing = list_files(spark, write_files(tmp_path, files))
     for small_file_bytes in (0, 9, 1000):
         layouts = find_layouts(spark, listing, everywhere(), small_file_bytes, few_files=0)
@@ -82,6 +85,7 @@ def test_asking_for_headers_and_scanning_for_them_agree(spark, tmp_path):
             "plain.csv": "a,ä",
             "windows.csv": "a,b",
             "late_header.csv": "c",
+            "packed.csv.gz": "d,e",
         }
 
 
