@@ -131,7 +131,7 @@ class _Settings:
             raise ConfigError(f"{file} holds no settings")
         return cls(values, base or os.path.dirname(os.path.abspath(str(file))))
 
-    def get[T](self, key: str, kind: type[T], default: T | None = None) -> T:
+    def get(self, key: str, kind: type, default: Any = None) -> Any:
         value = self.values.get(key, default)
         if value is None or value == "":
             raise ConfigError(f"the setting {self.name}{key} is missing")

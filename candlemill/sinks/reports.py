@@ -1,5 +1,6 @@
 """Reports published under the time of their run. A published report is never changed."""
 
+import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -47,11 +48,7 @@ class ReportSeries:
 
     def complete_runs(self, spark: SparkSession) -> list[datetime]:
         """The clocks of the reports that were written to the end, oldest first."""
-        parent, _, start = self.prefix.rpartition("/")
-        name_format = f"{start.replace('%', '%%')}{self.stamp_format}.{self.file_format}/{SUCCESS_MARKER}"
-        stamp_pattern = "/".join("*" for _ in self.stamp_format.split("/"))
-        markers = Folder(spark, parent or ".").find(f"{escape_glob(start)}{stamp_pattern}/{SUCCESS_MARKER}")
-        return sorted(filter(None, (_parse_clock(marker, name_format) for marker in markers)))
+        return sorted(self._complete_reports(spark))
 
     def read(self, spark: SparkSession, schema: StructType, clock: datetime) -> DataFrame:
         """The report of the run at ``clock``, or no rows if it has no complete one."""
@@ -60,15 +57,12 @@ class ReportSeries:
 
     def read_all(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The rows of all complete reports, each with its ``run_stamp`` and ``published_at``."""
-        clocks = self.complete_runs(spark)
-        runs = local_table(
-            spark,
-            [(Folder(spark, self.path(clock)).uri(), clock.strftime(self.stamp_format), clock) for clock in clocks],
-            "report_uri string, run_stamp string, published_at timestamp_ntz",
-        )
-        rows = self._scan(spark, schema, clocks)
-        report_uri = F.regexp_replace("_metadata.file_path", "/[^/]*$", "") if clocks else F.lit("")
-        return rows.withColumn("report_uri", report_uri).join(runs, "report_uri").drop("report_uri")
+        uris = self._complete_reports(spark)
+        stamps = [(uri, clock.strftime(self.stamp_format), clock) for clock, uri in uris.items()]
+        runs = local_table(spark, stamps, "report_uri string, run_stamp string, published_at timestamp_ntz")
+        report_uri = F.regexp_extract("_metadata.file_path", "(.*)/", 1) if uris else F.lit("")
+        rows = self._scan(spark, schema, list(uris)).withColumn("report_uri", report_uri)
+        return rows.join(runs, "report_uri").drop("report_uri")
 
     def read_current(self, spark: SparkSession, schema: StructType, key: Sequence[str]) -> DataFrame:
         """Each ``key`` once, from the latest complete report that holds it."""
@@ -76,6 +70,15 @@ class ReportSeries:
         ranked = self.read_all(spark, schema).withColumn("age", F.row_number().over(newest_first))
         return ranked.where(F.col("age") == 1).select(*map(named, schema.names))
 
+    def _complete_reports(self, spark: SparkSession) -> dict[datetime, str]:
+        """The URI of each folder that has this series' kind of name and a success marker, by clock."""
+        parent, _, start = self.prefix.rpartition("/")
+        folder = Folder(spark, parent or ".")
+        any_stamp = "/".join("*" for _ in self.stamp_format.split("/"))
+        name_format = f"{start.replace('%', '%%')}{self.stamp_format}.{self.file_format}"
+        keys = map(posixpath.dirname, folder.find(f"{escape_glob(start)}{any_stamp}/{SUCCESS_MARKER}"))
+        return {clock: folder.uri(key) for key in keys if (clock := _parse_clock(key, name_format))}
+
     def _scan(self, spark: SparkSession, schema: StructType, clocks: Sequence[datetime]) -> DataFrame:
         rows = read_written(spark, [self.path(clock) for clock in clocks], schema, self.file_format)
         # A report's text is never null, so an empty CSV field can only have been empty text.

@@ -11,9 +11,13 @@ from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from functools import cache, cached_property, partial
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+_Item = TypeVar("_Item")
+_Answer = TypeVar("_Answer")
+
 # Object stores answer slowly but take many requests at once.
 _CONCURRENT_REQUESTS = 8
 
@@ -30,7 +34,7 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def concurrently[T, R](request: Callable[[T], R], items: Collection[T]) -> list[R]:
+def concurrently(request: Callable[[_Item], _Answer], items: Collection[_Item]) -> list[_Answer]:
     """Make one storage request per item, several at a time, and return the answers in order."""
     if len(items) < _CONCURRENT_REQUESTS:
         return list(map(request, items))
@@ -49,7 +53,9 @@ class Folder:
         self.root: str = self._fs.makeQualified(location).toString()
 
     def path(self, key: str = "") -> str:
-        """The full path of ``key``."""
+        """The full path of ``key``, which must stay inside the folder."""
+        if ".." in key.split("/"):
+            raise ValueError(f"the key {key} leaves {self.root}")
         return join_path(self.root, key) if key else self.root
 
     def key_of(self, path: str) -> str:

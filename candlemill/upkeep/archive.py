@@ -10,16 +10,18 @@ from candlemill.sources.deliveries import delivered_bars, malformed_lines
 from candlemill.storage import join_path
 
 
-def archive_deliveries(parsed: DataFrame, path: str, source: SourceColumns = DELIVERY_COLUMNS) -> DataFrame:
+def archive_deliveries(
+    parsed: DataFrame, path: str, source: SourceColumns = DELIVERY_COLUMNS, *, replace: bool = False
+) -> DataFrame:
     """Store parsed lines as ``<path>/bars`` and ``<path>/malformed``, and return the stored bars.
 
-    A bar goes under its own date, whichever file it came in. Converting again gives the same
-    archive, since each conversion takes the place of the one before.
+    A bar goes under its own date, whichever file it came in. With ``replace``, a conversion takes
+    the place of an earlier one, so converting again gives the same archive.
     """
     bars, bars_path = delivered_bars(parsed), join_path(path, "bars")
     with cached(parsed):
-        write_by_day(bars, bars_path, source.trade_date, replace=True)
-        write_parquet(malformed_lines(parsed).hint("rebalance"), join_path(path, "malformed"), replace=True)
+        write_by_day(bars, bars_path, source.trade_date, replace=replace)
+        write_parquet(malformed_lines(parsed).hint("rebalance"), join_path(path, "malformed"), replace=replace)
     return read_written(parsed.sparkSession, [bars_path], bars.schema)
 
 

@@ -15,6 +15,7 @@ from candlemill.sources.csv_files import Dialect, everywhere, find_layouts, read
 from candlemill.sources.deliveries import delivered_bars, malformed_lines, parse_deliveries
 from candlemill.sources.listing import list_days, list_files, manifest
 from candlemill.sources.tables import read_table
+from candlemill.storage import Folder
 from tests.builders import HEADER, april, csv_line, write_files
 from tests.compare import rows_of
 from tests.odd_market import odd_tables
@@ -46,6 +47,11 @@ def test_the_manifest_shows_what_a_scan_leaves_out(spark, tmp_path):
     ]
 
 
+def test_a_key_cannot_leave_its_folder(spark, tmp_path):
+    with pytest.raises(ValueError, match="leaves"):
+        Folder(spark, str(tmp_path / "inner")).create("a/../../escaped", "")
+
+
 def test_modification_times_are_in_utc(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": ["x"]})
     moment = datetime(2022, 4, 5, 12, 30)
