@@ -129,7 +129,7 @@ SELECT *, row_number() OVER ranked AS turnover_rank,
        turnover / nullif(sum(turnover) OVER peers, 0) AS turnover_share,
        sum(turnover) OVER ranked / nullif(sum(turnover) OVER peers, 0) AS cumulative_share
 FROM (SELECT date_trunc('month', trade_date)::DATE AS month_start, currency, isin,
-             sum({_TURNOVER}) AS turnover
+             list_sum(list_sort(list({_TURNOVER}))) AS turnover
       FROM ({USABLE_BARS}) GROUP BY ALL)
 WINDOW peers AS (PARTITION BY month_start, currency),
        ranked AS (PARTITION BY month_start, currency ORDER BY turnover DESC, isin)"""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import bucket_start, format_clock_time, period_start
-from candlemill.functions.numbers import sum_or_zero
+from candlemill.functions.numbers import reproducible_sum, sum_or_zero
 from candlemill.model import DAY_KEY
 from candlemill.operators.bars import usable_bars
 from candlemill.operators.running import with_running_totals
@@ -54,9 +54,9 @@ def rank_by_turnover(bars: DataFrame) -> DataFrame:
     group = ["month_start", "currency"]
     monthly = (
         usable_bars(bars)
-        .withColumn("month_start", period_start(F.col("trade_date"), "month"))
+        .withColumns({"month_start": period_start(F.col("trade_date"), "month"), "turnover": bar_turnover()})
         .groupBy(*group, "isin")
-        .agg(F.sum(bar_turnover()).alias("turnover"), F.lit(1).alias("instruments"))
+        .agg(reproducible_sum(F.col("turnover")).alias("turnover"), F.lit(1).alias("instruments"))
     )
     ranked = with_running_totals(monthly, group, [F.desc("turnover"), "isin"], ["instruments", "turnover"])
     return ranked.select(

@@ -1,6 +1,7 @@
 """Arithmetic on prices, and strict parsing of numbers."""
 
 import math
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,6 +53,17 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def reproducible_sum(value: Column) -> Column:
+    """An aggregate sum that does not depend on row order, so that equal groups tie exactly.
+
+    Each value is cut into its whole part and slices of 24 bits. These add up without rounding, for
+    totals below 2**53 and up to 2**29 rows; beyond that this is as good as a plain sum.
+    """
+    refinements = [F.lit(0.0), *(F.rint(value * scale) / scale for scale in (1.0, 2.0**24, 2.0**48)), value]
+    slices = [F.sum(finer - coarser) for coarser, finer in pairwise(refinements)]
+    return F.nanvl(sum(reversed(slices)), F.sum(value))
+
+
 def parse_decimal(text: Column) -> Column:
     """The double that ``text`` spells, else null. A bare cast would also take ``' 1'`` or ``'1d'``."""
     return F.when(matches(text, _DECIMAL), text.try_cast("double"))

@@ -9,7 +9,7 @@ from candlemill.functions.numbers import is_finite_positive
 from candlemill.functions.text import matches
 from candlemill.model import PRICES
 from candlemill.operators.bars import has_values
-from candlemill.sinks.files import store, write_parquet
+from candlemill.sinks.files import read_if_written
 from candlemill.storage import join_path
 
 # A country code, nine letters or digits, and a check digit.
@@ -39,8 +39,12 @@ def with_violations(bars: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def validate_bars(bars: DataFrame, calendar: DataFrame, path: str) -> DataFrame:
-    """Write each bar to ``<path>/clean`` or ``<path>/quarantine``, and return the quarantine."""
-    judged = with_violations(bars, calendar)
-    passes = F.col("violations") == ""
-    write_parquet(judged.where(passes).drop("violations"), join_path(path, "clean"))
-    return store(judged.where(~passes).hint("rebalance"), join_path(path, "quarantine"))
+    """Write the tables ``<path>/verdict=clean`` and ``<path>/verdict=quarantine``; return the latter.
+
+    One write fills both, so the bars are read once and each lands in exactly one of them. Both have
+    the bars' columns and ``violations``, which is empty in the clean one.
+    """
+    checked = with_violations(bars, calendar)
+    verdict = F.when(F.col("violations") == "", "clean").otherwise("quarantine")
+    checked.withColumn("verdict", verdict).write.partitionBy("verdict").parquet(path)
+    return read_if_written(bars.sparkSession, join_path(path, "verdict=quarantine"), checked.schema)

@@ -86,6 +86,11 @@ def read_written(
     return spark.read.schema(schema).parquet(*map(escape_glob, paths)).select(*map(named, schema.names))
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a Parquet folder that only comes into being with its first row."""
+    return read_written(spark, [path] if Folder(spark, path).exists() else [], schema)
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet folder and return that folder's rows."""
     write_parquet(rows, path)

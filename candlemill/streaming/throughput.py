@@ -7,8 +7,8 @@ from pyspark.sql.types import StructType
 
 from candlemill.functions.dates import as_instant, as_utc
 from candlemill.operators.bars import LATE_AFTER_SECONDS, arrival_delay, has_values
-from candlemill.sinks.files import read_written
-from candlemill.storage import Folder, join_path
+from candlemill.sinks.files import read_if_written
+from candlemill.storage import join_path
 from candlemill.streaming.job import StreamJob
 
 _SCHEMA = "hour_start timestamp_ntz, bars bigint, incomplete_bars bigint, late_bars bigint, max_delay_s bigint"
@@ -42,5 +42,4 @@ class FeedThroughput(StreamJob):
 
     def read(self) -> DataFrame:
         """The finished hours in which anything arrived."""
-        folder = Folder(self.spark, join_path(self.path, "hours"))
-        return read_written(self.spark, [folder.root] if folder.exists() else [], StructType.fromDDL(_SCHEMA))
+        return read_if_written(self.spark, join_path(self.path, "hours"), StructType.fromDDL(_SCHEMA))

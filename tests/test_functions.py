@@ -48,6 +48,15 @@ def test_percent_change_from_zero_and_null(spark):
     assert [change for (change,) in changes] == list(cases.values())
 
 
+def test_the_reproducible_sum_is_the_same_in_any_order(spark):
+    chance = np.random.default_rng(2)
+    values = chance.lognormal(3, 4, 500)
+    rows = [(order, value) for order in range(20) for value in chance.permutation(values)]
+    table = local_table(spark, [*rows, (-1, math.inf)], "order_no int, value double")
+    sums = table.groupBy("order_no").agg(numbers.reproducible_sum(F.col("value"))).collect()
+    assert {total for _, total in sums} == {math.fsum(values), math.inf}
+
+
 def test_numbers_that_a_cast_would_accept_are_refused(spark):
     texts = [" 1", "1 ", "1\n", "1d", "1f", "0x10", "Infinity", "NaN", "1_000", "", ".", "-", "1e"]
     assert set(evaluate(spark, numbers.parse_decimal, texts)) == {None}
