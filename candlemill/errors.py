@@ -1,4 +1,4 @@
-"""Errors that callers can tell apart. Each is raised before anything is written."""
+"""Errors that callers can tell apart. None leaves a change behind that readers would see."""
 
 
 class CandlemillError(Exception):
@@ -23,3 +23,7 @@ class LedgerError(CandlemillError):
 
 class OccupiedTargetError(CandlemillError):
     """The target already holds something that must not be written over."""
+
+
+class ConcurrentChangeError(CandlemillError):
+    """Another writer changed a table while this one was preparing its own change."""

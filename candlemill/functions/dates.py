@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.text import matches
 
 _EPOCH = datetime(1970, 1, 1)
-_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK_TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 
 

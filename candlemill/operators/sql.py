@@ -50,7 +50,8 @@ def days_between(first: str, last: str) -> str:
 def _ledger_time(column: str) -> str:
     shape = r"\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
     value = f"trim({column}, ' ')"
-    return f"CASE WHEN regexp_full_match({value}, '{shape}') THEN try_cast({value} AS TIMESTAMP) END"
+    is_readable = f"regexp_full_match({value}, '{shape}') AND {value} > '0001'"
+    return f"CASE WHEN {is_readable} THEN try_cast({value} AS TIMESTAMP) END"
 
 
 BY_DAY = "PARTITION BY isin ORDER BY trade_date"

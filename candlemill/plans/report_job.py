@@ -35,7 +35,7 @@ class RunResult:
     dates_scanned: int = 0
     dates_recorded: int = 0
     report_rows: int = 0
-    malformed_lines: int = 0
+    quarantine_rows: int = 0
 
 
 def publish_then_record(
@@ -107,12 +107,12 @@ class ReportJob:
         to_record = dates_to_record(local_table(self.spark, days, plan.schema))
         settings = self.config.report
         with extracted(self.parse(listing), settings.source) as extract:
-            malformed = self.config.quarantine.publish(extract.malformed, clock)
+            quarantine_rows = self.config.quarantine.publish(extract.malformed, clock)
             report = present_report(with_change(extract.days, settings.change_basis), first_date, settings.names)
             report_rows = publish_then_record(report, settings.series, to_record, self.ledger, clock)
 
         recorded = sum(not day.is_lookback for day in days)
-        result = RunResult(first_date, len(days), recorded, report_rows, malformed)
+        result = RunResult(first_date, len(days), recorded, report_rows, quarantine_rows)
         log.info("finished: %s", result)
         return result
 

@@ -17,6 +17,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from candlemill.errors import ConcurrentChangeError
 from candlemill.functions.text import named
 from candlemill.operators.relational import select_columns
 from candlemill.runtime import local_table
@@ -65,7 +66,7 @@ class VersionedTable:
 
     def has_applied(self, change_id: str) -> bool:
         """Whether the change is part of the table."""
-        return self._folder.find_last(f"versions/*+{quote(change_id, safe='')}.json") is not None
+        return self._folder.find_last(_version_key("*", change_id)) is not None
 
     def notes(self) -> dict[str, str]:
         """What the latest change noted for the next one."""
@@ -97,9 +98,10 @@ class VersionedTable:
         current = self._current()
         kept = [folder for folder in current.folders if not days(self._day_of(folder))]
         written = self._write(select_columns(rows, self.schema.names).to(self.schema))
+        if self._current().number != current.number:
+            raise ConcurrentChangeError(f"{self._folder.root} changed while {change_id} was being written")
         version = _Version(current.number + 1, kept + written, dict(notes or {}))
-        key = f"versions/{version.number:012d}+{quote(change_id, safe='')}.json"
-        self._folder.create(key, json.dumps(asdict(version)))
+        self._folder.create(_version_key(f"{version.number:012d}", change_id), json.dumps(asdict(version)))
 
     def compact(self) -> None:
         """Rewrite the table into few files, after many small appends."""
@@ -126,3 +128,8 @@ class VersionedTable:
     def _day_of(self, folder: str) -> date | None:
         value = folder.rpartition("=")[2]
         return None if self._day_column is None or value == _NULL_PARTITION else date.fromisoformat(value)
+
+
+def _version_key(number: str, change_id: str) -> str:
+    """Names sort by version, and show without opening a file which changes have been applied."""
+    return f"versions/{number}+{quote(change_id, safe='')}.json"

@@ -38,9 +38,7 @@ class FeedReplay:
         self.path = join_path(workspace, "deliveries")
         self._inbox = Folder(spark, self.path)
         self._waiting = deque(sorted(files.collect(), key=lambda file: file.last_modified))
-        self._dialects = {
-            file.object_key: Dialect(file.charset_name, file.field_sep) for file in self._waiting
-        }
+        self._dialects = {file.object_key: Dialect(file.charset_name, file.field_sep) for file in self._waiting}
         self._inbox.make()
         self._written = _write_files(files, lines, Folder(spark, join_path(workspace, "undelivered")))
 

@@ -18,7 +18,7 @@ def _field(name: str) -> str:
 
 def _date(text: str) -> str:
     shape = r"\d{4}-\d\d-\d\d"
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN try_cast({text} AS DATE) END"
+    return f"CASE WHEN regexp_full_match({text}, '{shape}') AND {text} > '0001' THEN try_cast({text} AS DATE) END"
 
 
 def _number(text: str, sql_type: str = "DOUBLE") -> str:

@@ -32,6 +32,7 @@ class LiveReport(TableJob):
         super().__init__(spark, path)
         self._first_date = first_date
         self._report = RunningReport(spark, join_path(path, "report"))
+        self.tables["report"] = self._report.table
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*LIVE_COLUMNS.required, "received_at")
@@ -55,9 +56,9 @@ class SealedCandles(TableJob):
         super().__init__(spark, path)
         self._width_minutes = width_minutes
         self._wait_minutes = wait_minutes
-        self._pending = self.table("pending", _PENDING)
-        self._sealed = self.table("sealed", _SEALED)
-        self._late = self.table("late", _LATE)
+        self._pending = self.add_table("pending", _PENDING)
+        self._sealed = self.add_table("sealed", _SEALED)
+        self._late = self.add_table("late", _LATE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         start = moment_of(F.col("trade_date"), bucket_start(F.col("minute"), self._width_minutes))

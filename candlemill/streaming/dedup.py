@@ -20,7 +20,7 @@ class BarDedup(TableJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._bars = self.table("bars", _SCHEMA, "trade_date")
+        self._bars = self.add_table("bars", _SCHEMA, "trade_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self._bars.schema.names)

@@ -31,8 +31,8 @@ class FileIngest(TableJob):
     def __init__(self, spark: SparkSession, path: str, deliveries: str) -> None:
         super().__init__(spark, path)
         self._deliveries = Folder(spark, deliveries)
-        self._bars = self.table("bars", _BARS)
-        self._quarantine = self.table("quarantine", _QUARANTINE)
+        self._bars = self.add_table("bars", _BARS)
+        self._quarantine = self.add_table("quarantine", _QUARANTINE)
 
     def new_files(self, max_files_per_batch: int = 5000) -> DataFrame:
         """The stream to start this job on. By default Spark would ignore files over a week old."""

@@ -41,11 +41,19 @@ class StreamJob(ABC):
 
 
 class TableJob(StreamJob):
-    """A job that merges each batch into versioned tables, which ignore a batch that is replayed."""
+    """A job that merges each batch into versioned tables, which ignore a batch that is replayed.
 
-    def table(self, name: str, schema: str, day_column: str | None = None) -> VersionedTable:
-        """One of this job's tables."""
-        return VersionedTable(self.spark, join_path(self.path, name), schema, day_column)
+    ``tables`` has them by name, for compacting them while the job is stopped.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self.tables: dict[str, VersionedTable] = {}
+
+    def add_table(self, name: str, schema: str, day_column: str | None = None) -> VersionedTable:
+        """Declare a table in this job's folder."""
+        self.tables[name] = VersionedTable(self.spark, join_path(self.path, name), schema, day_column)
+        return self.tables[name]
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:

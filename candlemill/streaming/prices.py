@@ -25,7 +25,7 @@ class PriceBoard(TableJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._board = self.table("board", _BOARD)
+        self._board = self.add_table("board", _BOARD)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_bars(stream).select(
@@ -65,8 +65,8 @@ class PriceAlerts(TableJob):
     def __init__(self, spark: SparkSession, path: str, min_ratio: float = 0.95, max_ratio: float = 1.05) -> None:
         super().__init__(spark, path)
         self._calm_ratios = (min_ratio, max_ratio)
-        self._last_bars = self.table("last_bars", _LAST_BARS)
-        self._alerts = self.table("alerts", _ALERTS)
+        self._last_bars = self.add_table("last_bars", _LAST_BARS)
+        self._alerts = self.add_table("alerts", _ALERTS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_bars(stream).select(*self._last_bars.schema.names, "received_at")

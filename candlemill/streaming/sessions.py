@@ -38,7 +38,7 @@ class ActivitySessions(TableJob):
     def __init__(self, spark: SparkSession, path: str, max_pause_minutes: int = 30) -> None:
         super().__init__(spark, path)
         self._max_pause_minutes = max_pause_minutes
-        self._sessions = self.table("sessions", _SCHEMA, "end_date")
+        self._sessions = self.add_table("sessions", _SCHEMA, "end_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         moment = moment_of(F.col("trade_date"), F.col("minute"))

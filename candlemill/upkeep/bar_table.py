@@ -23,7 +23,7 @@ class BarTable:
     """The latest version of each order book's minute, stored by day, with its count of ``versions``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = VersionedTable(spark, path, _SCHEMA, "trade_date")
+        self.table = VersionedTable(spark, path, _SCHEMA, "trade_date")
 
     def upsert(self, bars: DataFrame, load_id: str) -> None:
         """Merge a load of live bars, once. Only the days that it has bars for are rewritten."""
@@ -31,15 +31,15 @@ class BarTable:
             drop_incomplete(bars, BAR_KEY)
             .withColumns({price: null_if_nan(F.col(price)) for price in PRICES})
             .withColumn("versions", F.lit(1).cast("bigint"))
-            .select(*self._table.schema.names)
+            .select(*self.table.schema.names)
         )
         days = days_of(arrived, "trade_date")
-        candidates = self._table.read(days).unionByName(arrived)
-        self._table.replace(_latest_versions(candidates), load_id, days)
+        candidates = self.table.read(days).unionByName(arrived)
+        self.table.replace(_latest_versions(candidates), load_id, days)
 
     def read(self) -> DataFrame:
         """The current bars."""
-        return self._table.read()
+        return self.table.read()
 
 
 def _latest_versions(candidates: DataFrame) -> DataFrame:

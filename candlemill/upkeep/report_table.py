@@ -18,7 +18,7 @@ class ReportTable:
     """A row per instrument and day, stored by month. A merge rewrites only the months it touches."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = VersionedTable(spark, path, _SCHEMA, "month")
+        self.table = VersionedTable(spark, path, _SCHEMA, "month")
 
     def upsert(self, report: DataFrame, merge_id: str) -> None:
         """Insert new keys and give known ones all the new figures, nulls included."""
@@ -31,17 +31,17 @@ class ReportTable:
         )
         with cached(rows):
             months = days_of(rows, "month")
-            self._table.replace(_merge(self._table.read(months), rows), merge_id, months)
+            self.table.replace(_merge(self.table.read(months), rows), merge_id, months)
 
     def read(self) -> DataFrame:
         """The current report."""
-        return self._table.read().select(*DAY_KEY, *REPORT_COLUMNS.measures)
+        return self.table.read().select(*DAY_KEY, *REPORT_COLUMNS.measures)
 
     def read_with_actions(self, merge_id: str) -> DataFrame:
         """The current report, with what its latest merge, ``merge_id``, did to each row."""
         actions = {"inserted": F.col("inserted_by") == merge_id, "replaced": F.col("written_by") == merge_id}
         action = first_label(actions, otherwise="kept").alias("merge_action")
-        return self._table.read().select(*DAY_KEY, *REPORT_COLUMNS.measures, action)
+        return self.table.read().select(*DAY_KEY, *REPORT_COLUMNS.measures, action)
 
 
 def _merge(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ class RunningReport:
     """Unrounded, mergeable daily candles with their changes, stored by month."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = VersionedTable(spark, path, _SCHEMA, "month")
+        self.table = VersionedTable(spark, path, _SCHEMA, "month")
 
     def add(self, bars: DataFrame, increment_id: str) -> None:
         """Merge live ``bars`` into the report, unless this increment was added before.
@@ -31,25 +31,16 @@ class RunningReport:
         Months are rewritten from the earliest that the bars touch. Earlier months only supply
         each instrument's last open, and earlier bars are never read again.
         """
-        if self._table.has_applied(increment_id):
+        if self.table.has_applied(increment_id):
             return
         with cached(_daily(bar_candles(standard_bars(bars, keep=["received_at"])))) as arrived:
             first_month = arrived.agg(F.min("month")).first()[0] or date.max
-            is_open = F.col("month") >= F.lit(first_month)
-            stored = self._table.read().select(*arrived.columns)
-            last_settled = (
-                with_prices(stored.where(~is_open))
-                .groupBy("isin")
-                .agg(F.max("trade_date").alias("trade_date"), F.max_by("open_price", "trade_date").alias("open_price"))
-            )
-            # At most two rows per instrument and day are left, so one shuffle serves merge and lag.
-            merged = _daily(stored.where(is_open).unionByName(arrived).repartition("isin"))
-            revised = with_change(union_by_name([with_prices(merged), last_settled])).where(is_open)
-            self._table.replace(revised, increment_id, days_from(first_month))
+            revised = _revise(self.table.read().select(*arrived.columns), arrived, first_month)
+            self.table.replace(revised, increment_id, days_from(first_month))
 
     def read(self, first_date: date | None = None) -> DataFrame:
         """The report, plus ``received_at``: when the latest of each row's bars arrived."""
-        return present_report(with_prices(self._table.read()), first_date, keep=["received_at"])
+        return present_report(with_prices(self.table.read()), first_date, keep=["received_at"])
 
 
 def monthly_increments(bars: DataFrame) -> Iterator[tuple[date, DataFrame]]:
@@ -61,6 +52,19 @@ def monthly_increments(bars: DataFrame) -> Iterator[tuple[date, DataFrame]]:
         yield month, bars.where((arrival >= start) & (arrival < end))
 
 
+def _revise(stored: DataFrame, arrived: DataFrame, first_month: date) -> DataFrame:
+    """The days from ``first_month`` on, with the ``arrived`` candles merged in and new changes."""
+    is_revised = F.col("month") >= F.lit(first_month)
+    last_earlier_day = (
+        stored.where(~is_revised)
+        .groupBy("isin")
+        .agg(F.max("trade_date").alias("trade_date"), F.max_by("opening", "trade_date").alias("opening"))
+    )
+    candles = union_by_name([stored.where(is_revised), arrived, last_earlier_day])
+    # At most two rows per instrument and day are left, so one shuffle can serve both merge and lag.
+    return with_change(with_prices(_daily(candles.repartition("isin")))).where(is_revised)
+
+
 def _daily(candles: DataFrame) -> DataFrame:
     days = merge_candles(candles, DAY_KEY, F.max("received_at").alias("received_at"))
     return days.withColumn("month", period_start(F.col("trade_date"), "month"))

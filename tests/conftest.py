@@ -1,7 +1,7 @@
 """One Spark session and three data sets, shared by all tests."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -46,15 +46,22 @@ def empty_market(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
 
 
 @pytest.fixture
-def cluster_like(spark: SparkSession) -> Iterator[None]:
-    """Make small data take the paths of large data: split files, many tasks and no broadcasts."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.files.maxPartitionBytes": "4096",
-    }
-    for name, value in settings.items():
+def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """A function that changes a setting of the session until the end of the test."""
+    changed = []
+
+    def set_for_test(name: str, value: str) -> None:
+        changed.append(name)
         spark.conf.set(name, value)
-    yield
-    for name in settings:
+
+    yield set_for_test
+    for name in changed:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def cluster_like(configure: Callable[[str, str], None]) -> None:
+    """Make small data take the paths of large data: split files, many tasks and no broadcasts."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.files.maxPartitionBytes", "4096")

@@ -47,6 +47,9 @@ AWKWARD_TEXTS = (
     "two\r\nlines",
     "return\r",
     "\ttab",
+    "nul\0, inside",
+    "\0",
+    "\N{ZERO WIDTH NO-BREAK SPACE}mark\N{LINE SEPARATOR}\N{NEXT LINE}",
     "\N{FULLWIDTH LATIN CAPITAL LETTER A}",
     "\N{CHART WITH UPWARDS TREND}",
     "long " * 3000,
@@ -211,6 +214,10 @@ _DIRTY_LINES = [
     '"A,B",in"side,2022-04-13, 9:00,1,1,1,1,1',
     ' "A","""",2022-04-13,"",1,1,1,1,1',
     'a""b,",",2022-04-13,"a\\",1,1,1,1,1,""',
+    '"nul\0,",\N{LINE SEPARATOR}\N{NEXT LINE}\0,2022-04-13,09:00,1,1,1,1,1',
+    "YEAR,TICK,0000-01-01",
+    "YEAR,TICK,0001-01-01",
+    "YEAR,TICK,9999-12-31",
     "FUTURE,TICK,2022-06-01,09:00,1,1,1,1,1",
     *(f"DATE,TICK,{text},09:00,x,1,1,1,1" for text in ("2022-02-30", "2022-4-13", " 2022-04-13", "13.04.2022", "NaN")),
     *(

@@ -37,7 +37,7 @@ def job(spark, tmp_path):
 def test_a_first_run_publishes_quarantines_and_records(spark, job, tmp_path):
     # A made-up line with an impossible date.
     deliver(tmp_path, "2022-04-05/10.csv", ["A,T,2022-13-01"] * 2, CLOCK)
-    assert job.run(CLOCK) == RunResult(april(4), dates_scanned=3, dates_recorded=2, report_rows=2, malformed_lines=1)
+    assert job.run(CLOCK) == RunResult(april(4), dates_scanned=3, dates_recorded=2, report_rows=2, quarantine_rows=1)
     published = spark.read.parquet(f"{tmp_path}/reports/daily_20220405_180000.parquet")
     assert rows_of(published, *CHANGES) == [(april(4), None), (april(5), 10.0)]
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine/malformed_20220405_180000.parquet")

@@ -4,10 +4,12 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from candlemill.analytics import queries as analytics
 from candlemill.errors import ConfigError
 from candlemill.operators import queries as operators
+from candlemill.operators.relational import aggregate_by_sorting
 from candlemill.quality import queries as quality
 from candlemill.runtime import cached, new_workspace, shared_folder
 from candlemill.sources.deliveries import delivered_bars, parse_deliveries
@@ -16,14 +18,13 @@ from tests.builders import HEADER, write_files
 
 
 @pytest.fixture
-def plan_of(spark, capsys):
+def plan_of(configure, capsys):
     def explain(rows):
         rows.explain()
         return capsys.readouterr().out
 
-    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    yield explain
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    return explain
 
 
 def test_the_report_prunes_filters_and_aggregates_before_it_shuffles(spark, odd_market, plan_of):
@@ -68,6 +69,16 @@ def test_deliveries_are_scanned_once_with_one_parser_per_layout(spark, tmp_path,
     assert (plan.count("FileScan"), plan.count("from_csv")) == (1, 2)
 
 
+@pytest.mark.usefixtures("cluster_like")
+def test_a_join_with_a_sorted_aggregate_can_be_split_on_a_hub(spark, configure, plan_of):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    links = spark.range(20_000, numPartitions=8).selectExpr("if(id < 19000, 0, id) AS high", "id AS low")
+    joined = links.join(aggregate_by_sorting(links, ["high"], F.min("low").alias("least")), "high")
+    joined.collect()
+    assert "skew=true" in plan_of(joined)
+
+
 def test_workspaces_lie_in_the_folder_that_the_session_names():
     session = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs://name-node/shared"}, sparkContext=None)
     assert new_workspace(session, "job").startswith("hdfs://name-node/shared/job-")

@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.errors import OccupiedTargetError, UnsupportedFormatError
+from candlemill.errors import ConcurrentChangeError, OccupiedTargetError, UnsupportedFormatError
 from candlemill.runtime import local_table
+from candlemill.sinks import versioned
 from candlemill.sinks.files import read_written, write_as, write_by_day, write_csv, write_if_any
 from candlemill.sinks.reports import ReportSeries, with_stored_position
 from candlemill.sinks.versioned import VersionedTable, days_from, days_of
@@ -150,3 +151,17 @@ def test_compaction_keeps_rows_and_applied_changes_and_frees_the_old_folders(spa
     assert rows_of(table.read()) == [(april(4), "a"), (april(4), "b")]
     assert table.has_applied("a")
     assert (len(table.read().inputFiles()), len(table.unused_folders())) == (1, 2)
+
+
+def test_a_second_writer_is_noticed_and_its_change_is_kept(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path), DAY_VALUES)
+
+    def write_slowly(rows, path):
+        monkeypatch.undo()
+        table.append(day_values(spark, (5, "quick")), "quick")
+        versioned.write_parquet(rows, path)
+
+    monkeypatch.setattr(versioned, "write_parquet", write_slowly)
+    with pytest.raises(ConcurrentChangeError):
+        table.append(day_values(spark, (4, "slow")), "slow")
+    assert rows_of(table.read()) == [(april(5), "quick")]
