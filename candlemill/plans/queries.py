@@ -1,6 +1,8 @@
 """The batch job, run for real on a data set's captured deliveries and ledger."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,7 @@ from candlemill.defaults import CLOCK, FIRST_DATE, TODAY
 from candlemill.functions.dates import format_date
 from candlemill.operators import backlog
 from candlemill.operators.queries import daily_report
-from candlemill.plans.config import ConfigFile, load_report_config, packaged_config
+from candlemill.plans.config import ConfigFile, load_job_config, load_report_config, packaged_config
 from candlemill.plans.late_files import reprocess_late_files
 from candlemill.plans.ledger import Ledger
 from candlemill.plans.report_job import ReportJob, publish_then_record
@@ -31,60 +33,56 @@ _RUN_LOG_SCHEMA = """run_no int, first_report_date date, dates_scanned bigint, d
     report_rows bigint, reports_total bigint, ledger_rows bigint"""
 
 
-def new_job(spark: SparkSession, data_dir: str) -> ReportJob:
-    """The daily report's job in a new workspace that holds all deliveries but no ledger."""
-    feed = FeedReplay.of_data_set(spark, data_dir).deliver()
-    return ReportJob.from_file(spark, DAILY_REPORT_CONFIG, feed.workspace)
-
-
-def restored_job(spark: SparkSession, data_dir: str) -> ReportJob:
-    """``new_job`` with the data set's ledger in place."""
-    job = new_job(spark, data_dir)
-    job.ledger.append(read_table(spark, data_dir, "run_ledger"))
-    return job
+@contextmanager
+def restored_job(spark: SparkSession, data_dir: str) -> Iterator[ReportJob]:
+    """The daily report's job with the data set's ledger and, inside the block, all its deliveries."""
+    with FeedReplay.of_data_set(spark, data_dir) as feed:
+        job = _new_job(spark, feed.deliver())
+        job.ledger.append(read_table(spark, data_dir, "run_ledger"))
+        yield job
 
 
 def incremental_run(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
     """Run the job from the ledger's earliest gap, and return the report that it publishes."""
-    job = restored_job(spark, data_dir)
-    job.run(clock)
+    with restored_job(spark, data_dir) as job:
+        job.run(clock)
     return job.published_report(clock)
 
 
 def initial_backfill(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
     """Run the job for the first time, which creates the ledger, and return its report."""
-    job = new_job(spark, data_dir)
-    job.run(clock)
+    with FeedReplay.of_data_set(spark, data_dir) as feed:
+        job = _new_job(spark, feed.deliver())
+        job.run(clock)
     return job.published_report(clock)
 
 
 def caught_up_rerun(spark: SparkSession, data_dir: str, clocks: Sequence[datetime] = RERUN_CLOCKS) -> DataFrame:
-    """Start the job anew at each clock, and log what each run did and what is stored after it."""
-    config = restored_job(spark, data_dir).config
+    """Run the job at each clock, and log what each run did and what is stored after it."""
     run_log = []
-    for run_no, clock in enumerate(clocks, start=1):
-        job = ReportJob(spark, config)
-        run = job.run(clock)
-        done = (run.first_report_date, run.dates_scanned, run.dates_recorded, run.report_rows)
-        stored = (len(config.report.series.complete_runs(spark)), job.ledger.read().count())
-        run_log.append((run_no, *done, *stored))
+    with restored_job(spark, data_dir) as job:
+        for run_no, clock in enumerate(clocks, start=1):
+            run = job.run(clock)
+            done = (run.first_report_date, run.dates_scanned, run.dates_recorded, run.report_rows)
+            stored = (len(job.config.report.series.complete_runs(spark)), job.ledger.read().count())
+            run_log.append((run_no, *done, *stored))
     return local_table(spark, run_log, _RUN_LOG_SCHEMA)
 
 
 def scheduled_runs(spark: SparkSession, data_dir: str, clocks: Sequence[datetime] = SCHEDULE) -> DataFrame:
     """Run the job at each clock on the files that had arrived by then, and return all reports."""
-    feed = FeedReplay.of_data_set(spark, data_dir)
-    job = ReportJob.from_file(spark, DAILY_REPORT_CONFIG, feed.workspace)
-    for clock in clocks:
-        feed.deliver(until=clock)
-        job.run(clock)
+    with FeedReplay.of_data_set(spark, data_dir) as feed:
+        job = _new_job(spark, feed)
+        for clock in clocks:
+            feed.deliver(until=clock)
+            job.run(clock)
     return job.config.report.series.read_all(spark, job.schema).select("run_stamp", *job.schema.names)
 
 
 def late_file_reprocess(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
     """Republish the report rows that rest on files which came after their day was recorded."""
-    inventory = read_table(spark, data_dir, "feed_files")
-    return reprocess_late_files(restored_job(spark, data_dir), clock, inventory)
+    with restored_job(spark, data_dir) as job:
+        return reprocess_late_files(job, clock, inventory=read_table(spark, data_dir, "feed_files"))
 
 
 def configured_report(
@@ -124,6 +122,12 @@ def missing_dates(spark: SparkSession, data_dir: str, first_date: date = FIRST_D
     return backlog.waiting_work(ranges, read_table(spark, data_dir, "run_ledger"), captured_files(spark, data_dir))
 
 
+def _new_job(spark: SparkSession, feed: FeedReplay) -> ReportJob:
+    """The job of the packaged configuration file, reading ``feed`` and writing to a new workspace."""
+    config = load_job_config(DAILY_REPORT_CONFIG, new_workspace(spark, "job"))
+    return ReportJob(spark, replace(config, deliveries=feed.path))
+
+
 def _restored_ledger(spark: SparkSession, data_dir: str) -> Ledger:
     ledger = Ledger(spark, new_workspace(spark, "ledger"))
     ledger.append(read_table(spark, data_dir, "run_ledger"))

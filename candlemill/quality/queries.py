@@ -19,9 +19,9 @@ from candlemill.sources.tables import live_bars, read_table
 
 def malformed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lines of all files that cannot be read as bars, each with its file and the reason."""
-    feed = FeedReplay.of_data_set(spark, data_dir).deliver()
-    lines = malformed_lines(parse_deliveries(spark, list_files(spark, feed.path), dialect_of=feed.dialect_of))
-    return store(lines.hint("rebalance"), new_workspace(spark, "quarantine"))
+    with FeedReplay.of_data_set(spark, data_dir).deliver() as feed:
+        lines = malformed_lines(parse_deliveries(spark, list_files(spark, feed.path), dialect_of=feed.dialect_of))
+        return store(lines.hint("rebalance"), new_workspace(spark, "quarantine"))
 
 
 def bar_validation(spark: SparkSession, data_dir: str) -> DataFrame:

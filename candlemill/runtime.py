@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from candlemill.errors import ConfigError
-from candlemill.storage import escape_glob, join_path
+from candlemill.storage import ScratchFolder, escape_glob, join_path
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -46,17 +46,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_workspace(spark: SparkSession, label: str) -> str:
-    """The path of an unused folder inside the shared folder."""
+    """The path of an unused folder inside the shared folder, for output that is kept."""
     return join_path(shared_folder(spark), f"{label}-{uuid.uuid4().hex[:16]}")
 
 
+def new_scratch(spark: SparkSession) -> ScratchFolder:
+    """A folder inside the shared folder that lasts no longer than this application."""
+    return ScratchFolder(spark, shared_folder(spark))
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from the stored copy.
 
     Unlike a checkpoint, Parquet can be pruned and tells the optimizer its real size, so a decision
     to broadcast it rests on a measurement.
     """
-    path = new_workspace(rows.sparkSession, "step")
+    path = new_scratch(rows.sparkSession).path("rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 

@@ -7,14 +7,15 @@ the file jobs run again on exactly what was delivered, in the order in which it
 import re
 from collections import deque
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.runtime import new_workspace
+from candlemill.runtime import new_scratch
 from candlemill.sources.csv_files import Dialect
 from candlemill.sources.tables import read_table
-from candlemill.storage import Folder, join_path
+from candlemill.storage import Folder
 
 
 def captured_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,26 +27,33 @@ def captured_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class FeedReplay:
-    """Writes captured files byte for byte, and then lets them arrive in ``<workspace>/deliveries``.
+    """Writes captured files byte for byte, and then lets them arrive in the folder ``path``.
 
     Executors write the files; a file's lines stream through a sort that can spill. Delivering is
-    a rename, so a reader never sees part of a file.
+    a rename, so a reader never sees part of a file. The files lie in a scratch folder; if no lazy
+    result still needs them, a ``with`` block frees their space early.
     """
 
-    def __init__(self, files: DataFrame, lines: DataFrame, workspace: str) -> None:
+    def __init__(self, files: DataFrame, lines: DataFrame) -> None:
         spark = files.sparkSession
-        self.workspace = workspace
-        self.path = join_path(workspace, "deliveries")
+        self._scratch = new_scratch(spark)
+        self.path = self._scratch.path("deliveries")
         self._inbox = Folder(spark, self.path)
         self._waiting = deque(sorted(files.collect(), key=lambda file: file.last_modified))
         self._dialects = {file.object_key: Dialect(file.charset_name, file.field_sep) for file in self._waiting}
         self._inbox.make()
-        self._written = _write_files(files, lines, Folder(spark, join_path(workspace, "undelivered")))
+        self._written = _write_files(files, lines, Folder(spark, self._scratch.path("undelivered")))
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self._scratch.discard()
 
     @classmethod
-    def of_data_set(cls, spark: SparkSession, data_dir: str) -> "FeedReplay":
-        """A replay of the data set's captured feed in a new workspace, with nothing delivered yet."""
-        return cls(*_read_capture(spark, data_dir), new_workspace(spark, "feed"))
+    def of_data_set(cls, spark: SparkSession, data_dir: str) -> Self:
+        """A replay of the data set's captured feed, with nothing delivered yet."""
+        return cls(*_read_capture(spark, data_dir))
 
     def dialect_of(self, key: str) -> Dialect:
         """The charset and separator that the capture notes for a file."""
@@ -57,7 +65,7 @@ class FeedReplay:
         places = {(len(arrivals) - 1) * wave // waves for wave in range(1, waves + 1)}
         return sorted({arrivals[place] for place in places}) if arrivals else []
 
-    def deliver(self, until: datetime = datetime.max) -> "FeedReplay":
+    def deliver(self, until: datetime = datetime.max) -> Self:
         """Put the files that had arrived by ``until`` under their keys."""
         moves = {}
         while self._waiting and self._waiting[0].last_modified <= until:

@@ -23,8 +23,8 @@ LOOKBACK_DATE = FIRST_DATE - timedelta(days=1)
 
 def file_manifest(spark: SparkSession, data_dir: str, prefixes: Sequence[str] = MANIFEST_PREFIXES) -> DataFrame:
     """The source folder's files under each key prefix, with their sizes in bytes."""
-    feed = FeedReplay.of_data_set(spark, data_dir).deliver()
-    return manifest(spark, feed.path, prefixes).select("prefix", "object_key", "size_bytes")
+    with FeedReplay.of_data_set(spark, data_dir).deliver() as feed:
+        return manifest(spark, feed.path, prefixes)
 
 
 def csv_scan(spark: SparkSession, data_dir: str, columns: Sequence[str] = KNOWN_COLUMNS) -> DataFrame:

@@ -1,7 +1,7 @@
 """Names, sizes and small marker files on any file system that Spark can reach.
 
 Table data never passes through here. Going through Hadoop gives these calls the URI schemes and
-credentials of Spark's own readers and writers. Nothing in this module deletes.
+credentials of Spark's own readers and writers.
 """
 
 import posixpath
@@ -11,7 +11,7 @@ from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from functools import cache, cached_property, partial
-from typing import TypeVar
+from typing import Self, TypeVar
 
 from pyspark.sql import SparkSession
 
@@ -142,3 +142,27 @@ class Folder:
                 yield self._key_of_status(status), status.getLen()
             else:
                 yield from self._walk(status.getPath())
+
+
+class ScratchFolder(Folder):
+    """A folder that is created here, under a random name, and is the only kind that is ever removed.
+
+    It goes at the end of its ``with`` block or, without one, when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, join_path(parent, f"scratch-{uuid.uuid4().hex}"))
+        self._location = self._locate("")
+        self._fs.mkdirs(self._location)
+        self._fs.deleteOnExit(self._location)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.discard()
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._location, True)
+        self._fs.cancelDeleteOnExit(self._location)

@@ -19,11 +19,11 @@ from candlemill.streaming.throughput import FeedThroughput
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
     """Ingest the CSV deliveries as they land, and tell what was stored from each file."""
-    feed = FeedReplay.of_data_set(spark, data_dir)
-    job = FileIngest(spark, new_workspace(spark, "ingest"), feed.path)
-    for cut in feed.arrival_cuts(waves):
-        feed.deliver(until=cut)
-        job.catch_up(job.new_files())
+    with FeedReplay.of_data_set(spark, data_dir) as feed:
+        job = FileIngest(spark, new_workspace(spark, "ingest"), feed.path)
+        for cut in feed.arrival_cuts(waves):
+            feed.deliver(until=cut)
+            job.catch_up(job.new_files())
     return job.summary()
 
 

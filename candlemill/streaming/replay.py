@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import timestamp_literal
-from candlemill.runtime import new_workspace
-from candlemill.storage import Folder, join_path
+from candlemill.runtime import new_scratch
 from candlemill.streaming.job import StreamJob
 
 
@@ -15,16 +14,14 @@ def replay_bars(bars: DataFrame, job: StreamJob, waves: int = 3) -> None:
     Bars that were received at the same moment arrive together.
     """
     spark = bars.sparkSession
-    workspace = new_workspace(spark, "replay")
-    outbox, inbox = (Folder(spark, join_path(workspace, name)) for name in ("undelivered", "delivered"))
-    _with_wave(bars, waves).write.partitionBy("wave").parquet(outbox.root)
-
-    inbox.make()
-    stream = spark.readStream.schema(bars.schema).option("recursiveFileLookup", True).parquet(inbox.root)
-    for wave in range(waves):
-        if outbox.exists(f"wave={wave}"):
-            inbox.move_in({outbox.path(f"wave={wave}"): f"wave-{wave}"})
-            job.catch_up(stream)
+    with new_scratch(spark) as scratch:
+        _with_wave(bars, waves).write.partitionBy("wave").parquet(scratch.path("undelivered"))
+        scratch.make("delivered")
+        stream = spark.readStream.schema(bars.schema).parquet(scratch.path("delivered"), recursiveFileLookup=True)
+        for wave in range(waves):
+            if scratch.exists(waiting := f"undelivered/wave={wave}"):
+                scratch.move_in({scratch.path(waiting): f"delivered/{wave}"})
+                job.catch_up(stream)
 
 
 def _with_wave(bars: DataFrame, waves: int) -> DataFrame:

@@ -25,9 +25,9 @@ END_OF_FIRST_LOAD = datetime(2022, 6, 1)
 
 def csv_to_parquet_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert all deliveries to Parquet by trading day, and summarize each day of the archive."""
-    feed = FeedReplay.of_data_set(spark, data_dir).deliver()
-    parsed = parse_deliveries(spark, list_files(spark, feed.path), dialect_of=feed.dialect_of)
-    stored = archive.archive_deliveries(parsed, new_workspace(spark, "archive"), replace=True)
+    with FeedReplay.of_data_set(spark, data_dir).deliver() as feed:
+        parsed = parse_deliveries(spark, list_files(spark, feed.path), dialect_of=feed.dialect_of)
+        stored = archive.archive_deliveries(parsed, new_workspace(spark, "archive"), replace=True)
     return archive.summarize_archive(stored)
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from candlemill import cli
 from candlemill.errors import ConfigError, LedgerError
-from candlemill.plans.config import load_job_config, packaged_config
+from candlemill.plans.config import packaged_config
 from candlemill.plans.late_files import reprocess_late_files
 from candlemill.plans.ledger import Ledger
 from candlemill.plans.report_job import ReportJob, RunResult
@@ -31,7 +31,7 @@ def job(spark, tmp_path):
     """A job with one file each on Friday the first, Monday the fourth and Tuesday the fifth."""
     for day, price in ((april(1), 8.0), (april(4), 10.0), (april(5), 11.0)):
         deliver(tmp_path, f"{day}/09.csv", [csv_line("A", day, price=price)], at(day, "10:00"))
-    return ReportJob(spark, load_job_config(CONFIG, str(tmp_path)))
+    return ReportJob.from_file(spark, CONFIG, str(tmp_path))
 
 
 def test_a_first_run_publishes_quarantines_and_records(spark, job, tmp_path):

@@ -6,6 +6,8 @@ import io
 import os
 import random
 from datetime import UTC, datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -14,8 +16,7 @@ from candlemill.sources.captured_feed import FeedReplay
 from candlemill.sources.csv_files import Dialect, everywhere, find_layouts, read_csv, read_text_columns
 from candlemill.sources.deliveries import delivered_bars, malformed_lines, parse_deliveries
 from candlemill.sources.listing import list_days, list_files, manifest
-from candlemill.sources.tables import read_table
-from candlemill.storage import Folder
+from candlemill.storage import Folder, ScratchFolder
 from tests.builders import HEADER, april, csv_line, write_files
 from tests.compare import rows_of
 from tests.odd_market import odd_tables
@@ -151,15 +152,24 @@ def test_the_plain_reader_takes_a_dialect_and_refuses_mixed_headers(spark, tmp_p
         read_csv(spark, [folder], dialect=dialect).collect()
 
 
-def test_a_replay_restores_the_bytes_in_order_of_arrival(spark, odd_market, tmp_path):
-    files, lines = (read_table(spark, odd_market, name) for name in ("feed_files", "feed_lines"))
-    feed = FeedReplay(files, lines, str(tmp_path))
+def test_a_replay_restores_the_bytes_in_order_of_arrival_and_cleans_up(spark, odd_market):
     captured = odd_tables()
-    for cut in feed.arrival_cuts(2):
-        feed.deliver(until=cut)
-        for file_id, key, arrived, charset, _, header in captured["feed_files"]:
-            path = tmp_path / "deliveries" / key
-            assert path.exists() == (arrived <= cut)
-            body = [text for _, owner, text in sorted(captured["feed_lines"]) if owner == file_id]
-            content = "" if header is None else "".join(f"{line}\n" for line in [header, *body])
-            assert not path.exists() or path.read_bytes() == content.encode(charset)
+    with FeedReplay.of_data_set(spark, odd_market) as feed:
+        folder = Path(urlparse(feed.path).path)
+        for cut in feed.arrival_cuts(2):
+            feed.deliver(until=cut)
+            for file_id, key, arrived, charset, _, header in captured["feed_files"]:
+                path = folder / key
+                assert path.exists() == (arrived <= cut)
+                body = [text for _, owner, text in sorted(captured["feed_lines"]) if owner == file_id]
+                content = "" if header is None else "".join(f"{line}\n" for line in [header, *body])
+                assert not path.exists() or path.read_bytes() == content.encode(charset)
+    assert not folder.exists()
+
+
+def test_a_scratch_folder_removes_itself_and_nothing_else(spark, tmp_path):
+    (tmp_path / "neighbour").write_text("keep me")
+    with pytest.raises(InterruptedError), ScratchFolder(spark, str(tmp_path)) as scratch:
+        scratch.create("inner/file", "text")
+        raise InterruptedError
+    assert [path.name for path in tmp_path.iterdir()] == ["neighbour"]
