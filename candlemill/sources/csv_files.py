@@ -43,6 +43,9 @@ FEW_FILES = 64
 # The asking is done by one process, so beyond this many files the smaller ones are scanned after all.
 _MAX_HEADER_REQUESTS = 50_000
 
+# Parsing more than this in one task takes long enough to hold up a run.
+_LARGE_FILE_BYTES = 16 << 20
+
 # File names are broadcast up to this size, some millions of files, so that lines need no shuffle.
 _MAX_BROADCAST_BYTES = 512 << 20
 
@@ -101,6 +104,7 @@ def read_csv(
     """Read files or folders that share one header; as text unless ``schema`` gives types.
 
     Fields may hold line breaks. A file with other columns or another order fails the read.
+    Rarer charsets such as cp1252 need the setting ``spark.sql.legacy.javaCharsets``.
     """
     reader = spark.read.options(**CSV_OPTIONS, **options)
     return reader.csv(
@@ -149,7 +153,7 @@ def read_records(
         if absent := [name for name in columns if name not in layout.names]:
             log.warning("%d files have a header without %s", file_count, absent)
     return (
-        _with_layouts(_scan_lines(spark, listing), layout_of, layouts)
+        _with_layouts(_scan_evenly(spark, listing), layout_of, layouts)
         .withColumn("line_text", F.expr(_DECODED_LINE))
         .withColumn("overflows", F.expr(f"octet_length(line_text) >= {_MAX_FIELDS} AND {_TOO_MANY_FIELDS}"))
         .withColumns({f"row_{number}": _parse(layout, number) for number, layout in enumerate(layouts)})
@@ -198,6 +202,14 @@ def _scan_lines(spark: SparkSession, listing: Listing) -> DataFrame:
     return lines.where("ltrim(value) <> ''")
 
 
+def _scan_evenly(spark: SparkSession, listing: Listing) -> DataFrame:
+    """``_scan_lines`` with large files apart. Among many small ones, Spark would hardly split them."""
+    lines, is_large = _scan_lines(spark, listing), F.col("size_bytes") > _LARGE_FILE_BYTES
+    if all(file.size_bytes <= _LARGE_FILE_BYTES for file in listing.files):
+        return lines
+    return lines.where(is_large).unionByName(lines.where(~is_large))
+
+
 def _scan_headers(spark: SparkSession, listing: Listing, max_bytes: int) -> dict[str, bytes]:
     """The undecoded first line of each file by URI. Larger files are pruned without being opened."""
     starts = _scan_lines(spark, listing).where(f"size_bytes <= {max_bytes} AND split_start = 0")

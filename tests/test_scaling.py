@@ -14,7 +14,7 @@ from candlemill.quality import queries as quality
 from candlemill.runtime import cached, new_workspace, shared_folder
 from candlemill.sources.deliveries import delivered_bars, parse_deliveries
 from candlemill.sources.listing import list_files
-from tests.builders import HEADER, write_files
+from tests.builders import HEADER, april, csv_line, write_files
 
 
 @pytest.fixture
@@ -69,6 +69,16 @@ def test_deliveries_are_scanned_once_with_one_parser_per_layout(spark, tmp_path,
     assert (plan.count("FileScan"), plan.count("from_csv")) == (1, 2)
 
 
+def test_one_large_file_among_many_small_ones_is_parsed_by_several_tasks(spark, configure, tmp_path):
+    configure("spark.sql.files.minPartitionNum", "4")
+    line = csv_line("A" * 1000, april(4))
+    files = {"large.csv": [HEADER, *[line] * 20_000], **{f"{number}.csv": [HEADER, line] for number in range(30)}}
+    bars = delivered_bars(parse_deliveries(spark, list_files(spark, write_files(tmp_path, files))))
+    rows_per_task = [count for _, count in bars.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows_per_task) == 20_030
+    assert max(rows_per_task) < 10_000
+
+
 @pytest.mark.usefixtures("cluster_like")
 def test_a_join_with_a_sorted_aggregate_can_be_split_on_a_hub(spark, configure, plan_of):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
