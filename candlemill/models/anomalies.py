@@ -10,7 +10,10 @@ from candlemill.operators.series import previous_value, usable_days
 
 # Each feature, a logarithm, with the least spread that counts as normal. Without such a floor, an
 # instrument that nearly always trades once a day at one price would find any other day extreme.
-_MIN_SPREADS = {"return": 0.002, "range": 0.002, "volume": 0.25, "trades": 0.25}
+_MIN_SPREADS = {"return": 0.002, "range": 0.25, "volume": 0.25, "trades": 0.25}
+
+# Added to the relative range before taking its logarithm, since many days have a single price.
+_SMALLEST_RANGE = 0.005
 
 # Four independent normal features exceed this distance on one day in ten thousand.
 UNUSUAL_SCORE = 4.85
@@ -35,7 +38,7 @@ def score_days(bars: DataFrame, min_days: int = 10) -> DataFrame:
     days = usable_days(bars, F.sum("number_of_trades").alias("trades")).select(
         *DAY_KEY,
         F.ln(F.col("close_price") / previous_value("close_price")).alias("return"),
-        F.ln(F.col("high_price") / F.col("low_price")).alias("range"),
+        F.ln(F.abs(F.col("high_price") / F.col("low_price") - 1) + _SMALLEST_RANGE).alias("range"),
         F.log1p("volume").alias("volume"),
         F.log1p("trades").alias("trades"),
     )

@@ -1,7 +1,10 @@
 """Each query returns what the SQL statement of the same name, beside it in its package, returns."""
 
 import inspect
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from typing import NamedTuple
 
 import pytest
 
@@ -9,49 +12,58 @@ from tests.compare import assert_same_rows, run_sql
 
 PACKAGES = ("operators", "sources", "sinks", "plans", "upkeep", "quality", "analytics", "streaming")
 
+# Every query runs on the dirty data set. All analytics and these also run on the sample.
+ALSO_ON_SAMPLE = {"daily_report", "incremental_run", "csv_scan"}
 
-def stated_queries(*packages: str, only: tuple[str, ...] = ()) -> list:
-    cases = []
-    for package in packages:
+# These take a path of their own when there is nothing to read, store or sample.
+ALSO_ON_EMPTY = {
+    "daily_report",
+    "ordered_report",
+    "incremental_run",
+    "date_range_scan",
+    "csv_to_parquet_archive",
+    "calendar_filled_closes",
+    "bad_tick_detection",
+    "correlation_clusters",
+    "stream_sealed_candles",
+}
+
+
+class Case(NamedTuple):
+    query: Callable
+    sql: str
+    market: str
+
+
+def cases() -> Iterator[Case]:
+    for package in PACKAGES:
         queries, statements = (import_module(f"candlemill.{package}.{name}") for name in ("queries", "sql"))
         for name, query in inspect.getmembers(queries, inspect.isfunction):
-            is_stated = query.__module__ == queries.__name__ and hasattr(statements, name.upper())
-            if is_stated and (not only or name in only):
-                cases.append(pytest.param(query, getattr(statements, name.upper()), id=name))
-    return cases
-
-
-@pytest.mark.parametrize(("query", "sql"), stated_queries(*PACKAGES))
-def test_on_dirty_data(spark, odd_market, query, sql):
-    expected = run_sql(sql, odd_market)
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, odd_market), expected)
-
-
-@pytest.mark.parametrize(
-    ("query", "sql"),
-    stated_queries("analytics") + stated_queries(*PACKAGES, only=("daily_report", "incremental_run", "csv_scan")),
-)
-def test_on_sample_data(spark, sample_market, query, sql):
-    assert_same_rows(query(spark, sample_market), run_sql(sql, sample_market))
-
-
-@pytest.mark.parametrize(
-    ("query", "sql"),
-    stated_queries(
-        *PACKAGES,
-        only=(
-            "daily_report",
-            "ordered_report",
-            "incremental_run",
-            "date_range_scan",
-            "csv_to_parquet_archive",
-            "calendar_filled_closes",
-            "bad_tick_detection",
-            "correlation_clusters",
-            "stream_sealed_candles",
-        ),
-    ),
-)
-def test_on_empty_tables(spark, empty_market, query, sql):
-    assert_same_rows(query(spark, empty_market), run_sql(sql, empty_market))
+            sql = getattr(statements, name.upper(), None)
+            if sql is None or query.__module__ != queries.__name__:
+                continue
+            yield Case(query, sql, "odd_market")
+            if package == "analytics" or name in ALSO_ON_SAMPLE:
+                yield Case(query, sql, "sample_market")
+            if name in ALSO_ON_EMPTY:
+                yield Case(query, sql, "empty_market")
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The future result of each selected case. They run side by side, as one leaves most cores idle."""
+
+    def run(query, data_dir):
+        return query(spark, data_dir).toArrow()
+
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, case.query, request.getfixturevalue(case.market)) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", list(cases()), ids=lambda case: f"{case.query.__name__}-{case.market}")
+def test_query_matches_its_sql(request, results, case):
+    expected = run_sql(case.sql, request.getfixturevalue(case.market))
+    assert expected.num_rows > 0 or case.market == "empty_market"
+    assert_same_rows(results[case].result(), expected)
