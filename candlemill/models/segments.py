@@ -45,7 +45,8 @@ def segment_profiles(profiles: DataFrame, segments: int = 4, starts: int = 3) ->
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
 
     mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS))
-    centres = assigned.groupBy("segment").agg(mean_profile.alias("centre"))
+    # There is one centre per segment, however many instruments there are.
+    centres = F.broadcast(assigned.groupBy("segment").agg(mean_profile.alias("centre")))
     squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) * (share - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("centre_distance")
     return assigned.join(centres, "segment").select("isin", "bars", "peak_hour", "segment", distance)
