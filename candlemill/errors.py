@@ -9,6 +9,10 @@ class ConfigError(CandlemillError):
     """A setting is missing, unknown or has an impossible value."""
 
 
+class CharsetError(ConfigError):
+    """A charset is unknown, or a file's bytes do not fit the one that was set for it."""
+
+
 class MissingColumnError(CandlemillError):
     """The input lacks a column that the configuration names."""
 

@@ -7,6 +7,7 @@ import json
 import os
 import tomllib
 from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import dataclass, fields
 from datetime import date
 from importlib import resources
@@ -21,8 +22,7 @@ from candlemill.errors import ConfigError
 from candlemill.model import LIVE_COLUMNS, ReportColumns, SourceColumns
 from candlemill.operators.report import CHANGE_BASES, build_report
 from candlemill.sinks.reports import STAMP_FORMAT, ReportSeries
-from candlemill.sources.csv_files import LINE_CHARSETS, STANDARD_DIALECT, Dialect
-from candlemill.sources.listing import key_date
+from candlemill.sources.csv_files import STANDARD_DIALECT, Dialect
 from candlemill.storage import join_path
 
 ConfigFile = str | os.PathLike | Traversable
@@ -61,8 +61,6 @@ class JobConfig:
     def __post_init__(self) -> None:
         if self.lookback_days < 0:
             raise ConfigError("job.lookback_days must not be negative")
-        if self.dialect.charset.lower() not in LINE_CHARSETS:
-            raise ConfigError(f"job.charset must be one of {LINE_CHARSETS}")
 
 
 def packaged_config(name: str) -> Traversable:
@@ -152,10 +150,10 @@ class _Settings:
 
     def day(self, key: str) -> date:
         text = str(self.get(key, object))
-        day = key_date(text)
-        if day is None or day.isoformat() != text:
-            raise ConfigError(f"the setting {self.name}{key} must be a date as yyyy-MM-dd")
-        return day
+        with suppress(ValueError):
+            if (day := date.fromisoformat(text)).isoformat() == text:
+                return day
+        raise ConfigError(f"the setting {self.name}{key} must be a date as yyyy-MM-dd")
 
 
 def _parse(text: str, suffix: str) -> Any:

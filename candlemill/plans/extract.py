@@ -30,13 +30,11 @@ class Extract:
 def extracted(parsed: DataFrame, source: SourceColumns, *extra: Column) -> Iterator[Extract]:
     """Reduce the result of ``parse_deliveries``, adding any ``extra`` aggregates to the days."""
     is_malformed = F.col("reason").isNotNull()
-    fault = F.when(is_malformed, F.struct("object_key", "line_text", "reason", "is_header")).alias("fault")
+    fault = F.when(is_malformed, F.struct("object_key", "line_text", "reason")).alias("fault")
     other_columns = [name for name in parsed.columns if name not in source.required]
     lines = parsed.where(is_malformed | has_values(parsed, source.required))
     candles = bar_candles(lines.select(*role_columns(source), *other_columns, fault))
 
-    # A header reads as a malformed line, so one copy of it in each file does not count.
-    copies = (F.col("bars") - F.col("fault.is_header").cast("int")).alias("copies")
     with cached(merge_candles(candles, [*DAY_KEY, "fault"], *extra)) as merged:
-        faults = merged.select("fault.object_key", "fault.line_text", "fault.reason", copies)
-        yield Extract(with_prices(merged.where(F.col("fault").isNull())), faults.where(F.col("copies") > 0))
+        faults = merged.where(F.col("fault").isNotNull()).select("fault.*", F.col("bars").alias("copies"))
+        yield Extract(with_prices(merged.where(F.col("fault").isNull())), faults)

@@ -49,9 +49,9 @@ def reprocess_late_files(job: ReportJob, clock: datetime, inventory: DataFrame |
     """
     spark, config = job.spark, job.config.report
     schema = job.schema.add("reason", StringType())
-    listing = job.list_deliveries()
+    listing = cut_lineage(job.list_deliveries())
     # Stored, because the same question has another answer once the ledger has been appended to.
-    late = cut_lineage(late_files(listing.to_table(spark) if inventory is None else inventory, job.ledger.read()))
+    late = cut_lineage(late_files(listing if inventory is None else inventory, job.ledger.read()))
     if late.isEmpty():
         log.info("no late files")
         return local_table(spark, [], schema)

@@ -1,10 +1,11 @@
 """The ledger: a folder of CSV files that says which days were processed, and when.
 
 It is the only state between runs. Files are only ever added, so a failed append cannot lose old
-rows. To adopt a ledger that is one CSV file, put that file into the folder.
+rows. A ledger that is one CSV file is never touched: it continues in the folder ``<file>.d``.
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,8 @@ from candlemill.functions.dates import format_date, format_timestamp, timestamp_
 from candlemill.functions.text import null_if_missing
 from candlemill.operators.relational import union_by_name
 from candlemill.runtime import local_table
-from candlemill.sources.csv_files import CSV_OPTIONS, everywhere, find_layouts, read_csv
-from candlemill.sources.listing import list_files
-from candlemill.storage import Folder
+from candlemill.sources.csv_files import CSV_OPTIONS, Layout, read_csv
+from candlemill.storage import Folder, escape_glob
 
 # The ledger's two columns: the processed day, and the clock of the run that processed it.
 LEDGER_COLUMNS = ("source_date", "datetime_of_processing")
@@ -29,7 +29,9 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._folder = Folder(spark, path)
+        named = Folder(spark, path)
+        self._adopted = named if named.is_file() else None
+        self._folder = Folder(spark, f"{named.root}.d") if self._adopted else named
 
     def check(self) -> None:
         """Raise ``LedgerError`` unless every file has exactly the two columns, in either order."""
@@ -64,17 +66,22 @@ class Ledger:
         return True
 
     def _files_by_header(self) -> dict[tuple[str, ...], list[str]]:
-        if self._folder.is_file():
-            raise LedgerError(f"{self._folder.root} is a file; put it into a folder and name that")
+        adopted = [(self._adopted, "")] if self._adopted else []
         files = defaultdict(list)
-        listing = list_files(self._spark, self._folder.root)
-        for file, layout in find_layouts(self._spark, listing, everywhere()).items():
-            path = self._folder.path(file.key)
-            if sorted(layout.names) != sorted(LEDGER_COLUMNS):
-                raise LedgerError(f"{path} has the columns {layout.names}, not {LEDGER_COLUMNS}")
-            files[tuple(layout.names)].append(path)
+        for folder, key in [*adopted, *((self._folder, key) for key in _finished_files(self._folder))]:
+            if header := folder.first_line(key):
+                names = Layout(header).names
+                if sorted(names) != sorted(LEDGER_COLUMNS):
+                    raise LedgerError(f"{folder.path(key)} has the columns {names}, not {LEDGER_COLUMNS}")
+                files[tuple(names)].append(folder.path(key))
         return files
 
 
+def _finished_files(folder: Folder, parent: str = "") -> Iterator[str]:
+    """The files at any depth, without the markers and unfinished appends that start with ``_`` or a dot."""
+    for key in folder.find(f"{escape_glob(parent)}[!_.]*"):
+        yield from [key] if folder.is_file(key) else _finished_files(folder, f"{key}/")
+
+
 def _text_schema(names: tuple[str, ...]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])

@@ -19,9 +19,9 @@ from candlemill.plans.extract import extracted
 from candlemill.plans.ledger import Ledger
 from candlemill.runtime import local_table
 from candlemill.sinks.reports import ReportSeries
-from candlemill.sources.csv_files import everywhere
+from candlemill.sources.csv_files import CsvFiles
 from candlemill.sources.deliveries import parse_deliveries
-from candlemill.sources.listing import Listing, list_days
+from candlemill.sources.listing import list_days
 from candlemill.storage import Folder
 
 log = logging.getLogger(__name__)
@@ -75,7 +75,7 @@ class ReportJob:
         configured = date_range(self.spark, self.config.report.first_date, today)
         return pending_window(configured, self.ledger.read(), self.config.lookback_days)
 
-    def list_deliveries(self, days: list[date] | None = None) -> Listing:
+    def list_deliveries(self, days: list[date] | None = None) -> DataFrame:
         """The files of ``days``, or of all days.
 
         An absent source folder is an error, since a mistyped path would otherwise have every day
@@ -85,9 +85,9 @@ class ReportJob:
             raise ConfigError(f"the source folder {self.config.deliveries} does not exist")
         return list_days(self.spark, self.config.deliveries, days)
 
-    def parse(self, listing: Listing) -> DataFrame:
+    def parse(self, listing: DataFrame) -> DataFrame:
         """The parsed lines of the listed files."""
-        return parse_deliveries(self.spark, listing, self.config.report.source, everywhere(self.config.dialect))
+        return parse_deliveries(CsvFiles(listing, self.config.dialect), self.config.report.source)
 
     def run(self, clock: datetime, through: date | None = None) -> RunResult:
         """Report and record everything pending, through the clock's day unless ``through`` is given.
@@ -103,7 +103,7 @@ class ReportJob:
 
         first_date = days[0].first_report_date
         listing = self.list_deliveries([day.source_date for day in days])
-        log.info("reporting from %s: %d days, %d files", first_date, len(days), len(listing.files))
+        log.info("reporting from %s: %d days to scan", first_date, len(days))
         to_record = dates_to_record(local_table(self.spark, days, plan.schema))
         settings = self.config.report
         with extracted(self.parse(listing), settings.source) as extract:

@@ -11,8 +11,8 @@ from candlemill.quality import audits, cleaning, deliveries, validation
 from candlemill.runtime import new_workspace
 from candlemill.sinks.files import store
 from candlemill.sources.captured_feed import FeedReplay, captured_files
+from candlemill.sources.csv_files import CsvFiles
 from candlemill.sources.deliveries import malformed_lines, parse_deliveries
-from candlemill.sources.listing import list_files
 from candlemill.sources.queries import dated_file_bars
 from candlemill.sources.tables import live_bars, read_table
 
@@ -20,7 +20,7 @@ from candlemill.sources.tables import live_bars, read_table
 def malformed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lines of all files that cannot be read as bars, each with its file and the reason."""
     with FeedReplay.of_data_set(spark, data_dir).deliver() as feed:
-        lines = malformed_lines(parse_deliveries(spark, list_files(spark, feed.path), dialect_of=feed.dialect_of))
+        lines = malformed_lines(parse_deliveries(CsvFiles(feed.listing())))
         return store(lines.hint("rebalance"), new_workspace(spark, "quarantine"))
 
 

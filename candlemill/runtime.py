@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import chain, islice, starmap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from candlemill.errors import ConfigError
 from candlemill.storage import ScratchFolder, escape_glob, join_path
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_LEAST_SPLIT_BYTES = 1 << 20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -61,7 +63,12 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, Parquet can be pruned and tells the optimizer its real size, so a decision
     to broadcast it rests on a measurement.
     """
-    path = new_scratch(rows.sparkSession).path("rows")
+    return store_in(new_scratch(rows.sparkSession), rows)
+
+
+def store_in(scratch: ScratchFolder, rows: DataFrame) -> DataFrame:
+    """``cut_lineage`` into a folder that the caller discards when the copy has served."""
+    path = scratch.path(f"rows-{uuid.uuid4().hex[:8]}")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
@@ -81,5 +88,29 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A table of settings or file names. Spark knows its size and needs no Python task to read it."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_batches([_to_batch(rows, to_arrow_schema(struct))]), struct)
+
+
+def flat_map(rows: DataFrame, expand: Callable[..., Iterable[Sequence]], schema: str, batch_rows: int = 4096) -> DataFrame:
+    """The rows that ``expand`` makes from each row's values. For rows that stand for files, not for bars."""
+    struct = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(struct)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (values for batch in batches for values in zip(*(column.to_pylist() for column in batch.columns)))
+        made = chain.from_iterable(starmap(expand, given))
+        while some := list(islice(made, batch_rows)):
+            yield _to_batch(some, arrow_schema)
+
+    return rows.mapInArrow(run, struct)
+
+
+def split_bytes(spark: SparkSession, total_bytes: int) -> int:
+    """The bytes per task that keep all cores busy, under the settings of Spark's own file sources."""
+    settings = spark._jsparkSession.sessionState().conf()
+    tasks = int(spark.conf.get("spark.sql.files.minPartitionNum", None) or spark.sparkContext.defaultParallelism)
+    return min(settings.filesMaxPartitionBytes(), max(_LEAST_SPLIT_BYTES, -(-total_bytes // tasks)))
+
+
+def _to_batch(rows: Iterable[Sequence], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)

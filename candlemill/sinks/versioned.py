@@ -81,9 +81,9 @@ class VersionedTable:
         rows = reader.parquet(*(escape_glob(self._folder.path(folder)) for folder in folders))
         return rows.select(*map(named, self.schema.names))
 
-    def append(self, rows: DataFrame, change_id: str) -> None:
+    def append(self, rows: DataFrame, change_id: str, notes: Mapping[str, str] | None = None) -> None:
         """Add ``rows``."""
-        self.replace(rows, change_id, days=lambda _day: False)
+        self.replace(rows, change_id, lambda _day: False, notes)
 
     def replace(
         self,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.runtime import new_scratch
-from candlemill.sources.csv_files import Dialect
+from candlemill.sources.listing import list_files
 from candlemill.sources.tables import read_table
 from candlemill.storage import Folder
 
@@ -39,8 +39,9 @@ class FeedReplay:
         self._scratch = new_scratch(spark)
         self.path = self._scratch.path("deliveries")
         self._inbox = Folder(spark, self.path)
-        self._waiting = deque(sorted(files.collect(), key=lambda file: file.last_modified))
-        self._dialects = {file.object_key: Dialect(file.charset_name, file.field_sep) for file in self._waiting}
+        self._dialects = files.selectExpr("object_key", "charset_name AS charset", "field_sep AS separator")
+        schedule = files.selectExpr("last_modified", "file_id", "object_key", "header_line IS NULL AS is_empty")
+        self._waiting = deque(sorted(schedule.collect()))
         self._inbox.make()
         self._written = _write_files(files, lines, Folder(spark, self._scratch.path("undelivered")))
 
@@ -55,9 +56,9 @@ class FeedReplay:
         """A replay of the data set's captured feed, with nothing delivered yet."""
         return cls(*_read_capture(spark, data_dir))
 
-    def dialect_of(self, key: str) -> Dialect:
-        """The charset and separator that the capture notes for a file."""
-        return self._dialects[key]
+    def listing(self) -> DataFrame:
+        """The delivered files, each with the ``charset`` and ``separator`` that the capture notes."""
+        return list_files(self._dialects.sparkSession, self.path).join(self._dialects, "object_key")
 
     def arrival_cuts(self, waves: int) -> list[datetime]:
         """Moments that split the waiting files into at most ``waves`` similar deliveries."""
@@ -70,7 +71,7 @@ class FeedReplay:
         moves = {}
         while self._waiting and self._waiting[0].last_modified <= until:
             file = self._waiting.popleft()
-            if file.header_line is None:
+            if file.is_empty:
                 self._inbox.create(file.object_key, "")
             else:
                 moves[self._written[file.file_id]] = file.object_key
@@ -83,7 +84,10 @@ def _read_capture(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 
 def _write_files(files: DataFrame, lines: DataFrame, outbox: Folder) -> dict[int, str]:
-    """Write each file that has a header, and return the paths by ``file_id``."""
+    """Write each file that has a header, and return the paths by ``file_id``.
+
+    A file needs one writer. Ranges hold similar numbers of lines, so a large file gets a task to itself.
+    """
     files = files.where(F.col("header_line").isNotNull())
     headers = files.select("file_id", "charset_name", F.col("header_line").alias("line_text"))
     bodies = lines.join(files.select("file_id", "charset_name"), "file_id")
@@ -93,7 +97,7 @@ def _write_files(files: DataFrame, lines: DataFrame, outbox: Folder) -> dict[int
     )
     (
         headers.unionByName(bodies, allowMissingColumns=True)
-        .repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
+        .repartitionByRange("file_id")
         .sortWithinPartitions("file_id", F.asc_nulls_first("line_id"))
         .select("file_id", encoded.alias("value"))
         .write.partitionBy("file_id")

@@ -1,24 +1,25 @@
 """CSV as text columns, bound by header name.
 
 Spark's CSV source binds the columns of all files by position, so one reordered file silently
-swaps values, and it cannot give back the line behind a row. ``read_records`` therefore scans the
-files as splittable text, once, and parses each line with ``from_csv`` under its own file's layout.
-The plan has one branch per distinct header, never one per file.
+swaps values, and it cannot give back the line behind a row. ``CsvFiles`` therefore reads the files
+as lines, once, and parses each line with ``from_csv`` under its own file's layout. The plan has one
+parser per distinct header, never one per file, and is the same for any number and size of files.
 """
 
 import logging
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill.functions.text import null_if_missing, quoted
-from candlemill.runtime import local_table
-from candlemill.sources.listing import DataFile, Listing
-from candlemill.storage import concurrently, escape_glob
+from candlemill.runtime import flat_map, local_table, new_scratch, split_bytes, store_in
+from candlemill.sources.text_files import COMPRESSED, TextFile, canonical_charset
+from candlemill.storage import escape_glob
 
 log = logging.getLogger(__name__)
 
@@ -30,30 +31,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# The charsets that Spark decodes and whose files can be cut into lines before decoding.
-LINE_CHARSETS = ("utf-8", "iso-8859-1", "us-ascii")
-
-# Executors find the headers of files up to this size by scanning them. A larger file is asked for
-# its first line instead, so that it is not read twice.
-SMALL_FILE_BYTES = 1 << 20
-
-# For this many small files, asking is still quicker than starting a job.
-FEW_FILES = 64
-
-# The asking is done by one process, so beyond this many files the smaller ones are scanned after all.
-_MAX_HEADER_REQUESTS = 50_000
-
-# Parsing more than this in one task takes long enough to hold up a run.
-_LARGE_FILE_BYTES = 16 << 20
-
-# File names are broadcast up to this size, some millions of files, so that lines need no shuffle.
-_MAX_BROADCAST_BYTES = 512 << 20
-
-_LINE_SCHEMA = "value string, uri string, split_start bigint, size_bytes bigint"
-
-_LAYOUT_SCHEMA = "layout_no int, charset string, separator string, header string, width int"
-
-_DECODED_LINE = "if(charset = 'utf-8', make_valid_utf8(value), decode(binary(value), charset))"
+_FILE = "object_key string, path string, size_bytes bigint, charset string, separator string"
 
 # Counts fields as any quoted stretches followed by everything up to the next separator.
 _TOO_MANY_FIELDS = r"""regexp_count(
@@ -65,34 +43,30 @@ _MAX_FIELDS = 20_480
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a file's bytes become fields."""
+    """How a file's bytes become fields. An unknown charset raises ``CharsetError``."""
 
     charset: str = "utf-8"
     separator: str = ","
 
+    def __post_init__(self) -> None:
+        canonical_charset(self.charset)
+
 
 @dataclass(frozen=True)
 class Layout:
-    """A dialect and a header line. Files with the same layout share a parser."""
+    """A header line and its separator. Files with the same layout share a parser."""
 
-    dialect: Dialect
     header: str
+    separator: str = ","
 
     @property
     def names(self) -> list[str]:
         """The column names in file order."""
-        return [name.strip('"') for name in self.header.split(self.dialect.separator)]
+        return [name.strip('"') for name in self.header.split(self.separator)]
 
 
 STANDARD_DIALECT = Dialect()
 
-DialectOfKey = Callable[[str], Dialect]
-
-
-def everywhere(dialect: Dialect = STANDARD_DIALECT) -> DialectOfKey:
-    """The same dialect for every file."""
-    return lambda _key: dialect
-
 
 def read_csv(
     spark: SparkSession,
@@ -104,7 +78,7 @@ def read_csv(
     """Read files or folders that share one header; as text unless ``schema`` gives types.
 
     Fields may hold line breaks. A file with other columns or another order fails the read.
-    Rarer charsets such as cp1252 need the setting ``spark.sql.legacy.javaCharsets``.
+    For mixed headers, and for charsets that Spark lacks, use ``CsvFiles``.
     """
     reader = spark.read.options(**CSV_OPTIONS, **options)
     return reader.csv(
@@ -118,123 +92,96 @@ def read_csv(
     )
 
 
-def find_layouts(
-    spark: SparkSession,
-    listing: Listing,
-    dialect_of: DialectOfKey,
-    small_file_bytes: int = SMALL_FILE_BYTES,
-    few_files: int = FEW_FILES,
-) -> dict[DataFile, Layout]:
-    """The layout of each listed file. A file without a header has none."""
-    largest_first = sorted(listing.files, key=lambda file: -file.size_bytes)
-    large = [file for file in largest_first[:_MAX_HEADER_REQUESTS] if file.size_bytes > small_file_bytes]
-    asked = largest_first if len(largest_first) - len(large) <= few_files else large
-    answers = concurrently(lambda file: listing.folder.first_line(file.key, dialect_of(file.key).charset), asked)
-    headers = dict(zip(asked, answers, strict=True))
-    if others := largest_first[len(asked) :]:
-        scanned = _scan_headers(spark, listing, max_bytes=others[0].size_bytes)
-        headers |= {file: scanned.get(file.uri, b"").decode(dialect_of(file.key).charset, "replace") for file in others}
-    return {file: Layout(dialect_of(file.key), headers[file]) for file in listing.files if headers[file]}
-
-
-def read_records(
-    spark: SparkSession, listing: Listing, columns: Sequence[str], dialect_of: DialectOfKey
-) -> DataFrame:
-    """Every non-blank line of the listed files, with ``columns`` as text.
-
-    An absent column or trailing field gives null. Each row also has ``object_key``, ``line_text``,
-    ``too_many_fields``, and for ``drop_headers`` the columns ``is_header`` and ``split_start``.
-    Files that appeared after the listing are left out.
-    """
-    layout_of = find_layouts(spark, listing, dialect_of)
-    file_counts = Counter(layout_of.values())
-    layouts = list(file_counts)
-    for layout, file_count in file_counts.items():
-        if absent := [name for name in columns if name not in layout.names]:
-            log.warning("%d files have a header without %s", file_count, absent)
-    return (
-        _with_layouts(_scan_evenly(spark, listing), layout_of, layouts)
-        .withColumn("line_text", F.expr(_DECODED_LINE))
-        .withColumn("overflows", F.expr(f"octet_length(line_text) >= {_MAX_FIELDS} AND {_TOO_MANY_FIELDS}"))
-        .withColumns({f"row_{number}": _parse(layout, number) for number, layout in enumerate(layouts)})
-        # Being a generator, inline also keeps later filters from copying the parser into each test.
-        .select(
-            "object_key",
-            "line_text",
-            F.expr("line_text = header AS is_header"),
-            "split_start",
-            F.inline(F.array(_bind(layouts, columns))),
-        )
-    )
+class CsvFiles:
+    """The listed ``files``, each under its own header. Files that appear later are left out.
 
+    ``files`` comes from ``list_files``. If it also has the columns ``charset`` and ``separator``,
+    they take the place of ``dialect``. Bytes that do not fit the charset fail the read if
+    ``strict``, and otherwise become U+FFFD.
 
-def drop_headers(records: DataFrame) -> DataFrame:
-    """Drop each file's header line. Where it is repeated further down, it stays as a row."""
-    copy_no = F.row_number().over(Window.partitionBy("object_key", "split_start").orderBy("line_text"))
-    repeats = (
-        records.where("is_header")
-        .withColumn("copy_no", copy_no)
-        .where((F.col("split_start") > 0) | (F.col("copy_no") > 1))
-        .drop("copy_no")
-    )
-    return records.where(~F.col("is_header")).unionByName(repeats)
+    Executors read the first line of each file, and only the distinct layouts are collected. The
+    list is kept in the shared folder; a ``with`` block frees it once no result needs it.
+    """
 
+    def __init__(self, files: DataFrame, dialect: Dialect = STANDARD_DIALECT, strict: bool = False) -> None:
+        def with_header(key: str, path: str, size: int, charset: str, separator: str) -> list[tuple]:
+            return [(key, path, size, charset, separator, *TextFile(path, size, charset, strict).header())]
 
-def read_text_columns(
-    spark: SparkSession, listing: Listing, columns: Sequence[str], dialect_of: DialectOfKey
-) -> DataFrame:
-    """``object_key`` and ``columns`` of each data line that fits its header; missing values are null."""
-    rows = drop_headers(read_records(spark, listing, columns, dialect_of))
-    texts = (null_if_missing(name).alias(name) for name in columns)
-    return rows.where(~F.col("too_many_fields")).select("object_key", *texts)
-
-
-def _scan_lines(spark: SparkSession, listing: Listing) -> DataFrame:
-    """The undecoded non-blank lines below the listing's entries."""
-    if not listing.files:
-        return local_table(spark, [], _LINE_SCHEMA)
-    lines = spark.read.text(listing.paths, recursiveFileLookup=True).selectExpr(
-        "value",
-        "_metadata.file_path AS uri",
-        "_metadata.file_block_start AS split_start",
-        "_metadata.file_size AS size_bytes",
-    )
-    return lines.where("ltrim(value) <> ''")
+        settings = (F.col(name) if name in files.columns else F.lit(value) for name, value in vars(dialect).items())
+        filled = files.where(F.col("size_bytes") > 0).select("object_key", "path", "size_bytes", *settings)
+        headed = flat_map(filled, with_header, f"{_FILE}, header string, header_end bigint").where("header <> ''")
+        self._strict, self._scratch = strict, new_scratch(files.sparkSession)
+        self._files = store_in(self._scratch, headed)
+        found = sorted(self._files.groupBy("header", "separator").agg(F.count("*"), F.sum("size_bytes")).collect())
+        self._file_counts = {Layout(header, separator): count for header, separator, count, _ in found}
+        self._total_bytes = sum(size for *_, size in found)
 
+    def __enter__(self) -> Self:
+        return self
 
-def _scan_evenly(spark: SparkSession, listing: Listing) -> DataFrame:
-    """``_scan_lines`` with large files apart. Among many small ones, Spark would hardly split them."""
-    lines, is_large = _scan_lines(spark, listing), F.col("size_bytes") > _LARGE_FILE_BYTES
-    if all(file.size_bytes <= _LARGE_FILE_BYTES for file in listing.files):
-        return lines
-    return lines.where(is_large).unionByName(lines.where(~is_large))
+    def __exit__(self, *_error: object) -> None:
+        self._scratch.discard()
 
+    @property
+    def names(self) -> set[str]:
+        """The columns that at least one header names."""
+        return {name for layout in self._file_counts for name in layout.names}
+
+    def records(self, columns: Sequence[str]) -> DataFrame:
+        """Every non-blank line after a header, with ``columns`` as text.
+
+        An absent column or trailing field gives null. Each row also has ``object_key``, ``line_text``
+        and ``too_many_fields``. A header that is repeated further down is a line like any other.
+        """
+        layouts = list(self._file_counts)
+        for layout, file_count in self._file_counts.items():
+            if absent := [name for name in columns if name not in layout.names]:
+                log.warning("%d files have a header without %s", file_count, absent)
+        return (
+            self._lines(layouts)
+            .withColumn("overflows", F.expr(f"octet_length(line_text) >= {_MAX_FIELDS} AND {_TOO_MANY_FIELDS}"))
+            .withColumns({f"row_{number}": _parse(layout, number) for number, layout in enumerate(layouts)})
+            # Being a generator, inline also keeps later filters from copying the parser into each test.
+            .select("object_key", "line_text", F.inline(F.array(_bind(layouts, columns))))
+        )
 
-def _scan_headers(spark: SparkSession, listing: Listing, max_bytes: int) -> dict[str, bytes]:
-    """The undecoded first line of each file by URI. Larger files are pruned without being opened."""
-    starts = _scan_lines(spark, listing).where(f"size_bytes <= {max_bytes} AND split_start = 0")
-    numbered = starts.withColumn("line_no", F.monotonically_increasing_id())
-    return dict(numbered.groupBy("uri").agg(F.min_by("value", "line_no").cast("binary")).collect())
+    def text_columns(self, columns: Sequence[str]) -> DataFrame:
+        """``object_key`` and ``columns`` of each data line that fits its header; missing values are null."""
+        texts = (null_if_missing(name).alias(name) for name in columns)
+        return self.records(columns).where(~F.col("too_many_fields")).select("object_key", *texts)
+
+    def _lines(self, layouts: Sequence[Layout]) -> DataFrame:
+        """Cut the files into stretches of similar size, deal those out, and read them. Lines are never shuffled."""
+        spark, strict = self._files.sparkSession, self._strict
+        step = split_bytes(spark, self._total_bytes)
+        tasks = max(-(-self._total_bytes // step), 1)
+        details = [(layout.header, layout.separator, number, len(layout.names)) for number, layout in enumerate(layouts)]
+        numbers = local_table(spark, details, "header string, separator string, layout_no int, width int")
+
+        size, first_cut = F.col("size_bytes"), F.col("header_end") + step
+        is_compressed = F.col("path").rlike(f"({'|'.join(map(re.escape, COMPRESSED))})$")
+        cuts = F.when(~is_compressed & (first_cut < size), F.sequence(first_cut, size - 1, F.lit(step)))
+        cuts = cuts.otherwise(F.array().cast("array<bigint>"))
+        bounds = F.arrays_zip(F.array_prepend(cuts, 0).alias("start"), F.array_append(cuts, size).alias("end"))
+        cut = self._files.join(numbers, ["header", "separator"]).select("*", F.posexplode(bounds).alias("no", "bounds"))
+        task = F.pmod(F.xxhash64("object_key") % tasks + F.col("no"), tasks).cast("int")
+        stretches = cut.repartitionById(tasks, task).select(
+            "path", "size_bytes", "charset", "bounds.*", "object_key", "layout_no", "separator", "width"
+        )
 
+        def read(path: str, size_bytes: int, charset: str, start: int, end: int, *rest) -> Iterator[tuple]:
+            return ((chunk, *rest) for chunk in TextFile(path, size_bytes, charset, strict).body(start, end))
 
-def _with_layouts(lines: DataFrame, layout_of: Mapping[DataFile, Layout], layouts: Sequence[Layout]) -> DataFrame:
-    """Give each line its file's key, and the number and details of that file's layout."""
-    spark, numbers = lines.sparkSession, {layout: number for number, layout in enumerate(layouts)}
-    names = [(file.uri, file.key, numbers[layout]) for file, layout in layout_of.items()]
-    files = local_table(spark, names, "uri string, object_key string, layout_no int")
-    fits = sum(len((uri + key).encode()) for uri, key, _ in names) <= _MAX_BROADCAST_BYTES
-    details = [
-        (number, layout.dialect.charset.lower(), layout.dialect.separator, layout.header, len(layout.names))
-        for layout, number in numbers.items()
-    ]
-    keyed = lines.join(F.broadcast(files) if fits else files, "uri")
-    return keyed.join(local_table(spark, details, _LAYOUT_SCHEMA), "layout_no")
+        schema = "chunk string, object_key string, layout_no int, separator string, width int"
+        chunks = flat_map(stretches, read, schema, batch_rows=16)
+        lines = chunks.select(*chunks.columns[1:], F.explode(F.split("chunk", "\n")).alias("line_text"))
+        return lines.where("ltrim(line_text) <> ''")
 
 
 def _parse(layout: Layout, number: int) -> Column:
     """For lines of this layout, their fields by position, and as ``ragged`` any of the wrong length."""
     schema = ", ".join([*(f"field_{place} string" for place in range(len(layout.names))), "ragged string"])
-    options = {"sep": layout.dialect.separator, "columnNameOfCorruptRecord": "ragged", "maxColumns": _MAX_FIELDS}
+    options = {"sep": layout.separator, "columnNameOfCorruptRecord": "ragged", "maxColumns": _MAX_FIELDS}
     is_own = F.expr(f"layout_no = {number} AND NOT overflows")
     return F.when(is_own, F.from_csv("line_text", schema, CSV_OPTIONS | options))
 

@@ -1,6 +1,6 @@
 """Typed bars from delivered CSV files. A bad line is set aside and never fails its file."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import parse_date
@@ -8,22 +8,16 @@ from candlemill.functions.logic import any_of, first_label
 from candlemill.functions.numbers import parse_decimal, parse_whole
 from candlemill.functions.text import named, null_if_missing, quoted
 from candlemill.model import DELIVERY_COLUMNS, SourceColumns
-from candlemill.sources.csv_files import DialectOfKey, drop_headers, everywhere, read_records
-from candlemill.sources.listing import Listing
+from candlemill.sources.csv_files import CsvFiles
 
 
-def parse_deliveries(
-    spark: SparkSession,
-    listing: Listing,
-    source: SourceColumns = DELIVERY_COLUMNS,
-    dialect_of: DialectOfKey | None = None,
-) -> DataFrame:
-    """Every line of the listed files, typed by role. Split it with the two functions below.
+def parse_deliveries(files: CsvFiles, source: SourceColumns = DELIVERY_COLUMNS) -> DataFrame:
+    """Every data line of the files, typed by role. Split it with the two functions below.
 
     A missing value is null and leaves the line a bar. A value that is present but unreadable, or
     a field too many, makes the line malformed, and ``reason`` names the first such fault.
     """
-    records = read_records(spark, listing, source.required, dialect_of or everywhere())
+    records = files.records(source.required)
     parsers = {
         source.trade_date: parse_date,
         **dict.fromkeys(source.prices, parse_decimal),
@@ -52,17 +46,14 @@ def parse_deliveries(
         *(value_of(name).alias(name) for name in source.required),
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text"),
-        "is_header",
-        "split_start",
     )
 
 
 def delivered_bars(parsed: DataFrame) -> DataFrame:
     """The readable lines: ``object_key`` and the source columns. Repeats and nulls stay."""
-    readable = parsed.where(F.col("reason").isNull() & ~F.col("is_header"))
-    return readable.drop("reason", "line_text", "is_header", "split_start")
+    return parsed.where(F.col("reason").isNull()).drop("reason", "line_text")
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:
     """The unreadable lines: ``object_key``, the unchanged ``line_text`` and the ``reason``."""
-    return drop_headers(parsed.where(F.col("reason").isNotNull())).select("object_key", "line_text", "reason")
+    return parsed.where(F.col("reason").isNotNull()).select("object_key", "line_text", "reason")

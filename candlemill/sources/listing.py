@@ -1,117 +1,98 @@
-"""Find files by key prefix, the way an object store does.
+"""Find files by key prefix, the way an object store does, as a table that executors fill.
 
 Prefixes are literal, match at any depth and need not end at a slash. Subfolders that match no
-prefix are never entered.
+prefix are never entered. Spark's own file sources would skip empty files and every name that starts
+with ``_`` or a dot, so tasks go to the store through PyArrow instead.
 """
 
-import re
+import posixpath
 from collections import defaultdict
-from collections.abc import Container, Iterable, Sequence
-from dataclasses import astuple, dataclass
-from datetime import date, datetime
-from itertools import accumulate
+from collections.abc import Iterable, Iterator, Sequence
+from datetime import UTC, date
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.dates import as_utc
-from candlemill.runtime import local_table
-from candlemill.storage import Folder, concurrently, escape_glob, join_path
+from candlemill.functions.dates import leading_date
+from candlemill.runtime import flat_map, local_table
+from candlemill.storage import Folder
 
+_FILES = "object_key string, path string, size_bytes bigint, last_modified timestamp_ntz"
 
-@dataclass(frozen=True)
-class DataFile:
-    """A file under its ``key`` relative to a folder. ``last_modified`` is in UTC."""
+# Hadoop's names for stores that PyArrow knows by another.
+_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-    key: str
-    uri: str
-    size_bytes: int
-    last_modified: datetime
 
+def list_files(spark: SparkSession, path: str, prefixes: Iterable[str] = ("",)) -> DataFrame:
+    """Every file below ``path`` whose key starts with one of ``prefixes``, once. None is opened.
 
-@dataclass(frozen=True)
-class Listing:
-    """The data files of a folder at one moment.
-
-    ``entries`` are keys of files or subfolders that together cover ``files``. Scans start from
-    them, since listing a day's folder is one request while naming its files is one each.
+    The columns are ``object_key``, the full ``path``, ``size_bytes`` and ``last_modified`` in UTC.
+    One stage finds the outermost matches, and a second spreads them over tasks to be walked.
     """
+    root, starts_by_parent = Folder(spark, path).root, defaultdict(list)
+    for prefix in _outermost(prefixes):
+        starts_by_parent[posixpath.dirname(prefix)].append(prefix)
 
-    folder: Folder
-    files: Sequence[DataFile]
-    entries: Sequence[str]
-
-    @property
-    def paths(self) -> list[str]:
-        """The entries in the form that Spark's readers take."""
-        return [escape_glob(self.folder.path(entry)) for entry in self.entries]
+    def matches(parent: str, starts: list[str]) -> Iterator[tuple]:
+        return (entry for entry in _entries(root, parent, recursive=False) if entry[0].startswith(tuple(starts)))
 
-    def only(self, keys: Container[str]) -> "Listing":
-        """Leave out the files that are not among ``keys``, so that a scan does not open them."""
-        wanted = [file for file in self.files if file.key in keys]
-        mixed = {entry for file in self.files if file.key not in keys for entry in _ancestry(file.key)}
-        whole = set(self.entries) - mixed
-        entries = {next((entry for entry in _ancestry(file.key) if entry in whole), file.key) for file in wanted}
-        return Listing(self.folder, wanted, sorted(entries))
+    def files_of(key: str, *details) -> Iterable[tuple]:
+        return [(key, *details)] if details[-1] else _entries(root, key, recursive=True)
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per file, with the key as ``object_key``."""
-        schema = "object_key string, uri string, size_bytes bigint, last_modified timestamp_ntz"
-        return local_table(spark, map(astuple, self.files), schema)
+    parents = local_table(spark, starts_by_parent.items(), "parent string, starts array<string>")
+    outermost = flat_map(parents, matches, f"{_FILES}, is_file boolean")
+    spread = outermost.repartition(spark.sparkContext.defaultParallelism, "object_key")
+    return flat_map(spread, files_of, f"{_FILES}, is_file boolean").where("is_file").drop("is_file")
 
 
-def list_files(spark: SparkSession, path: str, prefixes: Iterable[str] = ("",)) -> Listing:
-    """The data files below ``path`` whose key starts with one of ``prefixes``.
-
-    As everywhere in Spark, empty files are no data, and neither are names that start with ``_``
-    or ``.``, which belong to markers and unfinished uploads.
-    """
-    folder = Folder(spark, path)
-    entries = [entry for entry in _find_entries(folder, prefixes) if not re.search("(^|/)[_.]", entry)]
-    if not entries:
-        return Listing(folder, [], [])
-    paths = Listing(folder, [], entries).paths
-    found = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True).select(
-        "path", "_metadata.file_path", "length", as_utc(F.col("modificationTime"))
-    )
-    files = [DataFile(folder.key_of(full_path), *details) for full_path, *details in sorted(found.collect())]
-    return Listing(folder, files, entries)
-
-
-def list_days(spark: SparkSession, path: str, days: Iterable[date] | None = None) -> Listing:
-    """The data files whose key starts with one of ``days`` as ``yyyy-MM-dd``, or with any real date."""
-    if days is None:
-        days = set(map(key_date, Folder(spark, path).find())) - {None}
-    return list_files(spark, path, [day.isoformat() for day in days])
-
-
-def key_date(key: str) -> date | None:
-    """The real date that ``key`` starts with, if any."""
-    start = re.match(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", key)
-    try:
-        return date.fromisoformat(start.group()) if start else None
-    except ValueError:
-        return None
+def list_days(spark: SparkSession, path: str, days: Iterable[date] | None = None) -> DataFrame:
+    """The files whose key starts with one of ``days`` as ``yyyy-MM-dd``, or with any real date."""
+    prefixes = "0123456789" if days is None else [day.isoformat() for day in days]
+    return list_files(spark, path, prefixes).where(leading_date(F.col("object_key")).isNotNull())
 
 
 def manifest(spark: SparkSession, path: str, prefixes: Sequence[str]) -> DataFrame:
-    """One row per ``prefix`` and file under it, empty and hidden ones too. No file is opened."""
-    folder = Folder(spark, path)
-    sizes = {item for found in concurrently(folder.sizes, _find_entries(folder, prefixes)) for item in found.items()}
-    files = local_table(spark, sizes, "object_key string, size_bytes bigint")
+    """One row per ``prefix`` and file under it, with ``object_key`` and ``size_bytes``."""
     every_prefix = F.explode(F.lit(sorted(set(prefixes))).cast("array<string>")).alias("prefix")
-    return files.select(every_prefix, "*").where(F.startswith("object_key", "prefix"))
-
-
-def _find_entries(folder: Folder, prefixes: Iterable[str]) -> list[str]:
-    """The outermost files and folders that the prefixes match, at one request per parent folder."""
-    patterns = defaultdict(set)
-    for prefix in prefixes:
-        parent, slash, start = prefix.rpartition("/")
-        patterns[escape_glob(parent + slash)].add(escape_glob(start).replace(",", r"\,") + "*")
-    return [key for parent, starts in patterns.items() for key in folder.find(parent + "{" + ",".join(starts) + "}")]
-
-
-def _ancestry(key: str) -> Iterable[str]:
-    """The folders above ``key``, outermost first, and then the key itself."""
-    return accumulate(key.split("/"), join_path)
+    files = list_files(spark, path, prefixes).select(every_prefix, "object_key", "size_bytes")
+    return files.where(F.startswith("object_key", "prefix"))
+
+
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The store of a qualified Hadoop path, and the path within it. This works inside a task."""
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    authority, _, inner = rest.removeprefix("//").partition("/")
+    return fs.FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}://{authority}/{quote(inner)}")
+
+
+def _outermost(prefixes: Iterable[str]) -> list[str]:
+    """The prefixes that no other one covers."""
+    kept: list[str] = []
+    for prefix in sorted(prefixes):
+        if ".." in prefix.split("/")[:-1]:
+            raise ValueError(f"the prefix {prefix} leaves its folder")
+        if not (kept and prefix.startswith(kept[-1])):
+            kept.append(prefix)
+    return kept
+
+
+def _entries(root: str, key: str, recursive: bool) -> Iterator[tuple]:
+    """The files and folders in the folder ``key``, if there is such a folder."""
+    store, inner_root = locate(root)
+    start = posixpath.join(inner_root, "")
+    if store.get_file_info(start + key).type != fs.FileType.Directory:
+        return
+    for entry in store.get_file_info(fs.FileSelector(start + key, recursive=recursive)):
+        if not _is_checksum(store, entry.base_name):
+            found = entry.path.removeprefix(start)
+            modified = entry.mtime and entry.mtime.astimezone(UTC).replace(tzinfo=None)
+            yield found, posixpath.join(root, found), entry.size, modified, entry.is_file
+
+
+def _is_checksum(store: fs.FileSystem, name: str) -> bool:
+    """Whether ``name`` is the side file that Hadoop keeps for each file it writes to a local disk."""
+    return isinstance(store, fs.LocalFileSystem) and name.startswith(".") and name.endswith(".crc")

@@ -11,9 +11,9 @@ from candlemill.functions.dates import parse_date
 from candlemill.model import DELIVERY_COLUMNS, LIVE_COLUMNS, USUAL_HEADER
 from candlemill.operators.relational import rename_columns, union_by_name
 from candlemill.sources.captured_feed import FeedReplay
-from candlemill.sources.csv_files import read_text_columns
+from candlemill.sources.csv_files import CsvFiles
 from candlemill.sources.deliveries import delivered_bars, parse_deliveries
-from candlemill.sources.listing import list_days, list_files, manifest
+from candlemill.sources.listing import list_days, manifest
 from candlemill.sources.tables import live_bars
 
 KNOWN_COLUMNS = (*USUAL_HEADER, "TradingPhase")
@@ -23,21 +23,19 @@ LOOKBACK_DATE = FIRST_DATE - timedelta(days=1)
 
 def file_manifest(spark: SparkSession, data_dir: str, prefixes: Sequence[str] = MANIFEST_PREFIXES) -> DataFrame:
     """The source folder's files under each key prefix, with their sizes in bytes."""
-    with FeedReplay.of_data_set(spark, data_dir).deliver() as feed:
-        return manifest(spark, feed.path, prefixes)
+    return manifest(spark, FeedReplay.of_data_set(spark, data_dir).deliver().path, prefixes)
 
 
 def csv_scan(spark: SparkSession, data_dir: str, columns: Sequence[str] = KNOWN_COLUMNS) -> DataFrame:
     """The text of all files, each in its own charset and separator, united by column name."""
-    feed = FeedReplay.of_data_set(spark, data_dir).deliver()
-    return read_text_columns(spark, list_files(spark, feed.path), columns, feed.dialect_of)
+    return CsvFiles(FeedReplay.of_data_set(spark, data_dir).deliver().listing()).text_columns(columns)
 
 
 def date_range_scan(spark: SparkSession, data_dir: str, first: date = LOOKBACK_DATE, last: date = TODAY) -> DataFrame:
     """The typed bars in the files of the days ``first`` through ``last``. No other file is opened."""
     feed = FeedReplay.of_data_set(spark, data_dir).deliver()
     days = map(date.fromordinal, range(first.toordinal(), last.toordinal() + 1))
-    return delivered_bars(parse_deliveries(spark, list_days(spark, feed.path, days)))
+    return delivered_bars(parse_deliveries(CsvFiles(list_days(spark, feed.path, days))))
 
 
 def delivered_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +47,7 @@ def delivered_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def dated_file_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of all files whose key starts with a date, under the live feed's column names."""
     feed = FeedReplay.of_data_set(spark, data_dir).deliver()
-    bars = delivered_bars(parse_deliveries(spark, list_days(spark, feed.path)))
+    bars = delivered_bars(parse_deliveries(CsvFiles(list_days(spark, feed.path))))
     return rename_columns(bars, dict(zip(DELIVERY_COLUMNS.required, LIVE_COLUMNS.required, strict=True)))
 
 

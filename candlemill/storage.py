@@ -1,4 +1,4 @@
-"""Names, sizes and small marker files on any file system that Spark can reach.
+"""Names and small marker files on any file system that Spark can reach.
 
 Table data never passes through here. Going through Hadoop gives these calls the URI schemes and
 credentials of Spark's own readers and writers.
@@ -85,16 +85,10 @@ class Folder:
         matches = self._glob(pattern)
         return self._key_of_status(matches[-1]) if matches else None
 
-    def sizes(self, key: str) -> dict[str, int]:
-        """The bytes of the file ``key``, or of every file below the folder ``key``, by key."""
-        return dict(self._walk(self._locate(key)))
-
-    def first_line(self, key: str, charset: str = "utf-8") -> str | None:
-        """The first non-blank line of a plain or compressed file, or ``None`` if there is none."""
-        location = self._locate(key)
-        codec, stored = self._codecs.getCodec(location), self._fs.open(location)
-        with closing(codec.createInputStream(stored) if codec else stored) as stream:
-            decoded = self._java_class("java.io.InputStreamReader")(stream, charset)
+    def first_line(self, key: str) -> str | None:
+        """The first non-blank line of a file in UTF-8, or ``None`` if there is none."""
+        with closing(self._fs.open(self._locate(key))) as stream:
+            decoded = self._java_class("java.io.InputStreamReader")(stream, "utf-8")
             reader = self._java_class("java.io.BufferedReader")(decoded)
             lines = (line.removeprefix(_BYTE_ORDER_MARK) for line in iter(reader.readLine, None))
             return next((line for line in lines if line.strip(" ")), None)
@@ -108,7 +102,7 @@ class Folder:
         if self.exists(key):
             raise FileExistsError(self.path(key))
         draft = f"_draft-{uuid.uuid4().hex}"
-        with closing(self._fs.create(self._locate(draft), False)) as stream:
+        with closing(self._plain_fs.create(self._locate(draft), False)) as stream:
             stream.write(text.encode())
         self.move_in({self.path(draft): key})
 
@@ -116,15 +110,16 @@ class Folder:
         """Rename files or folders of the same file system to unused keys."""
 
         def move(path: str) -> None:
-            if not self._fs.rename(self._path_class(path), self._locate(keys_by_path[path])):
+            if not self._plain_fs.rename(self._path_class(path), self._locate(keys_by_path[path])):
                 raise OSError(f"cannot move {path} to {self.path(keys_by_path[path])}")
 
         concurrently(self.make, set(map(posixpath.dirname, keys_by_path.values())))
         concurrently(move, keys_by_path)
 
     @cached_property
-    def _codecs(self):
-        return self._java_class("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._fs.getConf())
+    def _plain_fs(self):
+        """The file system without a local disk's checksum files, whose names cannot hold a colon."""
+        return self._fs.getRawFileSystem() if self.root.startswith("file:") else self._fs
 
     def _locate(self, key: str):
         return self._path_class(self.path(key))
@@ -136,13 +131,6 @@ class Folder:
         full_pattern = join_path(escape_glob(self.root), pattern)
         return self._fs.globStatus(self._path_class(full_pattern)) or []
 
-    def _walk(self, location) -> Iterator[tuple[str, int]]:
-        for status in self._fs.listStatus(location):
-            if status.isFile():
-                yield self._key_of_status(status), status.getLen()
-            else:
-                yield from self._walk(status.getPath())
-
 
 class ScratchFolder(Folder):
     """A folder that is created here, under a random name, and is the only kind that is ever removed.

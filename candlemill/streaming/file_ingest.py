@@ -1,5 +1,7 @@
 """Pick up CSV deliveries as they land, and store each file's bars exactly once."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,12 +10,12 @@ from candlemill.model import DELIVERY_COLUMNS
 from candlemill.operators.bars import has_values
 from candlemill.operators.relational import union_by_name
 from candlemill.runtime import cached
+from candlemill.sources.csv_files import CsvFiles
 from candlemill.sources.deliveries import delivered_bars, malformed_lines, parse_deliveries
-from candlemill.sources.listing import key_date, list_days
-from candlemill.storage import Folder, escape_glob
+from candlemill.sources.listing import list_days
 from candlemill.streaming.job import TableJob
 
-_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_FILES = "object_key string, path string, size_bytes bigint, load_id string"
 
 _BARS = """object_key string, ISIN string, Mnemonic string, Date date, Time string,
     StartPrice double, EndPrice double, MinPrice double, MaxPrice double, TradedVolume bigint"""
@@ -24,31 +26,44 @@ _QUARANTINE = "object_key string, line_text string, reason string"
 class FileIngest(TableJob):
     """Appends the dated files of the folder ``deliveries`` to a bar table and a quarantine.
 
-    The stream carries only the names of new files. Their content goes through the batch reader,
-    which splits large files and binds each by its own header.
+    Spark's file stream would never report a name that starts with ``_`` or a dot, so the stream only
+    sets the pace. Each batch lists the folder, claims the keys that it has not seen as one load, and
+    sends them through the batch reader. A load that was interrupted is finished first.
     """
 
     def __init__(self, spark: SparkSession, path: str, deliveries: str) -> None:
         super().__init__(spark, path)
-        self._deliveries = Folder(spark, deliveries)
+        self._deliveries = deliveries
+        self._files = self.add_table("files", _FILES)
         self._bars = self.add_table("bars", _BARS)
         self._quarantine = self.add_table("quarantine", _QUARANTINE)
 
-    def new_files(self, max_files_per_batch: int = 5000) -> DataFrame:
-        """The stream to start this job on. By default Spark would ignore files over a week old."""
-        reader = self.spark.readStream.format("binaryFile").schema(_FILES)
-        options = {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxFilesPerTrigger": max_files_per_batch}
-        return reader.options(**options).load(escape_glob(self._deliveries.root))
+    def ticks(self) -> DataFrame:
+        """The stream to start this job on: one row for each look at the folder."""
+        return self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("path")
+        return stream
 
     def absorb(self, batch: DataFrame, batch_id: str) -> None:
-        keys = {self._deliveries.key_of(path) for (path,) in batch.collect()}
-        listing = list_days(self.spark, self._deliveries.root, set(map(key_date, keys)) - {None})
-        with cached(parse_deliveries(self.spark, listing.only(keys))) as parsed:
-            self._bars.append(delivered_bars(parsed), batch_id)
-            self._quarantine.append(malformed_lines(parsed).hint("rebalance"), batch_id)
+        self._finish_load()
+        unseen = list_days(self.spark, self._deliveries).join(self._files.read(), "object_key", "left_anti")
+        with cached(unseen):
+            if not unseen.isEmpty():
+                load_id = f"load-{uuid.uuid4().hex}"
+                claimed = unseen.withColumn("load_id", F.lit(load_id)).hint("rebalance")
+                self._files.append(claimed, load_id, notes={"load_id": load_id})
+        self._finish_load()
+
+    def _finish_load(self) -> None:
+        load_id = self._files.notes().get("load_id")
+        if load_id is None or self._quarantine.has_applied(load_id):
+            return
+        claimed = self._files.read().where(F.col("load_id") == load_id)
+        spread = claimed.repartition(self.spark.sparkContext.defaultParallelism, "object_key")
+        with CsvFiles(spread) as files, cached(parse_deliveries(files)) as parsed:
+            self._bars.append(delivered_bars(parsed), load_id)
+            self._quarantine.append(malformed_lines(parsed).hint("rebalance"), load_id)
 
     def read(self) -> DataFrame:
         """The stored bars, each with its file's ``object_key``."""

@@ -23,7 +23,7 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, waves: int = 3) -> Da
         job = FileIngest(spark, new_workspace(spark, "ingest"), feed.path)
         for cut in feed.arrival_cuts(waves):
             feed.deliver(until=cut)
-            job.catch_up(job.new_files())
+            job.catch_up(job.ticks())
     return job.summary()
 
 

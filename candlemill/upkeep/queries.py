@@ -12,8 +12,8 @@ from candlemill.plans.queries import initial_backfill
 from candlemill.runtime import new_workspace
 from candlemill.sinks.files import read_written, store, write_by_day
 from candlemill.sources.captured_feed import FeedReplay
+from candlemill.sources.csv_files import CsvFiles
 from candlemill.sources.deliveries import parse_deliveries
-from candlemill.sources.listing import list_files
 from candlemill.sources.tables import live_bars, read_table
 from candlemill.upkeep import archive, history, instruments
 from candlemill.upkeep.bar_table import BarTable
@@ -26,7 +26,7 @@ END_OF_FIRST_LOAD = datetime(2022, 6, 1)
 def csv_to_parquet_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert all deliveries to Parquet by trading day, and summarize each day of the archive."""
     with FeedReplay.of_data_set(spark, data_dir).deliver() as feed:
-        parsed = parse_deliveries(spark, list_files(spark, feed.path), dialect_of=feed.dialect_of)
+        parsed = parse_deliveries(CsvFiles(feed.listing()))
         stored = archive.archive_deliveries(parsed, new_workspace(spark, "archive"), replace=True)
     return archive.summarize_archive(stored)
 

@@ -16,6 +16,15 @@ BAR_SCHEMA = """isin string, mnemonic string, security_desc string, security_typ
 
 HEADER = ",".join(DELIVERY_COLUMNS.required)
 
+# Keys that Spark's own file sources skip or cannot open, after an ordinary one.
+ODD_KEYS = (
+    "2022-04-04/a.csv",
+    "2022-04-04/_b.csv",
+    "2022-04-04/_resend/c.csv",
+    "2022-04-04/.d.csv",
+    "2022-04-04T09:00 [%20].csv",
+)
+
 
 def april(day: int) -> date:
     """A day of April 2022, whose fourth is a Monday."""

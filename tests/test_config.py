@@ -58,7 +58,7 @@ def test_a_report_needs_no_job_section():
         ("job.lookback", 3, "unknown settings in job"),
         ("job.lookback_days", -1, "negative"),
         ("job.lookback_days", "3", "of type int"),
-        ("job.charset", "utf-16", "job.charset"),
+        ("job.charset", "utf-9", "unknown charset"),
         ("report.first_date", "04/04/2022", "yyyy-MM-dd"),
         ("report.change_basis", "high", "change_basis"),
         ("report.names.volume", "isin", "must differ"),

@@ -66,10 +66,15 @@ def test_wrong_columns_in_any_file_are_refused(spark, tmp_path, header):
     assert snapshot(tmp_path) == before
 
 
-def test_a_ledger_that_is_a_file_is_refused(spark, tmp_path):
-    write_files(tmp_path, {"ledger.csv": [USUAL]})
-    with pytest.raises(LedgerError, match="into a folder"):
-        Ledger(spark, str(tmp_path / "ledger.csv")).check()
+def test_a_ledger_that_is_one_file_continues_beside_it(spark, tmp_path):
+    write_files(tmp_path, {"ledger.csv": [USUAL, "2022-04-01,"], "wrong.csv": ["day"]})
+    before = snapshot(tmp_path)
+    Ledger(spark, str(tmp_path / "ledger.csv")).record(days(spark, 4, 4), CLOCK)
+    recorded = Ledger(spark, str(tmp_path / "ledger.csv")).read()
+    assert rows_of(recorded, "source_date") == [("2022-04-01",), ("2022-04-04",)]
+    assert before.items() <= snapshot(tmp_path).items()
+    with pytest.raises(LedgerError):
+        Ledger(spark, str(tmp_path / "wrong.csv")).check()
 
 
 def test_failed_and_unfinished_appends_record_nothing(spark, tmp_path):

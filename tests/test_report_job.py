@@ -13,7 +13,7 @@ from candlemill.plans.config import packaged_config
 from candlemill.plans.late_files import reprocess_late_files
 from candlemill.plans.ledger import Ledger
 from candlemill.plans.report_job import ReportJob, RunResult
-from tests.builders import HEADER, april, at, csv_line, snapshot, write_files
+from tests.builders import HEADER, ODD_KEYS, april, at, csv_line, snapshot, write_files
 from tests.compare import rows_of
 
 CONFIG = packaged_config("daily_report.toml")
@@ -45,6 +45,13 @@ def test_a_first_run_publishes_quarantines_and_records(spark, job, tmp_path):
     assert rows_of(job.ledger.read()) == [(f"2022-04-0{day}", "2022-04-05 18:00:00") for day in (4, 5)]
 
 
+def test_every_delivered_file_is_reported_whatever_its_key(job, tmp_path):
+    for key in ODD_KEYS:
+        deliver(tmp_path, key, [csv_line(key, april(4))], CLOCK)
+    job.run(CLOCK)
+    assert {isin for (isin,) in rows_of(job.current_report(), "ISIN")} == {"A", *ODD_KEYS}
+
+
 def test_later_runs_repeat_no_work(job, tmp_path, monkeypatch):
     job.run(CLOCK)
     before = snapshot(tmp_path)

@@ -12,8 +12,9 @@ from candlemill.operators import queries as operators
 from candlemill.operators.relational import aggregate_by_sorting
 from candlemill.quality import queries as quality
 from candlemill.runtime import cached, new_workspace, shared_folder
-from candlemill.sources.deliveries import delivered_bars, parse_deliveries
-from candlemill.sources.listing import list_files
+from candlemill.sources.csv_files import CsvFiles
+from candlemill.sources.deliveries import delivered_bars, malformed_lines, parse_deliveries
+from candlemill.sources.listing import list_files, manifest
 from tests.builders import HEADER, april, csv_line, write_files
 
 
@@ -65,15 +66,26 @@ def test_top_movers_are_cut_before_the_shuffle(spark, odd_market, plan_of):
 
 def test_deliveries_are_scanned_once_with_one_parser_per_layout(spark, tmp_path, plan_of):
     files = {f"{number}.csv": [HEADER + ",Extra" * (number % 2)] for number in range(10)}
-    plan = plan_of(delivered_bars(parse_deliveries(spark, list_files(spark, write_files(tmp_path, files)))))
-    assert (plan.count("FileScan"), plan.count("from_csv")) == (1, 2)
+    read = CsvFiles(list_files(spark, write_files(tmp_path, files)))
+    parsed = parse_deliveries(read)
+    for rows in (delivered_bars(parsed), malformed_lines(parsed), read.text_columns(["ISIN"])):
+        plan = plan_of(rows)
+        assert (plan.count("MapInArrow"), plan.count("from_csv")) == (1, 2)
+        assert "Exchange" not in plan.partition("MapInArrow")[0]
+
+
+def test_executors_list_the_files_when_the_manifest_is_read(spark, tmp_path, plan_of):
+    files = manifest(spark, str(tmp_path), ["a"])
+    assert "MapInArrow" in plan_of(files)
+    write_files(tmp_path, {"a/later.csv": []})
+    assert files.count() == 1
 
 
 def test_one_large_file_among_many_small_ones_is_parsed_by_several_tasks(spark, configure, tmp_path):
     configure("spark.sql.files.minPartitionNum", "4")
     line = csv_line("A" * 1000, april(4))
     files = {"large.csv": [HEADER, *[line] * 20_000], **{f"{number}.csv": [HEADER, line] for number in range(30)}}
-    bars = delivered_bars(parse_deliveries(spark, list_files(spark, write_files(tmp_path, files))))
+    bars = delivered_bars(parse_deliveries(CsvFiles(list_files(spark, write_files(tmp_path, files)))))
     rows_per_task = [count for _, count in bars.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(rows_per_task) == 20_030
     assert max(rows_per_task) < 10_000

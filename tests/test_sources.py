@@ -11,19 +11,24 @@ from urllib.parse import urlparse
 
 import pytest
 
+from candlemill.errors import CharsetError
 from candlemill.functions.text import MISSING_TOKENS
 from candlemill.sources.captured_feed import FeedReplay
-from candlemill.sources.csv_files import Dialect, everywhere, find_layouts, read_csv, read_text_columns
+from candlemill.sources.csv_files import CsvFiles, Dialect, read_csv
 from candlemill.sources.deliveries import delivered_bars, malformed_lines, parse_deliveries
 from candlemill.sources.listing import list_days, list_files, manifest
 from candlemill.storage import Folder, ScratchFolder
-from tests.builders import HEADER, april, csv_line, write_files
+from tests.builders import HEADER, ODD_KEYS, april, csv_line, write_files
 from tests.compare import rows_of
 from tests.odd_market import odd_tables
 
 
 def keys_of(listing):
-    return [file.key for file in listing.files]
+    return [key for (key,) in rows_of(listing, "object_key")]
+
+
+def csv_files(spark, folder, *settings):
+    return CsvFiles(list_files(spark, folder), *settings)
 
 
 def test_prefixes_are_literal_and_need_not_end_at_a_slash(spark, tmp_path):
@@ -36,10 +41,10 @@ def test_prefixes_are_literal_and_need_not_end_at_a_slash(spark, tmp_path):
     assert keys_of(list_files(spark, folder, [])) == []
 
 
-def test_the_manifest_shows_what_a_scan_leaves_out(spark, tmp_path):
+def test_empty_files_and_hidden_names_are_listed(spark, tmp_path):
     files = {"a/data.csv": ["ä"], "a/empty.csv": [], "a/_upload.csv": ["x"], "_tmp/b.csv": ["x"]}
-    folder = write_files(tmp_path, files)
-    assert keys_of(list_files(spark, folder)) == ["a/data.csv"]
+    folder = write_files(tmp_path, files | {"a/.data.csv.crc": ["x"]})
+    assert keys_of(list_files(spark, folder)) == sorted(files)
     assert rows_of(manifest(spark, folder, ["a/", "a/d", "b"])) == [
         ("a/", "a/_upload.csv", 2),
         ("a/", "a/data.csv", 3),
@@ -57,27 +62,31 @@ def test_modification_times_are_in_utc(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": ["x"]})
     moment = datetime(2022, 4, 5, 12, 30)
     os.utime(tmp_path / "a.csv", (0, moment.replace(tzinfo=UTC).timestamp()))
-    assert list_files(spark, folder).files[0].last_modified == moment
+    assert list_files(spark, folder).first().last_modified == moment
 
 
 def test_a_scan_covers_only_the_listed_days_and_files(spark, tmp_path):
     days = {f"{april(day)}/{hour}.csv": [HEADER, csv_line("A", april(day))] for day in (4, 5, 6) for hour in (8, 9)}
     listing = list_days(spark, write_files(tmp_path, days), [april(5), april(6), april(7)])
-    assert len(listing.files) == 4
-    assert listing.entries == ["2022-04-05", "2022-04-06"]
-    assert listing.only(keys_of(listing)[1:]).entries == ["2022-04-05/9.csv", "2022-04-06"]
+    assert keys_of(listing) == sorted(days)[2:]
+    files = CsvFiles(listing)
 
     write_files(tmp_path, {"2022-04-05/after_listing.csv": [HEADER, csv_line("B", april(5))]})
-    assert rows_of(delivered_bars(parse_deliveries(spark, listing)), "ISIN") == [("A",)] * 4
+    assert rows_of(delivered_bars(parse_deliveries(files)), "ISIN") == [("A",)] * 4
+
+
+def test_every_file_is_read_whatever_its_key(spark, tmp_path):
+    folder = write_files(tmp_path, {key: ["name", key] for key in ODD_KEYS})
+    assert rows_of(csv_files(spark, folder).text_columns(["name"])) == [(key, key) for key in sorted(ODD_KEYS)]
 
 
 def test_columns_bind_by_name_in_each_file(spark, tmp_path):
     files = {"1.csv": ["a,b", "1,2"], "2.csv": ['"b",extra,a', "4,x,3"], "3.csv": ["B,a", "x,5"], "4.csv": ["a,b"]}
-    rows = read_text_columns(spark, list_files(spark, write_files(tmp_path, files)), ["a", "b"], everywhere())
+    rows = csv_files(spark, write_files(tmp_path, files)).text_columns(["a", "b"])
     assert rows_of(rows) == [("1.csv", "1", "2"), ("2.csv", "3", "4"), ("3.csv", "5", None)]
 
 
-def test_asking_for_headers_and_scanning_for_them_agree(spark, tmp_path):
+def test_the_header_is_the_first_line_that_is_not_blank(spark, tmp_path):
     files = {
         "plain.csv": ["a,ä", "1,2"],
         "windows.csv": ["\N{ZERO WIDTH NO-BREAK SPACE}a,b\r", "1,2\r"],
@@ -85,15 +94,31 @@ def test_asking_for_headers_and_scanning_for_them_agree(spark, tmp_path):
         "blank.csv": [" "],
     }
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"d,e\n1,2\n"))
-    listing = list_files(spark, write_files(tmp_path, files))
-    for small_file_bytes in (0, 9, 1000):
-        layouts = find_layouts(spark, listing, everywhere(), small_file_bytes, few_files=0)
-        assert {file.key: layout.header for file, layout in layouts.items()} == {
-            "plain.csv": "a,ä",
-            "windows.csv": "a,b",
-            "late_header.csv": "c",
-            "packed.csv.gz": "d,e",
-        }
+    read = csv_files(spark, write_files(tmp_path, files))
+    assert read.names == {"a", "ä", "b", "c", "d", "e"}
+    assert rows_of(read.text_columns(["a", "b", "c", "e"])) == [
+        ("late_header.csv", None, None, "1", None),
+        ("packed.csv.gz", None, None, None, "2"),
+        ("plain.csv", "1", None, None, None),
+        ("windows.csv", "1", "2", None, None),
+    ]
+
+
+@pytest.mark.usefixtures("cluster_like")
+@pytest.mark.parametrize(
+    ("charset", "stored_as", "text"),
+    [
+        ("windows-1252", "cp1252", "Œuvre €"),
+        ("gb18030", "gb18030", "欧元 €🙂"),
+        ("utf-16", "utf-16-le", "\u0a41\u4100 🙂"),
+        ("utf-16", "utf-16-be", "\u4100\u0a41 🙂"),
+    ],
+)
+def test_a_split_file_in_any_charset_keeps_its_text(spark, tmp_path, charset, stored_as, text):
+    rows = [(f"{number:04}", text * (1 + number % 7 + 2000 * (number == 5))) for number in range(2000)]
+    mark = "\N{ZERO WIDTH NO-BREAK SPACE}" * (charset == "utf-16")
+    folder = write_files(tmp_path, {"f.csv": [mark + " " * 5000, "no,text", *map(",".join, rows)]}, stored_as)
+    assert rows_of(csv_files(spark, folder, Dialect(charset), True).text_columns(["no", "text"]), "no", "text") == rows
 
 
 @pytest.mark.parametrize("dialect", [Dialect(), Dialect("iso-8859-1", ";"), Dialect("utf-8", "|")])
@@ -107,7 +132,7 @@ def test_random_fields_are_read_as_python_wrote_them(spark, tmp_path, dialect):
     csv.writer(text, delimiter=dialect.separator).writerows([["x", "y", "z"], *rows])
     folder = write_files(tmp_path, {"random.csv": text.getvalue().splitlines()}, dialect.charset)
 
-    read = read_text_columns(spark, list_files(spark, folder), ["x", "y", "z"], everywhere(dialect))
+    read = csv_files(spark, folder, dialect).text_columns(["x", "y", "z"])
     fitting = [(*row, "")[:3] for row in rows if len(row) <= 3]
     expected = [tuple(None if field in MISSING_TOKENS else field for field in row) for row in fitting]
     assert sorted(rows_of(read, "x", "y", "z"), key=repr) == sorted(expected, key=repr)
@@ -116,7 +141,7 @@ def test_random_fields_are_read_as_python_wrote_them(spark, tmp_path, dialect):
 @pytest.mark.usefixtures("cluster_like")
 def test_a_split_file_loses_its_header_once(spark, tmp_path):
     lines = [HEADER, *[csv_line("A", april(4))] * 50] * 20
-    parsed = parse_deliveries(spark, list_files(spark, write_files(tmp_path, {"glued.csv": lines})))
+    parsed = parse_deliveries(csv_files(spark, write_files(tmp_path, {"glued.csv": lines})))
     assert delivered_bars(parsed).count() == 1000
     assert rows_of(malformed_lines(parsed)) == [("glued.csv", HEADER, "bad_date")] * 19
 
@@ -130,7 +155,7 @@ def test_a_line_gets_the_first_reason_that_applies(spark, tmp_path):
         "," * 30_000: "too_many_fields",
     }
     readable = ["A,NA,2022-04-04,9:05,1,2,3,4,4.0", "A,T"]
-    parsed = parse_deliveries(spark, list_files(spark, write_files(tmp_path, {"f": [HEADER, *reasons, *readable]})))
+    parsed = parse_deliveries(csv_files(spark, write_files(tmp_path, {"f": [HEADER, *reasons, *readable]})))
     assert dict(rows_of(malformed_lines(parsed), "line_text", "reason")) == reasons
     assert rows_of(delivered_bars(parsed)) == [
         ("f", "A", "T", *[None] * 7),
@@ -138,10 +163,13 @@ def test_a_line_gets_the_first_reason_that_applies(spark, tmp_path):
     ]
 
 
-def test_bytes_outside_the_charset_do_not_fail_the_file(spark, tmp_path):
+def test_bytes_outside_the_charset_fail_only_a_strict_read(spark, tmp_path):
     folder = write_files(tmp_path, {"f.csv": ["a", "café", "tea"]}, "iso-8859-1")
-    rows = read_text_columns(spark, list_files(spark, folder), ["a"], everywhere())
-    assert rows_of(rows, "a") == [("caf\N{REPLACEMENT CHARACTER}",), ("tea",)]
+    assert rows_of(csv_files(spark, folder).text_columns(["a"]), "a") == [("caf\N{REPLACEMENT CHARACTER}",), ("tea",)]
+    with pytest.raises(Exception, match="f.csv is not valid utf-8"):
+        csv_files(spark, folder, Dialect(), True).text_columns(["a"]).collect()
+    with pytest.raises(CharsetError, match="utf-9"):
+        Dialect("utf-9")
 
 
 def test_the_plain_reader_takes_a_dialect_and_refuses_mixed_headers(spark, tmp_path):

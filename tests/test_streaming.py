@@ -13,7 +13,7 @@ from candlemill.streaming.file_ingest import FileIngest
 from candlemill.streaming.prices import PriceAlerts, PriceBoard
 from candlemill.streaming.sessions import ActivitySessions
 from candlemill.streaming.throughput import FeedThroughput
-from tests.builders import BAR_SCHEMA, HEADER, april, at, bar, bar_table, csv_line, write_files
+from tests.builders import BAR_SCHEMA, HEADER, ODD_KEYS, april, at, bar, bar_table, csv_line, write_files
 from tests.compare import rows_of
 
 DAY = april(4)
@@ -121,7 +121,7 @@ def test_a_continuous_query_picks_up_bars_while_it_runs(spark, tmp_path):
 def test_each_file_is_stored_once_across_a_crash(spark, tmp_path):
     def catch_up(files):
         job = FileIngest(spark, str(tmp_path / "job"), write_files(tmp_path / "in", files))
-        job.catch_up(job.new_files())
+        job.catch_up(job.ticks())
         return job
 
     # The last line is made up to be malformed.
@@ -130,3 +130,11 @@ def test_each_file_is_stored_once_across_a_crash(spark, tmp_path):
         catch_up({"2022-04-04/09.csv": lines, "incoming/09.csv": lines})
     job = catch_up({"2022-04-04/resend/09.csv": lines})
     assert rows_of(job.summary()) == [("2022-04-04/09.csv", 1, 1, 1, 100), ("2022-04-04/resend/09.csv", 1, 1, 1, 100)]
+
+
+def test_a_file_of_any_name_is_picked_up_even_if_it_comes_alone(spark, tmp_path):
+    job = FileIngest(spark, str(tmp_path / "job"), str(tmp_path / "in"))
+    for count, key in enumerate(ODD_KEYS, 1):
+        write_files(tmp_path / "in", {key: [HEADER, csv_line("A", DAY)]})
+        job.catch_up(job.ticks())
+        assert rows_of(job.read(), "object_key") == [(stored,) for stored in sorted(ODD_KEYS[:count])]

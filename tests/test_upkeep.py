@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill.operators.report import build_report
+from candlemill.sources.csv_files import CsvFiles
 from candlemill.sources.deliveries import parse_deliveries
 from candlemill.sources.listing import list_files
 from candlemill.sources.tables import live_bars
@@ -72,7 +73,7 @@ def test_converting_again_gives_the_same_archive(spark, tmp_path):
     files = {"2022-04-05/09.csv": [HEADER, csv_line("A", april(4)), csv_line("B", april(5)), "C,T,NA"]}
     listing = list_files(spark, write_files(tmp_path / "in", files))
     for _ in range(2):
-        stored = archive_deliveries(parse_deliveries(spark, listing), str(tmp_path / "archive"), replace=True)
+        stored = archive_deliveries(parse_deliveries(CsvFiles(listing)), str(tmp_path / "archive"), replace=True)
         assert rows_of(stored, "ISIN", "Date") == [("A", april(4)), ("B", april(5)), ("C", None)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/archive/bars/Date=2022-04-04"), "ISIN") == [("A",)]
 
