@@ -1,21 +1,25 @@
 """Republish what was affected by files that arrived after their day had been recorded as done."""
 
 import logging
+import posixpath
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from candlemill.functions.dates import leading_date
 from candlemill.functions.logic import first_label
 from candlemill.operators.backlog import processed_dates
+from candlemill.operators.relational import select_columns
 from candlemill.operators.report import present_report, with_change
 from candlemill.operators.series import previous_value
 from candlemill.plans.config import ReportConfig
 from candlemill.plans.extract import extracted
 from candlemill.plans.report_job import ReportJob, publish_then_record
 from candlemill.runtime import cut_lineage, local_table
+from candlemill.sinks.reports import ReportSeries
 
 log = logging.getLogger(__name__)
 
@@ -41,13 +45,20 @@ def affected_rows(days: DataFrame, config: ReportConfig) -> DataFrame:
     return present_report(explained.where(F.col("reason").isNotNull()), names=config.names, keep=["reason"])
 
 
+def reason_series(reports: ReportSeries) -> ReportSeries:
+    """Where the reasons for republished rows go, so that all reports keep the same columns."""
+    parent, start = posixpath.split(reports.prefix)
+    return replace(reports, prefix=posixpath.join(parent, "reasons", start), file_format="parquet")
+
+
 def reprocess_late_files(job: ReportJob, clock: datetime, inventory: DataFrame | None = None) -> DataFrame:
-    """Publish the affected rows as a new report, record their files' days again, and return it.
+    """Publish the affected rows as a new report, record their files' days again, and return them with reasons.
 
     Arrival times come from ``inventory`` (``object_key``, ``last_modified``), or else from the
     source folder. If any file is late, all days are read: a bar may sit in another day's file.
     """
     spark, config = job.spark, job.config.report
+    reasons, key = reason_series(config.series), list(config.names.key)
     schema = job.schema.add("reason", StringType())
     listing = cut_lineage(job.list_deliveries())
     # Stored, because the same question has another answer once the ledger has been appended to.
@@ -60,6 +71,9 @@ def reprocess_late_files(job: ReportJob, clock: datetime, inventory: DataFrame |
     is_late = F.bool_or(F.col("source_date").isNotNull()).alias("is_late")
     with extracted(lines, config.source, is_late) as extract:
         job.config.quarantine.publish(extract.malformed.join(late, "object_key", "left_semi"), clock)
-        report = affected_rows(extract.days, config)
+        affected = affected_rows(extract.days, config)
+        reasons.publish(select_columns(affected, [*key, "reason"]), clock)
+        report = affected.drop("reason")
         publish_then_record(report, config.series, late.select("source_date").distinct(), job.ledger, clock)
-    return config.series.read(spark, schema, clock)
+    stored_reasons = reasons.read(spark, StructType([schema[name] for name in [*key, "reason"]]), clock)
+    return job.published_report(clock).join(stored_reasons, key)

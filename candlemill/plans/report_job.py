@@ -1,7 +1,7 @@
 """The incremental job: plan from the ledger, extract, report, publish, record.
 
 Days are recorded last. A run that stops anywhere before that leaves the ledger as it was, and the
-next run does the same days again under its own stamp. Run one job per ledger at a time.
+next run does the same days again, under the same clock or a later one. Run one job per ledger at a time.
 """
 
 import logging
@@ -11,7 +11,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from candlemill.errors import ConfigError
+from candlemill.errors import ConfigError, MissingColumnError
+from candlemill.model import USUAL_HEADER
 from candlemill.operators.backlog import date_range, dates_to_record, pending_window
 from candlemill.operators.report import present_report, report_schema, with_change
 from candlemill.plans.config import ConfigFile, JobConfig, load_job_config
@@ -20,7 +21,7 @@ from candlemill.plans.ledger import Ledger
 from candlemill.runtime import local_table
 from candlemill.sinks.reports import ReportSeries
 from candlemill.sources.csv_files import CsvFiles
-from candlemill.sources.deliveries import parse_deliveries
+from candlemill.sources.deliveries import delivered_bars, parse_deliveries
 from candlemill.sources.listing import list_days
 from candlemill.storage import Folder
 
@@ -86,8 +87,17 @@ class ReportJob:
         return list_days(self.spark, self.config.deliveries, days)
 
     def parse(self, listing: DataFrame) -> DataFrame:
-        """The parsed lines of the listed files."""
-        return parse_deliveries(CsvFiles(listing, self.config.dialect), self.config.report.source)
+        """The parsed lines of the listed files.
+
+        A source column that no file has, and that is not one of the usual ones, is taken for a typo.
+        It is an error as soon as there is a bar, since every bar would be dropped as incomplete.
+        """
+        files, source = CsvFiles(listing, self.config.dialect), self.config.report.source
+        parsed = parse_deliveries(files, source)
+        unknown = sorted(set(source.required) - files.names - set(USUAL_HEADER))
+        if unknown and not delivered_bars(parsed).isEmpty():
+            raise MissingColumnError(f"no scanned file has the source columns {unknown}")
+        return parsed
 
     def run(self, clock: datetime, through: date | None = None) -> RunResult:
         """Report and record everything pending, through the clock's day unless ``through`` is given.

@@ -1,6 +1,8 @@
 """Reports published under the time of their run. A published report is never changed."""
 
+import logging
 import posixpath
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -9,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from candlemill.errors import OccupiedTargetError
 from candlemill.functions.text import named
 from candlemill.runtime import cached, local_table
 from candlemill.sinks.files import SUCCESS_MARKER, check_format, read_written, write_as
 from candlemill.storage import Folder, escape_glob
 
+log = logging.getLogger(__name__)
+
 # The run time in a report's name, as in 20220507_180000.
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
@@ -38,10 +43,13 @@ class ReportSeries:
 
         An empty report is not published. The report is computed once for counting, for sampling
         the sort ranges and for writing.
+
+        A retry under the same clock is safe. A complete report with the same rows is left as it is,
+        and a half-written one is set aside. A complete one with other rows is an error.
         """
         with cached(report):
             row_count = report.count()
-            if row_count:
+            if row_count and not self._is_published(report, clock):
                 arranged = report.orderBy(*map(named, order)) if order else report.hint("rebalance")
                 write_as(arranged, self.path(clock), self.file_format)
         return row_count
@@ -70,6 +78,22 @@ class ReportSeries:
         ranked = self.read_all(spark, schema).withColumn("age", F.row_number().over(newest_first))
         return ranked.where(F.col("age") == 1).select(*map(named, schema.names))
 
+    def _is_published(self, report: DataFrame, clock: datetime) -> bool:
+        """Whether an earlier attempt has published ``report``. If not, its place is free afterwards."""
+        spark = report.sparkSession
+        target = Folder(spark, self.path(clock))
+        if target.exists(SUCCESS_MARKER):
+            stored = self._scan(spark, report.schema, [clock])
+            if not stored.exceptAll(report).union(report.exceptAll(stored)).isEmpty():
+                raise OccupiedTargetError(f"{target.root} holds other rows; run again under a later clock")
+            return True
+        if target.exists() and not target.is_file():
+            parent, name = posixpath.split(target.root)
+            aside = f"_unfinished-{uuid.uuid4().hex[:8]}-{name}"
+            Folder(spark, parent).move_in({target.root: aside})
+            log.warning("%s was half written and is kept as %s", target.root, aside)
+        return False
+
     def _complete_reports(self, spark: SparkSession) -> dict[datetime, str]:
         """The URI of each folder that has this series' kind of name and a success marker, by clock."""
         parent, _, start = self.prefix.rpartition("/")

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 import pytest
 
 from candlemill import cli
-from candlemill.errors import ConfigError, LedgerError
+from candlemill.errors import ConfigError, LedgerError, MissingColumnError
 from candlemill.plans.config import packaged_config
 from candlemill.plans.late_files import reprocess_late_files
 from candlemill.plans.ledger import Ledger
@@ -26,6 +26,10 @@ def deliver(tmp_path, key, lines, arrived):
     os.utime(tmp_path / "deliveries" / key, (0, arrived.replace(tzinfo=UTC).timestamp()))
 
 
+def with_report(job, **changes):
+    return ReportJob(job.spark, replace(job.config, report=replace(job.config.report, **changes)))
+
+
 @pytest.fixture
 def job(spark, tmp_path):
     """A job with one file each on Friday the first, Monday the fourth and Tuesday the fifth."""
@@ -104,7 +108,37 @@ def test_a_stop_before_recording_loses_no_day_and_counts_no_bar_twice(job, monke
     assert job.ledger.read().count() == 2
 
 
-def test_a_late_file_is_reprocessed_once(job, tmp_path):
+@pytest.mark.parametrize("half_written", [[], ["reports"], ["reports", "quarantine"]])
+def test_a_retry_under_the_same_clock_records_each_day_once(job, tmp_path, monkeypatch, half_written):
+    # A made-up line with an impossible date.
+    deliver(tmp_path, "2022-04-05/10.csv", ["A,T,2022-13-01"], CLOCK)
+    with monkeypatch.context() as patch:
+        patch.setattr(Ledger, "record", lambda *_: False)
+        job.run(CLOCK)
+    for folder in half_written:
+        next(tmp_path.glob(f"{folder}/*/_SUCCESS")).unlink()
+
+    assert job.run(CLOCK) == RunResult(april(4), dates_scanned=3, dates_recorded=2, report_rows=2, quarantine_rows=1)
+    assert rows_of(job.published_report(CLOCK), *CHANGES) == [(april(4), None), (april(5), 10.0)]
+    assert job.ledger.read().count() == 2
+    assert len(list(tmp_path.glob("*/_unfinished-*"))) == len(half_written)
+
+
+def test_a_mistyped_column_stops_the_run_before_any_write(job, tmp_path):
+    def requiring(name):
+        source = job.config.report.source
+        return with_report(job, source=replace(source, required=(*source.required, name)))
+
+    before = snapshot(tmp_path)
+    with pytest.raises(MissingColumnError, match="Mnemonik"):
+        requiring("Mnemonik").run(CLOCK)
+    assert snapshot(tmp_path) == before
+    assert requiring("Currency").run(CLOCK) == RunResult(april(4), dates_scanned=3, dates_recorded=2)
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_late_file_is_reprocessed_once(job, tmp_path, file_format):
+    job = with_report(job, series=replace(job.config.report.series, file_format=file_format))
     job.run(CLOCK)
     deliver(tmp_path, "2022-04-04/08.csv", [csv_line("A", april(4), "08:00", 5.5)], at(april(6), "07:00"))
     republished = reprocess_late_files(job, at(april(6), "08:00"))
