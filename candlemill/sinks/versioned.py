@@ -4,6 +4,8 @@ Plain Parquet cannot be merged into safely: overwriting a folder that the same q
 it, and a retried append counts twice. Here Spark writes each change to a new folder, and one small
 file then names the folders that make up the table. Until it exists, readers see the old table.
 
+Versions are found by number and applied changes by name, so no step lists the table's history.
+
 There must be one writer at a time. Folders that no longer belong to the table are left in place.
 """
 
@@ -48,6 +50,7 @@ def days_from(first: date) -> DayFilter:
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
+    change_id: str | None = None
     folders: list[str] = field(default_factory=list)
     notes: dict[str, str] = field(default_factory=dict)
 
@@ -63,10 +66,11 @@ class VersionedTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._day_column = day_column
+        self._known = _Version()
 
     def has_applied(self, change_id: str) -> bool:
         """Whether the change is part of the table."""
-        return self._folder.find_last(_version_key("*", change_id)) is not None
+        return self._current().change_id == change_id or self._folder.exists(_marker_key(change_id))
 
     def notes(self) -> dict[str, str]:
         """What the latest change noted for the next one."""
@@ -100,8 +104,11 @@ class VersionedTable:
         written = self._write(select_columns(rows, self.schema.names).to(self.schema))
         if self._current().number != current.number:
             raise ConcurrentChangeError(f"{self._folder.root} changed while {change_id} was being written")
-        version = _Version(current.number + 1, kept + written, dict(notes or {}))
-        self._folder.create(_version_key(f"{version.number:012d}", change_id), json.dumps(asdict(version)))
+        # A version names only its own change, so the one that it replaces gets a marker first.
+        if current.number and not self._folder.exists(marker := _marker_key(current.change_id)):
+            self._folder.create(marker, "")
+        version = _Version(current.number + 1, change_id, kept + written, dict(notes or {}))
+        self._folder.create(_version_key(version.number), json.dumps(asdict(version)))
 
     def compact(self) -> None:
         """Rewrite the table into few files, after many small appends."""
@@ -122,14 +129,23 @@ class VersionedTable:
         return self._folder.find(f"{key}/*=*")
 
     def _current(self) -> _Version:
-        key = self._folder.find_last("versions/*.json")
-        return _Version(**json.loads(self._folder.first_line(key))) if key else _Version()
+        """Numbers have no gaps, so the latest is found in doubling steps from the last one seen."""
+        number, step = self._known.number, 1
+        while step:
+            found = self._folder.exists(_version_key(number + step))
+            number, step = (number + step, step * 2) if found else (number, step // 2)
+        if number > self._known.number:
+            self._known = _Version(**json.loads(self._folder.first_line(_version_key(number))))
+        return self._known
 
     def _day_of(self, folder: str) -> date | None:
         value = folder.rpartition("=")[2]
         return None if self._day_column is None or value == _NULL_PARTITION else date.fromisoformat(value)
 
 
-def _version_key(number: str, change_id: str) -> str:
-    """Names sort by version, and show without opening a file which changes have been applied."""
-    return f"versions/{number}+{quote(change_id, safe='')}.json"
+def _version_key(number: int) -> str:
+    return f"versions/{number:012d}.json"
+
+
+def _marker_key(change_id: str) -> str:
+    return f"applied/change-{quote(change_id, safe='')}"

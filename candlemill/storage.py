@@ -80,11 +80,6 @@ class Folder:
         """The keys of the files and folders that the glob ``pattern`` matches, in order."""
         return [self._key_of_status(status) for status in self._glob(pattern)]
 
-    def find_last(self, pattern: str) -> str | None:
-        """The last key that ``find`` would give, without fetching the others."""
-        matches = self._glob(pattern)
-        return self._key_of_status(matches[-1]) if matches else None
-
     def first_line(self, key: str) -> str | None:
         """The first non-blank line of a file in UTF-8, or ``None`` if there is none."""
         with closing(self._fs.open(self._locate(key))) as stream:

@@ -121,6 +121,15 @@ def test_a_change_is_applied_once(spark, tmp_path):
     assert rows_of(table.read(), "value") == [("1",), ("load 1/*",)]
 
 
+def test_a_change_never_lists_the_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned.Folder, "_glob", lambda *_: pytest.fail("the history was listed"))
+    for number in range(7):
+        VersionedTable(spark, str(tmp_path), DAY_VALUES).replace(day_values(spark, (4, str(number))), str(number))
+    table = VersionedTable(spark, str(tmp_path), DAY_VALUES)
+    assert [table.has_applied(str(number)) for number in range(8)] == [True] * 7 + [False]
+    assert rows_of(table.read(), "value") == [("6",)]
+
+
 def test_replacing_touches_only_the_named_days_and_can_empty_one(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), DAY_VALUES, "day")
     table.append(day_values(spark, (4, "old"), (5, "old"), (6, "old"), (None, "old")), "first")
