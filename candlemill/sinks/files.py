@@ -10,7 +10,7 @@ from candlemill.errors import OccupiedTargetError, UnsupportedFormatError
 from candlemill.functions.numbers import null_if_nan
 from candlemill.functions.text import named
 from candlemill.operators.bars import float_columns
-from candlemill.runtime import local_table
+from candlemill.runtime import cached, local_table
 from candlemill.sources.csv_files import CSV_OPTIONS, read_csv
 from candlemill.storage import Folder, escape_glob
 
@@ -24,6 +24,9 @@ SUCCESS_MARKER = "_SUCCESS"
 # A fixed line end keeps carriage returns inside fields; the default format drops microseconds.
 _EXPORT_OPTIONS = {"lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
+# Fields may hold line breaks, so a reader cannot split a CSV file.
+_ROWS_PER_CSV_FILE = 1_000_000
+
 
 def check_format(file_format: str) -> None:
     """Refuse anything but exactly ``csv`` and ``parquet``."""
@@ -35,7 +38,7 @@ def write_csv(rows: DataFrame, path: str, *, replace: bool = False) -> None:
     """Write UTF-8 CSV with a header in every file. Null, NaN and empty text become empty fields."""
     without_nan = rows.withColumns({name: null_if_nan(named(name)) for name in float_columns(rows)})
     writer = _writer(without_nan, path, replace).options(**CSV_OPTIONS, **_EXPORT_OPTIONS)
-    writer.csv(path, header=True, emptyValue="")
+    writer.option("maxRecordsPerFile", _ROWS_PER_CSV_FILE).csv(path, header=True, emptyValue="")
 
 
 def write_parquet(rows: DataFrame, path: str, *, replace: bool = False) -> None:
@@ -67,10 +70,11 @@ def write_if_any(rows: DataFrame, path: str, file_format: str, *, replace: bool
 
     An empty table is skipped whatever the format. Skipping or refusing leaves nothing behind.
     """
-    if rows.isEmpty():
-        log.info("nothing to write to %s", path)
-        return False
-    write_as(rows, path, file_format, replace=replace)
+    with cached(rows):
+        if rows.isEmpty():
+            log.info("nothing to write to %s", path)
+            return False
+        write_as(rows, path, file_format, replace=replace)
     return True
 
 
