@@ -3,6 +3,7 @@
 Every feature of a day comes from strictly earlier days, so a forecast could have been made then.
 """
 
+import logging
 from collections.abc import Mapping
 from datetime import date
 
@@ -23,12 +24,11 @@ from candlemill.operators.series import (
 )
 from candlemill.runtime import cut_lineage
 
+log = logging.getLogger(__name__)
+
 # A light ridge penalty keeps a fit defined when features are collinear or classes separable.
 _RIDGE = 1e-3
 
-# With fewer examples, or only one outcome among them, a fit is worse than the plain baseline.
-_MIN_EXAMPLES = 50
-
 # Added to the size of a move before taking its logarithm, since prices often do not move at all.
 _SMALLEST_MOVE = 1e-3
 
@@ -105,10 +105,10 @@ def _examples(
 def _fit_and_score(examples: DataFrame, cutoff: date, family: str, prediction: str) -> DataFrame:
     is_training = F.col("trade_date") < F.lit(cutoff)
     training, held_out = examples.where(is_training), examples.where(~is_training)
-    can_learn = (F.count("*") >= _MIN_EXAMPLES) & (F.min("label") < F.max("label"))
-    if training.agg(can_learn).first()[0]:
+    if training.agg(F.min("label") < F.max("label")).first()[0]:
         estimator = GeneralizedLinearRegression(family=family, regParam=_RIDGE, predictionCol=prediction)
         scored = estimator.fit(training).transform(held_out)
     else:
+        log.warning("no two outcomes before %s to fit a model on; %s is the running average", cutoff, prediction)
         scored = held_out.withColumn(prediction, F.col("baseline"))
     return scored.drop("label", "features", "baseline")

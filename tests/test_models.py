@@ -44,6 +44,18 @@ def test_the_volume_forecast_beats_the_naive_one(spark, data_dir):
     assert np.linalg.norm(days.predicted_log_volume - days.actual_log_volume) <= 0.9 * naive_error
 
 
+@pytest.mark.parametrize(("forecast", "history"), [(forecast_volumes, 5), (forecast_large_moves, 10)])
+@pytest.mark.parametrize("training_rows", [0, 2, 20])
+def test_a_model_is_fitted_on_any_two_outcomes(spark, caplog, forecast, history, training_rows):
+    days = weekdays(history + training_rows + 4)
+    bars = [bar("A", day, "09:00", 10.0 + n // 2 % 2, traded_volume=10 ** (2 + n % 2)) for n, day in enumerate(days)]
+    predictions = frame_of(forecast(bar_table(spark, bars), days[-4])).iloc[:, -1]
+    assert np.isfinite(predictions).all() and len(predictions) == 4
+    assert ("running average" in caplog.text) == (training_rows == 0)
+    # Outcomes alternate from day to day, which a fit learns and an average cannot show.
+    assert training_rows < 20 or np.ptp(predictions) > 0.8
+
+
 def test_large_moves_are_ranked_well_and_calibrated(spark, sample_market):
     days = frame_of(queries.large_move_classifier(spark, sample_market))
     large, small = days.probability[days.large_move].to_numpy(), days.probability[~days.large_move].to_numpy()
