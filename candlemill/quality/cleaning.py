@@ -9,13 +9,19 @@ from candlemill.quality.audits import bad_ticks
 from candlemill.quality.validation import with_violations
 from candlemill.runtime import cut_lineage
 
-_BAR_KEY = (*DAY_KEY, "security_id", "bar_time")
+_PRECEDENCE = ("received_at", "traded_volume", *PRICES, "isin", "mnemonic")
 
 
 def clean_bars(bars: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The latest valid version of each order book's minute, unless it is a bad tick."""
-    valid = with_violations(bars, calendar).where(F.col("violations") == "")
-    latest = F.max(F.struct("received_at", "traded_volume", *PRICES, "mnemonic")).alias("latest")
-    standing = cut_lineage(aggregate_by_sorting(valid, _BAR_KEY, latest).select(*_BAR_KEY, "latest.*"))
+    """The latest version of each order book's minute, unless that is invalid or a bad tick.
+
+    Versions are settled first, so an invalid correction never revives the bar that it replaced.
+    Bars without an order book are told apart by their instrument.
+    """
+    key = ["security_id", "bookless_isin", "trade_date", "bar_time"]
+    keyed = bars.withColumn("bookless_isin", F.when(F.col("security_id").isNull(), F.col("isin")))
+    latest = aggregate_by_sorting(keyed, key, F.max(F.struct(*_PRECEDENCE)).alias("latest"))
+    judged = with_violations(latest.select("security_id", "trade_date", "bar_time", "latest.*"), calendar)
+    standing = cut_lineage(judged.where(F.col("violations") == "").drop("violations"))
     tick_key = [*DAY_KEY, "bar_time", "end_price"]
     return standing.join(cut_lineage(bad_ticks(standing).select(*tick_key).distinct()), tick_key, "left_anti")

@@ -40,10 +40,12 @@ FROM ({_JUDGED_BARS})"""
 
 CLEAN_DAILY_REPORT = report_of(f"""
 SELECT * FROM (
-    SELECT * FROM ({_JUDGED_BARS}) WHERE len(violations) = 0
+    SELECT * FROM ({_JUDGED_BARS})
     QUALIFY row_number() OVER (
-        PARTITION BY isin, trade_date, security_id, bar_time
-        ORDER BY (received_at, traded_volume, start_price, end_price, min_price, max_price) DESC) = 1)
+        PARTITION BY security_id, if(security_id IS NULL, isin, NULL), trade_date, bar_time
+        ORDER BY received_at DESC, traded_volume DESC, start_price DESC, end_price DESC,
+                 min_price DESC, max_price DESC, isin DESC, mnemonic DESC) = 1)
+WHERE len(violations) = 0
 QUALIFY end_price / quantile_disc(end_price, 0.5) OVER (PARTITION BY isin, trade_date)
         BETWEEN 0.8 AND 1.25
      OR count(*) OVER (PARTITION BY isin, trade_date) < 3""")

@@ -57,3 +57,10 @@ def test_cleaning_keeps_the_correction_and_drops_the_slipped_decimal_point(spark
     ]
     cleaned = clean_bars(bar_table(spark, bars), calendar)
     assert rows_of(cleaned, "bar_time", "end_price") == [("09:00", 10.5), ("09:02", 10.2)]
+
+
+@pytest.mark.parametrize("lacking", ["mnemonic", "isin"])
+def test_an_invalid_correction_does_not_revive_the_version_that_it_replaced(spark, calendar, lacking):
+    correction = bar(ISIN, DAY, "09:00", 12.0, received_at=at(DAY, "10:00"), **{lacking: None})
+    bars = bar_table(spark, [bar(ISIN, DAY, "09:00", 10.0), correction, bar(ISIN, DAY, "09:01", 11.0)])
+    assert rows_of(clean_bars(bars, calendar), "bar_time", "end_price") == [("09:01", 11.0)]
