@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.text import matches
 
-_EPOCH = datetime(1970, 1, 1)
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK_TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 
@@ -44,16 +43,6 @@ def timestamp_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def as_utc(instant: Column) -> Column:
-    """A zoned timestamp as the time in UTC, without zone."""
-    return timestamp_literal(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
-
-
-def as_instant(moment: Column) -> Column:
-    """A time in UTC as a zoned timestamp, which is what watermarks need."""
-    return F.timestamp_seconds((moment - timestamp_literal(_EPOCH)).cast("decimal(18,6)"))
-
-
 def is_clock_time(text: Column) -> Column:
     """Whether ``text`` is ``HH:MM`` from ``00:00`` to ``23:59``."""
     return matches(text, _CLOCK_TIME)

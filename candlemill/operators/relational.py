@@ -40,8 +40,8 @@ def aggregate_by_sorting(rows: DataFrame, keys: Sequence[str], *measures: Column
     return rows.groupBy(F.xxhash64(*keys).alias("key_hash"), *keys).agg(*measures).drop("key_hash")
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join on ``keys`` in which null equals null."""
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join on ``keys`` in which null equals null."""
     aliases = {key: f"right_{key}" for key in keys}
     same_key = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
-    return left.join(rename_columns(right, aliases), same_key).drop(*aliases.values())
+    return left.join(rename_columns(right, aliases), same_key, how).drop(*aliases.values())

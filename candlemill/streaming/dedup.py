@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.operators.relational import join_null_safe
+from candlemill.runtime import new_scratch, store_in
 from candlemill.sinks.versioned import days_of
 from candlemill.streaming.job import TableJob
 
@@ -10,12 +12,14 @@ _SCHEMA = """isin string, mnemonic string, security_desc string, security_type s
     security_id bigint, trade_date date, bar_time string, start_price double, end_price double,
     min_price double, max_price double, traded_volume bigint, number_of_trades bigint"""
 
+_BOOK_MINUTE = ("security_id", "trade_date", "bar_time")
+
 
 class BarDedup(TableJob):
     """Appends each distinct bar at its first delivery. A correction differs, and so passes.
 
-    Copies share their trading day, so a batch is compared with only those days of the table,
-    however long ago the first delivery was.
+    Copies share their order book and minute, so a batch is compared with only those bars of the
+    table, however long ago the first delivery was.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -26,10 +30,13 @@ class BarDedup(TableJob):
         return stream.select(*self._bars.schema.names)
 
     def absorb(self, batch: DataFrame, batch_id: str) -> None:
-        stored = self._bars.read(days_of(batch, "trade_date"))
-        sightings = stored.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
-        distinct = sightings.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
-        self._bars.append(distinct.where("is_new"), batch_id)
+        with new_scratch(self.spark) as scratch:
+            # Stored, so that Spark knows before the scan whether they are few enough to broadcast.
+            keys = store_in(scratch, batch.select(*_BOOK_MINUTE).distinct())
+            stored = join_null_safe(self._bars.read(days_of(keys, "trade_date")), keys, _BOOK_MINUTE, "left_semi")
+            sightings = stored.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
+            distinct = sightings.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
+            self._bars.append(distinct.where("is_new"), batch_id)
 
     def read(self) -> DataFrame:
         """Each bar once."""

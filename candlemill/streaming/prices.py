@@ -1,4 +1,4 @@
-"""Follow each instrument's latest price. The state of both jobs is one row per instrument."""
+"""Follow each instrument's latest price. The state of both jobs is about one row per instrument."""
 
 from datetime import datetime
 
@@ -15,9 +15,11 @@ from candlemill.streaming.job import TableJob
 _BOARD = """isin string, trade_date date, bar_time string, last_price double, day_volume bigint,
     day_low double, day_high double, received_at timestamp_ntz"""
 
-_LAST_BARS = "isin string, trade_date date, bar_time string, end_price double"
+_PRICED_BAR = "isin string, trade_date date, bar_time string, end_price double"
 
-_ALERTS = f"{_LAST_BARS}, previous_price double, price_ratio double"
+_RECENT_BARS = f"{_PRICED_BAR}, received_at timestamp_ntz"
+
+_ALERTS = f"{_PRICED_BAR}, previous_price double, price_ratio double"
 
 
 class PriceBoard(TableJob):
@@ -59,29 +61,42 @@ class PriceAlerts(TableJob):
     """Appends an alert for each fresh bar that is priced far from the fresh bar before it.
 
     A bar is fresh if its minute is later than that of every bar received before it, so repeats,
-    corrections and overtaken bars raise nothing. Bars with one ``received_at`` must share a batch.
+    corrections and overtaken bars raise nothing. The bars that were received last wait for a later
+    arrival or for ``close``, since the next batch may bring more of the same instant.
     """
 
     def __init__(self, spark: SparkSession, path: str, min_ratio: float = 0.95, max_ratio: float = 1.05) -> None:
         super().__init__(spark, path)
         self._calm_ratios = (min_ratio, max_ratio)
-        self._last_bars = self.add_table("last_bars", _LAST_BARS)
+        self._recent = self.add_table("recent_bars", _RECENT_BARS)
         self._alerts = self.add_table("alerts", _ALERTS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return usable_bars(stream).select(*self._last_bars.schema.names, "received_at")
+        return usable_bars(stream).select(*self._recent.schema.names)
 
     def absorb(self, batch: DataFrame, batch_id: str) -> None:
-        known = self._last_bars.read().withColumn("received_at", timestamp_literal(datetime.min))
-        is_alert = ~F.col("price_ratio").between(*self._calm_ratios)
-        with cached(_fresh_bars(known.unionByName(batch)).where(is_alert | F.col("is_latest"))) as notable:
-            self._alerts.append(notable.where(is_alert).hint("rebalance"), batch_id)
-            self._last_bars.replace(notable.where("is_latest").hint("rebalance"), batch_id)
+        bars = self._recent.read().unionByName(batch)
+        self._judge(bars, bars.agg(F.max("received_at")).first()[0] or datetime.min, batch_id)
+
+    def close(self) -> None:
+        """Judge the bars that still wait. Call it on a stopped stream whose feed has ended."""
+        if last_change := self._recent.notes().get("open_since"):
+            self._judge(self._recent.read(), datetime.max, f"close-{last_change}")
 
     def read(self) -> DataFrame:
         """The alerts so far."""
         return self._alerts.read()
 
+    def _judge(self, bars: DataFrame, before: datetime, change_id: str) -> None:
+        """Settle the bars received ``before``. Each instrument's last fresh one stays, as if received first."""
+        is_due = F.col("received_at") < timestamp_literal(before)
+        is_alert = ~F.col("price_ratio").between(*self._calm_ratios)
+        with cached(_fresh_bars(bars.where(is_due)).where(is_alert | F.col("is_latest"))) as notable:
+            self._alerts.append(notable.where(is_alert).hint("rebalance"), change_id)
+            last = notable.where("is_latest").withColumn("received_at", timestamp_literal(datetime.min))
+            recent = bars.where(~is_due).unionByName(last.select(*bars.columns)).hint("rebalance")
+            self._recent.replace(recent, change_id, notes={} if before == datetime.max else {"open_since": change_id})
+
 
 def _fresh_bars(bars: DataFrame) -> DataFrame:
     """The first bar of each minute that no later minute overtook, compared with the one before."""

@@ -27,9 +27,9 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, waves: int = 3) -> Da
     return job.summary()
 
 
-def stream_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_report(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
     """The daily report, kept up to date from the stream of bars."""
-    return _result_of(LiveReport(spark, new_workspace(spark, "live-report"), FIRST_DATE), data_dir)
+    return _result_of(LiveReport(spark, new_workspace(spark, "live-report"), FIRST_DATE), data_dir, waves)
 
 
 def stream_bar_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,10 @@ def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each jump of more than five percent from an instrument's last known price."""
-    return _result_of(PriceAlerts(spark, new_workspace(spark, "alerts")), data_dir)
+    job = PriceAlerts(spark, new_workspace(spark, "alerts"))
+    _replay_prices(job, data_dir)
+    job.close()
+    return job.read()
 
 
 def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,15 +66,16 @@ def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feed_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many bars arrived in each finished hour, and how many were incomplete or late."""
+    """How many bars arrived in each hour, and how many were incomplete or late."""
     return _result_of(FeedThroughput(spark, new_workspace(spark, "throughput")), data_dir)
 
 
-def _result_of(job: StreamJob, data_dir: str) -> DataFrame:
-    _replay_prices(job, data_dir)
+def _result_of(job: StreamJob, data_dir: str, waves: int = 3) -> DataFrame:
+    _replay_prices(job, data_dir, waves)
     return job.read()
 
 
-def _replay_prices(job: StreamJob, data_dir: str) -> None:
+def _replay_prices(job: StreamJob, data_dir: str, waves: int = 3) -> None:
     """Replay all bars, without the descriptive columns that only deduplication reads."""
-    replay_bars(live_bars(job.spark, data_dir).select(*LIVE_COLUMNS.required, "security_id", "received_at"), job)
+    bars = live_bars(job.spark, data_dir).select(*LIVE_COLUMNS.required, "security_id", "received_at")
+    replay_bars(bars, job, waves)

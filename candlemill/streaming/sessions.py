@@ -1,13 +1,13 @@
 """Bursts of trading per instrument, which late bars may extend or join."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import minutes, moment_of
+from candlemill.operators.backlog import each_day
 from candlemill.operators.bars import usable_bars
-from candlemill.sinks.versioned import days_from
+from candlemill.runtime import cached
+from candlemill.sinks.versioned import days_of
 from candlemill.streaming.job import TableJob
 
 _SCHEMA = """isin string, session_start timestamp_ntz, session_end timestamp_ntz, bars bigint,
@@ -33,7 +33,11 @@ def join_sessions(sessions: DataFrame, max_pause_minutes: int) -> DataFrame:
 
 
 class ActivitySessions(TableJob):
-    """Sessions stored by the day they end. A batch rewrites the days from its earliest bar on."""
+    """Sessions stored by the day they end.
+
+    A batch rewrites only the days on which a session near one of its bars can end. For that the
+    table notes the most midnights that any session has crossed, which is usually none.
+    """
 
     def __init__(self, spark: SparkSession, path: str, max_pause_minutes: int = 30) -> None:
         super().__init__(spark, path)
@@ -45,17 +49,22 @@ class ActivitySessions(TableJob):
         return usable_bars(stream).select("isin", moment.alias("session_start"), "traded_volume")
 
     def absorb(self, batch: DataFrame, batch_id: str) -> None:
-        reach = F.min("session_start") - minutes(self._max_pause_minutes)
-        days = days_from(batch.agg(reach.cast("date")).first()[0] or date.max)
         # One row per traded minute bounds the window below by the calendar, not by the bars.
-        arrived = (
+        traded_minutes = (
             batch.groupBy("isin", "session_start")
             .agg(F.count("*").alias("bars"), F.sum("traded_volume").alias("volume"))
             .withColumn("session_end", F.col("session_start"))
         )
-        stored = self._sessions.read(days).drop("end_date")
-        joined = join_sessions(stored.unionByName(arrived), self._max_pause_minutes)
-        self._sessions.replace(joined.withColumn("end_date", F.col("session_end").cast("date")), batch_id, days)
+        start, pause = F.col("session_start"), minutes(self._max_pause_minutes)
+        midnights = int(self._sessions.notes().get("midnights", 0))
+        within_reach = each_day((start - pause).cast("date"), F.date_add((start + pause).cast("date"), midnights))
+        with cached(traded_minutes) as arrived:
+            days = days_of(arrived.select(within_reach.alias("day")), "day")
+            stored = self._sessions.read(days).drop("end_date")
+            joined = join_sessions(stored.unionByName(arrived), self._max_pause_minutes)
+            with cached(joined.withColumn("end_date", F.col("session_end").cast("date"))) as sessions:
+                crossed = sessions.agg(F.max(F.datediff("end_date", start.cast("date")))).first()[0] or 0
+                self._sessions.replace(sessions, batch_id, days, {"midnights": str(max(midnights, crossed))})
 
     def read(self) -> DataFrame:
         """The current sessions. Every usable bar so far is in exactly one."""

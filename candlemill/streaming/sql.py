@@ -54,5 +54,4 @@ SELECT date_trunc('hour', received_at) AS hour_start, count(*) AS bars,
        count(*) FILTER (NOT {IS_COMPLETE}) AS incomplete_bars,
        count(*) FILTER (delay > 600) AS late_bars, max(delay) AS max_delay_s
 FROM (SELECT *, {ARRIVAL_DELAY} AS delay FROM minute_bars)
-GROUP BY hour_start
-HAVING hour_start + INTERVAL 65 MINUTE <= (SELECT max(received_at) FROM minute_bars)"""
+GROUP BY hour_start"""

@@ -1,45 +1,46 @@
 """Watch the health of the live feed: how much arrives per hour, how late and how incomplete."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from candlemill.functions.dates import as_instant, as_utc
+from candlemill.functions.dates import moment_of
 from candlemill.operators.bars import LATE_AFTER_SECONDS, arrival_delay, has_values
-from candlemill.sinks.files import read_if_written
-from candlemill.storage import join_path
-from candlemill.streaming.job import StreamJob
-
-_SCHEMA = "hour_start timestamp_ntz, bars bigint, incomplete_bars bigint, late_bars bigint, max_delay_s bigint"
-
-
-class FeedThroughput(StreamJob):
-    """Appends one row per hour of arrival, five minutes after the hour has ended.
-
-    Arrival times do come in order, so here a watermark bounds the state to the hours still open.
-    """
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        hours = (
-            stream.select(
-                as_instant(F.col("received_at")).alias("arrival"),
-                has_values(stream).alias("is_complete"),
-                arrival_delay().alias("delay"),
-            )
-            .withWatermark("arrival", "5 minutes")
-            .groupBy(F.window("arrival", "1 hour"))
-            .agg(
-                F.count("*").alias("bars"),
-                F.count_if(~F.col("is_complete")).alias("incomplete_bars"),
-                F.count_if(F.col("delay") > LATE_AFTER_SECONDS).alias("late_bars"),
-                F.max("delay").alias("max_delay_s"),
-            )
-            .withColumn("hour_start", as_utc(F.col("window.start")))
-            .drop("window")
+from candlemill.runtime import cached
+from candlemill.sinks.versioned import days_of
+from candlemill.streaming.job import TableJob
+
+_SCHEMA = """hour_start timestamp_ntz, bars bigint, incomplete_bars bigint, late_bars bigint,
+    max_delay_s bigint, day date"""
+
+
+class FeedThroughput(TableJob):
+    """One row per hour of arrival. Each batch adds to its hours, so the running hour shows too."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self._hours = self.add_table("hours", _SCHEMA, "day")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        day = F.col("received_at").cast("date")
+        return stream.select(
+            moment_of(day, F.hour("received_at") * 60).alias("hour_start"),
+            F.lit(1).alias("bars"),
+            (~has_values(stream)).cast("int").alias("incomplete_bars"),
+            F.when(arrival_delay() > LATE_AFTER_SECONDS, 1).otherwise(0).alias("late_bars"),
+            arrival_delay().alias("max_delay_s"),
+            day.alias("day"),
         )
-        return hours.writeStream.format("parquet").option("path", join_path(self.path, "hours"))
+
+    def absorb(self, batch: DataFrame, batch_id: str) -> None:
+        with cached(_by_hour(batch)) as arrived:
+            days = days_of(arrived, "day")
+            self._hours.replace(_by_hour(self._hours.read(days).unionByName(arrived)), batch_id, days)
 
     def read(self) -> DataFrame:
-        """The finished hours in which anything arrived."""
-        return read_if_written(self.spark, join_path(self.path, "hours"), StructType.fromDDL(_SCHEMA))
+        """The hours in which anything arrived."""
+        return self._hours.read().drop("day")
+
+
+def _by_hour(counts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("bars", "incomplete_bars", "late_bars"))
+    return counts.groupBy("hour_start", "day").agg(*sums, F.max("max_delay_s").alias("max_delay_s"))

@@ -10,37 +10,34 @@ from candlemill.functions.dates import period_start
 from candlemill.model import DAY_KEY
 from candlemill.operators.bars import standard_bars
 from candlemill.operators.candles import CANDLE_STATE, bar_candles, merge_candles, with_prices
-from candlemill.operators.relational import union_by_name
 from candlemill.operators.report import present_report, with_change
 from candlemill.runtime import cached
-from candlemill.sinks.versioned import VersionedTable, days_from
+from candlemill.sinks.versioned import VersionedTable, days_of
 
-_SCHEMA = f"""isin string, trade_date date, {CANDLE_STATE}, received_at timestamp_ntz,
-    change_pct double, month date"""
+_SCHEMA = f"isin string, trade_date date, {CANDLE_STATE}, received_at timestamp_ntz"
 
 
 class RunningReport:
-    """Unrounded, mergeable daily candles with their changes, stored by month."""
+    """Unrounded, mergeable daily candles, stored by day.
+
+    Changes are derived on reading. Were they stored, a late bar would also have to find and rewrite
+    its instrument's next day present, which may lie anywhere.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, _SCHEMA, "month")
+        self.table = VersionedTable(spark, path, _SCHEMA, "trade_date")
 
     def add(self, bars: DataFrame, increment_id: str) -> None:
-        """Merge live ``bars`` into the report, unless this increment was added before.
-
-        Months are rewritten from the earliest that the bars touch. Earlier months only supply
-        each instrument's last open, and earlier bars are never read again.
-        """
+        """Merge live ``bars`` into the report, once. Only the days that they have are read and rewritten."""
         if self.table.has_applied(increment_id):
             return
         with cached(_daily(bar_candles(standard_bars(bars, keep=["received_at"])))) as arrived:
-            first_month = arrived.agg(F.min("month")).first()[0] or date.max
-            revised = _revise(self.table.read().select(*arrived.columns), arrived, first_month)
-            self.table.replace(revised, increment_id, days_from(first_month))
+            days = days_of(arrived, "trade_date")
+            self.table.replace(_daily(self.table.read(days).unionByName(arrived)), increment_id, days)
 
     def read(self, first_date: date | None = None) -> DataFrame:
         """The report, plus ``received_at``: when the latest of each row's bars arrived."""
-        return present_report(with_prices(self.table.read()), first_date, keep=["received_at"])
+        return present_report(with_change(with_prices(self.table.read())), first_date, keep=["received_at"])
 
 
 def monthly_increments(bars: DataFrame) -> Iterator[tuple[date, DataFrame]]:
@@ -52,19 +49,5 @@ def monthly_increments(bars: DataFrame) -> Iterator[tuple[date, DataFrame]]:
         yield month, bars.where((arrival >= start) & (arrival < end))
 
 
-def _revise(stored: DataFrame, arrived: DataFrame, first_month: date) -> DataFrame:
-    """The days from ``first_month`` on, with the ``arrived`` candles merged in and new changes."""
-    is_revised = F.col("month") >= F.lit(first_month)
-    last_earlier_day = (
-        stored.where(~is_revised)
-        .groupBy("isin")
-        .agg(F.max("trade_date").alias("trade_date"), F.max_by("opening", "trade_date").alias("opening"))
-    )
-    candles = union_by_name([stored.where(is_revised), arrived, last_earlier_day])
-    # At most two rows per instrument and day are left, so one shuffle can serve both merge and lag.
-    return with_change(with_prices(_daily(candles.repartition("isin")))).where(is_revised)
-
-
 def _daily(candles: DataFrame) -> DataFrame:
-    days = merge_candles(candles, DAY_KEY, F.max("received_at").alias("received_at"))
-    return days.withColumn("month", period_start(F.col("trade_date"), "month"))
+    return merge_candles(candles, DAY_KEY, F.max("received_at").alias("received_at"))

@@ -100,7 +100,6 @@ def test_timestamps_may_be_padded_or_lack_their_time(spark):
 def test_a_time_that_the_session_zone_skips_is_left_alone(spark):
     skipped = [datetime(2022, 3, 13, 2, 30, 0, 999)]
     assert evaluate(spark, dates.format_timestamp, skipped, "timestamp_ntz") == ["2022-03-13 02:30:00"]
-    assert evaluate(spark, lambda moment: dates.as_utc(dates.as_instant(moment)), skipped, "timestamp_ntz") == skipped
 
 
 def test_every_clock_time_survives_the_way_through_minutes(spark):

@@ -2,10 +2,12 @@
 
 from contextlib import contextmanager
 from datetime import date
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from candlemill.sinks.versioned import VersionedTable
 from candlemill.storage import Folder
 from candlemill.streaming.candles import LiveReport, SealedCandles
 from candlemill.streaming.dedup import BarDedup
@@ -91,8 +93,42 @@ def test_the_board_takes_corrections_but_is_not_set_back(send):
 def test_an_alert_is_raised_once_across_a_crash_and_never_by_an_overtaken_bar(send):
     send(PriceAlerts, bar("A", DAY, "10:00", 100.0))
     with crash_after_changing("alerts"):
-        send(PriceAlerts, bar("A", DAY, "09:00", 1.0, received_at=at(DAY, "10:30")), bar("A", DAY, "11:00", 150.0))
-    assert rows_of(send(PriceAlerts).read()) == [("A", DAY, "11:00", 150.0, 100.0, 1.5)]
+        overtaken = bar("A", DAY, "09:00", 1.0, received_at=at(DAY, "10:30"))
+        send(PriceAlerts, overtaken, bar("A", DAY, "11:00", 150.0), bar("A", DAY, "12:00", 75.0))
+    job = send(PriceAlerts)
+    for _ in range(2):
+        job.close()
+    assert rows_of(job.read()) == [("A", DAY, "11:00", 150.0, 100.0, 1.5), ("A", DAY, "12:00", 75.0, 150.0, 0.5)]
+
+
+@pytest.mark.parametrize("cuts", [(), (1,), (2,), (1, 2)])
+def test_every_cut_through_tied_arrivals_gives_the_same_alerts(send, cuts):
+    tied = {"received_at": at(DAY, "09:10")}
+    bars = [bar("A", DAY, "09:00", 100.0), bar("A", DAY, "09:02", 104.0, **tied), bar("A", DAY, "09:01", 106.0, **tied)]
+    for first, end in pairwise([0, *cuts, len(bars)]):
+        send(PriceAlerts, *bars[first:end])
+    assert rows_of(send(PriceAlerts, bar("B", DAY, "09:30")).read()) == [("A", DAY, "09:01", 106.0, 100.0, 1.06)]
+
+
+@pytest.mark.parametrize(("job_class", "table"), [(LiveReport, "report"), (ActivitySessions, "sessions")])
+def test_a_late_bar_leaves_the_files_of_other_days_untouched(send, job_class, table):
+    before = send(job_class, *(bar("A", april(day)) for day in range(4, 9))).tables[table].read().inputFiles()
+    after = send(job_class, bar("A", april(5), "08:50")).tables[table].read().inputFiles()
+    assert ["=2022-04-05/" in path for path in set(before) ^ set(after)] == [True, True]
+
+
+def test_a_late_bar_finds_a_session_that_ends_days_later(send):
+    nonstop = [bar("A", april(day), f"{half // 2:02}:{half % 2 * 30:02}") for day in (4, 5, 6) for half in range(48)]
+    send(ActivitySessions, *nonstop)
+    assert rows_of(send(ActivitySessions, bar("A", DAY, "09:15")).read(), "bars") == [(145,)]
+
+
+def test_only_stored_bars_of_the_same_minute_are_shuffled_for_deduplication(send, monkeypatch, capsys):
+    send(BarDedup, bar(), bar("A", DAY, "09:01"))
+    monkeypatch.setattr(VersionedTable, "append", lambda _table, rows, _change_id: rows.explain())
+    send(BarDedup, bar())
+    from_join_to_scan = capsys.readouterr().out.partition("BroadcastHashJoin")[2].partition("FileScan")[0]
+    assert "LeftSemi" in from_join_to_scan and "Exchange" not in from_join_to_scan
 
 
 def test_a_late_bar_joins_two_sessions_across_midnight(send):
@@ -101,9 +137,10 @@ def test_a_late_bar_joins_two_sessions_across_midnight(send):
     assert rows_of(job.read()) == [("A", at(DAY, "23:40"), at(april(5), "00:40"), 3, 300)]
 
 
-def test_an_hour_of_throughput_appears_once_the_watermark_has_passed_it(send):
-    assert send(FeedThroughput, bar(), bar(mnemonic=None, received_at=at(DAY, "09:59"))).read().isEmpty()
-    assert rows_of(send(FeedThroughput, bar("A", DAY, "10:10")).read()) == [(at(DAY, "09:00"), 2, 1, 1, 3480)]
+def test_throughput_counts_every_bar_including_those_of_the_running_hour(send):
+    send(FeedThroughput, bar(), bar("A", DAY, "10:10"))
+    job = send(FeedThroughput, bar(mnemonic=None, received_at=at(DAY, "09:59")))
+    assert rows_of(job.read()) == [(at(DAY, "09:00"), 2, 1, 1, 3480), (at(DAY, "10:00"), 1, 0, 0, 5)]
 
 
 def test_a_continuous_query_picks_up_bars_while_it_runs(spark, tmp_path):
