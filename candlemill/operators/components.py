@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.operators.relational import aggregate_by_sorting
-from candlemill.runtime import cut_lineage
+from candlemill.runtime import new_scratch, store_in
 
 
 def with_component(nodes: DataFrame, node: str, links: DataFrame, component: str) -> DataFrame:
@@ -25,9 +25,12 @@ def _link_to_roots(links: DataFrame) -> DataFrame:
     """Rewire ``links`` until each joins a ``high`` node to the ``low`` end of its component."""
     ends = links.columns
     ordered = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links = cut_lineage(_proper(ordered))
+    folder = new_scratch(links.sparkSession)
+    links = store_in(folder, _proper(ordered))
     while not _are_stars(links):
-        links = cut_lineage(_small_star(_large_star(links)))
+        previous, folder = folder, new_scratch(links.sparkSession)
+        links = store_in(folder, _small_star(_large_star(links)))
+        previous.discard()
     return links
 
 
