@@ -30,6 +30,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_market() -> str:
     """The shared data set of medium size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the shared data sets")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
