@@ -37,7 +37,7 @@ def _run(job: ReportJob, args: argparse.Namespace) -> dict:
 
 def _plan(job: ReportJob, args: argparse.Namespace) -> dict:
     """Show the days that a run would read, and write nothing."""
-    days = job.plan(args.through or args.clock.date()).orderBy("source_date").collect()
+    days = job.plan(args.clock, args.through).orderBy("source_date").collect()
     return {
         "lookback": [day.source_date for day in days if day.is_lookback],
         "report": [day.source_date for day in days if not day.is_lookback],
@@ -60,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--base", help="where relative paths start (default: the file's folder)")
         options.add_argument("--clock", type=utc_time, default=now, help="the run's time (default: now)")
         if command is not _reprocess_late:
-            options.add_argument("--through", type=date.fromisoformat, help="the last day (default: the clock's)")
+            options.add_argument("--through", type=date.fromisoformat, help="the last day (default: by lag_days)")
     return parser
 
 

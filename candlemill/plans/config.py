@@ -57,10 +57,11 @@ class JobConfig:
     quarantine: ReportSeries
     dialect: Dialect = STANDARD_DIALECT
     lookback_days: int = 1
+    lag_days: int = 0
 
     def __post_init__(self) -> None:
-        if self.lookback_days < 0:
-            raise ConfigError("job.lookback_days must not be negative")
+        if min(self.lookback_days, self.lag_days) < 0:
+            raise ConfigError("job.lookback_days and job.lag_days must not be negative")
 
 
 def packaged_config(name: str) -> Traversable:
@@ -76,7 +77,9 @@ def load_report_config(file: ConfigFile, base: str | None = None) -> ReportConfi
 def load_job_config(file: ConfigFile, base: str | None = None) -> JobConfig:
     """Read the sections ``source``, ``report`` and ``job``."""
     settings = _Settings.of_file(file, base)
-    job = settings.section("job", "deliveries", "ledger", "quarantine", "charset", "separator", "lookback_days")
+    job = settings.section(
+        "job", "deliveries", "ledger", "quarantine", "charset", "separator", "lookback_days", "lag_days"
+    )
     return JobConfig(
         report=_report_config(settings),
         deliveries=job.path("deliveries"),
@@ -87,6 +90,7 @@ def load_job_config(file: ConfigFile, base: str | None = None) -> JobConfig:
             job.get("separator", str, STANDARD_DIALECT.separator),
         ),
         lookback_days=job.get("lookback_days", int, 1),
+        lag_days=job.get("lag_days", int, 0),
     )
 
 

@@ -3,13 +3,15 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.defaults import CLOCK, FIRST_DATE, TODAY
+from candlemill.errors import MissingColumnError
 from candlemill.functions.dates import format_date
+from candlemill.functions.numbers import sum_or_zero
 from candlemill.operators import backlog
 from candlemill.operators.queries import daily_report
 from candlemill.plans.config import ConfigFile, load_job_config, load_report_config, packaged_config
@@ -27,11 +29,16 @@ START_PRICE_CONFIG = packaged_config("start_price_report.toml")
 
 RERUN_CLOCKS = (CLOCK, datetime(2022, 5, 7, 19), datetime(2022, 5, 8, 18))
 SCHEDULE = (datetime(2022, 4, 6, 12, 30), datetime(2022, 4, 10, 18), datetime(2022, 4, 19, 18), CLOCK)
+MONDAY_MORNINGS = tuple(datetime(2022, 4, 11, 6) + timedelta(weeks=week) for week in range(5))
+EXTRA_COLUMNS = ("Mnemonik", "currency", "TradingPhase")
 END_OF_JULY = datetime(2022, 7, 31, 18)
 
 _RUN_LOG_SCHEMA = """run_no int, first_report_date date, dates_scanned bigint, dates_recorded bigint,
     report_rows bigint, reports_total bigint, ledger_rows bigint"""
 
+_ATTEMPT_LOG_SCHEMA = """extra_column string, outcome string, report_rows bigint, report_volume bigint,
+    dates_recorded bigint"""
+
 
 @contextmanager
 def restored_job(spark: SparkSession, data_dir: str) -> Iterator[ReportJob]:
@@ -71,12 +78,38 @@ def caught_up_rerun(spark: SparkSession, data_dir: str, clocks: Sequence[datetim
 
 def scheduled_runs(spark: SparkSession, data_dir: str, clocks: Sequence[datetime] = SCHEDULE) -> DataFrame:
     """Run the job at each clock on the files that had arrived by then, and return all reports."""
-    with FeedReplay.of_data_set(spark, data_dir) as feed:
-        job = _new_job(spark, feed)
-        for clock in clocks:
-            feed.deliver(until=clock)
-            job.run(clock)
-    return job.config.report.series.read_all(spark, job.schema).select("run_stamp", *job.schema.names)
+    return _run_on_schedule(spark, data_dir, clocks)
+
+
+def long_lookback_runs(spark: SparkSession, data_dir: str, clocks: Sequence[datetime] = MONDAY_MORNINGS) -> DataFrame:
+    """Scheduled runs that stop at yesterday and look back four days, so no weekend leaves a change empty."""
+    return _run_on_schedule(spark, data_dir, clocks, lookback_days=4, lag_days=1)
+
+
+def source_column_guard(
+    spark: SparkSession, data_dir: str, extra_columns: Sequence[str] = EXTRA_COLUMNS, clock: datetime = CLOCK
+) -> DataFrame:
+    """Attempt the job with one more source column each time, and log what each attempt left behind."""
+    attempts = []
+    with restored_job(spark, data_dir) as job:
+        report = job.config.report
+
+        def stored() -> tuple[int, int, int]:
+            totals = job.published_report(clock).agg(F.count("*"), sum_or_zero(report.names.volume)).first()
+            return *totals, job.ledger.read().count()
+
+        before = stored()
+        for name in extra_columns:
+            source = replace(report.source, required=(*report.source.required, name))
+            try:
+                ReportJob(spark, replace(job.config, report=replace(report, source=source))).run(clock)
+                outcome = "completed"
+            except MissingColumnError:
+                outcome = "rejected"
+            after = stored()
+            attempts.append((name, outcome, *(new - old for new, old in zip(after, before, strict=True))))
+            before = after
+    return local_table(spark, attempts, _ATTEMPT_LOG_SCHEMA)
 
 
 def late_file_reprocess(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
@@ -122,10 +155,19 @@ def missing_dates(spark: SparkSession, data_dir: str, first_date: date = FIRST_D
     return backlog.waiting_work(ranges, read_table(spark, data_dir, "run_ledger"), captured_files(spark, data_dir))
 
 
-def _new_job(spark: SparkSession, feed: FeedReplay) -> ReportJob:
+def _run_on_schedule(spark: SparkSession, data_dir: str, clocks: Sequence[datetime], **settings: int) -> DataFrame:
+    with FeedReplay.of_data_set(spark, data_dir) as feed:
+        job = _new_job(spark, feed, **settings)
+        for clock in clocks:
+            feed.deliver(until=clock)
+            job.run(clock)
+    return job.config.report.series.read_all(spark, job.schema).select("run_stamp", *job.schema.names)
+
+
+def _new_job(spark: SparkSession, feed: FeedReplay, **settings: int) -> ReportJob:
     """The job of the packaged configuration file, reading ``feed`` and writing to a new workspace."""
     config = load_job_config(DAILY_REPORT_CONFIG, new_workspace(spark, "job"))
-    return ReportJob(spark, replace(config, deliveries=feed.path))
+    return ReportJob(spark, replace(config, deliveries=feed.path, **settings))
 
 
 def _restored_ledger(spark: SparkSession, data_dir: str) -> Ledger:

@@ -6,7 +6,7 @@ next run does the same days again, under the same clock or a later one. Run one
 
 import logging
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -71,9 +71,10 @@ class ReportJob:
         """The columns of this job's reports."""
         return report_schema(self.config.report.names)
 
-    def plan(self, today: date) -> DataFrame:
-        """The days that a run on ``today`` would scan; none if it is caught up."""
-        configured = date_range(self.spark, self.config.report.first_date, today)
+    def plan(self, clock: datetime, through: date | None = None) -> DataFrame:
+        """The days that such a run would scan; none if it is caught up."""
+        last_date = through or clock.date() - timedelta(days=self.config.lag_days)
+        configured = date_range(self.spark, self.config.report.first_date, last_date)
         return pending_window(configured, self.ledger.read(), self.config.lookback_days)
 
     def list_deliveries(self, days: list[date] | None = None) -> DataFrame:
@@ -100,12 +101,12 @@ class ReportJob:
         return parsed
 
     def run(self, clock: datetime, through: date | None = None) -> RunResult:
-        """Report and record everything pending, through the clock's day unless ``through`` is given.
+        """Report and record everything pending, up to ``lag_days`` before the clock or ``through``.
 
         A recorded day is not reopened by later files. To avoid sealing a day that is still
-        trading, pass yesterday as ``through``, or follow up with ``reprocess_late_files``.
+        trading, set ``lag_days`` to 1, or follow up with ``reprocess_late_files``.
         """
-        plan = self.plan(through or clock.date())
+        plan = self.plan(clock, through)
         days = plan.collect()
         if not days:
             log.info("caught up, nothing to do")
@@ -130,7 +131,7 @@ class ReportJob:
         """The report of the run at ``clock``, or no rows if it published none."""
         return self.config.report.series.read(self.spark, self.schema, clock)
 
-    def current_report(self) -> DataFrame:
-        """Each instrument and day from the latest complete report that holds it."""
+    def current_report(self, with_stamp: bool = False) -> DataFrame:
+        """Each instrument and day from the latest complete report that holds it, if asked with its ``run_stamp``."""
         report = self.config.report
-        return report.series.read_current(self.spark, self.schema, report.names.key)
+        return report.series.read_current(self.spark, self.schema, report.names.key, with_stamp)

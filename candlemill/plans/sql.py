@@ -1,5 +1,7 @@
 """What the queries of this package return, in DuckDB's SQL. The tests compare the two."""
 
+from itertools import pairwise
+
 from candlemill.operators.sql import BY_DAY, DAILY_REPORT, IS_COMPLETE, RECORDED_DAYS, days_between, report_of
 from candlemill.sources.sql import READABLE_DATED_LINES, FILES_WITH_LINE_COUNTS, unless_missing
 
@@ -10,13 +12,13 @@ _TODAY = "DATE '2022-05-07'"
 _PUBLISHED_NAMES = 'isin AS "ISIN", trade_date AS "Date", * EXCLUDE (isin, trade_date)'
 
 
-def _run(first_date: str, today: str = _TODAY, visible: str = "true") -> str:
-    scanned = f"{COMPLETE_FILE_BARS} AND {visible} AND key_date BETWEEN {first_date} - 1 AND {today}"
+def _run(first_date: str, today: str = _TODAY, visible: str = "true", lookback: int = 1) -> str:
+    scanned = f"{COMPLETE_FILE_BARS} AND {visible} AND key_date BETWEEN {first_date} - {lookback} AND {today}"
     return f"SELECT {_PUBLISHED_NAMES} FROM ({report_of(scanned, first_date)})"
 
 
-def _scheduled_run(first_date: str, clock: str) -> str:
-    report = _run(f"DATE '{first_date}'", f"DATE '{clock[:10]}'", f"last_modified <= '{clock}'")
+def _scheduled_run(first_date: str, clock: str, lookback: int = 1, lag: int = 0) -> str:
+    report = _run(f"DATE '{first_date}'", f"DATE '{clock[:10]}' - {lag}", f"last_modified <= '{clock}'", lookback)
     return f"SELECT strftime(TIMESTAMP '{clock}', '%Y%m%d_%H%M%S') AS run_stamp, * FROM ({report})"
 
 
@@ -54,6 +56,27 @@ SCHEDULED_RUNS = " UNION ALL ".join(
     ]
 )
 
+LONG_LOOKBACK_RUNS = " UNION ALL ".join(
+    _scheduled_run(f"2022-{first}", f"2022-{monday} 06:00:00", lookback=4, lag=1)
+    for first, monday in pairwise(["04-04", "04-11", "04-18", "04-25", "05-02", "05-09"])
+)
+
+# No file of the data sets names either of the two misspelt columns.
+SOURCE_COLUMN_GUARD = f"""
+WITH scanned AS (FROM ({FILES_WITH_LINE_COUNTS}) WHERE key_date BETWEEN {_FIRST_GAP} - 1 AND {_TODAY}),
+attempts AS (
+    SELECT *, NOT EXISTS (FROM ({READABLE_DATED_LINES}) SEMI JOIN scanned USING (object_key))
+           OR EXISTS (FROM scanned WHERE list_contains(string_split(header_line, ','), extra_column)) AS completes
+    FROM (VALUES (1, 'Mnemonik'), (2, 'currency'), (3, 'TradingPhase')) AS given(turn, extra_column)),
+report AS (
+    SELECT (SELECT min(turn) FROM attempts WHERE completes) AS turn, count(*) AS row_count,
+           sum(daily_traded_volume)::BIGINT AS volume, {_TODAY} - {_FIRST_GAP} + 1 AS day_count
+    FROM ({_run(_FIRST_GAP, visible="trading_phase IS NOT NULL")}))
+SELECT extra_column, if(completes OR turn > (SELECT turn FROM report), 'completed', 'rejected') AS outcome,
+       coalesce(row_count, 0) AS report_rows, coalesce(volume, 0) AS report_volume,
+       coalesce(day_count, 0) AS dates_recorded
+FROM attempts LEFT JOIN report USING (turn)"""
+
 LATE_FILE_REPROCESS = f"""
 WITH bars AS ({COMPLETE_FILE_BARS}),
 late_days AS (

@@ -7,14 +7,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, LongType, StructType
 
 from candlemill.errors import OccupiedTargetError
 from candlemill.functions.text import named
 from candlemill.runtime import cached, local_table
 from candlemill.sinks.files import SUCCESS_MARKER, check_format, read_written, write_as
+from candlemill.sources.csv_files import read_csv
 from candlemill.storage import Folder, escape_glob
 
 log = logging.getLogger(__name__)
@@ -22,10 +23,16 @@ log = logging.getLogger(__name__)
 # The run time in a report's name, as in 20220507_180000.
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
+_RUNS = "report_uri string, run_stamp string, published_at timestamp_ntz, is_adopted boolean"
+
 
 @dataclass(frozen=True)
 class ReportSeries:
-    """The folders ``<prefix><stamp>.<file_format>``, one for each run that had something to report."""
+    """The folders ``<prefix><stamp>.<file_format>``, one for each run that had something to report.
+
+    Single files named ``<prefix><stamp><file_format>``, without the dot, are the reports of an
+    installation that was taken over. They are read by column position, and never written.
+    """
 
     prefix: str
     file_format: str = "parquet"
@@ -64,19 +71,26 @@ class ReportSeries:
         return self._scan(spark, schema, [clock] if is_complete else [])
 
     def read_all(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The rows of all complete reports, each with its ``run_stamp`` and ``published_at``."""
+        """The rows of all complete reports, each with ``run_stamp``, ``published_at`` and ``is_adopted``."""
         uris = self._complete_reports(spark)
-        stamps = [(uri, clock.strftime(self.stamp_format), clock) for clock, uri in uris.items()]
-        runs = local_table(spark, stamps, "report_uri string, run_stamp string, published_at timestamp_ntz")
         report_uri = F.regexp_extract("_metadata.file_path", "(.*)/", 1) if uris else F.lit("")
         rows = self._scan(spark, schema, list(uris)).withColumn("report_uri", report_uri)
-        return rows.join(runs, "report_uri").drop("report_uri")
-
-    def read_current(self, spark: SparkSession, schema: StructType, key: Sequence[str]) -> DataFrame:
-        """Each ``key`` once, from the latest complete report that holds it."""
-        newest_first = Window.partitionBy(*map(named, key)).orderBy(F.desc("published_at"))
+        reports = [(uri, clock, False) for clock, uri in uris.items()]
+
+        folder, adopted = self._find(spark, self.file_format)
+        if adopted:
+            rows = rows.union(self._scan_adopted(spark, schema, list(map(folder.path, adopted.values()))))
+            reports += [(folder.uri(key), clock, True) for clock, key in adopted.items()]
+        stamps = [(uri, clock.strftime(self.stamp_format), clock, is_adopted) for uri, clock, is_adopted in reports]
+        return rows.join(local_table(spark, stamps, _RUNS), "report_uri").drop("report_uri")
+
+    def read_current(
+        self, spark: SparkSession, schema: StructType, key: Sequence[str], with_stamp: bool = False
+    ) -> DataFrame:
+        """Each ``key`` once, from the latest complete report that holds it. An adopted one loses a tie."""
+        newest_first = Window.partitionBy(*map(named, key)).orderBy(F.desc("published_at"), "is_adopted")
         ranked = self.read_all(spark, schema).withColumn("age", F.row_number().over(newest_first))
-        return ranked.where(F.col("age") == 1).select(*map(named, schema.names))
+        return ranked.where(F.col("age") == 1).select(*map(named, schema.names), *(["run_stamp"] if with_stamp else []))
 
     def _is_published(self, report: DataFrame, clock: datetime) -> bool:
         """Whether an earlier attempt has published ``report``. If not, its place is free afterwards."""
@@ -96,12 +110,27 @@ class ReportSeries:
 
     def _complete_reports(self, spark: SparkSession) -> dict[datetime, str]:
         """The URI of each folder that has this series' kind of name and a success marker, by clock."""
+        folder, markers = self._find(spark, f".{self.file_format}/{SUCCESS_MARKER}")
+        return {clock: folder.uri(posixpath.dirname(key)) for clock, key in markers.items()}
+
+    def _find(self, spark: SparkSession, ending: str) -> tuple[Folder, dict[datetime, str]]:
+        """The series' folder, and by clock its keys that consist of the prefix, a stamp and ``ending``."""
         parent, _, start = self.prefix.rpartition("/")
         folder = Folder(spark, parent or ".")
         any_stamp = "/".join("*" for _ in self.stamp_format.split("/"))
-        name_format = f"{start.replace('%', '%%')}{self.stamp_format}.{self.file_format}"
-        keys = map(posixpath.dirname, folder.find(f"{escape_glob(start)}{any_stamp}/{SUCCESS_MARKER}"))
-        return {clock: folder.uri(key) for key in keys if (clock := _parse_clock(key, name_format))}
+        name_format = f"{start.replace('%', '%%')}{self.stamp_format}{ending}"
+        keys = folder.find(f"{escape_glob(start)}{any_stamp}{ending}")
+        return folder, {clock: key for key in keys if (clock := _parse_clock(key, name_format))}
+
+    def _scan_adopted(self, spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+        rows = read_csv(spark, paths) if self.file_format == "csv" else spark.read.parquet(*map(escape_glob, paths))
+
+        def typed(name: str, kind: DataType) -> Column:
+            # Such reports may spell a whole number as 40.0.
+            return (named(name).cast("decimal(38, 0)") if kind == LongType() else named(name)).cast(kind)
+
+        columns = (typed(name, field.dataType) for name, field in zip(rows.columns, schema, strict=True))
+        return rows.select(*columns, "_metadata.file_path")
 
     def _scan(self, spark: SparkSession, schema: StructType, clocks: Sequence[datetime]) -> DataFrame:
         rows = read_written(spark, [self.path(clock) for clock in clocks], schema, self.file_format)

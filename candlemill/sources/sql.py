@@ -56,7 +56,7 @@ WITH typed AS (
     FROM ({_TEXT_LINES}))
 SELECT object_key, {KEY_DATE} AS key_date, last_modified, line_text,
        "ISIN" AS isin, "Mnemonic" AS mnemonic, trade_date, "Time" AS bar_time,
-       start_price, end_price, min_price, max_price,
+       start_price, end_price, min_price, max_price, TradingPhase AS trading_phase,
        CASE WHEN units = trunc(units) THEN try_cast(units AS BIGINT) END AS traded_volume,
        CASE WHEN too_many THEN 'too_many_fields'
             WHEN "Date" IS NOT NULL AND trade_date IS NULL THEN 'bad_date'

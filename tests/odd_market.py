@@ -198,7 +198,7 @@ def _feed_line(chance: random.Random, names: tuple[str, ...], day: date, separat
     return separator.join(str(values.get(name, " x ")) for name in names)
 
 
-_ODD_NAMES = ("_top.csv", "/re send/a+b 100%.csv", "/part=1/[x]{y,z}*?#ä.csv", "/no_suffix")
+_ODD_NAMES = ("_top.csv", "/re send/a+b 100%.csv", "/part=1/[x]{y,z}*?#ä.csv", "/no_suffix", "/_resend/.09:00")
 
 _DIRTY_LINES = [
     "",

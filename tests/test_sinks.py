@@ -14,7 +14,7 @@ from candlemill.sinks import versioned
 from candlemill.sinks.files import read_written, write_as, write_by_day, write_csv, write_if_any
 from candlemill.sinks.reports import ReportSeries, with_stored_position
 from candlemill.sinks.versioned import VersionedTable, days_from, days_of
-from tests.builders import april, snapshot
+from tests.builders import april, snapshot, write_files
 from tests.compare import rows_of
 
 DAY_VALUES = "day date, value string"
@@ -93,6 +93,13 @@ def test_readers_take_the_latest_complete_report(spark, tmp_path, file_format, s
     assert rows_of(series.read_current(spark, first.schema, ["day"])) == rows_of(first)
 
 
+def test_single_files_of_an_earlier_installation_are_read_by_position(spark, tmp_path):
+    write_files(tmp_path, {"daily_20220405_120000csv": ["Date,volume_%", "2022-04-04,40.0", "2022-04-05,1"]})
+    series, report = ReportSeries(f"{tmp_path}/daily_", "csv"), local_table(spark, [(april(5), 2)], "day date, volume long")
+    series.publish(report, NOON)
+    assert rows_of(series.read_current(spark, report.schema, ["day"])) == [(april(4), 40), (april(5), 2)]
+
+
 def test_a_published_report_is_never_written_over(spark, tmp_path):
     series = ReportSeries(f"{tmp_path}/daily_")
     assert series.path(NOON) == f"{tmp_path}/daily_20220405_120000.parquet"
