@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlemill.defaults import FIRST_DATE, TODAY
 from candlemill.operators.report import build_report
-from candlemill.quality import audits, cleaning, deliveries, validation
+from candlemill.quality import audits, cleaning, deliveries, ledger_audit, validation
 from candlemill.runtime import new_workspace
 from candlemill.sinks.files import store
 from candlemill.sources.captured_feed import FeedReplay, captured_files
@@ -63,6 +63,12 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile_closes(dated_file_bars(spark, data_dir), live_bars(spark, data_dir))
 
 
+def ledger_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ledger entries beside its published reports, and whether the two agree."""
+    tables = (read_table(spark, data_dir, name) for name in ("run_ledger", "report_history", "market_calendar"))
+    return ledger_audit.audit_ledger(*tables)
+
+
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column layouts among the deliveries, and which lack a column that the report needs."""
     return deliveries.header_layouts(captured_files(spark, data_dir))

@@ -10,6 +10,7 @@ from candlemill.operators.sql import (
     USABLE_BARS,
     VALID_TIME,
     candle,
+    days_between,
     report_of,
 )
 from candlemill.plans.sql import COMPLETE_FILE_BARS
@@ -125,3 +126,17 @@ SELECT trade_date, file_hour,
        trade_date IN (SELECT source_date FROM ({RECORDED_DAYS})) AS day_recorded
 FROM expected LEFT JOIN ({FILES_WITH_LINE_COUNTS})
   ON object_key = printf('%s/%s_BARS_%02d.csv', trade_date::VARCHAR, trade_date::VARCHAR, file_hour)"""
+
+LEDGER_REPORT_AUDIT = f"""
+WITH known AS (SELECT source_date FROM ({RECORDED_DAYS}) UNION SELECT trade_date FROM report_history),
+counted AS (
+    SELECT source_date, coalesce(any_value(entries), 0) AS ledger_entries,
+           count(DISTINCT report_key) AS reports, count(DISTINCT isin) AS instruments
+    FROM (SELECT {days_between("min(source_date)", "max(source_date)")} AS source_date FROM known)
+    LEFT JOIN ({RECORDED_DAYS}) USING (source_date) LEFT JOIN report_history ON trade_date = source_date
+    GROUP BY source_date)
+SELECT counted.*,
+       CASE WHEN ledger_entries = 0 THEN if(reports > 0, 'unrecorded', 'pending')
+            WHEN reports = 0 THEN if(is_trading_day, 'unpublished', 'closed')
+            ELSE if(reports > 1, 'republished', 'ok') END AS status
+FROM counted LEFT JOIN market_calendar ON calendar_date = source_date"""
