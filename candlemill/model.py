@@ -11,6 +11,11 @@ from candlemill.errors import ConfigError
 PRICES = ("start_price", "end_price", "min_price", "max_price")
 DAY_KEY = ("isin", "trade_date")
 
+# A bar of the live feed. Each of its deliveries also has ``received_at``.
+LIVE_BAR = """isin string, mnemonic string, security_desc string, security_type string, currency string,
+    security_id bigint, trade_date date, bar_time string, start_price double, end_price double,
+    min_price double, max_price double, traded_volume bigint, number_of_trades bigint"""
+
 
 @dataclass(frozen=True)
 class SourceColumns:

@@ -6,7 +6,8 @@ file then names the folders that make up the table. Until it exists, readers see
 
 Versions are found by number and applied changes by name, so no step lists the table's history.
 
-There must be one writer at a time. Folders that no longer belong to the table are left in place.
+There must be one writer at a time. Folders that no longer belong to the table are left in place,
+unless the object that wrote them is asked to remove them.
 """
 
 import json
@@ -24,7 +25,7 @@ from candlemill.functions.text import named
 from candlemill.operators.relational import select_columns
 from candlemill.runtime import local_table
 from candlemill.sinks.files import write_by_day, write_parquet
-from candlemill.storage import Folder, escape_glob
+from candlemill.storage import Folder, OwnFolder, escape_glob
 
 DayFilter = Callable[[date | None], bool]
 
@@ -67,6 +68,7 @@ class VersionedTable:
         self._folder = Folder(spark, path)
         self._day_column = day_column
         self._known = _Version()
+        self._own: dict[str, OwnFolder] = {}
 
     def has_applied(self, change_id: str) -> bool:
         """Whether the change is part of the table."""
@@ -119,14 +121,23 @@ class VersionedTable:
         stored = self._folder.find("data/*/*=*" if self._day_column else "data/*")
         return sorted(map(self._folder.path, set(stored) - set(self._current().folders)))
 
+    def remove_superseded(self) -> None:
+        """Delete the unused folders that this object wrote. Those of earlier runs stay in ``unused_folders``."""
+        for key in self._own.keys() - set(self._current().folders):
+            target = self._own.pop(key)
+            target.discard(target.key_of(self._folder.path(key)))
+
     def _write(self, rows: DataFrame) -> list[str]:
         """Write ``rows`` where no reader looks yet, and return the new folders."""
-        key = f"data/write_id=w{uuid.uuid4().hex}"
+        target = OwnFolder(self._spark, self._folder.path("data"), "write_id=w")
+        written = [self._folder.key_of(target.root)]
         if self._day_column is None:
-            write_parquet(rows, self._folder.path(key))
-            return [key]
-        write_by_day(rows, self._folder.path(key), self._day_column)
-        return self._folder.find(f"{key}/*=*")
+            write_parquet(rows, target.root)
+        else:
+            write_by_day(rows, target.root, self._day_column)
+            written = self._folder.find(f"{written[0]}/*=*")
+        self._own |= dict.fromkeys(written, target)
+        return written
 
     def _current(self) -> _Version:
         """Numbers have no gaps, so the latest is found in doubling steps from the last one seen."""

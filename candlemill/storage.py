@@ -127,25 +127,28 @@ class Folder:
         return self._fs.globStatus(self._path_class(full_pattern)) or []
 
 
-class ScratchFolder(Folder):
-    """A folder that is created here, under a random name, and is the only kind that is ever removed.
+class OwnFolder(Folder):
+    """A new folder under a random name that is drawn here. No other kind is ever removed."""
 
-    It goes at the end of its ``with`` block or, without one, when the application ends.
-    """
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, join_path(parent, f"{label}{uuid.uuid4().hex}"))
+
+    def discard(self, key: str = "") -> None:
+        """Remove the folder, or ``key`` within it."""
+        self._fs.delete(self._locate(key), True)
+        self._fs.cancelDeleteOnExit(self._locate(key))
+
+
+class ScratchFolder(OwnFolder):
+    """A folder that goes at the end of its ``with`` block or, without one, when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
-        super().__init__(spark, join_path(parent, f"scratch-{uuid.uuid4().hex}"))
-        self._location = self._locate("")
-        self._fs.mkdirs(self._location)
-        self._fs.deleteOnExit(self._location)
+        super().__init__(spark, parent, "scratch-")
+        self.make()
+        self._fs.deleteOnExit(self._locate(""))
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_error: object) -> None:
         self.discard()
-
-    def discard(self) -> None:
-        """Remove the folder now."""
-        self._fs.delete(self._location, True)
-        self._fs.cancelDeleteOnExit(self._location)

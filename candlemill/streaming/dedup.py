@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.model import LIVE_BAR
 from candlemill.operators.relational import join_null_safe
 from candlemill.runtime import new_scratch, store_in
 from candlemill.sinks.versioned import days_of
 from candlemill.streaming.job import TableJob
 
-_SCHEMA = """isin string, mnemonic string, security_desc string, security_type string, currency string,
-    security_id bigint, trade_date date, bar_time string, start_price double, end_price double,
-    min_price double, max_price double, traded_volume bigint, number_of_trades bigint"""
-
 _BOOK_MINUTE = ("security_id", "trade_date", "bar_time")
 
 
@@ -24,7 +21,7 @@ class BarDedup(TableJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._bars = self.add_table("bars", _SCHEMA, "trade_date")
+        self._bars = self.add_table("bars", LIVE_BAR, "trade_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self._bars.schema.names)

@@ -18,9 +18,11 @@ from candlemill.sources.tables import live_bars, read_table
 from candlemill.upkeep import archive, history, instruments
 from candlemill.upkeep.bar_table import BarTable
 from candlemill.upkeep.report_table import ReportTable
+from candlemill.upkeep.retention import BarStore
 from candlemill.upkeep.running_report import RunningReport, monthly_increments
 
 END_OF_FIRST_LOAD = datetime(2022, 6, 1)
+RETENTION_CUT = datetime(2022, 6, 22)
 
 
 def csv_to_parquet_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +84,18 @@ def bar_corrections_merge(spark: SparkSession, data_dir: str, cut: datetime = EN
     return table.read()
 
 
+def bar_retention(
+    spark: SparkSession, data_dir: str, cut: datetime = RETENTION_CUT, first_date: date = FIRST_DATE
+) -> DataFrame:
+    """Expire the days before ``cut``, then again after the later arrivals, and rebuild the report from what is left."""
+    bars, bar_store = live_bars(spark, data_dir), BarStore(spark, new_workspace(spark, "bars"))
+    is_early = F.col("received_at") < timestamp_literal(cut)
+    for load_id, part in (("first-load", is_early), ("second-load", ~is_early)):
+        bar_store.add(bars.where(part), load_id)
+        bar_store.expire(cut.date())
+    return bar_store.report(first_date)
+
+
 def instrument_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated versions of each order book's ISIN and ticker."""
     return instruments.book_history(live_bars(spark, data_dir))

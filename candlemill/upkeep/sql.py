@@ -111,3 +111,9 @@ FROM (SELECT lineage_id, trade_date, last(isin ORDER BY moment, end_price, isin)
              last(end_price ORDER BY moment, end_price) AS close_price,
              sum(traded_volume)::BIGINT AS volume
       FROM ({USABLE_BARS}) JOIN ({INSTRUMENT_LINEAGE}) USING (isin) GROUP BY lineage_id, trade_date)"""
+
+BAR_RETENTION = f"""
+SELECT * FROM ({DAILY_REPORT}) JOIN (
+    SELECT isin, trade_date, count(*) FILTER (trade_date < DATE '2022-06-22') AS expired_bars,
+           count(*) FILTER (trade_date >= DATE '2022-06-22') AS kept_bars
+    FROM minute_bars WHERE {IS_COMPLETE} GROUP BY ALL) USING (isin, trade_date)"""

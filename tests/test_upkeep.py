@@ -10,10 +10,12 @@ from candlemill.sources.csv_files import CsvFiles
 from candlemill.sources.deliveries import parse_deliveries
 from candlemill.sources.listing import list_files
 from candlemill.sources.tables import live_bars
+from candlemill.storage import Folder
 from candlemill.upkeep.archive import archive_deliveries
 from candlemill.upkeep.bar_table import BarTable
 from candlemill.upkeep.instruments import book_history
 from candlemill.upkeep.report_table import ReportTable
+from candlemill.upkeep.retention import BarStore
 from candlemill.upkeep.running_report import RunningReport
 from tests.builders import HEADER, april, at, bar, bar_table, csv_line, write_files
 from tests.compare import assert_same_rows, rows_of
@@ -69,6 +71,32 @@ def test_an_older_version_does_not_undo_a_correction(spark, tmp_path):
     assert len(list(tmp_path.glob("data/*/trade_date=2022-04-05"))) == 1
 
 
+def test_an_expiry_deletes_old_bars_once_and_spares_other_days(spark, tmp_path, monkeypatch):
+    store = BarStore(spark, str(tmp_path))
+    store.add(bar_table(spark, [bar(), bar(mnemonic=None), bar("A", april(5), "09:00", 12.0), bar(trade_date=None)]), "a")
+    spared = {path for path in store.table.read().inputFiles() if "2022-04-04" not in path}
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "create", lambda *_: None)
+        store.expire(april(5))
+    store.expire(april(5))
+    store.add(bar_table(spark, [bar("A", april(4), "08:00", 8.0)]), "late")
+    for _ in range(2):
+        store.expire(april(5))
+
+    assert rows_of(store.report(), "expired_bars", "kept_bars", CHANGE) == [(0, 1, 50.0), (2, 0, None)]
+    assert spared < set(store.table.read().inputFiles())
+    on_disk = spark.read.parquet(str(tmp_path / "data"))
+    assert rows_of(on_disk.where("summary IS NULL"), "trade_date") == [(april(5),), (None,)]
+
+
+def test_an_expiry_only_lists_the_files_of_an_earlier_run(spark, tmp_path):
+    BarStore(spark, str(tmp_path)).add(bar_table(spark, [bar()]), "a")
+    later_run = BarStore(spark, str(tmp_path))
+    later_run.expire(april(5))
+    assert rows_of(later_run.report(), "expired_bars", "kept_bars") == [(1, 0)]
+    assert len(later_run.table.unused_folders()) == 1
+
+
 def test_converting_again_gives_the_same_archive(spark, tmp_path):
     files = {"2022-04-05/09.csv": [HEADER, csv_line("A", april(4)), csv_line("B", april(5)), "C,T,NA"]}
     listing = list_files(spark, write_files(tmp_path / "in", files))
