@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.analytics import indicators, market, prices, resampling, risk, similarity, sketches, volumes
+from candlemill.analytics import indicators, market, portfolios, prices, resampling, risk, similarity, sketches, volumes
 from candlemill.defaults import FIRST_DATE
 from candlemill.operators.report import trim_lookback
 from candlemill.runtime import new_workspace
@@ -32,6 +32,16 @@ def unexplained_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.unexplained_jumps(adjusted_closes(spark, data_dir))
 
 
+def breakout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each position of buying twenty-day highs and selling ten-day lows, with its return after costs."""
+    return portfolios.breakout_positions(adjusted_closes(spark, data_dir))
+
+
+def portfolio_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market portfolio's daily 95% value at risk and expected shortfall, tested on the next day."""
+    return portfolios.value_at_risk(adjusted_closes(spark, data_dir), read_table(spark, data_dir, "market_calendar"))
+
+
 def calendar_filled_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A close for every instrument on every trading day between its first and last trade."""
     return prices.fill_trading_days(live_bars(spark, data_dir), read_table(spark, data_dir, "market_calendar"))

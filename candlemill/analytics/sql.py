@@ -257,3 +257,37 @@ reach(isin, other) AS (
 SELECT isin, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size,
        (SELECT count(*) FROM links WHERE isin_a = isin) AS direct_links
 FROM (SELECT isin, min(other) AS cluster_id FROM reach GROUP BY isin)"""
+
+BREAKOUT_BACKTEST = f"""
+WITH days AS (
+    SELECT isin, trade_date, adjusted_close AS price, row_number() OVER ({BY_DAY}) AS day_no,
+           max(adjusted_close) OVER ({BY_DAY} ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS high,
+           min(adjusted_close) OVER ({BY_DAY} ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS low
+    FROM ({ADJUSTED_CLOSES})),
+sells AS (SELECT isin, day_no AS sell_no FROM days WHERE day_no > 10 AND low - price > 1e-9 * low),
+buys AS (
+    SELECT days.isin, day_no, min(sell_no) + 1 AS exit_no
+    FROM days LEFT JOIN sells ON sells.isin = days.isin AND sell_no > day_no
+    WHERE day_no > 20 AND price - high > 1e-9 * price GROUP BY ALL),
+positions AS (SELECT isin, min(day_no) + 1 AS entry_no, exit_no FROM buys GROUP BY ALL),
+last_prices AS (SELECT isin, arg_max(price, day_no) AS last_price FROM days GROUP BY ALL)
+SELECT p.isin, bought.trade_date AS entry_date, bought.price AS entry_price, sold.trade_date AS exit_date,
+       coalesce(sold.price, last_price) AS exit_price, exit_price * 0.999 / (entry_price * 1.001) - 1 AS net_return
+FROM positions AS p JOIN last_prices USING (isin)
+JOIN days AS bought ON bought.isin = p.isin AND bought.day_no = entry_no
+LEFT JOIN days AS sold ON sold.isin = p.isin AND sold.day_no = exit_no"""
+
+PORTFOLIO_VALUE_AT_RISK = f"""
+WITH held AS (
+    SELECT isin, trade_date, adjusted_return, dense_rank() OVER (ORDER BY trade_date) AS day_no
+    FROM ({ADJUSTED_CLOSES}) JOIN market_calendar ON calendar_date = trade_date AND is_trading_day),
+losses AS (
+    SELECT h.trade_date, h.day_no, ahead, count(*) AS instruments, -avg(coalesce(s.adjusted_return, 0)) AS loss
+    FROM (SELECT *, unnest(range(-39, 2)) AS ahead FROM held WHERE day_no > 40) AS h
+    LEFT JOIN held AS s ON s.isin = h.isin AND s.day_no = h.day_no + ahead
+    WHERE h.day_no + ahead <= (SELECT max(day_no) FROM held) GROUP BY ALL)
+SELECT trade_date, instruments, worst[3] AS value_at_risk, (worst[1] + worst[2]) / 2 AS expected_shortfall,
+       next_loss, next_loss - worst[3] > 1e-9 AS breached
+FROM (SELECT trade_date, instruments, list(loss ORDER BY loss DESC) FILTER (ahead < 1) AS worst,
+             max(loss) FILTER (ahead = 1) AS next_loss
+      FROM losses GROUP BY ALL)"""
