@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta
+from itertools import accumulate
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +65,16 @@ def bar(isin: str = "A", day: date = date(2022, 4, 4), time: str = "09:00", pric
     }
 
 
+def closes(isin: str, prices: Iterable[float]) -> list[dict]:
+    """One bar per weekday from the fourth of April on."""
+    return [bar(isin, day, "09:00", float(price)) for day, price in zip(weekdays(99, april(4)), prices)]
+
+
+def compounded(isin: str, returns: Iterable[float]) -> list[dict]:
+    """Daily closes that start at 64 and then have these returns."""
+    return closes(isin, accumulate(returns, lambda price, change: price * (1 + change), initial=64))
+
+
 def bar_table(spark: SparkSession, bars: Iterable[dict]) -> DataFrame:
     """Bars as a table in the live feed's schema."""
     return local_table(spark, [tuple(row.values()) for row in bars], BAR_SCHEMA)

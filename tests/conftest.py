@@ -1,11 +1,11 @@
 """One Spark session and three data sets, shared by all tests."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.runtime import build_session
 from tests.odd_market import odd_tables, write_market
@@ -47,6 +47,16 @@ def empty_market(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
     return write_market(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def run_on(spark: SparkSession, tmp_path: Path) -> Callable[..., DataFrame]:
+    """A function that runs a query on a data set of the given bars and other tables."""
+
+    def run(query: Callable, bars: Iterable[dict] = (), **tables: list[tuple]) -> DataFrame:
+        return query(spark, write_market(tmp_path, {"minute_bars": [tuple(row.values()) for row in bars], **tables}))
+
+    return run
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """A function that changes a setting of the session until the end of the test."""
