@@ -91,7 +91,9 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_batches([_to_batch(rows, to_arrow_schema(struct))]), struct)
 
 
-def flat_map(rows: DataFrame, expand: Callable[..., Iterable[Sequence]], schema: str, batch_rows: int = 4096) -> DataFrame:
+def flat_map(
+    rows: DataFrame, expand: Callable[..., Iterable[Sequence]], schema: str, batch_rows: int = 4096
+) -> DataFrame:
     """The rows that ``expand`` makes from each row's values. For rows that stand for files, not for bars."""
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)

@@ -4,18 +4,24 @@
 the file jobs run again on exactly what was delivered, in the order in which it arrived.
 """
 
-import re
-from collections import deque
+import codecs
+import posixpath
+import uuid
+from collections.abc import Iterator
 from datetime import datetime
+from functools import partial
+from itertools import groupby, pairwise
 from typing import Self
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.functions.dates import timestamp_literal
 from candlemill.runtime import new_scratch
-from candlemill.sources.listing import list_files
+from candlemill.sources.listing import list_files, locate
 from candlemill.sources.tables import read_table
-from candlemill.storage import Folder
 
 
 def captured_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,23 +33,20 @@ def captured_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class FeedReplay:
-    """Writes captured files byte for byte, and then lets them arrive in the folder ``path``.
+    """Lets captured files arrive, byte for byte, in the folder ``path``.
 
-    Executors write the files; a file's lines stream through a sort that can spill. Delivering is
-    a rename, so a reader never sees part of a file. The files lie in a scratch folder; if no lazy
-    result still needs them, a ``with`` block frees their space early.
+    Executors write the files; a file's lines stream through a sort that can spill. Each is written
+    aside and then renamed, so neither a reader nor a repeated task sees part of one. A character
+    that its charset lacks becomes ``?``. The files lie in a scratch folder; if no lazy result still
+    needs them, a ``with`` block frees their space early.
     """
 
     def __init__(self, files: DataFrame, lines: DataFrame) -> None:
-        spark = files.sparkSession
-        self._scratch = new_scratch(spark)
+        self._scratch = new_scratch(files.sparkSession)
         self.path = self._scratch.path("deliveries")
-        self._inbox = Folder(spark, self.path)
-        self._dialects = files.selectExpr("object_key", "charset_name AS charset", "field_sep AS separator")
-        schedule = files.selectExpr("last_modified", "file_id", "object_key", "header_line IS NULL AS is_empty")
-        self._waiting = deque(sorted(schedule.collect()))
-        self._inbox.make()
-        self._written = _write_files(files, lines, Folder(spark, self._scratch.path("undelivered")))
+        self._files = self._waiting = files
+        self._lines = lines
+        self._scratch.make("deliveries")
 
     def __enter__(self) -> Self:
         return self
@@ -58,24 +61,29 @@ class FeedReplay:
 
     def listing(self) -> DataFrame:
         """The delivered files, each with the ``charset`` and ``separator`` that the capture notes."""
-        return list_files(self._dialects.sparkSession, self.path).join(self._dialects, "object_key")
+        dialects = self._files.selectExpr("object_key", "charset_name AS charset", "field_sep AS separator")
+        return list_files(dialects.sparkSession, self.path).join(dialects, "object_key")
 
     def arrival_cuts(self, waves: int) -> list[datetime]:
         """Moments that split the waiting files into at most ``waves`` similar deliveries."""
-        arrivals = [file.last_modified for file in self._waiting]
-        places = {(len(arrivals) - 1) * wave // waves for wave in range(1, waves + 1)}
-        return sorted({arrivals[place] for place in places}) if arrivals else []
+        shares = [wave / waves for wave in range(1, waves + 1)]
+        return sorted(set(self._waiting.agg(F.percentile_approx("last_modified", shares)).first()[0] or []))
 
     def deliver(self, until: datetime = datetime.max) -> Self:
         """Put the files that had arrived by ``until`` under their keys."""
-        moves = {}
-        while self._waiting and self._waiting[0].last_modified <= until:
-            file = self._waiting.popleft()
-            if file.is_empty:
-                self._inbox.create(file.object_key, "")
-            else:
-                moves[self._written[file.file_id]] = file.object_key
-        self._inbox.move_in(moves)
+        is_due = F.col("last_modified") <= timestamp_literal(until)
+        due, self._waiting = self._waiting.where(is_due), self._waiting.where(~is_due)
+        file = ["file_id", "object_key", "charset_name"]
+        headers = due.select(*file, F.col("header_line").alias("line_text"))
+        bodies = self._lines.join(due.where(F.col("header_line").isNotNull()).select(*file), "file_id")
+        # A file needs one writer. Ranges hold similar numbers of lines, so a large file gets a task to itself.
+        ordered = (
+            headers.unionByName(bodies, allowMissingColumns=True)
+            .repartitionByRange("file_id")
+            .sortWithinPartitions("file_id", F.asc_nulls_first("line_id"))
+            .select(*file, F.coalesce(F.concat("line_text", F.lit("\n")), F.lit("")).alias("text"))
+        )
+        ordered.mapInArrow(partial(_write_files, self._scratch.root, self.path), "object_key string").count()
         return self
 
 
@@ -83,25 +91,21 @@ def _read_capture(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return read_table(spark, data_dir, "feed_files"), read_table(spark, data_dir, "feed_lines")
 
 
-def _write_files(files: DataFrame, lines: DataFrame, outbox: Folder) -> dict[int, str]:
-    """Write each file that has a header, and return the paths by ``file_id``.
-
-    A file needs one writer. Ranges hold similar numbers of lines, so a large file gets a task to itself.
-    """
-    files = files.where(F.col("header_line").isNotNull())
-    headers = files.select("file_id", "charset_name", F.col("header_line").alias("line_text"))
-    bodies = lines.join(files.select("file_id", "charset_name"), "file_id")
-    # The text writer passes bytes on unchecked, which is how each file gets its own charset.
-    encoded = F.when(F.col("charset_name") == "utf-8", F.col("line_text")).otherwise(
-        F.expr("cast(encode(line_text, charset_name) AS string)")
-    )
-    (
-        headers.unionByName(bodies, allowMissingColumns=True)
-        .repartitionByRange("file_id")
-        .sortWithinPartitions("file_id", F.asc_nulls_first("line_id"))
-        .select("file_id", encoded.alias("value"))
-        .write.partitionBy("file_id")
-        .options(maxRecordsPerFile=0, compression="none")
-        .text(outbox.root)
-    )
-    return {int(re.split("[=/]", key)[1]): outbox.path(key) for key in outbox.find("file_id=*/part-*")}
+def _write_files(drafts: str, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (key, charset), runs in groupby(_runs_of_one_file(batches), lambda run: run[0]):
+        (store, draft), (_, target) = locate(f"{drafts}/{uuid.uuid4().hex}"), locate(f"{folder}/{key}")
+        if ".." in key.split("/"):
+            raise ValueError(f"the key {key} leaves {folder}")
+        encoder = codecs.getincrementalencoder(charset)("replace")
+        with store.open_output_stream(draft) as stream:
+            stream.writelines(encoder.encode(text) for _, text in runs if text)
+        store.create_dir(posixpath.dirname(target))
+        store.move(draft, target)
+        yield pa.record_batch({"object_key": [key]})
+
+
+def _runs_of_one_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, str], str]]:
+    for batch in batches:
+        for first, end in pairwise([0, *pc.run_end_encode(batch["file_id"]).run_ends.to_pylist()]):
+            file = batch["object_key"][first].as_py(), batch["charset_name"][first].as_py()
+            yield file, "".join(batch["text"][first:end].to_pylist())

@@ -155,7 +155,7 @@ class CsvFiles:
         spark, strict = self._files.sparkSession, self._strict
         step = split_bytes(spark, self._total_bytes)
         tasks = max(-(-self._total_bytes // step), 1)
-        details = [(layout.header, layout.separator, number, len(layout.names)) for number, layout in enumerate(layouts)]
+        details = [(layout.header, layout.separator, no, len(layout.names)) for no, layout in enumerate(layouts)]
         numbers = local_table(spark, details, "header string, separator string, layout_no int, width int")
 
         size, first_cut = F.col("size_bytes"), F.col("header_end") + step

@@ -7,20 +7,13 @@ credentials of Spark's own readers and writers.
 import posixpath
 import re
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 from contextlib import closing
-from functools import cache, cached_property, partial
-from typing import Self, TypeVar
+from functools import cache, partial
+from typing import Self
 
 from pyspark.sql import SparkSession
 
-_Item = TypeVar("_Item")
-_Answer = TypeVar("_Answer")
-
-# Object stores answer slowly but take many requests at once.
-_CONCURRENT_REQUESTS = 8
-
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -34,14 +27,6 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def concurrently(request: Callable[[_Item], _Answer], items: Collection[_Item]) -> list[_Answer]:
-    """Make one storage request per item, several at a time, and return the answers in order."""
-    if len(items) < _CONCURRENT_REQUESTS:
-        return list(map(request, items))
-    with ThreadPoolExecutor(_CONCURRENT_REQUESTS) as pool:
-        return list(pool.map(request, items))
-
-
 class Folder:
     """A folder, present or not, whose content is addressed by relative keys."""
 
@@ -97,24 +82,16 @@ class Folder:
         if self.exists(key):
             raise FileExistsError(self.path(key))
         draft = f"_draft-{uuid.uuid4().hex}"
-        with closing(self._plain_fs.create(self._locate(draft), False)) as stream:
+        with closing(self._fs.create(self._locate(draft), False)) as stream:
             stream.write(text.encode())
         self.move_in({self.path(draft): key})
 
     def move_in(self, keys_by_path: Mapping[str, str]) -> None:
         """Rename files or folders of the same file system to unused keys."""
-
-        def move(path: str) -> None:
-            if not self._plain_fs.rename(self._path_class(path), self._locate(keys_by_path[path])):
-                raise OSError(f"cannot move {path} to {self.path(keys_by_path[path])}")
-
-        concurrently(self.make, set(map(posixpath.dirname, keys_by_path.values())))
-        concurrently(move, keys_by_path)
-
-    @cached_property
-    def _plain_fs(self):
-        """The file system without a local disk's checksum files, whose names cannot hold a colon."""
-        return self._fs.getRawFileSystem() if self.root.startswith("file:") else self._fs
+        for path, key in keys_by_path.items():
+            self.make(posixpath.dirname(key))
+            if not self._fs.rename(self._path_class(path), self._locate(key)):
+                raise OSError(f"cannot move {path} to {self.path(key)}")
 
     def _locate(self, key: str):
         return self._path_class(self.path(key))

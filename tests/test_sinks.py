@@ -95,7 +95,8 @@ def test_readers_take_the_latest_complete_report(spark, tmp_path, file_format, s
 
 def test_single_files_of_an_earlier_installation_are_read_by_position(spark, tmp_path):
     write_files(tmp_path, {"daily_20220405_120000csv": ["Date,volume_%", "2022-04-04,40.0", "2022-04-05,1"]})
-    series, report = ReportSeries(f"{tmp_path}/daily_", "csv"), local_table(spark, [(april(5), 2)], "day date, volume long")
+    series = ReportSeries(f"{tmp_path}/daily_", "csv")
+    report = local_table(spark, [(april(5), 2)], "day date, volume long")
     series.publish(report, NOON)
     assert rows_of(series.read_current(spark, report.schema, ["day"])) == [(april(4), 40), (april(5), 2)]
 

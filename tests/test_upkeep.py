@@ -73,7 +73,8 @@ def test_an_older_version_does_not_undo_a_correction(spark, tmp_path):
 
 def test_an_expiry_deletes_old_bars_once_and_spares_other_days(spark, tmp_path, monkeypatch):
     store = BarStore(spark, str(tmp_path))
-    store.add(bar_table(spark, [bar(), bar(mnemonic=None), bar("A", april(5), "09:00", 12.0), bar(trade_date=None)]), "a")
+    bars = [bar(), bar(mnemonic=None), bar("A", april(5), "09:00", 12.0), bar(trade_date=None)]
+    store.add(bar_table(spark, bars), "a")
     spared = {path for path in store.table.read().inputFiles() if "2022-04-04" not in path}
     with monkeypatch.context() as patch:
         patch.setattr(Folder, "create", lambda *_: None)

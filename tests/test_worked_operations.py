@@ -58,7 +58,8 @@ def test_null_against_a_value_is_a_restatement_but_nan_against_nan_is_not(run_on
 def test_only_missing_changes_are_repaired(run_on):
     days = [(1, 8.0, None), (4, 10.0, math.nan), (5, 0.0, 7.0), (6, 0.0, None), (7, 3.0, None)]
     repaired = run_on(upkeep.report_change_repair, report_history=[published("a", NOON, *day) for day in days])
-    assert [row[4:] for row in rows_of(repaired)] == [(None, False), (25, True), (7, False), (None, False), (math.inf, True)]
+    changes = [row[4:] for row in rows_of(repaired)]
+    assert changes == [(None, False), (25, True), (7, False), (None, False), (math.inf, True)]
 
 
 def test_a_lineage_follows_chains_of_books_but_not_null_ones(run_on):
@@ -78,8 +79,8 @@ def test_closes_carry_on_across_a_change_of_isin(run_on):
 
 
 def test_an_instrument_is_lost_only_with_all_its_bars(run_on):
-    bars = [bar(mnemonic=""), bar(min_price=math.nan), bar("B", mnemonic=None, traded_volume=None), bar(trade_date=None)]
-    assert rows_of(run_on(quality.incomplete_bar_audit, bars)) == [
+    bars = [bar(mnemonic=""), bar(min_price=math.nan), bar("B", mnemonic=None, traded_volume=None)]
+    assert rows_of(run_on(quality.incomplete_bar_audit, [*bars, bar(trade_date=None)])) == [
         (april(4), 3, 2, 0, 1, 0, 1, 1, 100, 1),
         (None, 1, 1, 0, 0, 0, 0, 0, 100, 1),
     ]
@@ -145,12 +146,16 @@ def test_each_audit_status(run_on):
 
 def week_of_files():
     """Wednesday the sixth, whose second file comes after a run at noon, then Friday and Monday."""
-    bars = [(6, "09:00", 8.0), (6, "14:00", 9.0), (8, "09:00", 10.0), (11, "09:00", 12.0)]
-    return feed(*((f"{april(d)}/{t[:2]}.csv", at(april(d), t), HEADER, [csv_line("A", april(d), t, p)]) for d, t, p in bars))
+
+    def one_bar(day, time, price):
+        return f"{april(day)}/{time[:2]}.csv", at(april(day), time), HEADER, [csv_line("A", april(day), time, price)]
+
+    return feed(one_bar(6, "09:00", 8), one_bar(6, "14:00", 9), one_bar(8, "09:00", 10), one_bar(11, "09:00", 12))
 
 
 def test_a_scheduled_run_seals_its_own_day_and_looks_back_one_day(run_on):
-    assert rows_of(run_on(plans.scheduled_runs, **week_of_files()), "run_stamp", "Date", "closing_price_eur", CHANGE) == [
+    reports = run_on(plans.scheduled_runs, **week_of_files())
+    assert rows_of(reports, "run_stamp", "Date", "closing_price_eur", CHANGE) == [
         ("20220406_123000", april(6), 8, None),
         ("20220410_180000", april(8), 10, 25),
         ("20220419_180000", april(11), 12, None),
@@ -167,8 +172,8 @@ def test_runs_through_yesterday_miss_no_afternoon_and_reach_over_the_weekend(run
 
 
 def test_a_column_that_only_some_files_have_is_no_typo(run_on):
-    line = csv_line("A", april(4))
-    files = feed(("2022-04-04/a", NOON, HEADER, [line]), ("2022-04-04/b", NOON, f"{HEADER},TradingPhase", [f"{line},x"]))
+    line, wider = csv_line("A", april(4)), f"{HEADER},TradingPhase"
+    files = feed(("2022-04-04/a", NOON, HEADER, [line]), ("2022-04-04/b", NOON, wider, [f"{line},x"]))
     assert rows_of(run_on(plans.source_column_guard, **files)) == [
         ("Mnemonik", "rejected", 0, 0, 0),
         ("TradingPhase", "completed", 1, 100, 34),
