@@ -19,6 +19,8 @@ TABLES = (
     "corporate_actions",
     "market_calendar",
     "fx_rates",
+    "documents",
+    "embeddings",
 )
 
 
