@@ -14,7 +14,8 @@ LANGUAGES = list(SYLLABLES)
 @pytest.fixture(scope="module")
 def examples(spark):
     rows = [(lang, prose(seed, 100, lang)) for seed, lang in enumerate(LANGUAGES * 30)]
-    return local_table(spark, [*rows, (None, "words"), ("aa", None), ("aa", ""), ("dd", "123")], "lang string, text string")
+    rows += [(None, "words"), ("aa", None), ("aa", ""), ("dd", "123")]
+    return local_table(spark, rows, "lang string, text string")
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +38,8 @@ def test_the_whole_text_counts(spark, model):
 
 
 def test_no_letters_and_narrow_margins_are_rejected(spark, model):
-    docs = with_clashing(documents(spark, [None, "", "12 … 🙂", "ελληνικά γράμματα"] * 2, [0, 1, 2, None] * 2), "Score")
+    texts = [None, "", "12 … 🙂", "ελληνικά γράμματα"]
+    docs = with_clashing(documents(spark, texts * 2, [0, 1, 2, None] * 2), "Score")
     identified = model.identify(docs)
     assert_passed_through(identified)
     verdicts = [(row.lang_pred, row.score, row.rejected) for row in by_id(identified)]

@@ -76,10 +76,12 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
         words = re.findall(r"\w+", text)
         return Counter([*words, *pairwise(words)])
 
+    def idf(term):
+        users = {name for name, wording in templates if term in frequencies(wording)}
+        return math.log(3 / len(users)) if users else 1
+
     def vector(text):
-        users = {term: {name for name, wording in templates if term in frequencies(wording)} for term in frequencies(text)}
-        idf = {term: math.log(3 / len(names)) if names else 1 for term, names in users.items()}
-        return Counter({term: (1 + math.log(count)) * idf[term] for term, count in frequencies(text).items()})
+        return Counter({term: (1 + math.log(count)) * idf(term) for term, count in frequencies(text).items()})
 
     own, other = vector(notice), vector(templates[0][1])
     cosine = sum(own[term] * other[term] for term in own) / math.hypot(*own.values()) / math.hypot(*other.values())

@@ -26,9 +26,10 @@ def assert_matches_brute_force(result, width):
 
 
 def test_the_sketch_passes_every_repeated_key_and_few_others(spark):
-    numbers = spark.range(60_000, numPartitions=5).union(spark.range(0, 60_000, 20)).union(spark.range(9000).select(F.lit(7)))
+    numbers = spark.range(60_000, numPartitions=5).union(spark.range(0, 60_000, 20))
+    keyed = numbers.union(spark.range(9000).select(F.lit(7))).withColumn("key", F.xxhash64("id"))
     with Workspace(spark) as space:
-        passed = {row.id for row in estimated_repeated(space, numbers.withColumn("key", F.xxhash64("id")), "key").collect()}
+        passed = {row.id for row in estimated_repeated(space, keyed, "key").collect()}
     repeated = {7, *range(0, 60_000, 20)}
     assert repeated <= passed
     assert len(passed - repeated) < 0.02 * 60_000

@@ -36,15 +36,19 @@ def tokenizer(spark):
     return PieceTokenizer(spark)
 
 
+def spelled(model, piece):
+    known = model.piece_to_id(piece)
+    return [known] if known else [model.piece_to_id(f"<0x{byte:02X}>") for byte in piece.encode()]
+
+
 def plain_agenda(model, text, key, dropout):
     """Take the best candidate of the whole text, again and again."""
     pieces, skipped = list(enumerate(f" {text}".replace(" ", "▁"))), set()
     while True:
         joined = [(at, model.piece_to_id(left + right)) for (at, left), (_, right) in zip(pieces, pieces[1:])]
-        agenda = [(-model.get_score(piece), n) for n, (at, piece) in enumerate(joined) if piece and (at, piece) not in skipped]
+        agenda = [(-model.get_score(pair[1]), n) for n, pair in enumerate(joined) if pair[1] and pair not in skipped]
         if not agenda:
-            spelled = ([piece] if model.piece_to_id(piece) else [f"<0x{b:02X}>" for b in piece.encode()] for _, piece in pieces)
-            return [model.piece_to_id(piece) for some in spelled for piece in some]
+            return [number for _, piece in pieces for number in spelled(model, piece)]
         _, best = min(agenda)
         at, piece = joined[best]
         draw = mix(np.array([((key + at) * int(ODD_MULTIPLIER) + piece) % 2**64], np.uint64))[0]
@@ -72,7 +76,7 @@ def test_dropout_equals_a_plain_agenda(spark, tokenizer, model, dropout):
 
 
 def test_every_text_comes_back_exactly(spark, tokenizer):
-    texts = [*TEXTS, *ODD_TEXTS, "▁marks▁ ▁", "﻿�\U0010ffff", prose(1, 300_000)]
+    texts = [*TEXTS, *ODD_TEXTS, "▁marks▁ ▁", "\ufeff\ufffd\U0010ffff", prose(1, 300_000)]
     docs = with_clashing(documents(spark, texts))
     decoded = docs.withColumn("back", tokenizer.decode(tokenizer.encode("text", "doc_id", 0.3)))
     assert [row.back for row in by_id(decoded)] == texts
@@ -91,13 +95,15 @@ def test_segmentations_vary_with_seed_and_key_only(spark, tokenizer):
 
 def test_decoding_tolerates_any_ids(spark, tokenizer, model):
     word, broken = model.encode("word"), model.piece_to_id("<0xC3>")
-    lists = local_table(spark, enumerate([[1, *word, None, -4, 10**9, 2], [broken], [], None]), "doc_id int, ids array<int>")
-    assert [row[1] for row in by_id(lists.select("doc_id", tokenizer.decode("ids")))] == ["word", "�", "", None]
+    ids = [[1, *word, None, -4, 10**9, 2], [broken], [], None]
+    lists = local_table(spark, enumerate(ids), "doc_id int, ids array<int>")
+    assert [row[1] for row in by_id(lists.select("doc_id", tokenizer.decode("ids")))] == ["word", "\ufffd", "", None]
 
 
 @pytest.mark.parametrize("texts", [[], [None], [""]])
 def test_nothing_to_encode(spark, tokenizer, texts):
-    results = documents(spark, texts).select(tokenizer.decode(tokenizer.encode("text", "doc_id")), tokenizer.count("text"))
+    round_trip = tokenizer.decode(tokenizer.encode("text", "doc_id"))
+    results = documents(spark, texts).select(round_trip, tokenizer.count("text"))
     assert [tuple(row) for row in results.collect()] == [(text, 0) for text in texts]
 
 

@@ -43,7 +43,12 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
         assert_passed_through(kept)
         dropped[name] = [row.doc_id for row in by_id(docs.select("doc_id").exceptAll(kept.select("doc_id")))]
         docs = kept
-    assert dropped == {"language_id": [100, 101, 102], "toxicity": [110], "near_dedup": [120, 121], "substring_dedup": []}
+    assert dropped == {
+        "language_id": [100, 101, 102],
+        "toxicity": [110],
+        "near_dedup": [120, 121],
+        "substring_dedup": [],
+    }
 
     expected = {doc_id: text for doc_id, text, _ in CLEAN + PLANTED} | {131: f"two {prose(131, 100_000)}"}
     rows = docs.collect()

@@ -1,14 +1,11 @@
 """The ready-made corpus queries on the shared data set: against SQL, or by held-out accuracy."""
 
-from pathlib import Path
-
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from candlemill.llm import queries, sql
 from candlemill.sources.tables import read_table
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize(
@@ -21,10 +18,7 @@ from tests.compare import assert_same_rows
     ids=["passages", "vectors", "near copies"],
 )
 def test_queries_equal_their_sql(spark, sample_market, query, statement):
-    with duckdb.connect() as connection:
-        for table in ("documents", "embeddings"):
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{Path(sample_market, table)}.parquet'")
-        assert_same_rows(query(spark, sample_market), connection.sql(statement).to_arrow_table())
+    assert_same_rows(query(spark, sample_market), run_sql(statement, sample_market))
 
 
 def held_out_share(spark, data_dir, query, table, condition):

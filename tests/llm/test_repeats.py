@@ -35,8 +35,9 @@ def test_ranks_order_suffixes_to_the_given_depth(spark, depth):
     draw = random.Random(depth)
     texts = [draw.choices([-5, 0, 7], k=draw.randint(1, 40)) for _ in range(12)] + [[7] * 45, [0, 7] * 20, [0, 7] * 20]
     rows = [(number, at, symbol) for number, text in enumerate(texts) for at, symbol in enumerate(text)]
+    symbols = local_table(spark, rows, "text_no long, position int, symbol long")
     with Workspace(spark) as space:
-        ranks = suffix_ranks(space, local_table(spark, rows, "text_no long, position int, symbol long"), depth).collect()
+        ranks = suffix_ranks(space, symbols, depth).collect()
     ordered = sorted((texts[row.text_no][row.position :][:depth], row.rank) for row in ranks)
     assert len(ordered) == len(rows)
     assert all(rank < next_rank for (prefix, rank), (following, next_rank) in pairwise(ordered) if prefix != following)
@@ -44,17 +45,18 @@ def test_ranks_order_suffixes_to_the_given_depth(spark, depth):
 
 def test_a_repeat_needs_exactly_the_minimum_length(spark):
     passage = prose(0, 400)
-    texts = [f"{mark}{passage[first : first + length]}{mark}" for first, length in ((0, 399), (900, 400)) for mark in "<>"]
+    texts = [f"{mark}{shared}{mark}" for shared in (passage[:399], passage[900:1300]) for mark in "<>"]
     assert [row.n_removed for row in by_id(remove_repeats(documents(spark, texts)))] == [0, 0, 400, 400]
 
 
 def test_copies_near_copies_passages_and_odd_texts(spark, cluster_like):
     draw, original, passage = random.Random(1), prose(1, 900), prose(2, 130, "cc")
+    excerpts = [passage[draw.randint(0, 200) : -draw.randint(1, 200)] for _ in range(40)]
     texts = [
         *ODD_TEXTS,
         *[original] * 3,
         *(edited(original, seed, 1 + seed % 12) for seed in range(25)),
-        *(prose(seed, 80) + passage[draw.randint(0, 200) : -draw.randint(1, 200)] + prose(-seed, 9) for seed in range(10, 50)),
+        *(prose(seed, 80) + excerpt + prose(-seed, 9) for seed, excerpt in enumerate(excerpts, 10)),
         prose(60, 90) * 2,
         prose(61, 30) * 9,
         "b" * 400,

@@ -29,8 +29,10 @@ def test_anchors_are_the_closed_syncmers(spark, k, s):
 
     found = with_clashing(documents(spark, texts), "position", "hash").withColumn("found", anchors("text", k, s))
     assert_passed_through(found)
-    for data, row in zip(encoded, by_id(found.withColumn("back", parse_fingerprint(fingerprint("found")))), strict=True):
-        closed = [(at, zlib.crc32(data[at : at + k])) for at in range(len(data) - k + 1) if is_closed(data[at : at + k])]
+    rows = by_id(found.withColumn("back", parse_fingerprint(fingerprint("found"))))
+    for data, row in zip(encoded, rows, strict=True):
+        kmers = (data[at : at + k] for at in range(len(data) - k + 1))
+        closed = [(at, zlib.crc32(kmer)) for at, kmer in enumerate(kmers) if is_closed(kmer)]
         assert [tuple(anchor) for anchor in row.found] == (closed or [(0, zlib.crc32(data))])
         assert row.back == row.found
 
@@ -44,7 +46,8 @@ def test_likeness_follows_the_share_in_common(spark):
 
 def test_a_moved_passage_is_located_in_both_texts(spark):
     passage, before = prose(1, 100), prose(2, 100_000, "bb")
-    rows = [(None, before + passage, "Note: " + passage + prose(3, 50, "cc"))] * 2 + [(2, "a" * 5000, "a" * 4000), (3, None, "x")]
+    rows = [(None, before + passage, "Note: " + passage + prose(3, 50, "cc"))] * 2
+    rows += [(2, "a" * 5000, "a" * 4000), (3, None, "x")]
     found = {row.pair_id: row for row in shared_passages(with_clashing(pairs(spark, rows), "hash")).collect()}
     assert set(found) == {None, 2}
     assert found[None].left_start - len(before) == found[None].right_start - len("Note: ")

@@ -47,7 +47,11 @@ def test_hit_weights_equal_a_sum_over_all_paths():
         symbols = draw.choices([symbol for symbol in grammar.alphabet if symbol != HIT], k=draw.randint(0, 12))
         paths = [(start, 1.0, ()) for start in grammar.starts]
         for symbol in symbols:
-            paths = [(a.target, w * a.weight, (*out, a.output)) for state, w, out in paths for a in grammar.arcs[state][symbol]]
+            paths = [
+                (arc.target, weight * arc.weight, (*written, arc.output))
+                for state, weight, written in paths
+                for arc in grammar.arcs[state][symbol]
+            ]
         expected = Counter()
         for state, weight, written in paths:
             if grammar.finals[state]:
