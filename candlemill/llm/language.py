@@ -51,14 +51,15 @@ class LanguageModel:
         most 256 languages are accepted, which bounds the model at 256 times ``dictionary_bytes``.
         """
         drawn = examples.select("lang", "text").dropna().withColumn("draw", F.xxhash64("text"))
-        place = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
-        chosen = drawn.select("lang", "draw").distinct().withColumn("place", place)
-        cutoffs = chosen.where(F.col("place") <= docs_per_language).groupBy("lang").agg(F.max("draw").alias("cutoff"))
-        found = cutoffs.take(_MAX_LANGUAGES + 1)
+        sizes = drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
+        found = sizes.take(_MAX_LANGUAGES + 1)
         if len(found) > _MAX_LANGUAGES:
             raise ConfigError(f"lang has more than {_MAX_LANGUAGES} values")
-        bounded = drawn.join(F.broadcast(local_table(examples.sparkSession, found, cutoffs.schema)), "lang")
-        sample = bounded.where(F.col("draw") <= F.col("cutoff")).dropDuplicates(["lang", "draw"])
+        # Thinning comes first, so the window sees about one sample's worth of even the largest language.
+        sized = drawn.join(F.broadcast(local_table(examples.sparkSession, found, sizes.schema)), "lang")
+        thinned = sized.where(F.pmod("draw", "texts") < docs_per_language).dropDuplicates(["lang", "draw"])
+        place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+        sample = thinned.withColumn("place", place).where(F.col("place") <= docs_per_language)
 
         words = F.regexp_extract_all(F.lower("text"), F.lit(rf"[\p{{L}}\p{{M}}]{{1,{_LONGEST_WORD}}}"), 0)
         counts = sample.select("lang", F.explode(F.array_distinct(words)).alias("word")).groupBy("lang", "word").count()
