@@ -61,13 +61,18 @@ def scan_licenses(
             _notices(F.col("text"), is_license_file).alias("notices"),
         )
         described = space.store(described.withColumn("file_no", F.monotonically_increasing_id()))
-        notices = described.select("file_no", F.posexplode("notices").alias("notice_no", "text"))
-        matches = _best_matches(space, notices, templates, min_similarity)
+        notices = described.select("file_no", F.explode("notices").alias("text"))
+        notices = notices.withColumn("notice", F.unhex(F.sha2("text", 256)))
+        # Most headers are copies of a few, so each wording is scored once.
+        wordings = notices.drop("file_no").dropDuplicates(["notice"])
+        verdicts = space.store(_best_matches(space, wordings, templates, min_similarity))
+        matches = notices.join(verdicts, "notice").groupBy("file_no").agg(F.min("match").alias("match"))
         judged = space.store(described.drop("notices").join(matches, "file_no", "left"))
         both = judged.join(_nearest_license_files(judged), ["repo", "folder"], "left")
 
         own, above = F.col("match"), F.col("above")
-        inherits = ~F.col("is_license_file") & above.isNotNull() & (own.isNull() | (own.reserves & ~above.match.reserves))
+        gives_way = own.isNull() | (own.reserves & ~above.match.reserves)
+        inherits = ~F.col("is_license_file") & above.isNotNull() & gives_way
         match = F.when(inherits, above.match).otherwise(own)
         origin = F.when(inherits, "inherited").when(F.col("is_license_file"), "license_file")
         origin = origin.when(own.isNotNull(), "header")
@@ -104,7 +109,7 @@ def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
 def _best_matches(
     space: Workspace, notices: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
 ) -> DataFrame:
-    """Per ``file_no``, the ``match`` that holds. Its fields are in order of precedence."""
+    """Per ``notice``, its ``match`` with the closest template. The fields are in order of precedence."""
     numbered = [(number, *template) for number, template in enumerate(templates)]
     table = local_table(notices.sparkSession, numbered, "template_no int, license string, text string").coalesce(1)
     licenses = len({license for license, _ in templates})
@@ -112,17 +117,22 @@ def _best_matches(
     weighted = _term_frequencies(table, "template_no", "license").withColumn("idf", F.log((1 + licenses) / users))
     weight = F.col("tf") * F.col("idf")
     norm = F.sqrt(F.sum(weight**2).over(Window.partitionBy("template_no")))
-    postings = space.store(weighted.select("term", "idf", "template_no", "license", weight.alias("weight"), norm.alias("norm")))
+    postings = space.store(weighted.withColumns({"weight": weight, "norm": norm}).drop("tf"))
 
-    # Spreading the passages, not their terms, keeps every sum below inside one task.
-    terms = _term_frequencies(notices.repartition("file_no"), "file_no", "notice_no")
+    terms = _term_frequencies(notices, "notice")
     known = terms.join(F.broadcast(postings.select("term", "idf").distinct()), "term", "left")
     # Names and years are in no template and say nothing, so they weigh like a fairly common term.
-    vectors = known.select("file_no", "notice_no", "term", (F.col("tf") * F.coalesce("idf", F.lit(1.0))).alias("own"))
-    own_norm = F.sqrt(F.sum(F.col("own") ** 2).over(Window.partitionBy("file_no", "notice_no")))
-    shared = vectors.withColumn("own_norm", own_norm).join(F.broadcast(postings), "term")
+    vectors = known.withColumn("own", F.col("tf") * F.coalesce("idf", F.lit(1.0)))
+    square, of_notice = F.col("own") ** 2, Window.partitionBy("notice")
+    measured = vectors.withColumns({
+        "own_norm": F.sqrt(F.sum(square).over(of_notice)),
+        "known_norm": F.sqrt(F.sum(F.when(F.col("idf").isNotNull(), square)).over(of_notice)),
+    })
+    # No cosine exceeds the ratio of these norms, which spares prose that merely mentions a licence.
+    promising = measured.where(F.col("known_norm") >= min_similarity * F.col("own_norm"))
+    shared = promising.join(F.broadcast(postings), "term")
     cosine = F.round(F.sum(F.col("own") * F.col("weight") / (F.col("own_norm") * F.col("norm"))), 9)
-    scored = shared.groupBy("file_no", "notice_no", "template_no", "license", "norm").agg(cosine.alias("similarity"))
+    scored = shared.groupBy("notice", "template_no", "license", "norm").agg(cosine.alias("similarity"))
 
     match = F.struct(
         (F.col("license") == RESERVED).alias("reserves"),
@@ -131,8 +141,7 @@ def _best_matches(
         "similarity",
     )
     closest = F.min(F.struct(-F.col("similarity"), match.alias("match")))["match"].alias("match")
-    by_notice = scored.where(F.col("similarity") >= min_similarity).groupBy("file_no", "notice_no").agg(closest)
-    return by_notice.groupBy("file_no").agg(F.min("match").alias("match"))
+    return scored.where(F.col("similarity") >= min_similarity).groupBy("notice").agg(closest)
 
 
 def _nearest_license_files(files: DataFrame) -> DataFrame:
