@@ -16,6 +16,18 @@ from candlemill.errors import ConfigError
 KMER_BYTES, SMER_BYTES = 40, 7
 
 
+def with_fingerprints(
+    docs: DataFrame, text: str = "text", prefix: str = "", k: int = KMER_BYTES, s: int = SMER_BYTES
+) -> DataFrame:
+    """Add the ``anchors`` of the column ``text`` and their ``fingerprint``, both named after ``prefix``.
+
+    Equal texts get equal fingerprints, and null counts as empty. The new columns replace those of
+    the same name. Others pass through, row for row and without a shuffle.
+    """
+    anchored = docs.withColumn(f"{prefix}anchors", anchors(text, k, s))
+    return anchored.withColumn(f"{prefix}fingerprint", fingerprint(f"{prefix}anchors"))
+
+
 def anchors(text: Column | str, k: int = KMER_BYTES, s: int = SMER_BYTES) -> Column:
     """The closed syncmers of the whole ``text`` in order, as its byte ``position`` and 32-bit ``hash``.
 

@@ -5,7 +5,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.llm.syncmers import anchors, fingerprint, likeness, parse_fingerprint, shared_passages
+from candlemill.llm.syncmers import anchors, fingerprint, likeness, parse_fingerprint, shared_passages, with_fingerprints
 from candlemill.runtime import local_table
 from tests.llm.corpus import ODD_TEXTS, assert_passed_through, by_id, documents, prose, with_clashing
 
@@ -27,14 +27,14 @@ def test_anchors_are_the_closed_syncmers(spark, k, s):
         hashes = [order[kmer[at : at + s]] for at in range(k - s + 1)]
         return min(hashes) in (hashes[0], hashes[-1])
 
-    found = with_clashing(documents(spark, texts), "position", "hash").withColumn("found", anchors("text", k, s))
+    found = with_fingerprints(with_clashing(documents(spark, texts), "hash", "Fingerprint"), k=k, s=s)
     assert_passed_through(found)
-    rows = by_id(found.withColumn("back", parse_fingerprint(fingerprint("found"))))
+    rows = by_id(found.withColumn("back", parse_fingerprint("fingerprint")))
     for data, row in zip(encoded, rows, strict=True):
         kmers = (data[at : at + k] for at in range(len(data) - k + 1))
         closed = [(at, zlib.crc32(kmer)) for at, kmer in enumerate(kmers) if is_closed(kmer)]
-        assert [tuple(anchor) for anchor in row.found] == (closed or [(0, zlib.crc32(data))])
-        assert row.back == row.found
+        assert [tuple(anchor) for anchor in row.anchors] == (closed or [(0, zlib.crc32(data))])
+        assert row.back == row.anchors
 
 
 def test_likeness_follows_the_share_in_common(spark):
