@@ -23,6 +23,9 @@ _EAGER_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # monotonically_increasing_id() keeps the partition above this many bits of row number.
 _ROW_BITS = 33
 
+# This bounds the bitmap that is broadcast, at a million words.
+_FILTER_BITS = 1 << 26
+
 
 def column_kernel(kernel: Callable[..., pa.Array | list], result: str) -> Callable[..., Column]:
     """``kernel``, which gives one value per row, as a function of columns.
@@ -77,6 +80,19 @@ def with_facts(
     return with_fields(joined, derive(match)).drop(holder)
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Ahead of a join, drop most of the wide ``rows`` whose ``key`` is not ``wanted``, without moving them.
+
+    The filter is a bitmap of fixed size. No wanted row is ever lost; beyond some tens of millions of
+    keys it merely lets more of the others through to the join.
+    """
+    slot = F.pmod(F.xxhash64(key), _FILTER_BITS).cast("int")
+    word, bit = F.shiftright(slot, 6), slot % 64
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("filter_bits")
+    bitmap = F.broadcast(wanted.groupBy(word.alias("filter_word")).agg(bits))
+    return rows.join(bitmap, (word == F.col("filter_word")) & (F.getbit("filter_bits", bit) == 1), "left_semi")
+
+
 def literal_array(values: Sequence | np.ndarray, element: str = "long") -> Column:
     """A constant array that is one node of the plan, however long it is."""
     return F.from_json(F.lit(json.dumps(np.asarray(values).tolist())), f"array<{element}>")

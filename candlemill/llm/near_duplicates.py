@@ -25,7 +25,7 @@ from xxhash import xxh3_128_digest
 
 from candlemill.errors import ConfigError
 from candlemill.llm.arrays import Words, expand, gram_hashes, list_array, offsets_of, sorted_set
-from candlemill.llm.frames import Workspace, column_kernel
+from candlemill.llm.frames import Workspace, column_kernel, narrowed, with_fields
 from candlemill.operators.components import with_component
 from candlemill.operators.relational import aggregate_by_sorting, select_columns
 
@@ -80,16 +80,15 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         lambda batch: _sketches(batch, similarity), "n_shingles long, digest binary, sketch array<long>"
     )
     with Workspace(docs.sparkSession) as space:
-        sketched = texts.select("doc_id", "text_hash", sketch("text").alias("s")).select("doc_id", "text_hash", "s.*")
-        sketched = space.store(sketched.withColumn("set_no", F.monotonically_increasing_id()))
+        sketched = space.store(with_fields(texts, sketch("text")).drop("text"))
         linkable = sketched.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-        firsts = space.store(
-            linkable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.min_by("set_no", "doc_id").alias("set_no"))
-        )
+        first = F.min_by(F.struct("*"), "doc_id").alias("first")
+        set_no = F.monotonically_increasing_id().alias("set_no")
+        sets = space.store(linkable.groupBy("digest").agg(first).select("first.*", set_no))
+        firsts = sets.select("digest", F.col("doc_id").alias("first"))
         copies = linkable.join(firsts, "digest").select("first", "doc_id")
 
-        stars = _stars(space, sketched.join(firsts, "set_no", "left_semi"), similarity)
-        stars = space.store(stars.join(sketched.select("set_no", "doc_id", "text_hash", "n_shingles"), "set_no"))
+        stars = space.store(_stars(space, sets, similarity).join(sets.drop("digest", "sketch"), "set_no"))
         links = _links_within_stars(space, stars, _full_sets(space, texts, stars, similarity), similarity)
         rows = space.keep(sketched.select("doc_id", "n_shingles"))
         groups = with_component(rows, "doc_id", links.union(copies), "component_id")
@@ -145,7 +144,7 @@ def _stars(space: Workspace, sets: DataFrame, similarity: Similarity) -> DataFra
 def _full_sets(space: Workspace, texts: DataFrame, stars: DataFrame, similarity: Similarity) -> DataFrame:
     wanted = stars.select("doc_id", "text_hash", "set_no").distinct()
     shingles = column_kernel(lambda batch: list_array(_shingle_sets(batch, similarity.shingle_words)), "array<long>")
-    found = texts.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["set_no"])
+    found = narrowed(texts, stars, "doc_id").join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["set_no"])
     return space.store(found.select("set_no", shingles("text").alias("shingles")))
 
 
@@ -180,8 +179,9 @@ def _compare(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
         "block", F.when(probes, F.pmod(salt, probing)).otherwise(probing + F.pmod(salt, waiting))
     )
     opposite = F.explode(F.sequence(F.lit(0), F.when(probes, probing + waiting).otherwise(probing) - 1))
-    tiles = blocks.join(sets, "set_no").select("leader", "block", "doc_id", "label", "shingles", opposite.alias("other"))
-    tiles = tiles.withColumns({"low": F.least(block, "other"), "high": F.greatest(block, "other")})
+    copies = blocks.join(sets, "set_no").withColumn("other", opposite)
+    sides = F.least(block, "other").alias("low"), F.greatest(block, "other").alias("high")
+    tiles = copies.select("leader", *sides, "block", "doc_id", "label", "shingles")
     least_estimate = similarity.least_estimate()
     return tiles.groupBy("leader", "low", "high").applyInArrow(
         lambda tile: _Tile(tile, similarity, least_estimate).links(), "probe long, partner long"
