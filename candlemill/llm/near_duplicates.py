@@ -160,7 +160,8 @@ def _links_within_stars(space: Workspace, stars: DataFrame, sets: DataFrame, sim
     labels = ends.groupBy("doc_id").agg(F.max(F.struct("degree", "probe"))["probe"].alias("label"))
     labelled = space.store(stars.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")))
     centres = labelled.where(is_leader).select("leader", F.col("label").alias("centre"))
-    with_rest = labelled.join(centres, "leader").withColumn("probes", F.col("label") != F.col("centre"))
+    # Stored, because Spark cannot split a large star in a join whose partitioning the next join reuses.
+    with_rest = space.store(labelled.join(centres, "leader").withColumn("probes", F.col("label") != F.col("centre")))
     return spokes.union(space.store(_compare(with_rest, sets, similarity)))
 
 
