@@ -28,6 +28,7 @@ _SLACK = 1e-6
 _COORDINATE_COSINE, _FOCUS_COORDINATES = 0.85, 4
 _QUERIES_PER_PRODUCT = 128
 _MAX_LENGTH_STEPS = 1024
+_TILE = ("bucket", "block")
 
 
 def quantized(vector: Column | str, scale: int = 1024) -> Column:
@@ -55,14 +56,19 @@ def top_inner_products(
         numbered = space.numbered(_measured(items), [F.desc("length"), "vec_id"])
         items = numbered.withColumn("bucket", F.floor(F.col("number") / bucket_size))
         queries = space.store(_measured(queries))
-        queries = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), queries.count() // block_size + 1))
+        blocks = queries.count() // block_size + 1
+        queries = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks).cast("int"))
 
         in_longest = queries.withColumns({"bucket": F.lit(0).cast("long"), "floor": F.lit(_NO_FLOOR)})
-        seeds = space.store(_search(in_longest, items, k))
+        every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+        seeds = space.store(_search(in_longest, items.where(F.col("bucket") == 0).withColumn("block", every_block), k))
         floor = F.when(F.count("*") == k, F.min("score")).alias("floor")
         floors = seeds.groupBy(F.col("query_id").alias("vec_id")).agg(floor)
         bounded = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(_NO_FLOOR)))
-        found = seeds.union(_search(_in_reach(space.store(bounded), items, bucket_size), items, k))
+
+        in_reach = _in_reach(space.store(bounded), items, bucket_size)
+        tiles = space.store(in_reach.select(*_TILE).distinct())
+        found = seeds.union(_search(in_reach, items.join(tiles, "bucket"), k))
 
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return space.keep(found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
@@ -87,17 +93,14 @@ def _in_reach(queries: DataFrame, items: DataFrame, bucket_size: int) -> DataFra
 
 
 def _search(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    tile = ["bucket", "block"]
-    copies = items.join(queries.select(*tile).distinct().toDF("wanted", "wanted_by"), F.col("bucket") == F.col("wanted"))
-    copies = copies.select("bucket", F.col("wanted_by").alias("block"), "vec_id", "vector", "length")
-    together = queries.groupBy(*tile).cogroup(copies.groupBy(*tile))
-    search = partial(_search_tile, k)
-    return together.applyInArrow(lambda left, right: search(left, right), "query_id long, vec_id long, score long")
+    """Within each tile, the best ``k`` items of each query that reach its floor."""
+    together = queries.groupBy(*_TILE).cogroup(items.groupBy(*_TILE))
+    return together.applyInArrow(partial(_search_tile, k), "query_id long, vec_id long, score long")
 
 
 def _search_tile(k: int, queries: pa.Table, items: pa.Table) -> pa.Table:
     found = [np.zeros((3, 0), np.int64)]
-    if items.num_rows:
+    if queries.num_rows and items.num_rows:
         items = items.sort_by([("length", "descending")])
         query_ids, floors, item_ids = (c.to_numpy() for c in (queries["vec_id"], queries["floor"], items["vec_id"]))
         for query, candidates, scores in _scored_candidates(queries, items):
