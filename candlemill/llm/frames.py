@@ -1,7 +1,7 @@
 """How the corpus operators run their kernels, keep intermediate tables and attach their results."""
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Self
 
@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from candlemill.functions.logic import all_of
-from candlemill.functions.text import named
 from candlemill.llm.arrays import offsets_of, slices
 from candlemill.runtime import cut_lineage, new_scratch
 from candlemill.storage import escape_glob
@@ -66,18 +64,17 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def with_facts(
-    rows: DataFrame, facts: DataFrame, keys: Mapping[str, Column], derive: Callable[[Column], Column]
+    rows: DataFrame, facts: DataFrame, key: str, value: Column, derive: Callable[[Column], Column]
 ) -> DataFrame:
     """Append the fields that ``derive`` makes from each row's match in ``facts``, a struct or null.
 
-    ``keys`` says what the key columns of ``facts`` must equal; null equals null. The columns of
-    ``facts`` stay inside the struct, so they cannot clash with those of ``rows``.
+    A row's match is the fact whose column ``key`` equals the row's ``value``. The columns of ``facts``
+    stay inside the struct, so they cannot clash with those of ``rows``.
     """
-    holder = _unused_name(rows)
-    match = named(holder)
-    same_key = all_of(value.eqNullSafe(match[name]) for name, value in keys.items())
-    joined = rows.join(facts.select(F.struct("*").alias(holder)), same_key, "left")
-    return with_fields(joined, derive(match)).drop(holder)
+    keyed = rows.withColumn(key_holder := _unused_name(rows), value)
+    holder = _unused_name(keyed)
+    joined = keyed.join(facts.select(F.col(key).alias(key_holder), F.struct("*").alias(holder)), key_holder, "left")
+    return with_fields(joined, derive(F.col(holder))).drop(key_holder, holder)
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -57,8 +57,7 @@ def remove_seen_passages(docs: DataFrame, window: int = 50, keys_per_block: int
         findings = space.keep(suspects.join(owned, "doc_id", "left"))
 
     cut = column_kernel(partial(_cut, window), _REMOVED)
-    keys = {"doc_id": F.col("doc_id")}
-    return with_facts(docs, findings, keys, lambda found: cut("text", found.windows, found.owned))
+    return with_facts(docs, findings, "doc_id", F.col("doc_id"), lambda found: cut("text", found.windows, found.owned))
 
 
 def _keyed_runs(window: int, texts: pa.Array, doc_ids: pa.Array) -> tuple[np.ndarray, ...]:

@@ -47,7 +47,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     if min_bytes < 1:
         raise ConfigError("min_bytes must be at least 1")
     parser = _Parser(min_bytes)
-    text_key = F.unhex(F.md5("text"))
+    text_key = F.substring(F.unhex(F.sha2("text", 256)), 1, 16)
     texts = docs.where(F.octet_length("text") >= min_bytes).select(text_key.alias("text_key"), "text")
 
     with Workspace(docs.sparkSession) as space:
@@ -61,7 +61,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         findings = space.keep(suspects.drop("doubts").join(single, "text_no", "left"))
 
     cut = column_kernel(partial(_cut, min_bytes), _REMOVED)
-    return with_facts(docs, findings, {"text_key": text_key}, lambda found: cut("text", found.windows, found.single))
+    return with_facts(docs, findings, "text_key", text_key, lambda found: cut("text", found.windows, found.single))
 
 
 @dataclass(frozen=True)

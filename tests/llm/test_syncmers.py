@@ -5,7 +5,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.llm.syncmers import anchors, fingerprint, likeness, parse_fingerprint, shared_passages, with_fingerprints
+from candlemill.llm.syncmers import anchors, likeness, parse_fingerprint, shared_passages, with_fingerprints
 from candlemill.runtime import local_table
 from tests.llm.corpus import ODD_TEXTS, assert_passed_through, by_id, documents, prose, with_clashing
 
@@ -56,6 +56,7 @@ def test_a_moved_passage_is_located_in_both_texts(spark):
 
 
 def test_the_plan_has_no_python_and_takes_an_empty_table(spark, capsys):
-    pairs(spark, [(1, "a", "b")]).repartition(2).select(fingerprint(anchors(fingerprint("left")))).explain()
+    found = with_fingerprints(documents(spark, ["a"]))
+    found.withColumn("same", likeness(F.col("anchors"), F.col("anchors"))).explain()
     assert "Python" not in capsys.readouterr().out
     assert shared_passages(pairs(spark, [])).count() == 0
