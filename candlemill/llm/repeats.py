@@ -23,7 +23,7 @@ from xxhash import xxh3_64_intdigest
 
 from candlemill.errors import ConfigError
 from candlemill.llm.arrays import ODD_MULTIPLIER, eight_bytes, sliding_min, utf8
-from candlemill.llm.frames import Workspace, column_kernel, with_facts
+from candlemill.llm.frames import Workspace, column_kernel, narrowed, with_facts
 from candlemill.llm.spans import SPANS, covered_spans, positions_in, without_spans
 from candlemill.llm.suffix_array import neighbour_matches
 from candlemill.operators.relational import union_by_name
@@ -48,7 +48,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         raise ConfigError("min_bytes must be at least 1")
     parser = _Parser(min_bytes)
     text_key = F.substring(F.unhex(F.sha2("text", 256)), 1, 16)
-    texts = docs.where(F.octet_length("text") >= min_bytes).select(text_key.alias("text_key"), "text")
+    texts = docs.select(text_key.alias("text_key"), F.col("text").cast("binary")).where(F.length("text") >= min_bytes)
 
     with Workspace(docs.sparkSession) as space:
         parses = texts.select("text_key", column_kernel(parser.parse, _PARSED)("text").alias("parse"))
@@ -57,7 +57,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         parsed = space.store(distinct.select(text_no, "text_key", "copies", "parse.*"))
         matches = neighbour_matches(space, _recurring_phrases(space, parsed), parser.depth)
         suspects = space.store(_suspect_windows(parsed, matches, min_bytes))
-        single = _single_windows(texts.join(suspects.where(F.size("doubts") > 0), "text_key"), min_bytes)
+        doubtful = suspects.where(F.size("doubts") > 0)
+        single = _single_windows(narrowed(texts, doubtful, "text_key").join(doubtful, "text_key"), min_bytes)
         findings = space.keep(suspects.drop("doubts").join(single, "text_no", "left"))
 
     cut = column_kernel(partial(_cut, min_bytes), _REMOVED)
@@ -159,7 +160,7 @@ def _suspect_windows(parsed: DataFrame, matches: DataFrame, window: int) -> Data
 def _single_windows(suspects: DataFrame, window: int) -> DataFrame:
     """Per text, the starts of the doubtful windows that turn out to occur only once."""
     first, end, start = F.col("doubt_start"), F.col("doubt_end"), F.col("start")
-    stretches = suspects.select("text_no", F.col("text").cast("binary"), F.inline("doubts")).withColumn(
+    stretches = suspects.select("text_no", "text", F.inline("doubts")).withColumn(
         "text", F.substring("text", first + 1, end - first + window - 1)
     )
     content = F.substring("text", start - first + 1, window)
