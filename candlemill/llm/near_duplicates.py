@@ -145,7 +145,8 @@ def _full_sets(space: Workspace, texts: DataFrame, stars: DataFrame, similarity:
     wanted = stars.select("doc_id", "text_hash", "set_no").distinct()
     shingles = column_kernel(lambda batch: list_array(_shingle_sets(batch, similarity.shingle_words)), "array<long>")
     found = narrowed(texts, stars, "doc_id").join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["set_no"])
-    return space.store(found.select("set_no", shingles("text").alias("shingles")))
+    # Near copies compress so well that their stored size says nothing about fitting into a broadcast.
+    return space.store(found.select("set_no", shingles("text").alias("shingles"))).hint("merge")
 
 
 def _links_within_stars(space: Workspace, stars: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

@@ -130,7 +130,8 @@ def _suspect_windows(parsed: DataFrame, matches: DataFrame, window: int) -> Data
     at, starts, ends = F.col("position"), F.col("starts"), F.col("ends")
     differing = at + F.col("common")
     start = F.greatest(starts[at - 1] + 1, ends[at] - window)
-    reaches = matches.where(at > 0).join(parsed, "text_no").select(
+    # Near copies compress so well that their stored size says nothing about fitting into a broadcast.
+    reaches = matches.where(at > 0).join(parsed.hint("merge"), "text_no").select(
         "text_key",
         "text_no",
         start.alias("start"),
