@@ -17,6 +17,7 @@ from candlemill.runtime import cut_lineage, new_scratch
 from candlemill.storage import escape_glob
 
 _EAGER_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # monotonically_increasing_id() keeps the partition above this many bits of row number.
 _ROW_BITS = 33
@@ -30,6 +31,7 @@ def column_kernel(kernel: Callable[..., pa.Array | list], result: str) -> Callab
 
     It receives Arrow arrays in slices that are sized by its first argument.
     """
+    _prefer_small_batches(SparkSession.active())
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 
@@ -45,6 +47,7 @@ def column_kernel(kernel: Callable[..., pa.Array | list], result: str) -> Callab
 
 def table_kernel(rows: DataFrame, kernel: Callable[..., Sequence], result: str) -> DataFrame:
     """Like ``column_kernel``, for a kernel that turns all columns into columns of any length."""
+    _prefer_small_batches(rows.sparkSession)
     schema = StructType.fromDDL(result)
     arrow_schema = to_arrow_schema(schema)
 
@@ -152,6 +155,12 @@ class Workspace:
             self._spark.conf.set(_EAGER_CLEANUP, before)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise. A batch of texts is held several times over, outside the heap."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+
+
 def _unused_name(rows: DataFrame) -> str:
     name, taken = "_held", {column.lower() for column in rows.columns}
     while name in taken:
