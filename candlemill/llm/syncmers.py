@@ -41,8 +41,7 @@ def anchors(text: Column | str, k: int = KMER_BYTES, s: int = SMER_BYTES) -> Col
         return F.struct(position.alias("position"), F.crc32(content).alias("hash"))
 
     def of_bytes(data: Column) -> Column:
-        smers = F.transform(F.sequence(F.lit(1), F.length(data) - s + 1), lambda at: F.hash(F.substring(data, at, s)))
-        positions = F.when(F.length(data) >= k, _let(smers, lambda hashes: _closed_positions(hashes, k - s)))
+        positions = F.when(F.length(data) >= k, _closed_positions(data, k, s))
         found = F.transform(positions, lambda at: anchor(at, F.substring(data, at + 1, k)))
         return _let(found, lambda some: F.when(F.size(some) > 0, some).otherwise(F.array(anchor(F.lit(0), data))))
 
@@ -107,16 +106,35 @@ def shared_passages(pairs: DataFrame, k: int = KMER_BYTES, s: int = SMER_BYTES,
     return passages.where(F.col("n_anchors") >= min_anchors).select("pair.pair_id", *passages.columns[3:])
 
 
-def _closed_positions(hashes: Column, span: int) -> Column:
-    """The indexes ``i`` at which the least of ``hashes[i : i + span + 1]`` is the first or the last."""
-    count = F.size(hashes) - span
-    inner = _sliding_min(F.slice(hashes, 2, F.size(hashes)), span - 1)
-    return _let(
-        inner,
-        lambda least: F.filter(
-            F.sequence(F.lit(0), count - 1), lambda at: F.least(hashes[at], hashes[at + span]) <= least[at]
-        ),
-    )
+def _closed_positions(data: Column, k: int, s: int) -> Column:
+    """The offsets of the closed syncmers in ``data``, which has at least ``k`` bytes.
+
+    Spark interprets lambdas, so the s-mers are taken in blocks of up to eight. The blocks that lie
+    wholly inside a k-mer rule it out nine times in ten, with one comparison. Only the remaining
+    k-mers are held against the few s-mers that those blocks may not cover.
+    """
+    span = k - s
+    bits = min(span // 2, 8).bit_length() - 1
+    size, inside = 1 << bits, (span >> bits) - 1
+    uncovered = [*range(1, size), *range(inside * size + 1, span)]
+
+    def hash_block(first: Column) -> Column:
+        return F.array(*(F.hash(F.substring(data, first + step, s)) for step in range(size)))
+
+    def closed(hashes: Column, inner_minima: Column) -> Column:
+        def is_closed(at: Column) -> Column:
+            edge = F.least(hashes[at], hashes[at + span])
+            least_uncovered = F.least(*(hashes[at + step] for step in [0, *uncovered, span]))
+            return (edge <= inner_minima[F.shiftright(at, bits)]) & (edge == least_uncovered)
+
+        return F.filter(F.sequence(F.lit(0), F.length(data) - k), is_closed)
+
+    def of_blocks(blocks: Column) -> Column:
+        minima = F.transform(F.slice(blocks, 2, F.size(blocks)), lambda block: F.array_min(block))
+        inner = _sliding_min(minima, inside)
+        return _let(F.flatten(blocks), lambda hashes: _let(inner, lambda inner_minima: closed(hashes, inner_minima)))
+
+    return _let(F.transform(F.sequence(F.lit(1), F.length(data), F.lit(size)), hash_block), of_blocks)
 
 
 def _sliding_min(values: Column, width: int) -> Column:

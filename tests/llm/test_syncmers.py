@@ -15,7 +15,7 @@ def pairs(spark, rows):
     return texts.select("pair_id", anchors("left").alias("left"), anchors("right").alias("right"))
 
 
-@pytest.mark.parametrize(("k", "s"), [(40, 7), (9, 3), (3, 1)])
+@pytest.mark.parametrize(("k", "s"), [(40, 7), (36, 5), (20, 4), (9, 3), (3, 1)])
 def test_anchors_are_the_closed_syncmers(spark, k, s):
     texts = [*ODD_TEXTS, prose(1, 300), prose(2, 200, "cc"), *(prose(3, 20)[:length] for length in range(1, 60))]
     encoded = [(text or "").encode() for text in texts]
