@@ -32,7 +32,8 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seen_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when runs of 50 words stay only in the first document that has them."""
-    kept_words = F.trim(F.regexp_replace("kept_text", r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " "))
+    kept_text = F.coalesce("kept_text", F.lit(""))
+    kept_words = F.trim(F.regexp_replace(kept_text, r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " "))
     cleaned = remove_seen_passages(_documents(spark, data_dir), window=50)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 

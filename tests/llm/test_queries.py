@@ -1,13 +1,35 @@
-"""The ready-made corpus queries on the shared data set: against SQL, or by held-out accuracy."""
+"""The ready-made corpus queries on odd rows and on the shared data set: against SQL, or by held-out accuracy."""
 
+import hashlib
+import math
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from candlemill.llm import queries, sql
+from candlemill.runtime import local_table
 from candlemill.sources.tables import read_table
 from tests.compare import assert_same_rows, run_sql
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, with_clashing
+
+
+@pytest.fixture(scope="module")
+def odd_corpus(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("corpus")
+    docs = documents(spark, [*ODD_TEXTS * 2, prose(1, 200), edited(prose(1, 200), 1, 1).replace(" ", " \n")])
+    vectors = [(0, [1.0, 0.5]), (1, [-0.3, 0.1]), (2, [-0.3, 0.1]), (3, [None, 1.0]), (4, [math.inf, 1.0]), (100, None)]
+    tables = {
+        "documents": docs.withColumn("lang", F.when(F.col("doc_id") > 3, "aa")),
+        "labels": local_table(spark, [(0, 0), (3, None)], "doc_id long, toxic int"),
+        "embeddings": local_table(spark, [*vectors, (5, [1e9, 0.0])], "vec_id long, embedding array<float>"),
+    }
+    for name, rows in tables.items():
+        pq.write_table(with_clashing(rows, "held_out", "score").toArrow(), folder / f"{name}.parquet")
+    return str(folder)
 
 
+@pytest.mark.parametrize("data_set", ["odd_corpus", "sample_market"])
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
@@ -17,8 +39,20 @@ from tests.compare import assert_same_rows, run_sql
     ],
     ids=["passages", "vectors", "near copies"],
 )
-def test_queries_equal_their_sql(spark, sample_market, query, statement):
-    assert_same_rows(query(spark, sample_market), run_sql(statement, sample_market))
+def test_queries_equal_their_sql(spark, request, data_set, query, statement):
+    data_dir = request.getfixturevalue(data_set)
+    assert_same_rows(query(spark, data_dir), run_sql(statement, data_dir))
+
+
+def test_a_null_text_gets_a_whole_row(spark, odd_corpus):
+    def first(query):
+        return by_id(query(spark, odd_corpus))[0]
+
+    assert first(queries.repeated_bytes) == (0, 0, 0, 0, hashlib.sha256().hexdigest())
+    assert first(queries.languages) == (0, False, "und", 0.0, True)
+    assert first(queries.toxicity_scores) == (0, False, pytest.approx(0.018, abs=0.001), 0, 0)
+    assert first(queries.dropout_pieces) == (0, None, None, True)
+    assert first(queries.length_batches) == (0, 0, 0, None, None, None, None)
 
 
 def held_out_share(spark, data_dir, query, table, condition):
