@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from candlemill.errors import ConfigError
 from candlemill.llm.frames import Workspace, literal_array
 
-# Inner products of vectors up to this length fit into 64 bits.
-_MAX_LENGTH = 3.037e9
-_NO_FLOOR = -(1 << 63)
+_MAX_SCORE = (1 << 63) - 1
+_NO_FLOOR = -_MAX_SCORE
 # Bounds are computed in floating point, and loosened by far more than it can be off.
 _SLACK = 1e-6
 _COORDINATE_COSINE, _FOCUS_COORDINATES = 0.85, 4
@@ -46,9 +45,9 @@ def top_inner_products(
     1), ``vec_id`` and ``score``. An item with the query's own id is left out, and ties go to the
     smaller id. The two sizes bound a task's memory and do not change the result.
 
-    A row takes no part if its id, its vector or a component is null, or if its length exceeds three
-    billion, where scores would overflow. Of rows with one id, the least vector counts. Shorter
-    vectors are filled with zeros. Other columns are ignored. An empty side gives no rows.
+    A row takes no part if its id, its vector or a component is null. Of rows with one id, the least
+    vector counts. Shorter vectors are filled with zeros, and a score beyond 64 bits is held at that
+    limit. Other columns are ignored. An empty side gives no rows.
     """
     if min(k, bucket_size, block_size) < 1:
         raise ConfigError("k, bucket_size and block_size must be at least 1")
@@ -77,7 +76,7 @@ def top_inner_products(
 def _measured(rows: DataFrame) -> DataFrame:
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value))
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"), length.alias("length"))
-    usable = typed.where(F.col("vec_id").isNotNull() & (F.col("length") <= _MAX_LENGTH))
+    usable = typed.dropna(subset=["vec_id", "length"])
     return usable.groupBy("vec_id").agg(F.min(F.struct("vector", "length")).alias("least")).select("vec_id", "least.*")
 
 
@@ -124,12 +123,12 @@ def _scored_candidates(queries: pa.Table, items: pa.Table) -> Iterator[tuple[int
 
     by_length = np.flatnonzero(cosines < _COORDINATE_COSINE)
     by_length = by_length[np.argsort(long_enough[by_length])]
-    exact_type = np.float64 if query_lengths.max() * item_lengths[0] < 2**52 else np.int64
-    factors = item_vectors.astype(exact_type)
+    exact_type = _exact_type(query_lengths.max() * item_lengths[0])
+    query_factors, item_factors = query_vectors.astype(exact_type), item_vectors.astype(exact_type)
     for first in range(0, len(by_length), _QUERIES_PER_PRODUCT):
         group = by_length[first : first + _QUERIES_PER_PRODUCT]
-        products = query_vectors[group].astype(exact_type) @ factors[: long_enough[group[-1]]].T
-        for query, scores in zip(group, products.astype(np.int64), strict=True):
+        products = _as_scores(query_factors[group] @ item_factors[: long_enough[group[-1]]].T)
+        for query, scores in zip(group, products, strict=True):
             yield query, slice(long_enough[query]), scores[: long_enough[query]]
 
     by_coordinate = np.flatnonzero((cosines >= _COORDINATE_COSINE) & (cosines <= 1))
@@ -141,7 +140,16 @@ def _scored_candidates(queries: pa.Table, items: pa.Table) -> Iterator[tuple[int
             candidates, widest = np.arange(long_enough[query]), np.arccos(cosines[query]) + _SLACK
             for axis in np.argsort(-np.abs(query_vectors[query]))[:_FOCUS_COORDINATES]:
                 candidates = candidates[np.abs(item_angles[axis, candidates] - query_angles[query, axis]) <= widest]
-            yield query, candidates, item_vectors[candidates] @ query_vectors[query]
+            yield query, candidates, _as_scores(item_factors[candidates] @ query_factors[query])
+
+
+def _exact_type(largest_product: float) -> type:
+    """The fastest number type in which no partial sum is rounded or wraps around."""
+    return np.float64 if largest_product < 2**52 else np.int64 if largest_product < 2**62 else object
+
+
+def _as_scores(products: np.ndarray) -> np.ndarray:
+    return (products.clip(-_MAX_SCORE, _MAX_SCORE) if products.dtype == object else products).astype(np.int64)
 
 
 def _axis_angles(vectors: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -30,11 +30,14 @@ def vectors(kind):
         "skewed lengths": normal * draw.lognormal(4, 1.5, (600, 1)),
         "tight clusters": centres * 1000 + normal * 25,
         "ties and zeros": draw.integers(-1, 2, (600, 3)),
-        "beyond doubles": 10**9 + draw.integers(0, 3, (600, 6)),
+        "beyond doubles": 10**8 + draw.integers(0, 3, (600, 6)),
+        "near the limit": 10**9 + draw.integers(0, 3, (600, 6)),
     }[kind].astype(np.int64)
 
 
-@pytest.mark.parametrize("kind", ["skewed lengths", "tight clusters", "ties and zeros", "beyond doubles"])
+@pytest.mark.parametrize(
+    "kind", ["skewed lengths", "tight clusters", "ties and zeros", "beyond doubles", "near the limit"]
+)
 def test_pruning_loses_nothing(spark, kind):
     items = list(enumerate(vectors(kind).tolist()))
     queries = [*items[::13], (-1, [-value for value in items[0][1]])]
@@ -51,13 +54,19 @@ def test_high_floors_prune_by_coordinate_and_low_ones_by_length():
 
 def test_odd_vectors_and_buckets_smaller_than_k(spark):
     usable = [(0, [1.0, -0.0001]), (1, [0.5]), (2, []), (3, [-2.0, 1.0, 1.0])]
-    unusable = [(4, None), (5, [1.0, None]), (6, [math.nan]), (7, [-math.inf]), (8, [1e30]), (9, [4e6]), (None, [1.0])]
+    unusable = [(4, None), (5, [1.0, None]), (6, [math.nan]), (7, [-math.inf]), (8, [1e30]), (None, [1.0])]
     table = local_table(spark, [*usable, usable[0], (1, [0.75]), *unusable], "vec_id long, embedding array<float>")
     table = with_clashing(table.select("vec_id", quantized("embedding").alias("vector")), "length", "floor", "score")
     expected = [(0, [1024, -1]), (1, [512]), (2, []), (3, [-2048, 1024, 1024])]
     assert rows_of(top_inner_products(table, table, bucket_size=2)) == brute_force(expected, expected, 10)
 
 
+def test_huge_vectors_take_part_and_never_wrap_around(spark):
+    table = local_table(spark, [(0, [2**40]), (1, [2**50]), (2, [3]), (3, [-(2**50)])], SCHEMA)
+    found = top_inner_products(table.where("vec_id = 0"), table)
+    assert rows_of(found, "vec_id", "score") == [(1, 2**63 - 1), (2, 3 * 2**40), (3, 1 - 2**63)]
+
+
 def test_an_empty_side(spark):
     none, some = local_table(spark, [], SCHEMA), local_table(spark, [(1, [1]), (2, [2])], SCHEMA)
     assert top_inner_products(none, some).count() == top_inner_products(some, none).count() == 0
