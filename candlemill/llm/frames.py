@@ -147,12 +147,15 @@ class Workspace:
 
     @contextmanager
     def _releasing_shuffles(self) -> Iterator[None]:
-        before = self._spark.conf.get(_EAGER_CLEANUP)
+        before = self._spark.conf.get(_EAGER_CLEANUP, None)
         self._spark.conf.set(_EAGER_CLEANUP, "true")
         try:
             yield
         finally:
-            self._spark.conf.set(_EAGER_CLEANUP, before)
+            if before is None:
+                self._spark.conf.unset(_EAGER_CLEANUP)
+            else:
+                self._spark.conf.set(_EAGER_CLEANUP, before)
 
 
 def _prefer_small_batches(spark: SparkSession) -> None:

@@ -96,6 +96,7 @@ class _Vocabulary:
 
     @classmethod
     def load(cls, path: str) -> Self:
+        # Imported here, so that tasks, which receive only the tables, do not load it.
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
