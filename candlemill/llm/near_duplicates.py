@@ -5,8 +5,9 @@
 2. Sketches are entered into inverted lists by value. Two sketches that pass step 4 share so many
    values that each can leave out its commonest ones, which keeps boilerplate out of the lists.
 3. Each list elects its most typical member. The lists of one leader form a star, whose members
-   are compared with the leader first. Only those that this leaves unconnected are then compared
-   with the rest of their star, in tiles of bounded size. No list or star is ever cut short.
+   are compared with the leader first. Those that this leaves unconnected, and that an exact bound
+   does not rule out, are then compared with the rest of their star, in tiles of bounded size. No
+   list or star is ever cut short.
 4. A comparison estimates the similarity from the union of two sketches and, unless that rules the
    pair out, confirms it on the full sets.
 """
@@ -14,6 +15,7 @@
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -53,10 +55,14 @@ class Similarity:
         if min(self.shingle_words, self.sketch_size, self.block_size) < 1:
             raise ConfigError("shingle_words, sketch_size and block_size must be at least 1")
 
-    @property
+    @cached_property
     def exact_threshold(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10_000)
 
+    def is_reached(self, part, whole):
+        """Whether ``part / whole`` reaches the threshold, in integers. Takes columns or arrays."""
+        return part * self.exact_threshold.denominator >= whole * self.exact_threshold.numerator
+
     def least_estimate(self) -> float:
         """The estimate below which a pair is ruled out: a quantile of the binomial distribution."""
         size, share = self.sketch_size, self.exact_threshold
@@ -163,7 +169,28 @@ def _links_within_stars(space: Workspace, stars: DataFrame, sets: DataFrame, sim
     centres = labelled.where(is_leader).select("leader", F.col("label").alias("centre"))
     # Stored, because Spark cannot split a large star in a join whose partitioning the next join reuses.
     with_rest = space.store(labelled.join(centres, "leader").withColumn("probes", F.col("label") != F.col("centre")))
-    return spokes.union(space.store(_compare(with_rest, sets, similarity)))
+    return spokes.union(space.store(_compare(*_still_linkable(space, with_rest, sets, similarity), similarity)))
+
+
+def _still_linkable(
+    space: Workspace, members: DataFrame, sets: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """The members of unfinished stars that could reach the threshold with another label, and their sets.
+
+    A member's overlap is at most its number of shingles that also occur under other labels. Counting
+    those takes linear time, and spares texts with only a passage in common from meeting in tiles.
+    """
+    size, shared = F.col("n_shingles"), F.col("count")
+    stars = aggregate_by_sorting(members, ["leader"], F.bool_or("probes").alias("is_open"), F.min(size).alias("least"))
+    members = space.store(members.join(stars.where("is_open"), "leader"))
+    sets = space.store(narrowed(sets, members, "set_no")).hint("merge")
+
+    uses = members.join(sets, "set_no").select("leader", "set_no", "label", F.explode("shingles").alias("value"))
+    spread = uses.groupBy("leader", "value").agg((F.min("label") < F.max("label")).alias("is_bridge"))
+    bridges = uses.join(space.store(spread.where("is_bridge")), ["leader", "value"], "left_semi")
+    counted = members.join(bridges.groupBy("leader", "set_no").count(), ["leader", "set_no"])
+    least_union = size + F.greatest(F.col("least") - shared, F.lit(0))
+    return space.store(counted.where(similarity.is_reached(shared, least_union))), sets
 
 
 def _compare(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -194,7 +221,7 @@ class _Tile:
     """Two blocks of a star, with their hashes replaced by ranks so that a set fits a lookup table."""
 
     def __init__(self, rows: pa.Table, similarity: Similarity, least_estimate: float) -> None:
-        self._rows, self._threshold, self._least_estimate = rows, similarity.exact_threshold, least_estimate
+        self._rows, self._reaches_threshold, self._least_estimate = rows, similarity.is_reached, least_estimate
         sets = rows["shingles"].combine_chunks()
         self._sizes = sets.value_lengths().to_numpy().astype(np.int64)
         self._offsets = offsets_of(self._sizes)
@@ -242,6 +269,3 @@ class _Tile:
         shared = np.count_nonzero(sampled & self._in_probe[sketches], axis=1)
         union = np.count_nonzero(sampled, axis=1) + np.searchsorted(self._sketches[probe], bound, "right") - shared
         return shared >= self._least_estimate * union
-
-    def _reaches_threshold(self, part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        return part * self._threshold.denominator >= whole * self._threshold.numerator

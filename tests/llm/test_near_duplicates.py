@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from candlemill.errors import ConfigError
+from candlemill.llm import near_duplicates
 from candlemill.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import ODD_TEXTS, assert_passed_through, by_id, documents, edited, prose, with_clashing
 
@@ -45,6 +46,19 @@ def test_families_chains_and_boilerplate(spark, cluster_like, block_size):
     assert groups(spark, texts, block_size=block_size) == brute_force(texts)
 
 
+def test_texts_that_only_share_a_long_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    compare, probes = near_duplicates._compare, []
+
+    def counting(members, *rest):
+        probes.append(members.where("probes").count())
+        return compare(members, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_compare", counting)
+    texts = [f"{prose(0, 100, 'bb')} own{seed} {prose(seed, 5 + seed % 50)}" for seed in range(300)]
+    assert groups(spark, texts) == brute_force(texts)
+    assert sum(probes) < 20
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     texts = [" ".join(f"{mark}{n}" for n in range(size + 4)) for mark, size in zip("aabb", (400, 300, 400, 299))]
     assert [row[2] for row in groups(spark, texts)] == [0, 0, 2, 3]
