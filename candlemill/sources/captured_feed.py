@@ -83,7 +83,8 @@ class FeedReplay:
             .sortWithinPartitions("file_id", F.asc_nulls_first("line_id"))
             .select(*file, F.coalesce(F.concat("line_text", F.lit("\n")), F.lit("")).alias("text"))
         )
-        ordered.mapInArrow(partial(_write_files, self._scratch.root, self.path), "object_key string").count()
+        write = partial(_write_files, self._scratch.resolved(), self._scratch.resolved("deliveries"))
+        ordered.mapInArrow(write, "object_key string").count()
         return self
 
 

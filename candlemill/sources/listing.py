@@ -31,7 +31,10 @@ def list_files(spark: SparkSession, path: str, prefixes: Iterable[str] = ("",))
     The columns are ``object_key``, the full ``path``, ``size_bytes`` and ``last_modified`` in UTC.
     One stage finds the outermost matches, and a second spreads them over tasks to be walked.
     """
-    root, starts_by_parent = Folder(spark, path).root, defaultdict(list)
+    folder = Folder(spark, path)
+    if not folder.exists():
+        return local_table(spark, [], _FILES)
+    root, starts_by_parent = folder.resolved(), defaultdict(list)
     for prefix in _outermost(prefixes):
         starts_by_parent[posixpath.dirname(prefix)].append(prefix)
 

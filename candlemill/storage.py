@@ -53,6 +53,10 @@ class Folder:
         """The percent-encoded form of ``path``, as Spark shows it in ``_metadata.file_path``."""
         return self._locate(key).toUri().toString()
 
+    def resolved(self, key: str = "") -> str:
+        """The full path of the existing ``key`` in the store behind any of Hadoop's mount tables."""
+        return self._fs.resolvePath(self._locate(key)).toString()
+
     def exists(self, key: str = "") -> bool:
         """Whether ``key`` is a file or a folder."""
         return self._fs.exists(self._locate(key))

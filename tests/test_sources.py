@@ -80,6 +80,12 @@ def test_every_file_is_read_whatever_its_key(spark, tmp_path):
     assert rows_of(csv_files(spark, folder).text_columns(["name"])) == [(key, key) for key in sorted(ODD_KEYS)]
 
 
+def test_files_are_read_through_a_mount_table(spark, configure, tmp_path):
+    configure("fs.viewfs.mounttable.sources.link./in", Path(write_files(tmp_path, {"d/_a.csv": ["a", "1"]})).as_uri())
+    assert rows_of(csv_files(spark, "viewfs://sources/in/d").text_columns(["a"])) == [("_a.csv", "1")]
+    assert rows_of(csv_files(spark, "viewfs://sources/in/absent").text_columns(["a"])) == []
+
+
 def test_columns_bind_by_name_in_each_file(spark, tmp_path):
     files = {"1.csv": ["a,b", "1,2"], "2.csv": ['"b",extra,a', "4,x,3"], "3.csv": ["B,a", "x,5"], "4.csv": ["a,b"]}
     rows = csv_files(spark, write_files(tmp_path, files)).text_columns(["a", "b"])
