@@ -1,4 +1,4 @@
-"""Plan training batches from length buckets that waste the least possible padding."""
+"""Plan and fill training batches from length buckets that waste the least possible padding."""
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -8,6 +8,8 @@ from candlemill.errors import ConfigError
 from candlemill.llm.arrays import offsets_of
 from candlemill.llm.frames import Workspace, literal_array
 
+_SEQUENCE = ("doc_id", "token_start", "n_tokens")
+
 
 def optimal_bounds(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
     """The upper bounds of at most ``buckets`` buckets that pad a histogram's sequences least.
@@ -43,33 +45,82 @@ def plan_batches(
     A document whose count is null or not positive gets one row with no tokens and no batch. Null
     and repeated ids are placed like any others. Other columns are ignored. No rows give no rows.
     """
+    _check_sizes(max_length, token_budget, buckets)
+    sequences = _sequences(docs.select("doc_id", "n_tokens"), max_length)
+    with Workspace(docs.sparkSession) as space:
+        return space.keep(_placed(space, sequences, token_budget, buckets, seed))
+
+
+def fill_batches(
+    docs: DataFrame,
+    pad_id: int = 0,
+    max_length: int = 4096,
+    token_budget: int = 65_536,
+    buckets: int = 16,
+    seed: int = 0,
+) -> DataFrame:
+    """The batches that ``plan_batches`` describes, filled from ``docs`` (``doc_id``, ``token_ids``).
+
+    Each batch is a row: ``batch_id``, ``bucket``, ``padded_length`` and, slot by slot, the lists
+    ``doc_ids``, ``token_starts``, ``lengths`` and ``token_ids``. The last is a matrix of at most
+    ``token_budget`` cells, whose rows are padded on the right with ``pad_id``.
+
+    A null or empty list is in no batch, and a null token stays in its place. Null and repeated ids
+    are placed like any others. Other columns are ignored. No rows give no rows.
+    """
+    _check_sizes(max_length, token_budget, buckets)
+    counted = docs.select("doc_id", F.array_size("token_ids").alias("n_tokens"), "token_ids")
+    own_tokens = F.slice("token_ids", F.col("token_start").cast("int") + 1, F.col("n_tokens"))
+    sequences = _sequences(counted, max_length).withColumn("token_ids", own_tokens)
+
+    padded = F.concat("token_ids", F.array_repeat(F.lit(pad_id), F.col("padded_length") - F.col("n_tokens")))
+    slots = F.sort_array(F.collect_list(F.struct("slot", *_SEQUENCE, padded.alias("token_ids")))).alias("slots")
+    lists = {"doc_ids": "doc_id", "token_starts": "token_start", "lengths": "n_tokens", "token_ids": "token_ids"}
+    with Workspace(docs.sparkSession) as space:
+        placed = _placed(space, sequences.where(F.col("n_tokens") > 0), token_budget, buckets, seed)
+        batches = placed.groupBy("batch_id", "bucket", "padded_length").agg(slots)
+        listed = batches.withColumns({name: F.col("slots")[field] for name, field in lists.items()})
+        return space.keep(listed.drop("slots"))
+
+
+def _check_sizes(max_length: int, token_budget: int, buckets: int) -> None:
     if not 1 <= max_length <= token_budget or buckets < 1:
         raise ConfigError("max_length must lie between 1 and token_budget, and buckets must be at least 1")
-    total, length = F.greatest(F.col("n_tokens").cast("long"), F.lit(0)), F.col("n_tokens")
+
+
+def _sequences(docs: DataFrame, max_length: int) -> DataFrame:
+    """Each row once per sequence, with that sequence's ``token_start`` and ``n_tokens``."""
+    total = F.greatest(F.col("n_tokens").cast("long"), F.lit(0))
     starts = F.explode(F.sequence(F.lit(0), F.greatest(total - 1, F.lit(0)), F.lit(max_length)))
-    cut = docs.select("doc_id", total.alias("total"), starts.alias("token_start"))
-    part_length = F.least(F.col("total") - F.col("token_start"), F.lit(max_length)).cast("int")
+    length = F.least(total - F.col("token_start"), F.lit(max_length)).cast("int")
+    cut = docs.withColumn("token_start", starts).withColumn("n_tokens", length)
+    return cut.select(*_SEQUENCE, *cut.drop(*_SEQUENCE).columns)
 
-    with Workspace(docs.sparkSession) as space:
-        sequences = space.store(cut.select("doc_id", "token_start", part_length.alias("n_tokens")))
-        filled = sequences.where(length > 0)
-        histogram = filled.groupBy("n_tokens").count().toArrow().sort_by("n_tokens")
-        lengths, counts = (column.to_numpy().astype(np.int64) for column in histogram.columns)
-        bounds = np.array(optimal_bounds(lengths, counts, buckets), np.int64)
-        capacities = token_budget // bounds
-        members = np.bincount(np.searchsorted(bounds, lengths), counts).astype(np.int64)
-        first_batches = offsets_of(-(-members // capacities))
-
-        bucket_of_length = literal_array(np.searchsorted(bounds, np.arange(max_length + 1)), "int")
-        shuffled = [F.xxhash64(F.lit(seed), "doc_id", "token_start"), *sequences.columns]
-        numbered = space.numbered(filled.withColumn("bucket", bucket_of_length[length]), shuffled, "bucket")
-        bucket, number = F.col("bucket"), F.col("number")
-        capacity = literal_array(capacities)[bucket]
-        placed = numbered.select(
-            *sequences.columns,
-            "bucket",
-            literal_array(bounds, "int")[bucket].alias("padded_length"),
-            (literal_array(first_batches)[bucket] + F.floor(number / capacity)).alias("batch_id"),
-            (number % capacity).cast("int").alias("slot"),
-        )
-        return space.keep(placed.unionByName(sequences.where(length == 0), allowMissingColumns=True))
+
+def _placed(space: Workspace, sequences: DataFrame, token_budget: int, buckets: int, seed: int) -> DataFrame:
+    """Add ``bucket``, ``padded_length``, ``batch_id`` and ``slot``, which are null for an empty sequence."""
+    sequences, length = space.store(sequences), F.col("n_tokens")
+    filled = sequences.where(length > 0)
+    histogram = filled.groupBy("n_tokens").count().toArrow().sort_by("n_tokens")
+    lengths, counts = (column.to_numpy().astype(np.int64) for column in histogram.columns)
+    bounds = np.array(optimal_bounds(lengths, counts, buckets), np.int64)
+    capacities = token_budget // bounds
+    members = np.bincount(np.searchsorted(bounds, lengths), counts).astype(np.int64)
+    first_batches = offsets_of(-(-members // capacities))
+
+    bucket_of_length = literal_array(np.searchsorted(bounds, np.arange(lengths.max(initial=0) + 1)), "int")
+    # Only equal rows are told apart by where they are stored, which lets any number of them spread over tasks.
+    address = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    keyed = filled.withColumns({"bucket": bucket_of_length[length], "address": address})
+    shuffled = [F.xxhash64(F.lit(seed), "doc_id", "token_start"), *_SEQUENCE, F.xxhash64(*sequences.columns), "address"]
+    numbered = space.numbered(keyed, shuffled, "bucket")
+    bucket, number = F.col("bucket"), F.col("number")
+    capacity = literal_array(capacities)[bucket]
+    placed = numbered.select(
+        *sequences.columns,
+        "bucket",
+        literal_array(bounds, "int")[bucket].alias("padded_length"),
+        (literal_array(first_batches)[bucket] + F.floor(number / capacity)).alias("batch_id"),
+        (number % capacity).cast("int").alias("slot"),
+    )
+    return placed.unionByName(sequences.where(length == 0), allowMissingColumns=True)
