@@ -4,6 +4,8 @@ Each stage takes what the one before it kept. All but the last return the column
 given, extra ones included, and an empty table passes through all of them.
 """
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +24,13 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop documents without a clear language, which includes null texts and texts without a letter.
 
     Languages are learned from the rows that have a ``lang``; the others are judged all the same.
-    Repeated rows share one fate.
+    Repeated rows share one fate. If no row teaches a language, there are no margins to judge by:
+    every text with a letter then stays, with a warning.
     """
     model = LanguageModel.fit(docs.where(~held_out()))
+    if not model.dictionaries:
+        warnings.warn("no language could be learned, so only texts without a letter are dropped", stacklevel=2)
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return model.identify(_wrapped(docs)).where(~F.col("rejected")).select("row.*")
 
 
