@@ -63,6 +63,15 @@ def test_later_stages_keep_null_and_empty_texts(spark, tmp_path, stage):
     assert [row.doc_id for row in by_id(stage(spark, docs, str(tmp_path)))] == [1, 2, 3, 4]
 
 
+def test_a_corpus_without_language_labels_keeps_its_texts(spark, tmp_path):
+    docs = write_tables(spark, tmp_path, [(1, prose(1, 50), None), (2, "漢字", None), (3, "12", None), (4, None, None)])
+    with pytest.warns(UserWarning, match="no language"):
+        kept = corpus_pipeline.keep_identified(spark, docs, str(tmp_path))
+    assert kept.dtypes == docs.dtypes
+    assert [row.doc_id for row in by_id(kept)] == [1, 2]
+
+
 def test_no_documents(spark, tmp_path):
     write_tables(spark, tmp_path, [])
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    with pytest.warns(UserWarning, match="no language"):
+        assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
