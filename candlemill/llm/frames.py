@@ -19,6 +19,11 @@ from candlemill.storage import escape_glob
 _EAGER_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# A task holds a whole row group of each table that it reads or writes.
+_WRITE_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 << 20}
+# A vectored read leaves a native buffer of the column's size with every thread that has served one.
+_READ_OPTIONS = {"parquet.hadoop.vectored.io.enabled": False}
+
 # monotonically_increasing_id() keeps the partition above this many bits of row number.
 _ROW_BITS = 33
 
@@ -119,8 +124,8 @@ class Workspace:
         self._tables += 1
         path = self._folder.path(f"table-{self._tables}")
         with self._releasing_shuffles():
-            rows.write.parquet(path, compression="zstd")
-        return self._spark.read.schema(rows.schema).parquet(escape_glob(path))
+            rows.write.options(**_WRITE_OPTIONS).parquet(path)
+        return self._spark.read.options(**_READ_OPTIONS).schema(rows.schema).parquet(escape_glob(path))
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, for use until the application ends."""

@@ -3,6 +3,7 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +26,15 @@ def test_narrowing_keeps_every_wanted_row_and_few_others(spark):
     assert len(kept) < 20_200
 
 
+def test_a_large_task_output_is_stored_in_small_row_groups(spark):
+    noise = F.transform(F.sequence(F.lit(1), F.lit(100)), lambda number: F.xxhash64("id", number))
+    with Workspace(spark) as space:
+        (uri,) = space.store(spark.range(0, 30_000, 1, 1).select(noise.alias("noise"))).inputFiles()
+        layout = pq.read_metadata(urlparse(uri).path)
+    assert layout.num_rows == 30_000
+    assert max(layout.row_group(number).total_byte_size for number in range(layout.num_row_groups)) < 10 << 20
+
+
 def test_a_workspace_leaves_only_what_is_kept_even_after_an_error(spark):
     settings = dict(spark.conf.getAll)
     with pytest.raises(InterruptedError), Workspace(spark) as space:
