@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from candlemill.errors import ConfigError
-from candlemill.llm.arrays import Words, expand, gram_hashes, list_array, offsets_of, sorted_set
+from candlemill.llm.arrays import Words, expand, gram_hashes, list_array, offsets_of, sorted_set, utf8
 from candlemill.llm.frames import Workspace, column_kernel, narrowed, with_fields
 from candlemill.operators.components import with_component
 from candlemill.operators.relational import aggregate_by_sorting, select_columns
@@ -120,6 +120,17 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     ]
 
 
+def _packed_sets(texts: pa.Array, width: int) -> list[bytes]:
+    """Each set as one value. Spark and Parquet would handle a list item by item, in several times the memory."""
+    return [values.tobytes() for values in _shingle_sets(texts, width)]
+
+
+def _unpacked(sets: pa.Array) -> pa.ListArray:
+    data, offsets = utf8(sets)
+    values = data.view(np.int64)
+    return pa.ListArray.from_arrays(offsets // values.itemsize, values)
+
+
 def _sketches(texts: pa.Array, similarity: Similarity) -> pa.StructArray:
     sets = _shingle_sets(texts, similarity.shingle_words)
     sketches = list_array([values[: similarity.sketch_size] for values in sets])
@@ -149,7 +160,7 @@ def _stars(space: Workspace, sets: DataFrame, similarity: Similarity) -> DataFra
 
 def _full_sets(space: Workspace, texts: DataFrame, stars: DataFrame, similarity: Similarity) -> DataFrame:
     wanted = stars.select("doc_id", "text_hash", "set_no").distinct()
-    shingles = column_kernel(lambda batch: list_array(_shingle_sets(batch, similarity.shingle_words)), "array<long>")
+    shingles = column_kernel(lambda batch: _packed_sets(batch, similarity.shingle_words), "binary")
     found = narrowed(texts, stars, "doc_id").join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["set_no"])
     # Near copies compress so well that their stored size says nothing about fitting into a broadcast.
     return space.store(found.select("set_no", shingles("text").alias("shingles"))).hint("merge")
@@ -185,7 +196,8 @@ def _still_linkable(
     members = space.store(members.join(stars.where("is_open"), "leader"))
     sets = space.store(narrowed(sets, members, "set_no")).hint("merge")
 
-    uses = members.join(sets, "set_no").select("leader", "set_no", "label", F.explode("shingles").alias("value"))
+    values = F.explode(column_kernel(_unpacked, "array<long>")("shingles"))
+    uses = members.join(sets, "set_no").select("leader", "set_no", "label", values.alias("value"))
     spread = uses.groupBy("leader", "value").agg((F.min("label") < F.max("label")).alias("is_bridge"))
     bridges = uses.join(space.store(spread.where("is_bridge")), ["leader", "value"], "left_semi")
     counted = members.join(bridges.groupBy("leader", "set_no").count(), ["leader", "set_no"])
@@ -222,7 +234,7 @@ class _Tile:
 
     def __init__(self, rows: pa.Table, similarity: Similarity, least_estimate: float) -> None:
         self._rows, self._reaches_threshold, self._least_estimate = rows, similarity.is_reached, least_estimate
-        sets = rows["shingles"].combine_chunks()
+        sets = _unpacked(rows["shingles"].combine_chunks())
         self._sizes = sets.value_lengths().to_numpy().astype(np.int64)
         self._offsets = offsets_of(self._sizes)
         distinct, self._values = np.unique(sets.flatten().to_numpy(), return_inverse=True)
