@@ -19,10 +19,12 @@ from candlemill.sources.listing import locate
 COMPRESSED = (".gz", ".bz2", ".zst", ".lz4")
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_CHUNK_CHARS = 1 << 20
 _SEARCH_BYTES = 1 << 16
 _MOST_BYTES_PER_CHAR = 4
 
+# A worker holds a batch of chunks several times over: decoded, as UTF-8 and in Arrow's buffers.
+_CHUNK_CHARS = 1 << 15
+
 
 def canonical_charset(name: str) -> str:
     """Python's name for a charset. An unknown one raises ``CharsetError``."""

@@ -15,6 +15,7 @@ from candlemill.runtime import cached, new_workspace, shared_folder
 from candlemill.sources.csv_files import CsvFiles
 from candlemill.sources.deliveries import delivered_bars, malformed_lines, parse_deliveries
 from candlemill.sources.listing import list_files, manifest
+from candlemill.sources.text_files import TextFile
 from tests.builders import HEADER, april, csv_line, write_files
 
 
@@ -121,3 +122,13 @@ def test_a_cache_is_released_by_its_owner_even_after_an_error(spark):
         assert rows.is_cached
         raise InterruptedError
     assert not rows.is_cached
+
+
+def test_a_long_file_is_read_whole_in_small_chunks(tmp_path):
+    lines = [csv_line(f"A{number}", april(4)) for number in range(30_000)]
+    write_files(tmp_path, {"long.csv": [HEADER, *lines]})
+    size = (tmp_path / "long.csv").stat().st_size
+    chunks = list(TextFile(f"file:{tmp_path}/long.csv", size, "utf-8", strict=True).body(0, size))
+    assert "".join(chunks).splitlines() == lines
+    assert all(chunk.endswith("\n") for chunk in chunks)
+    assert max(map(len, chunks)) < 50_000
