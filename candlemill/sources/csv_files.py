@@ -109,7 +109,9 @@ class CsvFiles:
 
         settings = (F.col(name) if name in files.columns else F.lit(value) for name, value in vars(dialect).items())
         filled = files.where(F.col("size_bytes") > 0).select("object_key", "path", "size_bytes", *settings)
-        headed = flat_map(filled, with_header, f"{_FILE}, header string, header_end bigint").where("header <> ''")
+        # Without a shuffle after the listing, each task would start a second Python worker, which then stays.
+        spread = filled.repartition(files.sparkSession.sparkContext.defaultParallelism, "object_key")
+        headed = flat_map(spread, with_header, f"{_FILE}, header string, header_end bigint").where("header <> ''")
         self._strict, self._scratch = strict, new_scratch(files.sparkSession)
         self._files = store_in(self._scratch, headed)
         found = sorted(self._files.groupBy("header", "separator").agg(F.count("*"), F.sum("size_bytes")).collect())

@@ -11,7 +11,8 @@ from candlemill.errors import ConfigError
 from candlemill.operators import queries as operators
 from candlemill.operators.relational import aggregate_by_sorting
 from candlemill.quality import queries as quality
-from candlemill.runtime import cached, new_workspace, shared_folder
+from candlemill.runtime import cached, new_workspace, shared_folder, store_in
+from candlemill.sources import csv_files
 from candlemill.sources.csv_files import CsvFiles
 from candlemill.sources.deliveries import delivered_bars, malformed_lines, parse_deliveries
 from candlemill.sources.listing import list_files, manifest
@@ -132,3 +133,15 @@ def test_a_long_file_is_read_whole_in_small_chunks(tmp_path):
     assert "".join(chunks).splitlines() == lines
     assert all(chunk.endswith("\n") for chunk in chunks)
     assert max(map(len, chunks)) < 50_000
+
+
+def test_listing_files_and_reading_headers_take_one_python_worker_per_task(spark, tmp_path, monkeypatch, plan_of):
+    stages = []
+
+    def explain_and_store(scratch, rows):
+        stages.extend(plan_of(rows).split("Exchange"))
+        return store_in(scratch, rows)
+
+    monkeypatch.setattr(csv_files, "store_in", explain_and_store)
+    assert CsvFiles(list_files(spark, write_files(tmp_path, {"a.csv": ["ISIN"]}))).names == {"ISIN"}
+    assert max(stage.count("MapInArrow") for stage in stages) == 1
