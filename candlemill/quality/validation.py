@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.errors import OccupiedTargetError
 from candlemill.functions.dates import is_clock_time
 from candlemill.functions.logic import all_labels, all_of
 from candlemill.functions.numbers import is_finite_positive
 from candlemill.functions.text import matches
 from candlemill.model import PRICES
 from candlemill.operators.bars import has_values
-from candlemill.sinks.files import read_if_written
-from candlemill.storage import join_path
+from candlemill.sinks.files import store, write_parquet
+from candlemill.storage import Folder, join_path
 
 # A country code, nine letters or digits, and a check digit.
 _ISIN = "[A-Z]{2}[A-Z0-9]{9}[0-9]"
@@ -41,10 +42,16 @@ def with_violations(bars: DataFrame, calendar: DataFrame) -> DataFrame:
 def validate_bars(bars: DataFrame, calendar: DataFrame, path: str) -> DataFrame:
     """Write the tables ``<path>/verdict=clean`` and ``<path>/verdict=quarantine``; return the latter.
 
-    One write fills both, so the bars are read once and each lands in exactly one of them. Both have
-    the bars' columns and ``violations``, which is empty in the clean one.
+    Each bar lands in exactly one of them. Both have the bars' columns and ``violations``, which is
+    empty in the clean one. ``path`` must be new.
+
+    One partitioned write would make each task hold and sort all of its bars. They stream through
+    one write per table instead, so ``bars`` must give the same rows each time it is read.
     """
+    if Folder(bars.sparkSession, path).exists():
+        raise OccupiedTargetError(f"{path} exists already")
     checked = with_violations(bars, calendar)
-    verdict = F.when(F.col("violations") == "", "clean").otherwise("quarantine")
-    checked.withColumn("verdict", verdict).write.partitionBy("verdict").parquet(path)
-    return read_if_written(bars.sparkSession, join_path(path, "verdict=quarantine"), checked.schema)
+    passes = F.col("violations").eqNullSafe("")
+    # The literal saves applying the rules again after the filter.
+    write_parquet(checked.where(passes).withColumn("violations", F.lit("")), join_path(path, "verdict=clean"))
+    return store(checked.where(~passes), join_path(path, "verdict=quarantine"))

@@ -1,7 +1,9 @@
 """Quality checks on cases that were worked out by hand."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from candlemill.errors import OccupiedTargetError
 from candlemill.quality.audits import arrival_delays, bad_ticks
 from candlemill.quality.cleaning import clean_bars
 from candlemill.quality.validation import validate_bars
@@ -36,6 +38,23 @@ def test_without_offenders_the_quarantine_is_empty(spark, calendar, tmp_path):
     assert validate_bars(bar_table(spark, [bar(ISIN)]), calendar, str(tmp_path / "validated")).isEmpty()
 
 
+def test_bars_reach_both_tables_without_a_sort_or_shuffle(spark, calendar, tmp_path, monkeypatch, capsys):
+    bars = bar_table(spark, [bar(ISIN), bar("typo")])
+    monkeypatch.setattr(type(bars), "write", property(lambda rows: rows.explain() or DataFrameWriter(rows)))
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("a partitioned write sorts its rows"))
+    path = str(tmp_path / "validated")
+    validate_bars(bars, calendar, path)
+    plans = capsys.readouterr().out
+    assert "Physical Plan" in plans and "Sort" not in plans and " Exchange" not in plans
+    assert rows_of(spark.read.parquet(path), "verdict", "isin") == [("clean", ISIN), ("quarantine", "typo")]
+
+
+def test_validation_refuses_an_occupied_target(spark, calendar, tmp_path):
+    with pytest.raises(OccupiedTargetError):
+        validate_bars(bar_table(spark, [bar(ISIN)]), calendar, str(tmp_path))
+    assert not any(tmp_path.iterdir())
+
+
 def test_a_tick_is_bad_only_beyond_the_bounds_and_among_enough_bars(spark):
     prices = {"A": [7.9, 8.0, 10.0, 10.0, 12.5, 100.0], "too few": [10.0, 100.0]}
     bars = bar_table(spark, [bar(isin, DAY, "09:00", price) for isin in prices for price in prices[isin]])
