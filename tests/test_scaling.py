@@ -11,13 +11,14 @@ from candlemill.errors import ConfigError
 from candlemill.operators import queries as operators
 from candlemill.operators.relational import aggregate_by_sorting
 from candlemill.quality import queries as quality
-from candlemill.runtime import cached, new_workspace, shared_folder, store_in
+from candlemill.runtime import cached, flat_map, new_workspace, shared_folder, store_in
 from candlemill.sources import csv_files
 from candlemill.sources.csv_files import CsvFiles
 from candlemill.sources.deliveries import delivered_bars, malformed_lines, parse_deliveries
 from candlemill.sources.listing import list_files, manifest
+from candlemill.sources.queries import date_range_scan
 from candlemill.sources.text_files import TextFile
-from tests.builders import HEADER, april, csv_line, write_files
+from tests.builders import HEADER, april, at, csv_line, write_files
 
 
 @pytest.fixture
@@ -145,3 +146,20 @@ def test_listing_files_and_reading_headers_take_one_python_worker_per_task(spark
     monkeypatch.setattr(csv_files, "store_in", explain_and_store)
     assert CsvFiles(list_files(spark, write_files(tmp_path, {"a.csv": ["ISIN"]}))).names == {"ISIN"}
     assert max(stage.count("MapInArrow") for stage in stages) == 1
+
+
+def test_a_scan_takes_every_line_from_python_in_batches_under_a_megabyte(run_on, monkeypatch):
+    batch_bytes = []
+
+    def measuring(rows, expand, schema, **options):
+        made = flat_map(rows, expand, schema, **options)
+        if "chunk" in made.columns:
+            batch_bytes.append(made.agg(F.max(F.octet_length("chunk"))).first()[0] * options["batch_rows"])
+        return made
+
+    monkeypatch.setattr(csv_files, "flat_map", measuring)
+    file = (1, "2022-04-04/long.csv", at(april(4), "10:00"), "utf-8", ",", HEADER)
+    lines = [(number, 1, csv_line(f"A{number}", april(4))) for number in range(20_000)]
+    bars = run_on(date_range_scan, feed_files=[file], feed_lines=lines)
+    assert bars.agg(F.count("*"), F.count_distinct("ISIN")).first() == (20_000, 20_000)
+    assert max(batch_bytes) < 1_000_000
