@@ -46,13 +46,22 @@ def write_parquet(rows: DataFrame, path: str, *, replace: bool = False) -> None:
     _writer(rows, path, replace).parquet(path)
 
 
-def write_by_day(rows: DataFrame, path: str, day: str, *, replace: bool = False, keep_other_days: bool = False) -> None:
+def write_by_day(
+    rows: DataFrame,
+    path: str,
+    day: str,
+    *,
+    replace: bool = False,
+    keep_other_days: bool = False,
+    rebalance: bool = True,
+) -> None:
     """Write Parquet with one folder per value of the column ``day``, so a day can be read alone.
 
-    Rebalancing gives a small day one file and spreads a large day over many tasks. With
-    ``keep_other_days``, replacing touches only the days that ``rows`` has.
+    Rebalancing gives a small day one file and spreads a large day over many tasks; rows that are
+    already dealt out that way can do without. With ``keep_other_days``, replacing touches only the
+    days that ``rows`` has.
     """
-    writer = _writer(rows.hint("rebalance", named(day)), path, replace, day)
+    writer = _writer(rows.hint("rebalance", named(day)) if rebalance else rows, path, replace, day)
     scope = "dynamic" if keep_other_days else "static"
     writer.option("partitionOverwriteMode", scope).partitionBy(day).parquet(path)
 
@@ -90,11 +99,6 @@ def read_written(
     return spark.read.schema(schema).parquet(*map(escape_glob, paths)).select(*map(named, schema.names))
 
 
-def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet folder that only comes into being with its first row."""
-    return read_written(spark, [path] if Folder(spark, path).exists() else [], schema)
-
-
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet folder and return that folder's rows."""
     write_parquet(rows, path)

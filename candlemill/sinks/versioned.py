@@ -60,13 +60,17 @@ class VersionedTable:
     """The table at ``path``, empty at first, and split by the date ``day_column`` if there is one.
 
     Every change has an id of the caller's choice. A change whose id was applied before is skipped.
+    A caller that deals its rows out by day itself can turn ``rebalance`` off, as in ``write_by_day``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, day_column: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, day_column: str | None = None, *, rebalance: bool = True
+    ) -> None:
         self.schema = StructType.fromDDL(schema)
         self._spark = spark
         self._folder = Folder(spark, path)
         self._day_column = day_column
+        self._rebalance = rebalance
         self._known = _Version()
         self._own: dict[str, OwnFolder] = {}
 
@@ -78,6 +82,10 @@ class VersionedTable:
         """What the latest change noted for the next one."""
         return self._current().notes
 
+    def days(self) -> set[date | None]:
+        """The days that have rows, found without reading any."""
+        return {self._day_of(folder) for folder in self._current().folders}
+
     def read(self, days: DayFilter = all_days) -> DataFrame:
         """The current rows of ``days``. Later changes do not affect the result."""
         folders = [folder for folder in self._current().folders if days(self._day_of(folder))]
@@ -134,7 +142,7 @@ class VersionedTable:
         if self._day_column is None:
             write_parquet(rows, target.root)
         else:
-            write_by_day(rows, target.root, self._day_column)
+            write_by_day(rows, target.root, self._day_column, rebalance=self._rebalance)
             written = self._folder.find(f"{written[0]}/*=*")
         self._own |= dict.fromkeys(written, target)
         return written

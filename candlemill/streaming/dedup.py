@@ -1,40 +1,68 @@
 """Remove redelivered bars from the live stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+from datetime import date
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.model import LIVE_BAR
 from candlemill.operators.relational import join_null_safe
-from candlemill.runtime import new_scratch, store_in
-from candlemill.sinks.versioned import days_of
+from candlemill.runtime import local_table, new_scratch, store_in
 from candlemill.streaming.job import TableJob
 
 _BOOK_MINUTE = ("security_id", "trade_date", "bar_time")
+_BARS_PER_TASK = 250_000
+_EPOCH = date(1970, 1, 1)
+
+# Stands for a missing date among day numbers.
+_NO_DAY = -(1 << 31)
 
 
 class BarDedup(TableJob):
     """Appends each distinct bar at its first delivery. A correction differs, and so passes.
 
     Copies share their order book and minute, so a batch is compared with only those bars of the
-    table, however long ago the first delivery was.
+    table, however long ago the first delivery was. One shuffle both brings copies together and
+    arranges the bars for writing, in tasks whose size does not depend on that of the batch.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._bars = self.add_table("bars", LIVE_BAR, "trade_date")
+        self._bars = self.add_table("bars", LIVE_BAR, "trade_date", rebalance=False)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self._bars.schema.names)
 
     def absorb(self, batch: DataFrame, batch_id: str) -> None:
+        sizes = dict(batch.groupBy("trade_date").count().collect())
+        sightings = batch.withColumn("is_new", F.lit(True))
         with new_scratch(self.spark) as scratch:
-            # Stored, so that Spark knows before the scan whether they are few enough to broadcast.
-            keys = store_in(scratch, batch.select(*_BOOK_MINUTE).distinct())
-            stored = join_null_safe(self._bars.read(days_of(keys, "trade_date")), keys, _BOOK_MINUTE, "left_semi")
-            sightings = stored.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
-            distinct = sightings.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
+            if reopened := self._bars.days() & sizes.keys():
+                # Stored, so that Spark knows before the scan whether they are few enough to broadcast.
+                keys = store_in(scratch, batch.where(_is_on(reopened)).select(*_BOOK_MINUTE).distinct())
+                stored = join_null_safe(self._bars.read(lambda day: day in reopened), keys, _BOOK_MINUTE, "left_semi")
+                sightings = sightings.unionByName(stored.withColumn("is_new", F.lit(False)))
+            copies = _with_task(sightings, sizes, batch.columns).groupBy("task", *batch.columns)
+            distinct = copies.agg(F.bool_and("is_new").alias("is_new"))
             self._bars.append(distinct.where("is_new"), batch_id)
 
     def read(self) -> DataFrame:
         """Each bar once."""
         return self._bars.read()
+
+
+def _is_on(days: set[date | None]) -> Column:
+    day = F.col("trade_date")
+    return day.isin(days - {None}) | (day.isNull() & F.lit(None in days))
+
+
+def _with_task(rows: DataFrame, sizes: Mapping[date | None, int], values: Sequence[str]) -> DataFrame:
+    """Deal each day out to as many tasks as its size needs. Rows with equal ``values`` share their ``task``."""
+    counts = [-(-size // _BARS_PER_TASK) for size in sizes.values()]
+    days = F.lit([_NO_DAY if day is None else (day - _EPOCH).days for day in sizes]).cast("array<int>")
+    place = F.array_position(days, F.coalesce(F.unix_date("trade_date"), F.lit(_NO_DAY))).cast("int") - 1
+    first, count = (F.lit(list(each)).cast("array<int>")[place] for each in (accumulate(counts, initial=0), counts))
+    task = first + F.pmod(F.xxhash64(*values), count).cast("int")
+    return rows.withColumn("task", task).repartitionById(max(sum(counts), 1), "task")

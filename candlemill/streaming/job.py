@@ -50,9 +50,9 @@ class TableJob(StreamJob):
         super().__init__(spark, path)
         self.tables: dict[str, VersionedTable] = {}
 
-    def add_table(self, name: str, schema: str, day_column: str | None = None) -> VersionedTable:
-        """Declare a table in this job's folder."""
-        self.tables[name] = VersionedTable(self.spark, join_path(self.path, name), schema, day_column)
+    def add_table(self, name: str, schema: str, day_column: str | None = None, **options: bool) -> VersionedTable:
+        """Declare a table in this job's folder, with any ``options`` of ``VersionedTable``."""
+        self.tables[name] = VersionedTable(self.spark, join_path(self.path, name), schema, day_column, **options)
         return self.tables[name]
 
     @abstractmethod

@@ -5,22 +5,24 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.dates import timestamp_literal
 from candlemill.runtime import new_scratch
+from candlemill.sinks.files import store
 from candlemill.streaming.job import StreamJob
 
 
 def replay_bars(bars: DataFrame, job: StreamJob, waves: int = 3) -> None:
     """Deliver ``bars`` in waves of similar size, and let ``job`` resume, catch up and stop after each.
 
-    Bars that were received at the same moment arrive together.
+    Bars that were received at the same moment arrive together. Each wave has a write of its own,
+    since a partitioned one would sort all bars first.
     """
-    spark = bars.sparkSession
+    spark, numbered = bars.sparkSession, _with_wave(bars, waves)
     with new_scratch(spark) as scratch:
-        _with_wave(bars, waves).write.partitionBy("wave").parquet(scratch.path("undelivered"))
         scratch.make("delivered")
         stream = spark.readStream.schema(bars.schema).parquet(scratch.path("delivered"), recursiveFileLookup=True)
         for wave in range(waves):
-            if scratch.exists(waiting := f"undelivered/wave={wave}"):
-                scratch.move_in({scratch.path(waiting): f"delivered/{wave}"})
+            due, waiting = numbered.where(F.col("wave") == wave).drop("wave"), scratch.path(f"undelivered/{wave}")
+            if not store(due, waiting).isEmpty():
+                scratch.move_in({waiting: f"delivered/{wave}"})
                 job.catch_up(stream)
 
 

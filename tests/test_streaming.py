@@ -1,5 +1,6 @@
 """Streaming jobs across stops, crashes and late bars. Each delivery is taken by a new job object."""
 
+import math
 from contextlib import contextmanager
 from datetime import date
 from itertools import pairwise
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from candlemill.sinks.versioned import VersionedTable
 from candlemill.storage import Folder
+from candlemill.streaming import dedup
 from candlemill.streaming.candles import LiveReport, SealedCandles
 from candlemill.streaming.dedup import BarDedup
 from candlemill.streaming.file_ingest import FileIngest
@@ -64,6 +66,15 @@ def test_a_redelivery_is_dropped_after_any_time_and_a_correction_passes(send):
     assert rows_of(job.read(), "trade_date", "traded_volume") == [(DAY, 7), (DAY, 100), (None, 100)]
 
 
+def test_a_large_day_is_split_over_tasks_and_all_copies_still_meet(send, monkeypatch, tmp_path):
+    monkeypatch.setattr(dedup, "_BARS_PER_TASK", 40)
+    large = [bar(traded_volume=volume) for volume in range(57)] + [bar(end_price=math.nan), bar(mnemonic=None)]
+    others = [bar("A", april(5)), bar(trade_date=None)]
+    assert send(BarDedup, *large * 2, bar(min_price=0.0), bar(min_price=-0.0), *others * 2).read().count() == 62
+    assert [len(list(tmp_path.glob(f"job/bars/data/*/trade_date={day}/part-*"))) for day in (DAY, april(5))] == [3, 1]
+    assert send(BarDedup, *large, bar(min_price=-0.0), *others, bar("A", april(6))).read().count() == 63
+
+
 def test_a_candle_waits_for_its_deadline_and_is_never_revised(send):
     deadline = at(DAY, "09:25")
     assert send(SealedCandles, bar(received_at=deadline)).read().isEmpty()
