@@ -8,7 +8,7 @@ from candlemill.functions.numbers import is_finite_positive, percent_change, sum
 from candlemill.model import DAY_KEY
 from candlemill.operators.backlog import each_day
 from candlemill.operators.bars import standard_bars, usable_bars
-from candlemill.operators.candles import CANDLE_FIGURES, bar_candles, daily_ohlcv, merge_candles, priced_at, with_prices
+from candlemill.operators.candles import CANDLE_FIGURES, daily_ohlcv, merge_bars, merge_candles, priced_at, with_prices
 from candlemill.operators.relational import union_by_name
 from candlemill.operators.report import round_measures
 from candlemill.operators.series import instrument_days, previous_value, usable_days
@@ -42,7 +42,7 @@ def daily_candles_in_euros(bars: DataFrame, fx_rates: DataFrame) -> DataFrame:
     def convert(pair: str) -> Column:
         return F.when(rate.isNotNull(), priced_at(F.col(pair)["at"], F.col(pair)["price"] / rate))
 
-    candles = merge_candles(bar_candles(usable_bars(bars), "minute"), [*DAY_KEY, "currency"])
+    candles = merge_bars(usable_bars(bars), [*DAY_KEY, "currency"], time="minute")
     converted = _with_rate(candles, fx_rates).withColumns(
         {
             "opening": convert("opening"),
@@ -134,9 +134,9 @@ def hourly_snapshots(bars: DataFrame, first_hour: int = 8, last_hour: int = 16)
     """
     visible_from = F.floor(F.col("minute") / 60).cast("int") + 1
     slot = F.least(F.greatest(visible_from, F.lit(first_hour)), F.lit(last_hour + 1))
-    candles = bar_candles(usable_bars(bars), "minute").withColumn("slot", slot)
+    candles = merge_bars(usable_bars(bars).withColumn("slot", slot), [*DAY_KEY, "slot"], time="minute")
     quote = F.struct("trade_date", "slot", "closing.*")
-    quotes = merge_candles(candles, [*DAY_KEY, "slot"]).withColumn("quote", quote)
+    quotes = candles.withColumn("quote", quote)
 
     in_time = Window.partitionBy("isin").orderBy("trade_date", "slot")
     day, hour = F.col("trade_date"), F.col("snapshot_hour")

@@ -21,6 +21,8 @@ CANDLE_FIGURES = ("open_price", "close_price", "low_price", "high_price", "volum
 CANDLE_STATE = """opening struct<at: string, price: double>, closing struct<at: string, price: double>,
     low_price double, high_price double, volume bigint, bars bigint"""
 
+_MERGES = {"opening": F.min, "closing": F.max, "low_price": F.min, "high_price": F.max, "volume": F.sum, "bars": F.sum}
+
 
 def priced_at(at: Column, price: Column) -> Column:
     """An ``(at, price)`` pair, which orders by time and then by price."""
@@ -29,31 +31,22 @@ def priced_at(at: Column, price: Column) -> Column:
 
 def bar_candles(bars: DataFrame, time: str = "bar_time") -> DataFrame:
     """Add the columns that make each bar a candle of its own, placed by the column ``time``."""
-    return bars.withColumns(
-        {
-            "opening": priced_at(F.col(time), F.col("start_price")),
-            "closing": priced_at(F.col(time), F.col("end_price")),
-            "low_price": F.col("min_price"),
-            "high_price": F.col("max_price"),
-            "volume": F.col("traded_volume"),
-            "bars": F.lit(1).cast("bigint"),
-        }
-    )
+    return bars.withColumns(_bar_state(time))
 
 
 def merge_candles(candles: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     """One candle per value of ``keys``, with any ``extra`` aggregates."""
-    return aggregate_by_sorting(
-        candles,
-        keys,
-        F.min("opening").alias("opening"),
-        F.max("closing").alias("closing"),
-        F.min("low_price").alias("low_price"),
-        F.max("high_price").alias("high_price"),
-        F.sum("volume").alias("volume"),
-        F.sum("bars").alias("bars"),
-        *extra,
-    )
+    return aggregate_by_sorting(candles, keys, *(merge(name).alias(name) for name, merge in _MERGES.items()), *extra)
+
+
+def merge_bars(bars: DataFrame, keys: Sequence[str], *extra: Column, time: str = "bar_time") -> DataFrame:
+    """``merge_candles`` straight from bars, placed by the column ``time``.
+
+    A task sorts its input before it reduces it. The pairs are therefore formed inside the
+    aggregate, after that sort, where they take no room in each waiting row.
+    """
+    merged = (_MERGES[name](value).alias(name) for name, value in _bar_state(time).items())
+    return aggregate_by_sorting(bars, keys, *merged, *extra)
 
 
 def with_prices(candles: DataFrame) -> DataFrame:
@@ -63,7 +56,7 @@ def with_prices(candles: DataFrame) -> DataFrame:
 
 def daily_ohlcv(bars: DataFrame, *extra: Column, time: str = "bar_time") -> DataFrame:
     """One row per instrument and day with ``CANDLE_FIGURES``, ``bars`` and ``extra`` aggregates."""
-    return with_prices(merge_candles(bar_candles(bars, time), DAY_KEY, *extra)).drop("opening", "closing")
+    return with_prices(merge_bars(bars, DAY_KEY, *extra, time=time)).drop("opening", "closing")
 
 
 def with_day_figures(bars: DataFrame, *figures: str) -> DataFrame:
@@ -73,3 +66,14 @@ def with_day_figures(bars: DataFrame, *figures: str) -> DataFrame:
     """
     days = daily_ohlcv(bars).select(*DAY_KEY, *figures, "bars")
     return join_back(bars, days, DAY_KEY, size="bars").drop("bars")
+
+
+def _bar_state(time: str) -> dict[str, Column]:
+    return {
+        "opening": priced_at(F.col(time), F.col("start_price")),
+        "closing": priced_at(F.col(time), F.col("end_price")),
+        "low_price": F.col("min_price"),
+        "high_price": F.col("max_price"),
+        "volume": F.col("traded_volume"),
+        "bars": F.lit(1).cast("bigint"),
+    }

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from candlemill.model import DAY_KEY, SourceColumns
 from candlemill.operators.bars import has_values, role_columns
-from candlemill.operators.candles import bar_candles, merge_candles, with_prices
+from candlemill.operators.candles import merge_bars, with_prices
 from candlemill.runtime import cached
 
 
@@ -33,8 +33,8 @@ def extracted(parsed: DataFrame, source: SourceColumns, *extra: Column) -> Itera
     fault = F.when(is_malformed, F.struct("object_key", "line_text", "reason")).alias("fault")
     other_columns = [name for name in parsed.columns if name not in source.required]
     lines = parsed.where(is_malformed | has_values(parsed, source.required))
-    candles = bar_candles(lines.select(*role_columns(source), *other_columns, fault))
+    bars = lines.select(*role_columns(source), *other_columns, fault)
 
-    with cached(merge_candles(candles, [*DAY_KEY, "fault"], *extra)) as merged:
+    with cached(merge_bars(bars, [*DAY_KEY, "fault"], *extra)) as merged:
         faults = merged.where(F.col("fault").isNotNull()).select("fault.*", F.col("bars").alias("copies"))
         yield Extract(with_prices(merged.where(F.col("fault").isNull())), faults)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candlemill.model import DAY_KEY
 from candlemill.operators.bars import drop_incomplete, usable_bars
-from candlemill.operators.candles import bar_candles, merge_candles
+from candlemill.operators.candles import merge_bars
 from candlemill.operators.components import with_component
 from candlemill.operators.relational import aggregate_by_sorting
 from candlemill.operators.skew import join_back
@@ -61,7 +61,7 @@ def lineages(bars: DataFrame) -> DataFrame:
 def closes_by_lineage(bars: DataFrame) -> DataFrame:
     """One unbroken series of closes and returns per lineage, with the ISIN that closed each day."""
     codes = lineages(bars).select("isin", "lineage_id")
-    candles = merge_candles(bar_candles(usable_bars(bars), "minute"), DAY_KEY).join(codes, "isin")
+    candles = merge_bars(usable_bars(bars), DAY_KEY, time="minute").join(codes, "isin")
     last_trade = F.max(F.struct("closing", "isin")).alias("last")
     days = aggregate_by_sorting(candles, ["lineage_id", "trade_date"], last_trade, F.sum("volume").alias("volume"))
     close = F.col("last.closing.price")

@@ -163,3 +163,9 @@ def test_a_scan_takes_every_line_from_python_in_batches_under_a_megabyte(run_on,
     bars = run_on(date_range_scan, feed_files=[file], feed_lines=lines)
     assert bars.agg(F.count("*"), F.count_distinct("ISIN")).first() == (20_000, 20_000)
     assert max(batch_bytes) < 1_000_000
+
+
+def test_bars_wait_for_their_daily_candle_as_narrow_rows(spark, odd_market, plan_of):
+    before_the_sort = plan_of(operators.daily_report(spark, odd_market)).rpartition("Sort [")[2]
+    projection = before_the_sort.partition("FileScan")[0]
+    assert "bar_time" in projection and "struct(" not in projection
