@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -27,6 +28,8 @@ _EXPORT_OPTIONS = {"lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.S
 # Fields may hold line breaks, so a reader cannot split a CSV file.
 _ROWS_PER_CSV_FILE = 1_000_000
 
+_GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def check_format(file_format: str) -> None:
     """Refuse anything but exactly ``csv`` and ``parquet``."""
@@ -34,10 +37,15 @@ def check_format(file_format: str) -> None:
         raise UnsupportedFormatError(f"the file format must be one of {FILE_FORMATS}, not {file_format!r}")
 
 
-def write_csv(rows: DataFrame, path: str, *, replace: bool = False) -> None:
-    """Write UTF-8 CSV with a header in every file. Null, NaN and empty text become empty fields."""
+def write_csv(rows: DataFrame, path: str, *, replace: bool = False, compress: bool = False) -> None:
+    """Write UTF-8 CSV with a header in every file. Null, NaN and empty text become empty fields.
+
+    With ``compress`` the files hold the same text as ``.csv.gz``.
+    """
     without_nan = rows.withColumns({name: null_if_nan(named(name)) for name in float_columns(rows)})
     writer = _writer(without_nan, path, replace).options(**CSV_OPTIONS, **_EXPORT_OPTIONS)
+    if compress:
+        writer = writer.options(**_GZIP_OPTIONS)
     writer.option("maxRecordsPerFile", _ROWS_PER_CSV_FILE).csv(path, header=True, emptyValue="")
 
 
@@ -66,10 +74,10 @@ def write_by_day(
     writer.option("partitionOverwriteMode", scope).partitionBy(day).parquet(path)
 
 
-def write_as(rows: DataFrame, path: str, file_format: str, *, replace: bool = False) -> None:
-    """Write ``rows`` in the format that ``file_format`` names."""
+def write_as(rows: DataFrame, path: str, file_format: str, *, replace: bool = False, compress: bool = False) -> None:
+    """Write ``rows`` in the format that ``file_format`` names. ``compress`` is for CSV; Parquet has its own codec."""
     check_format(file_format)
-    write = write_csv if file_format == "csv" else write_parquet
+    write = partial(write_csv, compress=compress) if file_format == "csv" else write_parquet
     write(rows, path, replace=replace)
     log.info("wrote %s", path)
 

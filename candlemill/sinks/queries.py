@@ -16,7 +16,7 @@ from candlemill.storage import join_path
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All bars, exported as CSV and exported again in the place of the first export."""
+    """All bars, exported as compressed CSV and exported again, as plain CSV, in the place of the first export."""
     return _export_and_refresh(live_bars(spark, data_dir), "csv")
 
 
@@ -39,7 +39,7 @@ def ordered_report(spark: SparkSession, data_dir: str, clock: datetime = CLOCK)
 
 def _export_and_refresh(rows: DataFrame, file_format: str) -> DataFrame:
     target = new_workspace(rows.sparkSession, "export")
-    write_as(rows, target, file_format)
+    write_as(rows, target, file_format, compress=True)
     write_as(rows, target, file_format, replace=True)
     return read_written(rows.sparkSession, [target], rows.schema, file_format)
 

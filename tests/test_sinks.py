@@ -1,5 +1,6 @@
 """Exports, stamped reports and versioned tables."""
 
+import gzip
 import math
 from datetime import datetime
 from pathlib import Path
@@ -46,6 +47,17 @@ def test_every_csv_file_has_the_header(spark, tmp_path):
     assert [file.read_text().split("\n")[0] for file in tmp_path.glob("export/*.csv")] == ["id"] * 3
 
 
+def test_a_compressed_export_holds_the_same_text_and_a_plain_one_replaces_it(spark, tmp_path):
+    rows, target = spark.range(5000, numPartitions=1).withColumn("text", F.lit(' a,"b"\r\n')), tmp_path / "export"
+    write_as(rows, str(target), "csv", compress=True)
+    (packed,) = (file.read_bytes() for file in target.glob("part-*"))
+    assert rows_of(read_written(spark, [str(target)], rows.schema, "csv")) == rows_of(rows)
+    write_as(rows, str(target), "csv", replace=True)
+    (plain,) = (file.read_bytes() for file in target.glob("part-*"))
+    assert gzip.decompress(packed) == plain
+    assert len(packed) < len(plain) / 3
+
+
 def test_foreign_content_is_never_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for target in (tmp_path, tmp_path / "notes.txt"):
