@@ -19,10 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import timestamp_literal
-from candlemill.runtime import new_scratch
+from candlemill.runtime import arrow_batches_of, new_scratch
 from candlemill.sources.listing import list_files, locate
 from candlemill.sources.tables import read_table
 
+# A writer holds a batch several times over: in Arrow, as lines, joined and encoded. Spark alone allows it 64 MB.
+_BATCH_BYTES = 1 << 20
+
 
 def captured_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """``feed_files`` with ``data_lines``: all lines after the header. No header means no lines."""
@@ -84,7 +87,8 @@ class FeedReplay:
             .select(*file, F.coalesce(F.concat("line_text", F.lit("\n")), F.lit("")).alias("text"))
         )
         write = partial(_write_files, self._scratch.resolved(), self._scratch.resolved("deliveries"))
-        ordered.mapInArrow(write, "object_key string").count()
+        with arrow_batches_of(ordered.sparkSession, _BATCH_BYTES):
+            ordered.mapInArrow(write, "object_key string").count()
         return self
 
 

@@ -1,7 +1,9 @@
 """Properties of plans and of the runtime that matter on a cluster but not for small results."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,13 +14,15 @@ from candlemill.operators import queries as operators
 from candlemill.operators.relational import aggregate_by_sorting
 from candlemill.quality import queries as quality
 from candlemill.runtime import cached, flat_map, new_workspace, shared_folder, store_in
-from candlemill.sources import csv_files
+from candlemill.sources import captured_feed, csv_files
+from candlemill.sources.captured_feed import FeedReplay
 from candlemill.sources.csv_files import CsvFiles
 from candlemill.sources.deliveries import delivered_bars, malformed_lines, parse_deliveries
 from candlemill.sources.listing import list_files, manifest
 from candlemill.sources.queries import date_range_scan
 from candlemill.sources.text_files import TextFile
 from tests.builders import HEADER, april, at, csv_line, write_files
+from tests.odd_market import write_market
 
 
 @pytest.fixture
@@ -31,6 +35,22 @@ def plan_of(configure, capsys):
     return explain
 
 
+@pytest.fixture
+def rows_replayed_in_small_batches(spark, monkeypatch):
+    """Counts the rows that reach the writers of a replay in batches of under 1.2 MB."""
+    rows, write = spark.sparkContext.accumulator(0), captured_feed._write_files
+
+    def counted(batch):
+        rows.add(batch.num_rows if batch.nbytes < 1_200_000 else 0)
+        return batch
+
+    def count_and_write(drafts, folder, batches):
+        return write(drafts, folder, map(counted, batches))
+
+    monkeypatch.setattr(captured_feed, "_write_files", count_and_write)
+    return rows
+
+
 def test_the_report_prunes_filters_and_aggregates_before_it_shuffles(spark, odd_market, plan_of):
     plan = plan_of(operators.daily_report(spark, odd_market))
     assert "security_desc" not in plan
@@ -165,6 +185,28 @@ def test_a_scan_takes_every_line_from_python_in_batches_under_a_megabyte(run_on,
     assert max(batch_bytes) < 1_000_000
 
 
+def test_a_replay_writes_long_lines_whole_in_small_batches(spark, tmp_path, rows_replayed_in_small_batches):
+    texts = [f"{number},{'€ notice ' * 1200}" for number in range(600)]
+    file = (1, "long.csv", at(april(4), "10:00"), "utf-16", ",", "no,text")
+    lines = [(number, 1, text) for number, text in enumerate(texts)]
+    market = write_market(tmp_path, {"feed_files": [file], "feed_lines": lines})
+    with FeedReplay.of_data_set(spark, market).deliver() as feed:
+        written = Path(urlparse(feed.path).path, "long.csv").read_bytes()
+    assert written.decode("utf-16").split("\n") == ["no,text", *texts, ""]
+    assert rows_replayed_in_small_batches.value == 601
+
+
+@pytest.mark.parametrize("own_limit", [None, "8m"])
+def test_a_replay_restores_the_batch_limit_even_after_an_error(spark, tmp_path, own_limit):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    if own_limit:
+        session.conf.set(setting, own_limit)
+    market = write_market(tmp_path, {"feed_files": [(1, "../out.csv", at(april(4), "10:00"), "utf-8", ",", "a")]})
+    with FeedReplay.of_data_set(session, market) as feed, pytest.raises(Exception, match="leaves"):
+        feed.deliver()
+    assert session.conf.get(setting, None) == own_limit
+
+
 def test_bars_wait_for_their_daily_candle_as_narrow_rows(spark, odd_market, plan_of):
     before_the_sort = plan_of(operators.daily_report(spark, odd_market)).rpartition("Sort [")[2]
     projection = before_the_sort.partition("FileScan")[0]
