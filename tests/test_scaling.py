@@ -207,6 +207,14 @@ def test_a_replay_restores_the_batch_limit_even_after_an_error(spark, tmp_path,
     assert session.conf.get(setting, None) == own_limit
 
 
+def test_a_scan_of_long_lines_gives_them_to_python_in_small_batches(run_on, rows_replayed_in_small_batches):
+    file = (1, "2022-04-04/wide.csv", at(april(4), "10:00"), "utf-8", ",", f"{HEADER},SecurityDesc")
+    lines = [(number, 1, f"{csv_line(f'A{number}', april(4))},{'€ notice ' * 1200}") for number in range(600)]
+    bars = run_on(date_range_scan, feed_files=[file], feed_lines=lines)
+    assert sorted(bar.ISIN for bar in bars.collect()) == sorted(f"A{number}" for number in range(600))
+    assert rows_replayed_in_small_batches.value == 601
+
+
 def test_bars_wait_for_their_daily_candle_as_narrow_rows(spark, odd_market, plan_of):
     before_the_sort = plan_of(operators.daily_report(spark, odd_market)).rpartition("Sort [")[2]
     projection = before_the_sort.partition("FileScan")[0]
