@@ -55,6 +55,18 @@ def test_a_null_text_gets_a_whole_row(spark, odd_corpus):
     assert first(queries.length_batches) == (0, 0, 0, None, None, None, None)
 
 
+def test_a_shared_passage_is_removed_by_its_bytes_not_its_words(spark, tmp_path):
+    # Made up for the test: two passages of 60 words, one of 299 bytes and one of 479.
+    short, long = (" ".join(f"{stem}{number:02}" for number in range(60)) for stem in ("ka", "kashi"))
+    texts = [f"<{short}<", f">{short}>", f"<{long}<", f">{long}>", prose(1, 200)]
+    pq.write_table(documents(spark, texts).toArrow(), tmp_path / "documents.parquet")
+    rows = by_id(queries.repeated_bytes(spark, str(tmp_path)))
+    assert [row.n_bytes for row in rows] == [len(text) for text in texts]
+    assert [(row.n_removed, row.n_spans) for row in rows] == [(0, 0), (0, 0), (479, 1), (479, 1), (0, 0)]
+    kept = [*texts[:2], "<<", ">>", texts[4]]
+    assert [row.kept_sha256 for row in rows] == [hashlib.sha256(text.encode()).hexdigest() for text in kept]
+
+
 def held_out_share(spark, data_dir, query, table, condition):
     rows = query(spark, data_dir).where("held_out").join(read_table(spark, data_dir, table), "doc_id")
     return rows.agg(F.avg(F.expr(condition).cast("double"))).first()[0]
