@@ -1,12 +1,15 @@
 """The suffix array and the removal of repeated bytes, against brute force."""
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import groupby, pairwise
 
+import pyarrow as pa
 import pytest
 
 from candlemill.errors import ConfigError
+from candlemill.llm import repeats
 from candlemill.llm.frames import Workspace
 from candlemill.llm.repeats import remove_repeats
 from candlemill.llm.suffix_array import suffix_ranks
@@ -30,6 +33,14 @@ def assert_matches_brute_force(result, width):
     return rows
 
 
+def with_peak_bytes(kernel, *arguments):
+    tracemalloc.start()
+    try:
+        return kernel(*arguments), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("depth", [3, 8, 60])
 def test_ranks_order_suffixes_to_the_given_depth(spark, depth):
     draw = random.Random(depth)
@@ -79,6 +90,30 @@ def test_random_patchworks(spark, width):
     assert_matches_brute_force(remove_repeats(documents(spark, texts), width), width)
 
 
+def test_a_long_text_is_cut_without_an_entry_per_byte():
+    text = prose(1, 600_000).encode()
+    spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    suspects = pa.array([[(900, len(text) - 399), (5, 3000)]], spans)
+    result, peak = with_peak_bytes(repeats._cut, 400, pa.array([text]), suspects, pa.nulls(1, spans))
+    assert result == [(len(text), len(text) - 5, [(5, len(text))], text[:5])]
+    assert peak < 3 * len(text)
+
+
+def test_a_long_text_is_parsed_without_a_hash_per_byte():
+    text, parser = prose(1, 600_000), repeats._Parser(400)
+    (alone,), peak = with_peak_bytes(parser.parse, pa.array([text]))
+    assert alone == parser.parse(pa.array([prose(2, 777), text]))[1]
+    assert peak < 5 * len(text)
+
+
+def test_windows_that_occur_once_are_gathered_as_spans(spark):
+    text = prose(1, 900).encode()
+    rows = [(1, text, [(0, 3000, 10)]), (2, text[1000:1500], [(0, 101, 0)])]
+    doubts = "array<struct<doubt_start: int, doubt_end: int, proven: int>>"
+    suspects = local_table(spark, rows, f"text_no long, text binary, doubts {doubts}")
+    assert repeats._single_windows(suspects, 400).collect() == [(1, [(10, 1000), (1101, 3000)])]
+
+
 def test_ids_and_extra_columns_play_no_part(spark):
     texts = [prose(1, 99), prose(1, 99), prose(2, 99), prose(3, 99), prose(3, 99) + " end"]
     result = remove_repeats(with_clashing(documents(spark, texts, [1, 1, 1, None, None]), "N_BYTES"))
