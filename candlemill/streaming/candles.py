@@ -24,6 +24,8 @@ _LATE = """isin string, security_id bigint, window_start timestamp_ntz, trade_da
     bar_time string, start_price double, end_price double, min_price double, max_price double,
     traded_volume bigint, received_at timestamp_ntz"""
 
+_CANDLES_PER_TASK = 250_000
+
 
 class LiveReport(TableJob):
     """Keeps the daily report current without a ledger. No bar is too late for it."""
@@ -73,9 +75,11 @@ class SealedCandles(TableJob):
         waiting = self._pending.read().withColumn("is_late", F.lit(False))
         pieces = union_by_name([waiting, bar_candles(batch).withColumn("is_late", is_late)])
         latest_arrival = F.max("received_at").alias("received_at")
-        with cached(merge_candles(pieces, ["isin", "window_start", "is_late"], latest_arrival)) as candles:
-            clock = max(clock, candles.agg(latest_arrival).first()[0] or clock)
-            self._advance(candles.where(~F.col("is_late")), clock, batch_id)
+        with cached(merge_candles(pieces, ["isin", "window_start", "is_late"], latest_arrival)) as merged:
+            latest, size = merged.agg(latest_arrival, F.count("*")).first()
+            # The merge has spread the candles evenly. A small batch only needs fewer tasks, to leave few files.
+            candles = merged.coalesce(size // _CANDLES_PER_TASK + 1)
+            self._advance(candles.where(~F.col("is_late")), max(clock, latest or clock), batch_id)
 
     def close(self) -> None:
         """Seal the candles that still wait. Call it on a stopped stream whose feed has ended."""
@@ -94,9 +98,8 @@ class SealedCandles(TableJob):
 
     def _advance(self, candles: DataFrame, clock: datetime, change_id: str) -> None:
         is_due = self._deadline() < timestamp_literal(clock)
-        due, waiting = (candles.where(part).hint("rebalance") for part in (is_due, ~is_due))
-        self._sealed.append(with_prices(due), change_id)
-        self._pending.replace(waiting, change_id, notes={"clock": clock.isoformat()})
+        self._sealed.append(with_prices(candles.where(is_due)), change_id)
+        self._pending.replace(candles.where(~is_due), change_id, notes={"clock": clock.isoformat()})
 
     def _clock(self) -> datetime:
         return datetime.fromisoformat(self._pending.notes().get("clock", datetime.min.isoformat()))

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from candlemill.sinks.versioned import VersionedTable
 from candlemill.storage import Folder
-from candlemill.streaming import dedup
+from candlemill.streaming import candles, dedup
 from candlemill.streaming.candles import LiveReport, SealedCandles
 from candlemill.streaming.dedup import BarDedup
 from candlemill.streaming.file_ingest import FileIngest
@@ -38,6 +38,20 @@ def send(spark, tmp_path):
     return deliver
 
 
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    """The plan of the rows of each change to a table, in order."""
+    plans, replace = [], VersionedTable.replace
+
+    def explain_and_replace(table, rows, *args, **options):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        replace(table, rows, *args, **options)
+
+    monkeypatch.setattr(VersionedTable, "replace", explain_and_replace)
+    return plans
+
+
 @contextmanager
 def crash_after_changing(table_name):
     """Let the job die right after one of its tables took a batch, before Spark notes the progress."""
@@ -89,6 +103,18 @@ def test_a_candle_waits_for_its_deadline_and_is_never_revised(send):
     assert rows_of(job.read(), "window_start", "bars") == [(at(DAY, "09:00"), 2), (at(DAY, "09:30"), 1)]
 
 
+def test_merged_candles_are_written_without_another_shuffle(send, written_plans):
+    send(SealedCandles, bar(), bar("A", DAY, "10:00"))
+    assert ["Exchange" in plan.partition("InMemoryRelation")[0] for plan in written_plans] == [False] * 3
+
+
+@pytest.mark.parametrize(("instruments", "files"), [(30, 1), (100, 3)])
+def test_the_files_of_sealed_candles_follow_the_size_of_the_batch(send, monkeypatch, instruments, files):
+    monkeypatch.setattr(candles, "_CANDLES_PER_TASK", 40)
+    sealed = send(SealedCandles, *(bar(f"A{number}") for number in range(instruments)), bar("B", DAY, "10:00")).read()
+    assert (sealed.count(), len(sealed.inputFiles())) == (instruments, files)
+
+
 def test_the_board_takes_corrections_but_is_not_set_back(send):
     send(PriceBoard, bar("A", april(5), "10:00", 10.0))
     late = at(april(5), "11:00")
