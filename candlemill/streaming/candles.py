@@ -1,14 +1,22 @@
 """Candles from the live stream: daily ones that late bars revise, and short ones that are final."""
 
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.dates import bucket_start, minutes, moment_of, timestamp_literal
+from candlemill.functions.dates import (
+    bucket_start,
+    format_clock_time,
+    minute_of_day,
+    minutes,
+    moment_of,
+    timestamp_literal,
+)
 from candlemill.model import LIVE_COLUMNS
 from candlemill.operators.bars import usable_bars
-from candlemill.operators.candles import CANDLE_STATE, bar_candles, merge_candles, with_prices
+from candlemill.operators.candles import CANDLE_STATE, bar_candles, merge_candles, priced_at, with_prices
 from candlemill.operators.relational import union_by_name
 from candlemill.runtime import cached
 from candlemill.storage import join_path
@@ -52,6 +60,9 @@ class SealedCandles(TableJob):
 
     The clock is the latest ``received_at`` seen. A watermark on the bars' own times would let one
     bar with a wrong date seal every open window.
+
+    A batch is read once. Its late bars are numbered in reading order, so a task that is run again
+    must get its rows in the same order, as it does from files or Kafka.
     """
 
     def __init__(self, spark: SparkSession, path: str, width_minutes: int = 15, wait_minutes: int = 10) -> None:
@@ -70,16 +81,18 @@ class SealedCandles(TableJob):
         clock = self._clock()
         # A bar that was held up on its way into the stream counts as arriving now.
         is_late = F.greatest("received_at", timestamp_literal(clock)) > self._deadline()
-        self._late.append(batch.where(is_late), batch_id)
-
-        waiting = self._pending.read().withColumn("is_late", F.lit(False))
-        pieces = union_by_name([waiting, bar_candles(batch).withColumn("is_late", is_late)])
-        latest_arrival = F.max("received_at").alias("received_at")
-        with cached(merge_candles(pieces, ["isin", "window_start", "is_late"], latest_arrival)) as merged:
+        # With a number of its own, a late bar comes out of the merge as a candle of that one bar.
+        arrived = bar_candles(batch.withColumn("late_no", F.when(is_late, F.monotonically_increasing_id())))
+        # Minutes take less room than clock times in the merge's sort.
+        pieces = _with_times(union_by_name([self._pending.read(), arrived]), minute_of_day)
+        latest_arrival, book = (F.max(name).alias(name) for name in ("received_at", "security_id"))
+        with cached(merge_candles(pieces, ["isin", "window_start", "late_no"], latest_arrival, book)) as merged:
             latest, size = merged.agg(latest_arrival, F.count("*")).first()
             # The merge has spread the candles evenly. A small batch only needs fewer tasks, to leave few files.
-            candles = merged.coalesce(size // _CANDLES_PER_TASK + 1)
-            self._advance(candles.where(~F.col("is_late")), max(clock, latest or clock), batch_id)
+            candles = _with_times(merged, format_clock_time).coalesce(size // _CANDLES_PER_TASK + 1)
+            on_time = F.col("late_no").isNull()
+            self._late.append(_as_bars(candles.where(~on_time)), batch_id)
+            self._advance(candles.where(on_time), max(clock, latest or clock), batch_id)
 
     def close(self) -> None:
         """Seal the candles that still wait. Call it on a stopped stream whose feed has ended."""
@@ -106,3 +119,25 @@ class SealedCandles(TableJob):
 
     def _deadline(self) -> Column:
         return F.col("window_start") + minutes(self._width_minutes + self._wait_minutes)
+
+
+def _with_times(candles: DataFrame, convert: Callable[[Column], Column]) -> DataFrame:
+    """Apply ``convert`` to the times at which ``candles`` open and close."""
+    return candles.withColumns(
+        {end: priced_at(convert(F.col(end)["at"]), F.col(end)["price"]) for end in ("opening", "closing")}
+    )
+
+
+def _as_bars(candles: DataFrame) -> DataFrame:
+    """Give candles of one bar each the columns of that bar."""
+    return candles.withColumns(
+        {
+            "trade_date": F.col("window_start").cast("date"),
+            "bar_time": F.col("opening.at"),
+            "start_price": F.col("opening.price"),
+            "end_price": F.col("closing.price"),
+            "min_price": F.col("low_price"),
+            "max_price": F.col("high_price"),
+            "traded_volume": F.col("volume"),
+        }
+    )

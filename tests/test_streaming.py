@@ -38,6 +38,20 @@ def send(spark, tmp_path):
     return deliver
 
 
+@pytest.fixture
+def scans_of(spark, tmp_path):
+    """Like ``send``, but return how many times the job read the delivered bars."""
+
+    def deliver(job_class, *bars):
+        inbox = str(tmp_path / "inbox")
+        bar_table(spark, bars).coalesce(1).write.mode("append").parquet(inbox)
+        query = job_class(spark, str(tmp_path / "job")).start(spark.readStream.schema(BAR_SCHEMA).parquet(inbox))
+        query.awaitTermination()
+        return sum(progress.numInputRows for progress in query.recentProgress) / len(bars)
+
+    return deliver
+
+
 @pytest.fixture
 def written_plans(monkeypatch, capsys):
     """The plan of the rows of each change to a table, in order."""
@@ -103,6 +117,36 @@ def test_a_candle_waits_for_its_deadline_and_is_never_revised(send):
     assert rows_of(job.read(), "window_start", "bars") == [(at(DAY, "09:00"), 2), (at(DAY, "09:30"), 1)]
 
 
+def test_candles_and_late_bars_come_from_one_scan(scans_of):
+    assert scans_of(SealedCandles, bar(), bar(received_at=at(DAY, "11:00"))) == 1
+
+
+def test_late_bars_are_set_aside_whole_with_their_repeats_and_nulls(send):
+    late = {"received_at": at(april(6), "09:00")}
+    prices = {"start_price": 2.0, "end_price": 3.0, "min_price": 5.0, "max_price": 4.0}
+    set_aside = [
+        *[bar("A", DAY, "09:05", security_id=None, **prices, **late)] * 3,
+        bar("A", DAY, "09:05", security_id=2, traded_volume=0, **late),
+        bar("a ", DAY, "00:00", **late),
+        bar("A", DAY, "23:59", **late),
+    ]
+    unusable = [bar(isin=None, **late), bar(trade_date=None), bar(bar_time="9:05"), bar(end_price=math.nan, **late)]
+    assert send(SealedCandles, *unusable).read_late().isEmpty()
+    job = send(SealedCandles, bar(), bar(), *set_aside)
+    stored = job.read_late().drop("window_start")
+    assert rows_of(stored) == rows_of(bar_table(job.spark, set_aside), *stored.columns)
+    assert rows_of(job.read()) == [("A", at(DAY, "09:00"), 10.0, 10.0, 10.0, 10.0, 200, 2)]
+
+
+def test_a_waiting_candle_takes_its_open_and_close_from_any_batch(send):
+    now = {"received_at": at(DAY, "09:20")}
+    job = send(SealedCandles, bar("A", DAY, "09:02", 12.0, **now), bar("A", DAY, "09:10", 13.0, **now))
+    assert rows_of(job.tables["pending"].read(), "opening.at") == [("09:02",)]
+    job = send(SealedCandles, bar("A", DAY, "09:02", 11.0, **now), bar("A", DAY, "09:09", 14.0, **now))
+    job.close()
+    assert rows_of(job.read(), "open_price", "close_price", "bars") == [(11.0, 13.0, 4)]
+
+
 def test_merged_candles_are_written_without_another_shuffle(send, written_plans):
     send(SealedCandles, bar(), bar("A", DAY, "10:00"))
     assert ["Exchange" in plan.partition("InMemoryRelation")[0] for plan in written_plans] == [False] * 3
