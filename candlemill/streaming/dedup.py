@@ -1,15 +1,16 @@
 """Remove redelivered bars from the live stream."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, timedelta
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.model import LIVE_BAR
 from candlemill.operators.relational import join_null_safe
 from candlemill.runtime import local_table, new_scratch, store_in
+from candlemill.storage import ScratchFolder
 from candlemill.streaming.job import TableJob
 
 _BOOK_MINUTE = ("security_id", "trade_date", "bar_time")
@@ -36,12 +37,11 @@ class BarDedup(TableJob):
         return stream.select(*self._bars.schema.names)
 
     def absorb(self, batch: DataFrame, batch_id: str) -> None:
-        sizes = dict(batch.groupBy("trade_date").count().collect())
+        known_days = self._bars.days()
         sightings = batch.withColumn("is_new", F.lit(True))
         with new_scratch(self.spark) as scratch:
-            if reopened := self._bars.days() & sizes.keys():
-                # Stored, so that Spark knows before the scan whether they are few enough to broadcast.
-                keys = store_in(scratch, batch.where(_is_on(reopened)).select(*_BOOK_MINUTE).distinct())
+            sizes, keys = _sizes_and_keys(batch, known_days, scratch)
+            if reopened := known_days & sizes.keys():
                 stored = join_null_safe(self._bars.read(lambda day: day in reopened), keys, _BOOK_MINUTE, "left_semi")
                 sightings = sightings.unionByName(stored.withColumn("is_new", F.lit(False)))
             copies = _with_task(sightings, sizes, batch.columns).groupBy("task", *batch.columns)
@@ -53,9 +53,25 @@ class BarDedup(TableJob):
         return self._bars.read()
 
 
+def _sizes_and_keys(
+    bars: DataFrame, known_days: set[date | None], scratch: ScratchFolder
+) -> tuple[dict[date | None, int], DataFrame]:
+    """From one scan, the number of bars of each day, and the order books and minutes of those on ``known_days``."""
+    groups = bars.groupingSets([["trade_date"], list(_BOOK_MINUTE)], *_BOOK_MINUTE)
+    counts = groups.agg(F.count("*").alias("size"), (F.grouping_id() > 0).alias("is_day"))
+    is_day, seen = F.col("is_day"), Observation()
+    day_sizes = F.collect_list(F.when(is_day, F.struct(F.unix_date("trade_date"), "size"))).alias("sizes")
+    needed = counts.where(is_day | _is_on(known_days)).observe(seen, day_sizes)
+    # Stored, so that Spark knows before it scans the table whether they are few enough to broadcast.
+    keys = store_in(scratch, needed.where(~is_day).select(*_BOOK_MINUTE))
+    return {None if day is None else _EPOCH + timedelta(day): size for day, size in seen.get["sizes"]}, keys
+
+
 def _is_on(days: set[date | None]) -> Column:
-    day = F.col("trade_date")
-    return day.isin(days - {None}) | (day.isNull() & F.lit(None in days))
+    # As text, years of days take one call to the JVM. ``isin`` makes several for each day.
+    listed = ", ".join(f"DATE '{day}'" for day in days - {None})
+    is_listed = F.expr(f"trade_date IN ({listed})") if listed else F.lit(False)
+    return is_listed | (F.col("trade_date").isNull() & F.lit(None in days))
 
 
 def _with_task(rows: DataFrame, sizes: Mapping[date | None, int], values: Sequence[str]) -> DataFrame:

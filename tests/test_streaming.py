@@ -8,6 +8,7 @@ from itertools import pairwise
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from candlemill.runtime import store_in
 from candlemill.sinks.versioned import VersionedTable
 from candlemill.storage import Folder
 from candlemill.streaming import candles, dedup
@@ -94,6 +95,41 @@ def test_a_redelivery_is_dropped_after_any_time_and_a_correction_passes(send):
     assert rows_of(job.read(), "trade_date", "traded_volume") == [(DAY, 7), (DAY, 100), (None, 100)]
 
 
+def test_one_scan_finds_both_the_size_of_each_day_and_the_minutes_to_look_up(scans_of):
+    assert scans_of(BarDedup, bar()) == 2
+    assert scans_of(BarDedup, bar(), bar("A", april(5))) == 2
+
+
+def test_only_the_minutes_of_stored_days_are_listed(send, monkeypatch):
+    listed = []
+
+    def store_and_note(scratch, rows):
+        listed.extend(rows_of(stored := store_in(scratch, rows)))
+        return stored
+
+    monkeypatch.setattr(dedup, "store_in", store_and_note)
+    send(BarDedup, bar())
+    send(BarDedup, bar(), bar(), *(bar("A", april(5), f"09:0{minute}") for minute in range(5)))
+    assert listed == [(1, DAY, "09:00")]
+
+
+def test_bars_with_null_keys_or_odd_dates_are_stored_once(send):
+    no_keys = {"security_id": None, "bar_time": None}
+    undated = bar(trade_date=None, **no_keys)
+    first = [undated, bar(**no_keys), bar(security_id=None), bar(bar_time=None), bar(trade_date=date(1582, 10, 10))]
+    second = [bar("B", **no_keys), bar("B", trade_date=None, **no_keys), bar("A", april(5), **no_keys)]
+    send(BarDedup, undated)
+    send(BarDedup, *first * 2)
+    job = send(BarDedup, *first, *second * 2)
+    assert rows_of(job.read()) == rows_of(bar_table(job.spark, first + second).drop("received_at"))
+
+
+def test_a_deduplicated_batch_is_appended_once_across_a_crash(send):
+    with crash_after_changing("bars"):
+        send(BarDedup, bar(), bar())
+    assert rows_of(send(BarDedup, bar("B")).read(), "isin") == [("A",), ("B",)]
+
+
 def test_a_large_day_is_split_over_tasks_and_all_copies_still_meet(send, monkeypatch, tmp_path):
     monkeypatch.setattr(dedup, "_BARS_PER_TASK", 40)
     large = [bar(traded_volume=volume) for volume in range(57)] + [bar(end_price=math.nan), bar(mnemonic=None)]
@@ -159,6 +195,17 @@ def test_the_files_of_sealed_candles_follow_the_size_of_the_batch(send, monkeypa
     assert (sealed.count(), len(sealed.inputFiles())) == (instruments, files)
 
 
+@pytest.mark.parametrize("job_class", [BarDedup, SealedCandles, ActivitySessions])
+def test_an_empty_batch_changes_nothing(spark, send, tmp_path, job_class):
+    def send_empty_file():
+        bar_table(spark, []).write.mode("append").parquet(str(tmp_path / "inbox"))
+        return rows_of(send(job_class).read())
+
+    assert send_empty_file() == []
+    before = rows_of(send(job_class, bar(), bar("A", DAY, "10:00")).read())
+    assert before and send_empty_file() == before
+
+
 def test_the_board_takes_corrections_but_is_not_set_back(send):
     send(PriceBoard, bar("A", april(5), "10:00", 10.0))
     late = at(april(5), "11:00")
