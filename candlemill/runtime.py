Note the longest session while the sessions are written

Symptom: stream_activity_sessions cached all joined sessions of a batch and read them twice, once only to find how many midnights a session crosses.
Evidence: On 3.8 million bars that cache and its extra pass took 3 of the 10 stages of each batch.
Fix: VersionedTable.replace can note minima and maxima observed during its write, so the sessions go straight to the table. The window keeps its partition count, so that no task sorts more than before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 881 -> 654 s, shuffle 1.86 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 3.94 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 3169 -> 2436 s, shuffle 11.54 -> 8.61 GB, spill 0.00 -> 0.00 GB, read 32.67 -> 23.31 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 772 -> 470 MB; with hot keys, at 1 GB of input CPU 816 -> 699 s, shuffle 1.61 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 3.75 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -129,5 +129,10 @@ def split_bytes(spark: SparkSession, total_bytes: int) -> int:
     return min(settings.filesMaxPartitionBytes(), max(_LEAST_SPLIT_BYTES, -(-total_bytes // tasks)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The partitions of a shuffle, before adaptive execution merges any."""
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
 def _to_batch(rows: Iterable[Sequence], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)

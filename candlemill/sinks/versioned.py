@@ -12,12 +12,12 @@ unless the object that wrote them is asked to remove them.
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from candlemill.errors import ConcurrentChangeError
@@ -105,19 +105,28 @@ class VersionedTable:
         change_id: str,
         days: DayFilter = all_days,
         notes: Mapping[str, str] | None = None,
+        extremes: Sequence[Column] = (),
     ) -> None:
-        """Put ``rows``, which may be computed from this table, in the place of the rows of ``days``."""
+        """Put ``rows``, which may be computed from this table, in the place of the rows of ``days``.
+
+        ``extremes`` are named minima or maxima of ``rows``, found while they are written. If there are
+        any rows, each becomes the note of its name. Sums would count a task that is run again twice.
+        """
         if self.has_applied(change_id):
             return
         current = self._current()
         kept = [folder for folder in current.folders if not days(self._day_of(folder))]
-        written = self._write(select_columns(rows, self.schema.names).to(self.schema))
+        rows, seen = select_columns(rows, self.schema.names).to(self.schema), Observation()
+        written = self._write(rows.observe(seen, *extremes) if extremes else rows)
+        # Spark may drop the observation from a plan that turns out to have no rows.
+        found = seen.get if extremes and written else {}
+        notes = dict(notes or {}) | {name: str(value) for name, value in found.items() if value is not None}
         if self._current().number != current.number:
             raise ConcurrentChangeError(f"{self._folder.root} changed while {change_id} was being written")
         # A version names only its own change, so the one that it replaces gets a marker first.
         if current.number and not self._folder.exists(marker := _marker_key(current.change_id)):
             self._folder.create(marker, "")
-        version = _Version(current.number + 1, change_id, kept + written, dict(notes or {}))
+        version = _Version(current.number + 1, change_id, kept + written, notes)
         self._folder.create(_version_key(version.number), json.dumps(asdict(version)))
 
     def compact(self) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.dates import minutes, moment_of
 from candlemill.operators.backlog import each_day
 from candlemill.operators.bars import usable_bars
-from candlemill.runtime import cached
+from candlemill.runtime import cached, shuffle_partitions
 from candlemill.sinks.versioned import days_of
 from candlemill.streaming.job import TableJob
 
@@ -61,10 +61,12 @@ class ActivitySessions(TableJob):
         with cached(traded_minutes) as arrived:
             days = days_of(arrived.select(within_reach.alias("day")), "day")
             stored = self._sessions.read(days).drop("end_date")
-            joined = join_sessions(stored.unionByName(arrived), self._max_pause_minutes)
-            with cached(joined.withColumn("end_date", F.col("session_end").cast("date"))) as sessions:
-                crossed = sessions.agg(F.max(F.datediff("end_date", start.cast("date")))).first()[0] or 0
-                self._sessions.replace(sessions, batch_id, days, {"midnights": str(max(midnights, crossed))})
+            # Left to itself, Spark would merge these partitions, and each task would have more to sort.
+            pieces = stored.unionByName(arrived).repartition(shuffle_partitions(self.spark), "isin")
+            joined = join_sessions(pieces, self._max_pause_minutes)
+            sessions = joined.withColumn("end_date", F.col("session_end").cast("date"))
+            crossed = F.max(F.greatest(F.datediff("end_date", start.cast("date")), F.lit(midnights))).alias("midnights")
+            self._sessions.replace(sessions, batch_id, days, {"midnights": str(midnights)}, extremes=[crossed])
 
     def read(self) -> DataFrame:
         """The current sessions. Every usable bar so far is in exactly one."""

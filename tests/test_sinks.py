@@ -160,6 +160,17 @@ def test_replacing_touches_only_the_named_days_and_can_empty_one(spark, tmp_path
     assert earlier_reader.count() == 4
 
 
+@pytest.mark.parametrize("day_column", ["day", None])
+def test_extremes_of_the_written_rows_are_noted_with_the_change(spark, tmp_path, day_column):
+    table = VersionedTable(spark, str(tmp_path), DAY_VALUES, day_column)
+    rows = day_values(spark, (4, "a"), (None, "b"), (5, None)).repartition(2)
+    noted = []
+    for condition in ("true", "value IS NULL", "value = 'z'", "true"):
+        table.replace(rows.where(condition), condition, notes={"last": "-"}, extremes=[F.max("value").alias("last")])
+        noted.append(table.notes()["last"])
+    assert noted == ["b", "-", "-", "-"]
+
+
 def test_a_failed_change_leaves_the_table_as_it_was_and_can_be_retried(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), DAY_VALUES, "day")
     table.append(day_values(spark, (4, "old")), "first")

@@ -251,6 +251,20 @@ def test_a_late_bar_finds_a_session_that_ends_days_later(send):
     assert rows_of(send(ActivitySessions, bar("A", DAY, "09:15")).read(), "bars") == [(145,)]
 
 
+def test_sessions_are_written_as_they_are_joined_without_a_copy(send, written_plans):
+    send(ActivitySessions, bar(), bar("A", DAY, "10:00"))
+    assert ["Window" in plan.partition("InMemoryTableScan")[0] for plan in written_plans] == [True]
+
+
+def test_the_most_midnights_crossed_outlast_a_crash_unusable_bars_and_short_sessions(send):
+    with crash_after_changing("sessions"):
+        send(ActivitySessions, bar("A", DAY, "23:50"), bar("A", april(5), "00:10"))
+    for bars in ([bar(isin=None), bar(trade_date=None), bar(bar_time=None)], [bar("B", april(20))] * 2):
+        job = send(ActivitySessions, *bars)
+        assert job.tables["sessions"].notes() == {"midnights": "1"}
+    assert rows_of(job.read(), "isin", "bars") == [("A", 2), ("B", 2)]
+
+
 def test_only_stored_bars_of_the_same_minute_are_shuffled_for_deduplication(send, monkeypatch, capsys):
     send(BarDedup, bar(), bar("A", DAY, "09:01"))
     monkeypatch.setattr(VersionedTable, "append", lambda _table, rows, _change_id: rows.explain())
