Reduce bars to short sessions before joining them

Symptom: stream_activity_sessions shuffled, cached, read twice and sorted one row per traded minute, nearly as many rows as it had bars.
Evidence: A batch of 1.25 million bars still sent 1.08 million rows to the window, and a busy instrument's minutes all met in one task.
Fix: Group by slots as long as the allowed pause. No pause can split a slot, so each enters the window as one short session.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 881 -> 654 s, shuffle 1.86 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 3.94 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 3169 -> 2436 s, shuffle 11.54 -> 8.61 GB, spill 0.00 -> 0.00 GB, read 32.67 -> 23.31 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 772 -> 470 MB; with hot keys, at 1 GB of input CPU 816 -> 699 s, shuffle 1.61 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 3.75 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -49,16 +49,10 @@ class ActivitySessions(TableJob):
         return usable_bars(stream).select("isin", moment.alias("session_start"), "traded_volume")
 
     def absorb(self, batch: DataFrame, batch_id: str) -> None:
-        # One row per traded minute bounds the window below by the calendar, not by the bars.
-        traded_minutes = (
-            batch.groupBy("isin", "session_start")
-            .agg(F.count("*").alias("bars"), F.sum("traded_volume").alias("volume"))
-            .withColumn("session_end", F.col("session_start"))
-        )
         start, pause = F.col("session_start"), minutes(self._max_pause_minutes)
         midnights = int(self._sessions.notes().get("midnights", 0))
         within_reach = each_day((start - pause).cast("date"), F.date_add((start + pause).cast("date"), midnights))
-        with cached(traded_minutes) as arrived:
+        with cached(_short_sessions(batch, self._max_pause_minutes)) as arrived:
             days = days_of(arrived.select(within_reach.alias("day")), "day")
             stored = self._sessions.read(days).drop("end_date")
             # Left to itself, Spark would merge these partitions, and each task would have more to sort.
@@ -71,3 +65,21 @@ class ActivitySessions(TableJob):
     def read(self) -> DataFrame:
         """The current sessions. Every usable bar so far is in exactly one."""
         return self._sessions.read().drop("end_date")
+
+
+def _short_sessions(bars: DataFrame, max_pause_minutes: int) -> DataFrame:
+    """One session per instrument and slot of time that is too short for a pause to split it.
+
+    This bounds the window of ``join_sessions`` by the calendar, not by the bars.
+    """
+    slot = F.window("session_start", f"{max(max_pause_minutes, 1)} minutes")["start"]
+    return (
+        bars.groupBy("isin", slot.alias("slot"))
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_start").alias("session_end"),
+            F.count("*").alias("bars"),
+            F.sum("traded_volume").alias("volume"),
+        )
+        .drop("slot")
+    )

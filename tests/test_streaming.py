@@ -3,6 +3,7 @@
 import math
 from contextlib import contextmanager
 from datetime import date
+from functools import partial
 from itertools import pairwise
 
 import pytest
@@ -11,12 +12,12 @@ from pyspark.errors import StreamingQueryException
 from candlemill.runtime import store_in
 from candlemill.sinks.versioned import VersionedTable
 from candlemill.storage import Folder
-from candlemill.streaming import candles, dedup
+from candlemill.streaming import candles, dedup, sessions
 from candlemill.streaming.candles import LiveReport, SealedCandles
 from candlemill.streaming.dedup import BarDedup
 from candlemill.streaming.file_ingest import FileIngest
 from candlemill.streaming.prices import PriceAlerts, PriceBoard
-from candlemill.streaming.sessions import ActivitySessions
+from candlemill.streaming.sessions import ActivitySessions, join_sessions
 from candlemill.streaming.throughput import FeedThroughput
 from tests.builders import BAR_SCHEMA, HEADER, ODD_KEYS, april, at, bar, bar_table, csv_line, write_files
 from tests.compare import rows_of
@@ -256,6 +257,28 @@ def test_sessions_are_written_as_they_are_joined_without_a_copy(send, written_pl
     assert ["Window" in plan.partition("InMemoryTableScan")[0] for plan in written_plans] == [True]
 
 
+def test_a_busy_instrument_is_reduced_to_one_row_per_half_hour_before_the_window(send, monkeypatch):
+    sizes = []
+
+    def count_and_join(pieces, max_pause_minutes):
+        sizes.append(pieces.count())
+        return join_sessions(pieces, max_pause_minutes)
+
+    monkeypatch.setattr(sessions, "join_sessions", count_and_join)
+    job = send(ActivitySessions, *(bar("A", DAY, f"09:{minute:02}") for minute in range(60)))
+    assert (sizes, rows_of(job.read())) == ([2], [("A", at(DAY, "09:00"), at(DAY, "09:59"), 60, 6000)])
+
+
+@pytest.mark.parametrize(
+    ("pause", "expected"), [(0, [2, 1, 1, 1, 1]), (7, [4, 1, 1]), (30, [5, 1]), (31, [6]), (2000, [6])]
+)
+def test_only_a_longer_pause_than_allowed_splits_a_session(send, pause, expected):
+    long_ago = date(1969, 12, 31)
+    bars = [bar("A", long_ago, time) for time in ("08:52", "08:52", "08:53", "09:00", "09:30", "10:01")]
+    job = send(partial(ActivitySessions, max_pause_minutes=pause), *bars)
+    assert [count for _, count in rows_of(job.read(), "session_start", "bars")] == expected
+
+
 def test_the_most_midnights_crossed_outlast_a_crash_unusable_bars_and_short_sessions(send):
     with crash_after_changing("sessions"):
         send(ActivitySessions, bar("A", DAY, "23:50"), bar("A", april(5), "00:10"))
